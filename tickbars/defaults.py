@@ -5,6 +5,10 @@ from datetime import timedelta
 # How long one run of the socket listener lasts.
 CAPTURE_BOX = timedelta(seconds=120)
 
+# What a listener subscribes to unless told otherwise.
+PRODUCTS = ("BTC-USD", "ETH-USD")
+CHANNELS = ("ticker",)
+
 CANDLE_WIDTH = timedelta(minutes=1)
 
 # How long a stream waits for late trades before it closes a window.

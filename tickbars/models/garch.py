@@ -88,6 +88,7 @@ def _blocks(candles: DataFrame, min_returns: int, block: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", square.alias("square"))))
     return (
         lookback.spread(squares)
+        .where(F.col(SLICE) * block < F.col("return_count"))
         .groupBy("symbol", SLICE, "return_count")
         .agg(
             (F.first("total") / F.col("return_count")).alias("long_run_variance"),

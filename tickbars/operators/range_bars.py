@@ -151,6 +151,8 @@ def _pieces(rows: pa.Table, entry: pa.Table, ratio: float) -> pa.Table:
     """The bars of one slice. The first and the last may continue in other slices."""
     rows = _in_order(rows)
     prices = rows["price"].to_numpy()
+    # Spark labels incoming times with the session's zone but accepts only UTC back.
+    times = rows["timestamp"].cast(pa.timestamp("us", "UTC"))
     ends = bar_ends(prices, ratio)
     starts, end = [0], entry["completed_by"][0].as_py()
     while end is not None and end + 1 < len(prices):
@@ -163,8 +165,8 @@ def _pieces(rows: pa.Table, entry: pa.Table, ratio: float) -> pa.Table:
             "symbol": rows["symbol"].take(first),
             SLICE: rows[SLICE].take(first),
             "bar_no": entry["bar_no"][0].as_py() + np.arange(len(first)),
-            "first_time": rows["timestamp"].take(first),
-            "last_time": rows["timestamp"].take(last),
+            "first_time": times.take(first),
+            "last_time": times.take(last),
             "open": prices[first],
             "high": np.maximum.reduceat(prices, first),
             "low": np.minimum.reduceat(prices, first),

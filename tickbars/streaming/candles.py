@@ -19,7 +19,7 @@ from tickbars.operators.quality import clock_checks, first_failure
 from tickbars.operators.series import TRADE_ORDER
 from tickbars.sources.lake import DATE_PARTITION, lake_sink, with_date_partition
 from tickbars.streaming.batches import append_batch
-from tickbars.streaming.runner import start, start_batches
+from tickbars.streaming.runner import start, start_appending, start_batches
 
 
 def watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
@@ -71,11 +71,10 @@ def start_guarded_candles(
     """
     judged = trades.withColumn("reason", first_failure(**clock_checks()))
     is_plausible = F.col("reason").isNull()
-    suspects = judged.where(~is_plausible).writeStream.format("parquet").option("path", quarantine)
-    accepted = judged.where(is_plausible)
+    accepted, suspects = judged.where(is_plausible), judged.where(~is_plausible)
     return (
         start_candles(accepted, lake, f"{checkpoint}/candles", width, delay, bounded),
-        start(suspects, f"{checkpoint}/quarantine", bounded),
+        start_appending(suspects, quarantine, f"{checkpoint}/quarantine", bounded),
     )
 
 

@@ -1,16 +1,21 @@
-"""From the captured feed to the trade topic, and from the topic to typed trades."""
+"""From the captured feed to the trade topic, and from the topic to typed trades.
 
+Messages that fail to parse or convert go to the topic's dead letters with their reason, and the
+stream carries on. In a folder topic a record's offset is its ``message_id``.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.defaults import CAPTURE_BOX
-from tickbars.operators.feed import judge_messages
+from tickbars.defaults import CAPTURE_BOX, CHANNELS, PRODUCTS
+from tickbars.operators.feed import is_subscribed, judge_messages, parse_messages
 from tickbars.operators.wire import decode_trades, reject_value, trade_key, trade_value
 from tickbars.sources.topic import REJECTS_LANE, TRADES_LANE, Topic
-from tickbars.streaming.runner import start
+from tickbars.streaming.runner import start, start_appending
 
 
 def start_ingestion(
@@ -21,28 +26,37 @@ def start_ingestion(
     box: timedelta = CAPTURE_BOX,
     bounded: bool = True,
 ) -> StreamingQuery:
-    """Publish the trades that each capture subscribed to and heard within its time ``box``.
+    """Publish the trades that each capture subscribed to and heard within its time ``box``."""
+    records = _records(judge_messages(messages, captures, box), F.col("outcome") == "published")
+    return start(topic.sink(records), checkpoint, bounded)
+
+
+def start_frame_ingestion(
+    messages: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    products: Sequence[str] = PRODUCTS,
+    channels: Sequence[str] = CHANNELS,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Publish the trades of one fixed subscription, from messages that belong to no capture."""
+    subscription = (F.lit(list(names)).cast("array<string>") for names in (products, channels))
+    records = _records(parse_messages(messages), F.col("is_trade") & is_subscribed(*subscription))
+    return start(topic.sink(records), checkpoint, bounded)
+
 
-    Messages that fail to parse or convert go to the topic's dead letters with their reason, and
-    the stream carries on. In a folder topic a record's offset is its ``message_id``.
-    """
+def _records(parsed: DataFrame, is_wanted: Column) -> DataFrame:
     is_reject = F.col("reason").isNotNull()
-    records = (
-        judge_messages(messages, captures, box)
-        .where(is_reject | (F.col("outcome") == "published"))
-        .select(
-            F.col("message_id").alias("record_offset"),
-            trade_key().alias("record_key"),
-            F.when(is_reject, reject_value()).otherwise(trade_value()).alias("value"),
-            F.when(is_reject, REJECTS_LANE).otherwise(TRADES_LANE).alias("lane"),
-        )
+    return parsed.where(is_reject | is_wanted).select(
+        F.col("message_id").alias("record_offset"),
+        trade_key().alias("record_key"),
+        F.when(is_reject, reject_value()).otherwise(trade_value()).alias("value"),
+        F.when(is_reject, REJECTS_LANE).otherwise(TRADES_LANE).alias("lane"),
     )
-    return start(topic.sink(records), checkpoint, bounded)
 
 
 def start_decoding(
     records: DataFrame, table: str, checkpoint: str, bounded: bool = True
 ) -> StreamingQuery:
     """Append every record of the topic to a table of typed trades, unreadable ones as nulls."""
-    writer = decode_trades(records).writeStream.format("parquet").option("path", table)
-    return start(writer, checkpoint, bounded)
+    return start_appending(decode_trades(records), table, checkpoint, bounded)

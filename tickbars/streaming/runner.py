@@ -16,6 +16,11 @@ def start(writer: DataStreamWriter, checkpoint: str, bounded: bool) -> Streaming
     return (writer.trigger(availableNow=True) if bounded else writer).start()
 
 
+def start_appending(rows: DataFrame, table: str, checkpoint: str, bounded: bool) -> StreamingQuery:
+    """Start appending each row of a stream to a Parquet table exactly once."""
+    return start(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
+
+
 def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, bounded: bool
 ) -> StreamingQuery:

@@ -11,7 +11,7 @@ from tickbars.functions.times import MINUTE, interval
 from tickbars.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, schema
 from tickbars.session import session_setting
 from tickbars.streaming.candles import watermarked, with_window_bounds
-from tickbars.streaming.runner import start
+from tickbars.streaming.runner import start_appending
 
 PRICE_RANGE = schema(
     start_time=TIME,
@@ -54,8 +54,7 @@ def start_sliding_ranges(
         .agg(F.count("*").alias("trades"), F.max(price).alias("high"), F.min(price).alias("low"))
         .withColumn("is_volatile", (F.col("high") > ratio * F.col("low")).eqNullSafe(True))
     )
-    writer = with_window_bounds(ranges).writeStream.format("parquet").option("path", table)
-    return start(writer, checkpoint, bounded)
+    return start_appending(with_window_bounds(ranges), table, checkpoint, bounded)
 
 
 def start_trading_sessions(
@@ -80,6 +79,5 @@ def start_trading_sessions(
         )
         .drop("session_window")
     )
-    writer = sessions.writeStream.format("parquet").option("path", table)
     with session_setting(trades.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start(writer, checkpoint, bounded)
+        return start_appending(sessions, table, checkpoint, bounded)

@@ -19,7 +19,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="tickbars-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -36,6 +35,12 @@ def new_stream_folders(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute a frame once, into a table in the shared folder, and cut its lineage.
+
+    ``DataFrame.checkpoint`` would keep Catalyst's guess of the size, which compounds in loops. A
+    table has a measured size, so later joins can tell whether it is safe to broadcast.
+    """
+    spark = frame.sparkSession
+    table = new_folder(spark, "intermediate")
+    frame.write.parquet(table)
+    return spark.read.schema(frame.schema).parquet(table)
