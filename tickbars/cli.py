@@ -17,6 +17,7 @@ from tickbars.session import build_session
 from tickbars.sources.files import require_apart
 from tickbars.sources.topic import FolderTopic, topic_at
 from tickbars.streaming.runner import finish
+from tickbars.workspace import scratch_scope
 
 _SHOWN_ROWS = 50
 
@@ -63,7 +64,12 @@ _SETTINGS = {
     "threshold": {"type": float, "default": defaults.ALERT_THRESHOLD, "help": "alert price"},
     "symbols": {"nargs": "+", "default": defaults.PRODUCTS, "help": "products to publish"},
     "channels": {"nargs": "+", "default": defaults.CHANNELS, "help": "message types to publish"},
-    "name": {"required": True, "choices": sorted(catalog()), "metavar": "NAME", "help": "%(choices)s"},
+    "name": {
+        "required": True,
+        "choices": sorted(catalog()),
+        "metavar": "NAME",
+        "help": "one of: %(choices)s",
+    },
     "source_options": {
         "nargs": "+",
         "type": key_value,
@@ -123,5 +129,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
-    with build_session(f"tickbars {arguments.command}") as spark:
+    with build_session(f"tickbars {arguments.command}") as spark, scratch_scope(spark):
         run(spark, arguments)

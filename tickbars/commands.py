@@ -45,11 +45,11 @@ def _arriving_trades(spark, trades, source_options):
 
 
 @_command
-def ingest(spark, feed, captures, topic, checkpoint, box, bounded, source_options):
+def ingest(spark, feed, captures, topic, checkpoint, box, source_options):
     """Publish the trades in captured feed messages to the topic."""
     messages = stream_parquet(spark, feed, FEED_MESSAGE, **source_options)
     runs = read_parquet(spark, captures, CAPTURE_RUN)
-    return start_ingestion(messages, runs, topic_at(topic), checkpoint, box, bounded)
+    return start_ingestion(messages, runs, topic_at(topic), checkpoint, box)
 
 
 @_command

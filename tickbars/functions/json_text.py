@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from tickbars.functions.columns import with_costly_columns
+
 # Every top-level key with its value as text. Unlike a struct, it tells absent keys from null ones.
 ANY_OBJECT = MapType(StringType(), StringType())
 
@@ -22,19 +24,25 @@ def with_json_object(
 
     ``from_json`` stops reading after the first value. The text is therefore parsed as the first
     of two array elements: the closing null is reached only if nothing trails the object.
-
-    The result passes through a generator because Catalyst would otherwise copy the parse into
-    every later filter on it.
     """
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = F.from_json(framed, ArrayType(shape), _READ_OPTIONS)
     pair = F.col(name)
     is_one_object = (F.size(pair) == 2) & F.get(pair, 1).isNull()
-    return frame.withColumn(name, F.explode(F.array(parsed))).withColumn(
+    return with_costly_columns(frame, **{name: parsed}).withColumn(
         name, F.when(is_one_object, F.get(pair, 0))
     )
 
 
+def keys_if_any_null(text: Column) -> Column:
+    """The top-level keys of a JSON object, or null if none of its values can be null.
+
+    A struct shows absent and null fields alike. This tells them apart, and parses a second time
+    only the rare text that holds the word.
+    """
+    return F.when(text.contains("null"), F.map_keys(F.from_json(text, ANY_OBJECT, _READ_OPTIONS)))
+
+
 def member(fields: Column, key: Column | str) -> Column:
     """The value of a key in an ``ANY_OBJECT``. Of a repeated key, the last value counts."""
     keys = F.map_keys(fields)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tickbars.defaults import CANDLE_WIDTH
 from tickbars.functions.numbers import finite_or_null
 from tickbars.operators.candles import candles
+from tickbars.plans.joins import same_key
 from tickbars.schemas import CANDLE, DATE, TEXT, schema
 from tickbars.sources.files import require_apart
 from tickbars.sources.lake import DATE_PARTITION, read_lake, with_date_partition, write_lake
 from tickbars.sources.tables import read_parquet
-from tickbars.sources.upsert import same_key, upsert
+from tickbars.sources.upsert import upsert
 
 
 def backfill(trades: DataFrame, lake: str, width: timedelta = CANDLE_WIDTH) -> None:

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.models.holdout import split_by_time
-from tickbars.operators.indicators import with_positions
-from tickbars.operators.series import minute_returns
+from tickbars.operators.series import sliced_returns, with_positions
 from tickbars.plans.lookback import Lookback
 
 # A feature that varies less than this, relative to its size or to the others, adds nothing.
@@ -27,7 +26,7 @@ def forecast_moves(candles: DataFrame, horizons: Sequence[int] = (1, 5, 30)) ->
         f"mean_of_{horizon}": F.avg("actual").over(lookback.window.rowsBetween(-horizon, -1))
         for horizon in horizons
     }
-    moves = with_positions(minute_returns(candles)).withColumn("actual", F.abs("log_return"))
+    moves = with_positions(sliced_returns(candles)).withColumn("actual", F.abs("log_return"))
     examples = lookback.settle(lookback.spread(moves).withColumns(features))
     training, held_out = split_by_time(examples.where(F.col("position") >= lookback.reach))
     predicted = least_squares(training, list(features), "actual")

@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.indicators import with_positions
-from tickbars.operators.series import minute_returns
+from tickbars.operators.series import sliced_returns, with_positions
 from tickbars.plans.joins import lookup_join
 from tickbars.plans.lookback import Lookback
 from tickbars.plans.scans import series_sum
@@ -82,7 +81,7 @@ def _blocks(candles: DataFrame, min_returns: int, block: int) -> DataFrame:
     """One row per block of a symbol's returns: their ``squares`` in order, led by a run-up."""
     square = F.col("log_return") ** 2
     squares = with_positions(
-        minute_returns(candles), return_count=series_sum(F.lit(1)), total=series_sum(square)
+        sliced_returns(candles), return_count=series_sum(F.lit(1)), total=series_sum(square)
     ).where((F.col("return_count") >= min_returns) & (F.col("total") > 0))
     lookback = Lookback("position", reach=_RUN_UP, length=block)
     in_order = F.sort_array(F.collect_list(F.struct("position", square.alias("square"))))

@@ -9,7 +9,7 @@ from tickbars.functions.times import minute_start
 from tickbars.operators.series import ARRIVAL_ORDER, candle_series, close_series, log_return
 from tickbars.plans.joins import lookup_join
 from tickbars.plans.lookback import Lookback
-from tickbars.plans.scans import last_before, max_before, min_after, scan
+from tickbars.plans.scans import last_before, max_before, scan, series_max
 from tickbars.plans.slices import balanced_slices, daily_slices
 
 
@@ -45,27 +45,28 @@ def price_alert(candles: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataF
 def threshold_episodes(candles: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Each unbroken run of a symbol's candles with a high above the threshold.
 
-    The candles of an episode are those that the same later candle ends; missing minutes end
+    The candles of an episode are those that follow the same lower candle; missing minutes end
     nothing. Only the symbols that ever pass the threshold are put in order.
     """
     is_above = F.col("high") > threshold
     highs = candle_series(candles, is_finite("high"), "end_time", "high")
     passing = highs.where(is_above).select("symbol").distinct()
     sliced = daily_slices(lookup_join(highs, passing, ["symbol"], "minute", "left_semi"))
-    ending = min_after(F.when(~is_above, F.col("minute")))
+    minute = F.col("minute")
+    last_low = max_before(F.when(~is_above, minute))
     return (
-        scan(sliced, ["symbol"], ["minute"], ended=ending)
+        scan(sliced, ["symbol"], ["minute"], last_low=last_low, newest=series_max(minute))
         .where(is_above)
-        .groupBy("symbol", "ended")
+        .groupBy("symbol", "last_low")
         .agg(
             F.min("start_time").alias("episode_start"),
             F.max("end_time").alias("episode_end"),
             F.count("*").alias("candles"),
             F.max("high").alias("peak"),
             F.min_by("start_time", F.struct(-F.col("high"), "minute")).alias("peak_time"),
+            F.bool_or(minute == F.col("newest")).alias("ongoing"),
         )
-        .withColumn("ongoing", F.col("ended").isNull())
-        .drop("ended")
+        .drop("last_low")
     )
 
 
@@ -74,7 +75,8 @@ def threshold_crossings(
 ) -> DataFrame:
     """The trades that, in arrival order, took their symbol above the threshold or back.
 
-    ``alerting`` lists the symbols that were above it before the first of these trades.
+    ``alerting`` lists the symbols that were above it before the first of these trades. A copy of
+    a trade comes right after it and so crosses nothing.
     """
     usable = trades.where(F.col("symbol").isNotNull() & is_positive("price")).select(
         "symbol", *ARRIVAL_ORDER, "timestamp", "price"
@@ -89,7 +91,7 @@ def threshold_crossings(
         .agg(F.max("began_above").alias("began_above"))
     )
     candidates = lookup_join(usable, watched, ["symbol"], spread="seq")
-    sliced = balanced_slices(candidates, "symbol", *ARRIVAL_ORDER).distinct()
+    sliced = balanced_slices(candidates, "symbol", *ARRIVAL_ORDER)
     event = F.when(is_above, "raised").otherwise("cleared")
     return (
         scan(sliced, ["symbol"], ARRIVAL_ORDER, was_above=last_before(is_above))

@@ -1,6 +1,6 @@
 """Candles that are cut by activity instead of by the clock."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import floor_divide, whole_quotient
@@ -27,7 +27,7 @@ def _bars(trades: DataFrame, *keys: str) -> DataFrame:
 def tick_bars(trades: DataFrame, trades_per_bar: int = 100) -> DataFrame:
     """Bars of a fixed number of trades over each symbol's whole history."""
     series = trade_series(usable_trades(trades, "price", "volume"))
-    counted = numbered(series, ["symbol"], TRADE_ORDER)
+    counted = numbered(series, ["symbol"], TRADE_ORDER, distinct=True)
     return _bars(counted.withColumn("bar_no", floor_divide("position", trades_per_bar)), "symbol")
 
 
@@ -37,13 +37,18 @@ def volume_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     A trade is never split: it joins the bar in which it begins, so a large one skips numbers.
     """
     day = ["symbol", "trade_date"]
-    countable = F.col("volume").between(1 / _UNITS_PER_VOLUME, _MAX_VOLUME)
-    units = (F.col("volume").cast("decimal(24,8)") * _UNITS_PER_VOLUME).cast("decimal(24,0)")
+    volume = F.col("volume")
+    countable = volume.between(1 / _UNITS_PER_VOLUME, _MAX_VOLUME)
     series = trade_series(usable_trades(trades.where(countable), "price", "volume")).withColumns(
-        {"trade_date": utc_date("timestamp"), "volume": units}
+        {"trade_date": utc_date("timestamp"), "volume": _whole_units(volume)}
     )
-    volume = F.col("volume")
-    summed = numbered(series, day, TRADE_ORDER, done=sum_before(volume), total=series_sum(volume))
-    bar_no = whole_quotient(F.zeroifnull("done") * bars_per_day, F.col("total"))
+    summed = numbered(
+        series, day, TRADE_ORDER, distinct=True, done=sum_before(volume), total=series_sum(volume)
+    )
+    bar_no = whole_quotient(F.col("done") * bars_per_day, F.col("total"))
     bars = _bars(summed.withColumn("bar_no", bar_no.cast("int")), *day)
     return bars.withColumn("volume", volume.cast("double") / _UNITS_PER_VOLUME)
+
+
+def _whole_units(volume: Column) -> Column:
+    return (volume.cast("decimal(24,8)") * _UNITS_PER_VOLUME).cast("decimal(24,0)")

@@ -55,8 +55,10 @@ def clipped_prices(
     if wide.isEmpty():
         return _clip_in_tasks(levels, deviations)
     wide = materialize(wide)
-    narrow = lookup_join(levels, wide.select(*_GROUP), _GROUP, spread="price", how="anti")
-    return _clip_in_tasks(narrow, deviations).unionByName(_clip_in_passes(levels, wide, deviations))
+    of_narrow = lookup_join(levels, wide, _GROUP, spread="price", how="anti")
+    of_wide = materialize(lookup_join(levels, wide, _GROUP, spread="price", how="semi"))
+    in_passes = _clip_in_passes(of_wide, wide, deviations)
+    return _clip_in_tasks(of_narrow, deviations).unionByName(in_passes)
 
 
 def _clip_in_tasks(levels: DataFrame, deviations: float) -> DataFrame:
@@ -121,11 +123,8 @@ def _clip_in_passes(levels: DataFrame, hours: DataFrame, deviations: float) -> D
                 F.max(price).alias("high"),
             )
         )
-        settled.append(
-            measured.where(is_settled).select(
-                *_GROUP, "trades", kept, F.lit(passes).alias("rounds"), mean.alias("reference_price")
-            )
-        )
+        outcome = (F.lit(passes).alias("rounds"), mean.alias("reference_price"))
+        settled.append(measured.where(is_settled).select(*_GROUP, "trades", kept, *outcome))
         unsettled = measured.where(~is_settled).withColumns(
             {"low": F.greatest("low", mean - limit), "high": F.least("high", mean + limit)}
         )

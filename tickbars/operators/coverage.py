@@ -1,12 +1,15 @@
 """Which minutes and symbols the lake covers, and how to make its series regular."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import is_positive, whole_quotient
-from tickbars.functions.times import MINUTE, micros, micros_between, minute_start
+from tickbars.functions.numbers import finite_or_null, is_positive, whole_quotient
+from tickbars.functions.times import MINUTE, micros, micros_between, minute_start, utc_date
 from tickbars.operators.series import candle_series
-from tickbars.plans.joins import lookup_join
+from tickbars.plans.joins import lookup_join, same_key
 from tickbars.plans.lookback import Lookback
 from tickbars.plans.scans import max_before, numbered, scan
 from tickbars.plans.slices import SLICE, daily_slices
@@ -92,3 +95,29 @@ def freshness(candles: DataFrame, products: DataFrame, stale_after: int = 5) ->
         )
         .withColumn("state", state)
     )
+
+
+def reconcile(rebuilt: DataFrame, stored: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Per symbol and date, how many rebuilt candles a lake is ``missing`` or has ``differing``.
+
+    This is what merging them in would change. Numbers agree if both are null, or if they are apart
+    by at most ``tolerance`` of the rebuilt one, which allows for the order of sums.
+    """
+
+    def agrees(name: str) -> Column:
+        is_near = F.abs(rebuilt[name] - stored[name]) <= tolerance * F.abs(rebuilt[name])
+        return is_near.eqNullSafe(True) | rebuilt[name].eqNullSafe(stored[name])
+
+    is_stored = stored["start_time"].isNotNull()
+    is_same = reduce(operator.and_, map(agrees, CANDLE_NUMBERS))
+    close_gap = finite_or_null(F.abs(rebuilt["close"] - stored["close"]))
+    return (
+        rebuilt.join(stored, same_key(rebuilt, stored, ["symbol", "start_time"]), "left")
+        .groupBy(rebuilt["symbol"], utc_date(rebuilt["start_time"]).alias("trade_date"))
+        .agg(
+            F.count("*").alias("candles"),
+            F.count_if(~is_stored).alias("missing"),
+            F.count_if(is_stored & ~is_same).alias("differing"),
+            F.max(close_gap).alias("largest_close_gap"),
+        )
+    )

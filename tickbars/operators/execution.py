@@ -18,12 +18,16 @@ from tickbars.functions.times import (
 )
 from tickbars.operators.series import TRADE_ORDER, trade_series, usable_trades
 from tickbars.plans.joins import lookup_join
-from tickbars.plans.scans import last_before, min_after, scan
+from tickbars.plans.scans import following, last_before, scan
 from tickbars.plans.slices import SLICE, balanced_slices
+from tickbars.workspace import materialize
 
 # Beyond this many ticks, a double no longer tells neighbouring price levels apart reliably.
 _MAX_LEVEL = 1e15
 
+# At equal times marks sort before trades, so the end of a horizon is included in it.
+_MARK_ORDER = ("timestamp", "is_trade", "seq")
+
 
 def average_prices(trades: DataFrame) -> DataFrame:
     """Hourly volume-weighted and time-weighted average prices.
@@ -31,7 +35,7 @@ def average_prices(trades: DataFrame) -> DataFrame:
     A price holds until the symbol's next trade or the end of the hour.
     """
     series = trade_series(usable_trades(trades, "price", "volume"))
-    price = F.col("price")
+    price, next_time = F.col("price"), following(F.col("timestamp"))
     held = micros_between("timestamp", F.least("next_time", shifted("hour_start", HOUR)))
 
     def weighted_by(weight: Column) -> Column:
@@ -40,7 +44,7 @@ def average_prices(trades: DataFrame) -> DataFrame:
         return F.greatest(F.min(price), F.least(F.max(price), average))
 
     return (
-        scan(series, ["symbol"], TRADE_ORDER, next_time=min_after(F.col("timestamp")))
+        scan(series, ["symbol"], TRADE_ORDER, distinct=True, next_time=next_time)
         .withColumn("hour_start", period_start("timestamp", HOUR))
         .groupBy("symbol", "hour_start")
         .agg(
@@ -70,12 +74,12 @@ def dollar_turnover(
     listed = lookup_join(usable_trades(trades, "price", "volume"), markets, ["symbol"], "seq")
     # At equal times rates sort first, so a rate of the same instant counts.
     order = ["timestamp", "needs_rate", "seq"]
-    sliced = balanced_slices(listed, "asset", *order).distinct()
+    sliced = balanced_slices(listed, "asset", *order)
     quote = last_before(F.when(~needs_rate, F.struct("timestamp", "price")))
     is_recent = micros_between("quote.timestamp", "timestamp") <= micros(max_age)
     rate = F.when(~needs_rate, 1.0).when(is_recent, F.col("quote.price"))
     return (
-        scan(sliced, ["asset"], order, quote=quote)
+        scan(sliced, ["asset"], order, distinct=True, quote=quote)
         .groupBy("symbol", period_start("timestamp", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("trades"),
@@ -90,7 +94,7 @@ def volume_at_price(trades: DataFrame, products: DataFrame, ticks_per_band: int
     day = ["symbol", "trade_date"]
     ticks = products.where(is_positive("price_tick")).select("symbol", "price_tick")
     half_up = F.col("price") / F.col("price_tick") + 0.5
-    bands = (
+    bands = materialize(
         lookup_join(usable_trades(trades, "price", "volume").distinct(), ticks, ["symbol"], "seq")
         .where(half_up < _MAX_LEVEL + 1)
         .withColumn("trade_date", utc_date("timestamp"))
@@ -117,7 +121,7 @@ def markouts(trades: DataFrame, horizon: timedelta = MINUTE) -> DataFrame:
     """
     price, later, before = F.col("price"), F.col("later"), F.col("before")
     tick = F.when(price > before, "buy").when(price < before, "sell")
-    in_slice = Window.partitionBy("symbol", SLICE).orderBy(*TRADE_ORDER)
+    in_slice = Window.partitionBy("symbol", SLICE).orderBy(*_MARK_ORDER)
     per_slice = (
         _with_neighbouring_prices(trades, horizon)
         .withColumns(
@@ -154,16 +158,16 @@ def _with_neighbouring_prices(trades: DataFrame, horizon: timedelta) -> DataFram
     """
     is_trade, price = F.col("is_trade"), F.col("price")
     time = F.when(is_trade, F.col("timestamp")).otherwise(shifted("timestamp", -horizon))
-    order = ["timestamp", "is_trade", "seq"]
     line = (
         usable_trades(trades, "price")
         .withColumn("is_trade", F.explode(F.lit([False, True])))
         .withColumn("timestamp", time)
     )
     return scan(
-        balanced_slices(line, "symbol", *order).distinct(),
+        balanced_slices(line, "symbol", *_MARK_ORDER),
         ["symbol"],
-        order,
+        _MARK_ORDER,
+        distinct=True,
         before=last_before(F.when(is_trade, price)),
         later=last_before(F.when(~is_trade, price)),
     ).where(is_trade)

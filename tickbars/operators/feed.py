@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.defaults import CAPTURE_BOX
-from tickbars.functions.json_text import ANY_OBJECT, member, with_json_object
+from tickbars.functions.columns import with_costly_columns
+from tickbars.functions.json_text import keys_if_any_null, with_json_object
 from tickbars.functions.numbers import parse_number
 from tickbars.functions.times import shifted
 from tickbars.plans.joins import lookup_join
@@ -16,52 +17,50 @@ from tickbars.schemas import CAPTURE_RUN, TEXT, WIRE_REJECT, WIRE_TRADE, schema
 # What can become of a captured message, in order of precedence.
 OUTCOMES = ("outside_box", "malformed", "skipped", "bad_number", "unsubscribed", "published")
 
-
-def with_fields(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the named top-level keys of each frame as text; null if absent, null or unreadable."""
-    shape = schema(**dict.fromkeys(keys, TEXT))
-    parsed = with_json_object(messages, "fields", F.col("value"), shape)
-    return parsed.select(*messages.columns, "fields.*")
+# The keys of a frame from which a trade is made.
+_TRADE_KEYS = ("type", "product_id", "price", "last_size", "time")
 
 
-def trade_size(fields: Column) -> Column:
-    """The size in a parsed frame: 0 if the key is absent, null if it holds no finite number."""
-    size = parse_number(member(fields, "last_size"))
-    return F.when(F.map_contains_key(fields, "last_size"), size).otherwise(0.0)
+def with_fields(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a struct ``fields`` of the named top-level keys as text; null for a malformed frame."""
+    return with_json_object(messages, "fields", F.col("value"), schema(**dict.fromkeys(keys, TEXT)))
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, more_keys: Sequence[str] = ()) -> DataFrame:
     """Read each frame as a trade and note what, if anything, is wrong with it.
 
-    Adds the four fields of a trade, with ``timestamp`` still as text, and:
+    Adds the four fields of a trade, with ``timestamp`` still as text and an absent size as 0, the
+    texts of any ``more_keys``, and:
 
     - ``channel``: the frame's type.
     - ``is_trade``: whether it has the keys ``price`` and ``product_id``, even if they hold null.
       Heartbeats and the like lack them and are no errors.
     - ``reason``: ``malformed``, ``bad_price`` or ``bad_volume`` if it must be set aside.
     """
-    fields = F.col("fields")
-    has_keys = F.map_contains_key(fields, "price") & F.map_contains_key(fields, "product_id")
-    reason = (
-        F.when(fields.isNull(), "malformed")
-        .when(F.col("is_trade") & F.col("price").isNull(), "bad_price")
-        .when(F.col("is_trade") & F.col("volume").isNull(), "bad_volume")
+    fields, is_trade = F.col("fields"), F.col("is_trade")
+
+    def has(key: str) -> Column:
+        return fields[key].isNotNull() | F.array_contains("keys", key).eqNullSafe(True)
+
+    converted = with_costly_columns(
+        with_fields(messages, [*_TRADE_KEYS, *more_keys]).withColumn(
+            "keys", keys_if_any_null(F.col("value"))
+        ),
+        symbol=fields["product_id"],
+        price=parse_number(fields["price"]),
+        volume=F.when(has("last_size"), parse_number(fields["last_size"])).otherwise(0.0),
+        timestamp=fields["time"],
+        channel=fields["type"],
+        is_trade=fields.isNotNull() & has("price") & has("product_id"),
+        is_malformed=fields.isNull(),
+        **{key: fields[key] for key in more_keys},
     )
-    return (
-        with_json_object(messages, "fields", F.col("value"), ANY_OBJECT)
-        .withColumns(
-            {
-                "symbol": member(fields, "product_id"),
-                "price": parse_number(member(fields, "price")),
-                "volume": trade_size(fields),
-                "timestamp": member(fields, "time"),
-                "channel": member(fields, "type"),
-                "is_trade": fields.isNotNull() & has_keys,
-            }
-        )
-        .withColumn("reason", reason)
-        .drop("fields")
+    reason = (
+        F.when(F.col("is_malformed"), "malformed")
+        .when(is_trade & F.col("price").isNull(), "bad_price")
+        .when(is_trade & F.col("volume").isNull(), "bad_volume")
     )
+    return converted.withColumn("reason", reason).drop("fields", "keys", "is_malformed")
 
 
 def in_time_box(time: Column, start: Column, box: timedelta = CAPTURE_BOX) -> Column:

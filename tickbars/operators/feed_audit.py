@@ -6,11 +6,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.defaults import CAPTURE_BOX
+from tickbars.defaults import CAPTURE_BOX, CHANNELS
 from tickbars.functions.json_text import ANY_OBJECT, member, with_json_object
-from tickbars.functions.numbers import parse_number
-from tickbars.functions.times import parse_iso_time
-from tickbars.operators.feed import OUTCOMES, judge_messages, trade_size, with_fields
+from tickbars.functions.times import parse_iso_time, shifted
+from tickbars.operators.feed import OUTCOMES, judge_messages, parse_messages, with_fields
 from tickbars.plans.scans import max_before, scan
 from tickbars.plans.slices import balanced_slices
 from tickbars.workspace import materialize
@@ -31,6 +30,30 @@ def capture_accounting(
     return captures.select("capture_id").join(counts, "capture_id", "left").fillna(0)
 
 
+def capture_coverage(
+    captures: DataFrame, channels: Sequence[str] = CHANNELS, box: timedelta = CAPTURE_BOX
+) -> DataFrame:
+    """The unbroken periods in which some capture listened to a product on one of the channels.
+
+    Outside them, a missing candle says nothing about whether the product traded.
+    """
+    start = F.col("started_at")
+    listening = (
+        captures.where(F.exists("channels", lambda channel: channel.isin(*channels)))
+        .select("started_at", "capture_id", F.explode("product_ids").alias("symbol"))
+        .where(F.col("symbol").isNotNull())
+    )
+    order = ["started_at", "capture_id"]
+    sliced = balanced_slices(listening, "symbol", *order)
+    linked = scan(sliced, ["symbol"], order, distinct=True, previous=max_before(start))
+    opening = F.when(start <= shifted("previous", box), None).otherwise(start)
+    return (
+        scan(linked, ["symbol"], order, opened=max_before(opening))
+        .groupBy("symbol", F.coalesce(opening, "opened").alias("listened_from"))
+        .agg(shifted(F.max(start), box).alias("listened_to"), F.count("*").alias("captures"))
+    )
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """For each message type and top-level key: how often, how often null, and when it was seen."""
     fields = F.col("fields")
@@ -60,8 +83,8 @@ def with_trade_ids(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
         with_fields(messages, ["product_id", "trade_id"])
         .select(
             *keep,
-            F.col("product_id").alias("symbol"),
-            F.col("trade_id").try_cast("bigint").alias("trade_id"),
+            F.col("fields.product_id").alias("symbol"),
+            F.col("fields.trade_id").try_cast("bigint").alias("trade_id"),
         )
         .dropna(subset=["symbol", "trade_id"])
     )
@@ -69,17 +92,10 @@ def with_trade_ids(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def distinct_trades(messages: DataFrame) -> DataFrame:
     """Each exchange trade once, as first heard by any capture, with its number of ``copies``."""
-    fields = F.col("fields")
-    heard = with_json_object(messages, "fields", F.col("value"), ANY_OBJECT).select(
-        "received_at",
-        "message_id",
-        member(fields, "product_id").alias("symbol"),
-        member(fields, "trade_id").try_cast("bigint").alias("trade_id"),
-        parse_number(member(fields, "price")).alias("price"),
-        trade_size(fields).alias("volume"),
-        member(fields, "time").alias("time"),
+    heard = parse_messages(messages, ["trade_id"]).withColumn(
+        "trade_id", F.col("trade_id").try_cast("bigint")
     )
-    first = F.min(F.struct("received_at", "message_id", "price", "volume", "time"))
+    first = F.min(F.struct("received_at", "message_id", "price", "volume", "timestamp"))
     return (
         heard.dropna(subset=["symbol", "trade_id", "price", "volume"])
         .groupBy("symbol", "trade_id")
@@ -90,7 +106,7 @@ def distinct_trades(messages: DataFrame) -> DataFrame:
             "first.message_id",
             "first.price",
             "first.volume",
-            parse_iso_time(F.col("first.time")).alias("timestamp"),
+            parse_iso_time(F.col("first.timestamp")).alias("timestamp"),
             "copies",
         )
     )
@@ -100,10 +116,11 @@ def missed_trades(messages: DataFrame) -> DataFrame:
     """The ranges of trade ids that a capture skipped between two it heard of the same symbol."""
     keys = ["capture_id", "symbol"]
     trade_id, previous = F.col("trade_id"), F.col("previous")
-    heard = materialize(with_trade_ids(messages, ["capture_id"]).where(trade_id >= 0).distinct())
+    # Slicing reads its input more than once, and parsing is the costly part.
+    heard = materialize(with_trade_ids(messages, ["capture_id"]).where(trade_id >= 0))
     sliced = balanced_slices(heard, *keys, "trade_id")
     return (
-        scan(sliced, keys, ["trade_id"], previous=max_before(trade_id))
+        scan(sliced, keys, ["trade_id"], distinct=True, previous=max_before(trade_id))
         .where(trade_id - previous > 1)
         .select(
             *keys,

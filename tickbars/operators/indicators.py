@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_non_negative, is_positive
 from tickbars.functions.times import MINUTES_PER_DAY
-from tickbars.operators.series import candle_series, close_series
+from tickbars.operators.series import candle_series, close_series, with_positions
 from tickbars.plans.decay import Decaying, decaying_sums
 from tickbars.plans.lookback import Lookback
-from tickbars.plans.scans import Scan, last_before, numbered
-from tickbars.plans.slices import SLICE, daily_slices
+from tickbars.plans.scans import last_before
+from tickbars.plans.slices import daily_slices
 from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES
 
 
-def with_positions(series: DataFrame, **scans: Scan) -> DataFrame:
-    """Number each symbol's candles from 0, whatever the gaps between them."""
-    return numbered(daily_slices(series), ["symbol"], ["minute"], **scans).drop(SLICE)
-
-
 def trailing_day_stats(candles: DataFrame) -> DataFrame:
     """Open, high, low and volume of the 24 hours that end with each candle.
 
@@ -68,7 +63,8 @@ def moving_average_bands(candles: DataFrame, length: int = 20, width: float = 2.
     lookback = Lookback("position", reach=length - 1)
     recent = lookback.window.rowsBetween(1 - length, 0)
     is_full = F.col("position") >= length - 1
-    measured = lookback.spread(with_positions(close_series(candles))).withColumns(
+    closes = with_positions(daily_slices(close_series(candles)))
+    measured = lookback.spread(closes).withColumns(
         {
             "average": F.when(is_full, F.avg("close").over(recent)),
             "margin": width * F.stddev_pop("close").over(recent),
@@ -99,7 +95,7 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     """
     spans = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
     averages = decaying_sums(
-        with_positions(close_series(candles)),
+        with_positions(daily_slices(close_series(candles))),
         "position",
         **{name: _exponential_average(F.col("close"), span) for name, span in spans.items()},
     ).withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
@@ -124,7 +120,7 @@ def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:
     """
     high, low, close, previous = map(F.col, ("high", "low", "close", "previous"))
     series = candle_series(candles, is_positive(high, low, close), "high", "low", "close")
-    stepped = with_positions(series, previous=last_before(close)).withColumn(
+    stepped = with_positions(daily_slices(series), previous=last_before(close)).withColumn(
         "step", F.greatest("position", F.lit(length))
     )
 

@@ -70,11 +70,11 @@ def delay_costs(
     Trades from the future are left out, as a guarded stream would not let them move it.
     """
     plausible = trades.where(F.col("timestamp") <= F.col("received_at"))
-    arrivals = balanced_slices(plausible.select("seq", "symbol", "timestamp"), "seq").distinct()
+    arrivals = balanced_slices(plausible.select("seq", "symbol", "timestamp"), "seq")
     overdue = micros_between("end_time", "front")
     lost = {seconds: f"lost_{seconds}" for seconds in delay_seconds}
     per_candle = (
-        scan(arrivals, [], ["seq"], front=max_before(F.col("timestamp")))
+        scan(arrivals, [], ["seq"], distinct=True, front=max_before(F.col("timestamp")))
         .withColumn("end_time", candle_end(width))
         .groupBy("symbol", "end_time")
         .agg(

@@ -50,7 +50,7 @@ def market_index(candles: DataFrame, products: DataFrame, base_level: float = 10
             F.avg(move).alias("mean"),
         )
     )
-    level = base_level * F.exp(F.zeroifnull("earlier") + mean)
+    level = base_level * F.exp(F.col("earlier") + mean)
     return scan(daily_slices(minutes), [], ["minute"], earlier=sum_before(mean)).select(
         "start_time", "members", "advancers", "decliners", level.alias("index_level")
     )

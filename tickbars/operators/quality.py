@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tickbars.defaults import MAX_CLOCK_LAG, MAX_CLOCK_LEAD
 from tickbars.functions.numbers import is_finite, is_non_negative, is_positive
-from tickbars.functions.times import micros, micros_between, period_start
+from tickbars.functions.times import HOUR, micros, micros_between, period_start
 from tickbars.operators.series import usable_trades
 from tickbars.plans.joins import lookup_join
-from tickbars.plans.scans import scan, series_sum, sum_before
-from tickbars.plans.slices import SLICE, balanced_slices
-from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES
+from tickbars.plans.scans import numbered, series_sum
+from tickbars.plans.slices import balanced_slices
+from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES, WIRE_TRADE
 
 
 def first_failure(**checks: Column) -> Column:
@@ -62,6 +62,30 @@ def judge_candles(candles: DataFrame) -> DataFrame:
     return candles.withColumn("reason", reason)
 
 
+def topic_accounting(decoded: DataFrame) -> DataFrame:
+    """Count each hour's decoded records by the first thing that they lack.
+
+    Decoding never fails, so a producer that changes its format shows up only as such nulls.
+    """
+    checks = {
+        "unreadable": reduce(operator.or_, map(F.isnotnull, WIRE_TRADE.names)),
+        "no_time": F.isnotnull("timestamp"),
+        "no_symbol": F.isnotnull("symbol"),
+        "no_price": F.isnotnull("price"),
+        "no_volume": F.isnotnull("volume"),
+    }
+    lack = F.col("lack")
+    return (
+        decoded.withColumn("lack", first_failure(**checks))
+        .groupBy(period_start("appended_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("records"),
+            *(F.count_if(lack == name).alias(name) for name in checks),
+            F.count_if(lack.isNull()).alias("complete"),
+        )
+    )
+
+
 def bad_ticks(
     trades: DataFrame,
     bucket: timedelta = timedelta(minutes=5),
@@ -70,24 +94,21 @@ def bad_ticks(
 ) -> DataFrame:
     """Trades priced outside a ``band`` around the exact lower median of their symbol and bucket.
 
-    The median is read off running counts over the bucket's distinct prices, so no task ever holds
-    the prices of a whole bucket.
+    The median is read off the trades' positions in order of price, so no task ever holds the
+    prices of a whole bucket.
     """
-    group = ["symbol", "bucket"]
+    group, cheapest_first = ["symbol", "bucket"], ["price", "seq"]
     usable = usable_trades(trades, "price").withColumn("bucket", period_start("timestamp", bucket))
-    once = balanced_slices(usable, *group, "price").distinct()
-    price, median, count, total = map(F.col, ("price", "median_price", "count", "total"))
-
-    levels = once.groupBy(*group, SLICE, "price").count()
-    cheaper = F.coalesce("cheaper", F.lit(0))
-    holds_middle = (2 * cheaper < total) & (total <= 2 * (cheaper + count))
+    sliced = balanced_slices(usable.drop("timestamp"), *group, *cheapest_first)
+    price, median, count = map(F.col, ("price", "median_price", "count"))
     medians = (
-        scan(levels, group, ["price"], cheaper=sum_before(count), total=series_sum(count))
-        .where(holds_middle & (total >= min_trades))
+        numbered(sliced, group, cheapest_first, distinct=True, count=series_sum(F.lit(1)))
+        .where((F.col("position") == F.shiftright(count - 1, 1)) & (count >= min_trades))
         .select(*group, price.alias("median_price"))
     )
     return (
-        lookup_join(once, medians, group, spread="seq")
+        lookup_join(usable, medians, group, spread="seq")
         .where(~price.between(band[0] * median, band[1] * median))
         .select("seq", "symbol", "timestamp", price, median)
+        .distinct()
     )

@@ -85,7 +85,10 @@ def bar_ends(prices: np.ndarray, ratio: float) -> np.ndarray:
 
 
 def _in_order(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in TRADE_ORDER])
+    """The trades of a slice in order, each once."""
+    ordered = rows.sort_by([(name, "ascending") for name in TRADE_ORDER])
+    seq = ordered["seq"].to_numpy()
+    return ordered.filter(np.append(True, seq[1:] != seq[:-1]))
 
 
 def _possible_endings(rows: pa.Table, ratio: float) -> pa.Table:

@@ -1,28 +1,22 @@
-"""Match users' price thresholds against prices without pairing every rule with every price.
-
-A popular symbol has both the most rules and the most prices, so a join on the symbol would be
-quadratic just where it hurts. The work here grows with (rules + prices) * log(rules):
-
-1. The starts and ends of a symbol's rules cut its time line into numbered segments. A rule covers
-   a range of whole segments.
-2. Within a segment, only a price that tops or undercuts all that arrived before it can be the
-   first to pass any threshold. The others are dropped.
-3. The segments are the leaves of a binary tree. A price belongs to one node per level, and a
-   rule's range is made up of at most two nodes per level.
-4. The rules and prices of a node are sorted together from the most extreme value on. A running
-   minimum then shows each rule the earliest arrival among the prices beyond its threshold.
+"""Match users' price thresholds against candles and trades.
+
+A popular symbol has both the most rules and the most prices, so a plain join on the symbol would
+be quadratic just where it hurts. Only symbols with a checked, small number of rules are joined
+that way, which spares their prices a shuffle. ``rule_tree`` finds the same matches for the others.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_finite, is_positive
+from tickbars.operators.rule_tree import candidate_matches
 from tickbars.operators.series import ARRIVAL_ORDER
 from tickbars.plans.joins import lookup_join
-from tickbars.plans.scans import min_before, scan, series_sum, sum_before
-from tickbars.plans.slices import SLICE, balanced_slices
 from tickbars.workspace import materialize
 
+# Testing a price against this many rules costs about as much as shuffling and sorting it.
+MAX_DIRECT_RULES = 128
+
 _NO_LIMIT = 2**63 - 1
 
 
@@ -32,164 +26,84 @@ def is_valid_rule() -> Column:
     return F.col("symbol").isNotNull() & F.coalesce(valid, F.lit(False))
 
 
-def first_candle_triggers(rules: DataFrame, candles: DataFrame) -> DataFrame:
+def first_candle_triggers(
+    rules: DataFrame, candles: DataFrame, max_direct_rules: int = MAX_DIRECT_RULES
+) -> DataFrame:
     """Every rule as ``invalid``, ``quiet`` or ``triggered``, with the first candle to pass it."""
+    time = F.unix_micros("start_time")
     prices = candles.select(
         "symbol",
-        F.col("start_time").alias("time"),
+        time.alias("time"),
         *(F.when(is_positive(name), F.col(name)).alias(name) for name in ("high", "low")),
-        F.struct("start_time").alias("arrival"),
+        F.lit(0).alias("delivery"),
+        time.alias("seq"),
     )
     status = (
         F.when(~is_valid_rule(), "invalid")
         .when(F.col("price").isNull(), "quiet")
         .otherwise("triggered")
     )
-    return rules.join(first_matches(rules, prices).drop("symbol"), "rule_id", "left").select(
+    matches = _first_matches(rules, prices, max_direct_rules).drop("symbol")
+    return rules.join(matches, "rule_id", "left").select(
         "rule_id",
         status.alias("status"),
-        F.col("arrival.start_time").alias("triggered_at"),
+        F.timestamp_micros("time").alias("triggered_at"),
         F.col("price").alias("trigger_price"),
     )
 
 
-def first_trade_matches(rules: DataFrame, trades: DataFrame) -> DataFrame:
+def first_trade_matches(
+    rules: DataFrame, trades: DataFrame, max_direct_rules: int = MAX_DIRECT_RULES
+) -> DataFrame:
     """For each rule that a trade passes, the first such trade to arrive."""
-    prices = trades.where(is_positive("price")).select(
-        "symbol",
-        F.col("timestamp").alias("time"),
-        F.col("price").alias("high"),
-        F.col("price").alias("low"),
-        F.struct(*ARRIVAL_ORDER, "timestamp").alias("arrival"),
+    prices = (
+        trades.where(F.col("timestamp").isNotNull() & is_positive("price"))
+        .select("symbol", F.unix_micros("timestamp"), "price", "price", *ARRIVAL_ORDER)
+        .toDF("symbol", "time", "high", "low", *ARRIVAL_ORDER)
+    )
+    return _first_matches(rules, prices, max_direct_rules).select(
+        "rule_id", "seq", "symbol", F.timestamp_micros("time").alias("timestamp"), "price"
     )
-    matches = first_matches(rules, prices, has_copies=True)
-    return matches.select("rule_id", "arrival.seq", "symbol", "arrival.timestamp", "price")
 
 
-def first_matches(rules: DataFrame, prices: DataFrame, has_copies: bool = False) -> DataFrame:
-    """``rule_id``, ``symbol``, ``arrival`` and ``price`` of the first match of each valid rule.
+def _first_matches(rules: DataFrame, prices: DataFrame, max_direct_rules: int) -> DataFrame:
+    """The ``symbol``, ``seq``, ``time`` and ``price`` of the first match of each valid rule.
 
-    ``prices`` has a ``symbol``, a ``time``, the ``high`` and ``low`` to test against rules for
-    above and below, and an ``arrival`` struct that says which price came first.
+    ``prices`` has a ``symbol``, a ``time`` in microseconds, the ``high`` and ``low`` to test
+    against rules for above and below, and the columns of ``ARRIVAL_ORDER``.
     """
-    bounds = _period_bounds(rules)
-    timed = prices.dropna(subset=["symbol", "time"]).withColumn("time", F.unix_micros("time"))
-    watched = lookup_join(timed, bounds.select("symbol").distinct(), ["symbol"], "arrival", "semi")
-    segmented = materialize(_segmented(bounds, watched, has_copies))
-
-    node = ["symbol", "direction", "level", "node"]
-    # At equal values the rule sorts first, which makes the comparison strict.
-    order = ["mildness", "is_price", "rule_id", "match"]
-    entries = _rule_entries(segmented).unionByName(
-        _price_entries(segmented), allowMissingColumns=True
-    )
-    sliced = balanced_slices(entries, *node, *order)
-    return (
-        scan(sliced, node, order, first=min_before(F.col("match")))
-        .where(~F.col("is_price") & F.col("first").isNotNull())
-        .groupBy("rule_id", "symbol")
-        .agg(F.min("first").alias("first"))
-        .select("rule_id", "symbol", "first.arrival", "first.price")
-    )
-
-
-def _period_bounds(rules: DataFrame) -> DataFrame:
-    """Two rows per rule that can match at all: the ``time`` of its start and of its end."""
+    periods = _rule_periods(rules)
+    crowded = periods.groupBy("symbol").count().where(F.col("count") > max_direct_rules)
+    if crowded.isEmpty():
+        candidates = _direct_matches(periods, prices)
+    else:
+        counted = materialize(lookup_join(periods, crowded, ["symbol"], "rule_id", "left"))
+        is_crowded = F.col("count").isNotNull()
+        few, many = (counted.where(side).drop("count") for side in (~is_crowded, is_crowded))
+        candidates = _direct_matches(few, prices).unionByName(candidate_matches(many, prices))
+    firsts = candidates.groupBy("rule_id", "symbol").agg(F.min("match").alias("match"))
+    return firsts.select("rule_id", "symbol", "match.*")
+
+
+def _rule_periods(rules: DataFrame) -> DataFrame:
+    """The rules that can match at all, each holding from ``start`` to ``end`` in microseconds."""
     start = F.coalesce(F.unix_micros("valid_from"), F.lit(-_NO_LIMIT))
     end = F.coalesce(F.unix_micros("valid_to"), F.lit(_NO_LIMIT))
     return rules.where(is_valid_rule() & (start < end)).select(
-        "symbol", "rule_id", "direction", "threshold", F.explode(F.array(start, end)).alias("time")
-    )
-
-
-def _segmented(bounds: DataFrame, prices: DataFrame, has_copies: bool) -> DataFrame:
-    """The bounds and the record-setting prices, each with the ``segment`` it opens or lies in."""
-    is_price = F.col("is_price")
-    # At equal times the bound sorts first, so a period includes its start and excludes its end.
-    order = ["time", "is_price", "rule_id", "arrival"]
-    line = bounds.withColumn("is_price", F.lit(False)).unionByName(
-        prices.withColumn("is_price", F.lit(True)), allowMissingColumns=True
-    )
-    sliced = balanced_slices(line, "symbol", *order)
-    opens = (~is_price).cast("long")
-    counted = scan(
-        sliced.distinct() if has_copies else sliced,
-        ["symbol"],
-        order,
-        segment=sum_before(opens),
-        segments=series_sum(opens),
-    ).withColumn("segment", F.coalesce("segment", F.lit(0)) + opens)
-
-    earlier = (
-        Window.partitionBy("symbol", SLICE, "segment")
-        .orderBy("arrival")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        "rule_id", "symbol", "direction", "threshold", start.alias("start"), end.alias("end")
     )
-    high, low = F.col("high"), F.col("low")
-    records = counted.withColumns(
-        {
-            "high": F.when(high <= F.max(high).over(earlier), None).otherwise(high),
-            "low": F.when(low >= F.min(low).over(earlier), None).otherwise(low),
-        }
-    )
-    return records.where(~is_price | high.isNotNull() | low.isNotNull()).drop(SLICE, "time")
-
-
-def _with_levels(frame: DataFrame) -> DataFrame:
-    """One copy of each row per ``level`` of its symbol's tree, the leaves being level 0."""
-    top = F.length(F.bin("segments")) - 1
-    return frame.withColumn("level", F.explode(F.sequence(F.lit(0), top)))
-
-
-def _ancestor(segment: Column) -> Column:
-    return F.call_function("shiftright", segment, F.col("level"))
-
-
-def _mildness(value: str) -> Column:
-    """A sort key that is smallest for the value farthest in the row's direction."""
-    return F.when(F.col("direction") == "above", -F.col(value)).otherwise(F.col(value))
 
 
-def _price_entries(segmented: DataFrame) -> DataFrame:
-    """Each record-setting price in every node above its segment."""
-    sides = F.stack(F.lit(2), F.lit("above"), "high", F.lit("below"), "low")
-    prices = (
-        segmented.where("is_price")
-        .select("symbol", "segment", "segments", "arrival", sides.alias("direction", "price"))
-        .where(F.col("price").isNotNull())
-    )
-    return _with_levels(prices).select(
-        "symbol",
-        "direction",
-        "level",
-        _ancestor(F.col("segment")).alias("node"),
-        _mildness("price").alias("mildness"),
-        F.lit(True).alias("is_price"),
-        F.struct("arrival", "price").alias("match"),
-    )
-
-
-def _rule_entries(segmented: DataFrame) -> DataFrame:
-    """Each rule in the nodes that it covers wholly and whose parents it doesn't."""
-    ranges = (
-        segmented.where(~F.col("is_price"))
-        .groupBy("rule_id", "symbol", "direction", "threshold", "segments")
-        .agg(F.min("segment").alias("start"), F.max("segment").alias("end"))
-    )
-    first = -_ancestor(-F.col("start"))
-    last = _ancestor(F.col("end")) - 1
-    unpaired = F.array(F.when(first % 2 == 1, first), F.when(last % 2 == 0, last))
+def _direct_matches(periods: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each rule's first ``match`` in each delivery. Pairs are reduced in the task that forms them."""
+    time, price, threshold = map(F.col, ("time", "price", "threshold"))
+    is_upward = F.col("direction") == "above"
     return (
-        _with_levels(ranges)
-        .where(first <= last)
-        .select(
-            "symbol",
-            "direction",
-            "level",
-            F.explode(unpaired).alias("node"),
-            _mildness("threshold").alias("mildness"),
-            F.lit(False).alias("is_price"),
-            "rule_id",
-        )
-        .where(F.col("node").isNotNull())
+        lookup_join(prices, periods, ["symbol"], spread="seq")
+        .withColumn("price", F.when(is_upward, F.col("high")).otherwise(F.col("low")))
+        .where((time >= F.col("start")) & (time < F.col("end")))
+        .where(F.when(is_upward, price > threshold).otherwise(price < threshold))
+        .groupBy("rule_id", "symbol", "delivery")
+        .agg(*(F.min_by(name, "seq").alias(name) for name in ("seq", "time", "price")))
+        .select("rule_id", "symbol", F.struct(*ARRIVAL_ORDER, "time", "price").alias("match"))
     )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_positive
-from tickbars.functions.times import MINUTE, period_number
+from tickbars.functions.times import MINUTE, minute_start, period_number
 from tickbars.plans.lookback import Lookback
-from tickbars.plans.slices import balanced_slices
+from tickbars.plans.scans import Scan, numbered
+from tickbars.plans.slices import SLICE, balanced_slices
 
 # The order of a symbol's trades: the exchange's time, with ties settled by arrival.
 TRADE_ORDER = ("timestamp", "seq")
@@ -16,17 +17,14 @@ ARRIVAL_ORDER = ("delivery", "seq")
 
 
 def usable_trades(trades: DataFrame, *numbers: str) -> DataFrame:
-    """Trades with a symbol, a time and positive ``numbers``, cut to those columns and ``seq``.
-
-    Copies are still included; ``distinct`` removes them, mostly before its shuffle.
-    """
+    """Trades with a symbol, a time and positive ``numbers``, cut to those columns and ``seq``."""
     usable = F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & is_positive(*numbers)
     return trades.where(usable).select("symbol", *TRADE_ORDER, *numbers)
 
 
 def trade_series(usable: DataFrame) -> DataFrame:
-    """Usable trades, each once, sliced along each symbol's order."""
-    return balanced_slices(usable, "symbol", *TRADE_ORDER).distinct()
+    """Usable trades sliced along each symbol's order. Copies may still be among them."""
+    return balanced_slices(usable, "symbol", *TRADE_ORDER)
 
 
 def candle_series(candles: DataFrame, usable: Column, *numbers: str) -> DataFrame:
@@ -47,9 +45,28 @@ def log_return(window: WindowSpec) -> Column:
     return F.when(follows, F.log(F.col("close") / F.lag("close").over(window)))
 
 
+def sliced_returns(candles: DataFrame) -> DataFrame:
+    """``minute_returns`` in the daily slices that they were computed in, to spare a shuffle."""
+    lookback = Lookback("minute", reach=1)
+    returns = (
+        lookback.spread(close_series(candles).drop("start_time"))
+        .withColumn("log_return", log_return(lookback.window))
+        .where(lookback.is_own & F.col("log_return").isNotNull())
+    )
+    return _with_start_time(returns.drop("close"))
+
+
 def minute_returns(candles: DataFrame) -> DataFrame:
     """The series of one-minute ``log_return``s. Moves across gaps are left out."""
-    lookback = Lookback("minute", reach=1)
-    spread = lookback.spread(close_series(candles))
-    returns = lookback.settle(spread.withColumn("log_return", log_return(lookback.window)))
-    return returns.where(F.col("log_return").isNotNull()).drop("close")
+    return sliced_returns(candles).drop(SLICE)
+
+
+def with_positions(sliced: DataFrame, **scans: Scan) -> DataFrame:
+    """Number the rows of each symbol's sliced series from 0, whatever the gaps between them."""
+    counted = numbered(sliced.drop("start_time"), ["symbol"], ["minute"], **scans)
+    return _with_start_time(counted.drop(SLICE))
+
+
+def _with_start_time(series: DataFrame) -> DataFrame:
+    """Derive ``start_time`` anew from the ``minute``, which is cheaper than shuffling both."""
+    return series.withColumn("start_time", minute_start(F.col("minute")))

@@ -2,47 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import parse_number
+from tickbars.functions.columns import with_costly_columns
+from tickbars.functions.numbers import is_positive, parse_number
 from tickbars.functions.times import HOUR, MINUTE, parse_iso_time, period_start, utc_date
 from tickbars.operators.feed import with_fields
 
 
-def _distinct_tickers(messages: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Symbol, time and ``values`` of the ticker frames that have them all; equal frames once.
+def _distinct_tickers(
+    messages: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()
+) -> DataFrame:
+    """Symbol, time and the named keys of the ticker frames whose ``numbers`` are all positive.
 
-    Frames are told apart by a digest, so that their text stays out of the shuffle.
+    Equal frames count once. A digest tells them apart, so that their text stays out of the shuffle.
     """
+    fields = F.col("fields")
+    frames = with_fields(messages.select("value"), ["type", "product_id", "time", *numbers, *texts])
+    tickers = with_costly_columns(
+        frames.where(fields["type"] == "ticker"),
+        symbol=fields["product_id"],
+        time=parse_iso_time(fields["time"]),
+        **{key: parse_number(fields[key]) for key in numbers},
+        **{key: fields[key] for key in texts},
+    )
     return (
-        with_fields(messages, ["type", "product_id", "time", *keys])
-        .where(F.col("type") == "ticker")
-        .select(
-            F.unhex(F.sha2("value", 256)).alias("digest"),
-            F.col("product_id").alias("symbol"),
-            parse_iso_time(F.col("time")).alias("time"),
-            *(value.alias(name) for name, value in values.items()),
-        )
-        .dropna(subset=["symbol", "time", *values])
+        tickers.dropna(subset=["symbol", "time"])
+        .where(is_positive(*numbers))
+        .select(F.unhex(F.sha2("value", 256)).alias("digest"), "symbol", "time", *numbers, *texts)
         .distinct()
     )
 
 
-def _positive_number(key: str) -> Column:
-    return F.nullif(F.greatest(parse_number(F.col(key)), F.lit(0.0)), F.lit(0.0))
-
-
 def quote_spreads(messages: DataFrame) -> DataFrame:
     """Hourly mean and widest spread in basis points. Crossed quotes are counted, not measured."""
-    bid, ask = F.col("bid"), F.col("ask")
+    bid, ask = F.col("best_bid"), F.col("best_ask")
     spread = F.when(bid <= ask, 20_000 * (ask - bid) / (ask + bid))
-    quotes = _distinct_tickers(
-        messages,
-        ["best_bid", "best_ask"],
-        bid=_positive_number("best_bid"),
-        ask=_positive_number("best_ask"),
-    )
+    quotes = _distinct_tickers(messages, ["best_bid", "best_ask"])
     return quotes.groupBy("symbol", period_start("time", HOUR).alias("hour_start")).agg(
         F.count("*").alias("quotes"),
         F.count_if(bid > ask).alias("crossed"),
@@ -53,14 +50,9 @@ def quote_spreads(messages: DataFrame) -> DataFrame:
 
 def order_flow(messages: DataFrame) -> DataFrame:
     """Takers' buys and sells per minute, with the buyers' share of it and of the day so far."""
-    side = F.lower("side")
-    is_buy, size = F.col("is_buy"), F.col("size")
-    orders = _distinct_tickers(
-        messages,
-        ["side", "last_size"],
-        is_buy=F.when(side.isin("buy", "sell"), side == "buy"),
-        size=_positive_number("last_size"),
-    )
+    side, size = F.lower("side"), F.col("last_size")
+    is_buy = side == "buy"
+    orders = _distinct_tickers(messages, ["last_size"], ["side"]).where(side.isin("buy", "sell"))
     minutes = orders.groupBy("symbol", period_start("time", MINUTE).alias("start_time")).agg(
         F.count_if(is_buy).alias("buys"),
         F.count_if(~is_buy).alias("sells"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickbars.functions.columns import with_costly_columns
 from tickbars.functions.json_text import json_bytes, with_json_object
 from tickbars.functions.numbers import finite_or_null
 from tickbars.functions.times import parse_iso_time
@@ -42,12 +43,13 @@ def decode_trades(records: DataFrame) -> DataFrame:
 
     A field that is absent, of the wrong type or not finite is null and leaves the others intact.
     """
-    return with_payload(records, WIRE_TRADE).select(
+    time = parse_iso_time(F.col("payload.timestamp"))
+    return with_costly_columns(with_payload(records, WIRE_TRADE), timestamp=time).select(
         F.col("record_offset").alias("seq"),
         "payload.symbol",
         finite_or_null("payload.price").alias("price"),
         finite_or_null("payload.volume").alias("volume"),
-        parse_iso_time(F.col("payload.timestamp")).alias("timestamp"),
+        "timestamp",
         *(name for name in records.columns if name not in RECORD.names),
     )
 

@@ -1,21 +1,22 @@
 """Joins of many rows with a lookup table, safe for hot keys and for lookups of any size."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.session import shuffle_partitions
+from tickbars.workspace import materialize
 
 _SALT = "_salt"
 _MAX_SALTS = 32
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Catalyst sizes the frame within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size <= limit
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A join condition under which null matches null."""
+    return reduce(operator.and_, (left[key].eqNullSafe(right[key]) for key in keys))
 
 
 def lookup_join(
@@ -23,14 +24,31 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, a batch or a stream, with a ``lookup`` that has few rows per key.
 
-    A lookup that passes the size check is broadcast. A larger one is joined on a salted key:
-    ``spread`` names a column of ``rows`` that varies within a key, and its hash deals the rows of
-    a hot key out to several tasks. Adaptive execution splits any of those that is still too big.
-    ``how`` may be any join type that returns no unmatched lookup rows.
+    A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Catalyst takes an
+    aggregate to be as large as its input, so one that looks too large is first stored and
+    measured: that costs far less than shuffling ``rows`` for nothing.
+
+    A lookup that really is too large is joined on a salted key. ``spread`` names a column of
+    ``rows`` that varies within a key, and its hash deals the rows of a hot key out to several
+    tasks. Adaptive execution splits any of those that is still too big. ``how`` may be any join
+    type that returns no unmatched lookup rows.
     """
-    if fits_broadcast(lookup):
+    limit = _broadcast_limit(lookup)
+    if 0 < limit < _size_in_bytes(lookup):
+        lookup = materialize(lookup)
+    if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
+
     salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread), F.lit(salts)))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` prints, which PySpark has no method to return."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,114 +1,147 @@
 """Exact running aggregates over whole series, computed slice by slice.
 
-Each slice is first reduced to a summary. A window over the summaries, one row per slice, tells
-every slice what the others contribute. That carry joins the slice as one extra row, and an
-ordinary window inside the slice finishes the job.
+An ordinary window does the work inside each slice. Beside it, each slice is reduced to a summary,
+and the same window over the summaries, one row per slice, tells every slice what the others
+contribute. That carry is joined to the rows where they already lie, so they are shuffled once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickbars.plans.slices import SLICE
+from tickbars.plans.slices import SLICE, without_copies
 
-_IS_CARRY = "_is_carry"
-
-
-def _last_known(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+_CARRY = "_carry"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate of ``value`` over some of the rows of a row's series. Nulls are skipped."""
+    """An aggregate of ``value`` over other rows of a row's series. Nulls are skipped.
+
+    - ``run`` computes it over an ordered window, of rows or of summaries.
+    - ``summarize`` reduces a slice, given the value and each row's place in the order.
+    - ``combine`` makes one result of the row's own slice and the carry from the others.
+    """
 
     value: Column
-    fold: Callable[[Column], Column]
-    rows: Literal["before", "after", "all"]
-
-    def summary(self, value: Column, order: Sequence[str]) -> Column:
-        """The aggregate of one whole slice."""
-        if self.fold is _last_known:
-            return F.max_by(value, F.when(value.isNotNull(), F.struct(*order)))
-        return self.fold(value)
-
-    def carry(self, summary: Column, keys: Sequence[str]) -> Column:
-        """What a slice inherits from the summaries of its series."""
-        series = Window.partitionBy(*keys)
-        if self.rows == "all":
-            return self.fold(summary).over(series)
-        passed = series.orderBy(self._towards(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
-        return self.fold(summary).over(passed)
-
-    def result(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """The finished aggregate for each row of a slice that is led by its carry."""
-        passed = (
-            Window.partitionBy(*keys, SLICE)
-            .orderBy(F.desc(_IS_CARRY), *map(self._towards, order))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return (F.first(value) if self.rows == "all" else self.fold(value)).over(passed)
-
-    def _towards(self, column: str) -> Column:
-        return F.desc(column) if self.rows == "after" else F.asc(column)
+    run: Callable[[Column, WindowSpec], Column]
+    summarize: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _earlier_fold(value: Column, fold: Callable, combine: Callable) -> Scan:
+    return Scan(
+        value,
+        run=lambda values, window: fold(values).over(_earlier(window)),
+        summarize=lambda values, _place: fold(values),
+        combine=combine,
+    )
+
+
+def _series_fold(value: Column, fold: Callable) -> Scan:
+    return Scan(
+        value,
+        run=lambda values, window: fold(values).over(_whole(window)),
+        summarize=lambda values, _place: fold(values),
+        combine=lambda _own, carry: carry,
+    )
 
 
 def sum_before(value: Column) -> Scan:
-    """The sum over all earlier rows."""
-    return Scan(value, F.sum, "before")
+    """The sum over all earlier rows; 0 if there are none."""
+    return _earlier_fold(value, F.sum, lambda own, carry: F.zeroifnull(carry) + F.zeroifnull(own))
 
 
 def max_before(value: Column) -> Scan:
     """The largest value of all earlier rows."""
-    return Scan(value, F.max, "before")
+    return _earlier_fold(value, F.max, F.greatest)
 
 
 def min_before(value: Column) -> Scan:
     """The smallest value of all earlier rows."""
-    return Scan(value, F.min, "before")
+    return _earlier_fold(value, F.min, F.least)
 
 
-def last_before(value: Column) -> Scan:
-    """The value of the nearest earlier row that has one."""
-    return Scan(value, _last_known, "before")
+def series_sum(value: Column) -> Scan:
+    """The sum over the whole series."""
+    return _series_fold(value, F.sum)
 
 
-def min_after(value: Column) -> Scan:
-    """The smallest value of all later rows."""
-    return Scan(value, F.min, "after")
+def series_max(value: Column) -> Scan:
+    """The largest value of the whole series."""
+    return _series_fold(value, F.max)
 
 
-def series_sum(value: Column) -> Scan:
-    """The sum over the whole series."""
-    return Scan(value, F.sum, "all")
+def last_before(value: Column) -> Scan:
+    """The value of the nearest earlier row that has one."""
+    return Scan(
+        value,
+        run=lambda values, window: F.last(values, ignorenulls=True).over(_earlier(window)),
+        summarize=lambda values, place: F.max_by(values, F.when(values.isNotNull(), place)),
+        combine=F.coalesce,
+    )
 
 
-def scan(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """Add one column per scan to a sliced frame; it is null where no row contributes.
+def following(value: Column) -> Scan:
+    """The next row's value, where that is never null and never falls along the order."""
+    return Scan(
+        value,
+        run=lambda values, window: F.lead(values).over(window),
+        summarize=lambda values, _place: F.min(values),
+        combine=F.coalesce,
+    )
 
-    A series is the rows that agree in ``keys``, ascending by ``order``.
+
+def scan(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    distinct: bool = False,
+    **scans: Scan,
+) -> DataFrame:
+    """Add one column per scan to a sliced frame. If ``distinct``, copies of a row count as one.
+
+    A series is the rows that agree in ``keys``, none of them null, ascending by ``order``.
     """
-    rows = sliced.withColumns({name: each.value for name, each in scans.items()})
-    carries = (
-        rows.groupBy(*keys, SLICE)
-        .agg(*(each.summary(F.col(name), order).alias(name) for name, each in scans.items()))
-        .withColumns({name: each.carry(F.col(name), keys) for name, each in scans.items()})
-    )
-    return (
-        rows.withColumn(_IS_CARRY, F.lit(False))
-        .unionByName(carries.withColumn(_IS_CARRY, F.lit(True)), allowMissingColumns=True)
-        .withColumns({name: each.result(F.col(name), keys, order) for name, each in scans.items()})
-        .where(~F.col(_IS_CARRY))
-        .drop(_IS_CARRY)
-    )
+    rows = without_copies(sliced, keys, order) if distinct else sliced
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    own = {name: each.run(each.value, in_slice) for name, each in scans.items()}
+    whole = {name: each.combine(F.col(name), F.col(_CARRY)[name]) for name, each in scans.items()}
+    # The rows are already sorted for a merge join, and neither side has a size fit to broadcast.
+    carries = _carries(rows, keys, order, scans).hint("merge")
+    return rows.withColumns(own).join(carries, [*keys, SLICE]).withColumns(whole).drop(_CARRY)
 
 
 def numbered(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    distinct: bool = False,
+    **scans: Scan,
 ) -> DataFrame:
     """Like ``scan``, and also add each row's ``position`` in its series, counted from 0."""
-    counted = scan(sliced, keys, order, position=sum_before(F.lit(1)), **scans)
-    return counted.withColumn("position", F.coalesce("position", F.lit(0)))
+    return scan(sliced, keys, order, distinct, position=sum_before(F.lit(1)), **scans)
+
+
+def _carries(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
+) -> DataFrame:
+    """One row per slice with a struct of what the other slices contribute to each scan."""
+    place, across_slices = F.struct(*order), Window.partitionBy(*keys).orderBy(SLICE)
+    summaries = (each.summarize(each.value, place).alias(name) for name, each in scans.items())
+    carried = (each.run(F.col(name), across_slices).alias(name) for name, each in scans.items())
+    return (
+        rows.groupBy(*keys, SLICE)
+        .agg(*summaries)
+        .select(*keys, SLICE, F.struct(*carried).alias(_CARRY))
+    )

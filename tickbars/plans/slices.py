@@ -5,10 +5,15 @@ Ordered work is instead partitioned by symbol and slice, where the slice number
 the order. ``scans`` and ``lookback`` then supply what a slice needs from its neighbours.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickbars.functions.columns import with_costly_columns
 from tickbars.functions.numbers import floor_divide
 from tickbars.functions.times import MINUTES_PER_DAY
 from tickbars.session import shuffle_partitions
@@ -19,12 +24,20 @@ SLICE = "_slice"
 SAMPLE_FRACTION_SETTING = "spark.tickbars.sliceSampleFraction"
 _SAMPLE_FRACTION = 0.002
 
+_ROWS_PER_SLICE = 250_000
 _SLICES_PER_PARTITION = 4
-_MAX_SLICES = 2**16
 _SAMPLES_PER_SLICE = 16
+_SAMPLE_SIZES = (2**16, 2**20)
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+class _Sample(NamedTuple):
+    """Evenly drawn places in the order, ascending and as JSON, and about how many rows exist."""
+
+    places: list[str]
+    rows: float
+
+
 def daily_slices(frame: DataFrame) -> DataFrame:
     """Slice series that have at most one row per ``minute`` by UTC day: 1,440 rows at most."""
     return frame.withColumn(SLICE, floor_divide("minute", MINUTES_PER_DAY))
@@ -37,34 +50,56 @@ def balanced_slices(frame: DataFrame, *order: str) -> DataFrame:
     cuts are quantiles of all of them, a busy symbol, a busy second and a flood of tied times are
     all split, while a quiet symbol stays in one piece.
 
+    Rows that agree in all of ``order`` must be copies, of which the caller wants one. No cut can
+    part them, so if the copies of one row would fill a slice, they are merged before the shuffle.
+
     The cuts are found at once and become literals of the plan. A row's slice thus depends on its
     values alone, and is the same in every branch of the plan and every retry of a task.
     """
-    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession), _MAX_SLICES)
-    place = F.struct(*order)
-    sample = _sorted_sample(frame, place, wanted * _SAMPLES_PER_SLICE)
-    shape = ArrayType(frame.select(*order).schema)
+    fewest = _SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+    size = min(max(fewest * _SAMPLES_PER_SLICE, _SAMPLE_SIZES[0]), _SAMPLE_SIZES[1])
+    sample = _draw_sample(frame, order, size)
+    wanted = max(fewest, sample.rows / _ROWS_PER_SLICE)
+    possible = min(len(sample.places), size // _SAMPLES_PER_SLICE)
+    if max(Counter(sample.places).values(), default=0) >= _SAMPLES_PER_SLICE:
+        frame = frame.distinct()
+    return _cut(frame, order, sample.places, min(wanted, possible))
 
-    sliced = frame.withColumn(SLICE, F.lit(0))
-    slices = 1
-    while slices < min(wanted, len(sample)):
-        medians = (sample[(2 * i + 1) * len(sample) // (2 * slices)] for i in range(slices))
-        cuts = F.from_json(F.lit(f"[{','.join(medians)}]"), shape, _EXACT_TIMES)
-        half = F.when(place >= F.get(cuts, F.col(SLICE)), 1).otherwise(0)
-        sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + half)
-        slices *= 2
-    return sliced
+
+def without_copies(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each row once. Unlike ``distinct``, this shares the shuffle and sort of the ordered work."""
+    others = [name for name in sliced.columns if name not in (*keys, SLICE, *order)]
+    whole_rows = Window.partitionBy(*keys, SLICE).orderBy(*order, *others)
+    is_first = F.rank().over(whole_rows) == F.row_number().over(whole_rows)
+    return sliced.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
-def _sorted_sample(frame: DataFrame, place: Column, size: int) -> list[str]:
-    """At most ``size`` evenly drawn values of ``place``, ascending, as JSON texts."""
+def _draw_sample(frame: DataFrame, order: Sequence[str], size: int) -> _Sample:
+    """Deal sampled rows into ``size`` lots and keep one of each, which bounds what is collected."""
     fraction = float(frame.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(_SAMPLE_FRACTION)))
-    draws = (
-        frame.select(place.alias("place"))
-        .sample(fraction=fraction, seed=0)
-        .withColumn("lot", F.xxhash64("place"))
-        .groupBy(F.pmod("lot", F.lit(size)))
-        .agg(F.min_by("place", "lot").alias("place"))
+    lots = (
+        frame.sample(fraction=fraction, seed=0)
+        .select(F.struct(*order).alias("place"), (F.rand(seed=2**32) * size).alias("lot"))
+        .groupBy(F.floor("lot"))
+        .agg(F.min_by("place", "lot").alias("place"), F.count("*").alias("drawn"))
+        .orderBy("place")
+        .limit(size)
+        .select(F.to_json("place", _EXACT_TIMES), "drawn")
+        .collect()
     )
-    ascending = draws.orderBy("place").limit(size).select(F.to_json("place", _EXACT_TIMES))
-    return [text for (text,) in ascending.collect()]
+    return _Sample([place for place, _ in lots], sum(drawn for _, drawn in lots) / fraction)
+
+
+def _cut(frame: DataFrame, order: Sequence[str], places: list[str], wanted: float) -> DataFrame:
+    """Halve all slices at their medians until there are enough: a binary search for each row."""
+    place, number = F.struct(*order), F.col(SLICE)
+    shape = ArrayType(frame.select(*order).schema)
+    sliced = frame.withColumn(SLICE, F.lit(0))
+    slices = 1
+    while slices < wanted:
+        medians = (places[(2 * i + 1) * len(places) // (2 * slices)] for i in range(slices))
+        cuts = F.from_json(F.lit(f"[{','.join(medians)}]"), shape, _EXACT_TIMES)
+        half = F.when(place >= F.get(cuts, number), 1).otherwise(0)
+        sliced = sliced.withColumn(SLICE, 2 * number + half)
+        slices *= 2
+    return with_costly_columns(sliced, **{SLICE: number})

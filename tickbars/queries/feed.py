@@ -53,6 +53,11 @@ def capture_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which each product's ticker was being listened to."""
+    return feed_audit.capture_coverage(read_table(spark, data_dir, "capture_runs"))
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys each type of message carries, to notice changes of format."""
     return feed_audit.field_profile(read_table(spark, data_dir, "feed_messages"))

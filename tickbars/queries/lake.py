@@ -21,6 +21,12 @@ def lake_price_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_lake(spark, table_path(data_dir, "candle_lake")).drop("candles")
 
 
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the candles that the lake lacks or has differently from the trade archive."""
+    rebuilt = candles.candles(read_table(spark, data_dir, "trades"))
+    return coverage.reconcile(rebuilt, _lake(spark, data_dir))
+
+
 def lake_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge candles rebuilt from the trade archive into a copy of the lake."""
     copy = new_folder(spark, "merged-lake")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE
 from tickbars.jobs.monitor import check_lake
+from tickbars.operators import quality
 from tickbars.operators.lateness import corrected_candles
 from tickbars.operators.wire import decode_trades
 from tickbars.schemas import INT, TRADE
@@ -37,6 +38,11 @@ def topic_to_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_if_present(spark, table, TRADE)
 
 
+def topic_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each hour's records that decode to a complete trade, and what the others lack."""
+    return quality.topic_accounting(decode_trades(read_table(spark, data_dir, "topic_records")))
+
+
 def topic_to_candle_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole topic into a new lake of finished one-minute candles."""
     lake, checkpoint = new_stream_folders(spark, "candles")

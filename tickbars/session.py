@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader of its own, each stream would compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.schemas import TABLES
-from tickbars.sources.files import Location, require_not_streamed
+from tickbars.sources.files import Location, require_replaceable
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,7 +37,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
 
 def replace_table(frame: DataFrame, path: str, *partitions: str) -> None:
     """Write a job's output in the place of what its last run wrote."""
-    require_not_streamed(frame.sparkSession, path)
+    require_replaceable(frame.sparkSession, path)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partitions).parquet(path)
 

@@ -4,16 +4,15 @@ One watermark serves all symbols: the latest event time seen, less a delay. A tr
 its candle is open and is dropped afterwards. Open candles wait in the checkpoint for a later run.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.times import interval, micros, micros_between
+from tickbars.functions.times import interval, micros, micros_between, period_start, shifted
 from tickbars.operators.candles import ohlcv_of_candles, ohlcv_of_trades, timed_trades
 from tickbars.operators.quality import clock_checks, first_failure
 from tickbars.operators.series import TRADE_ORDER
@@ -90,18 +89,10 @@ def start_chained_candles(
     All widths share one query and so one watermark: a trade that is too late for its narrow
     candle is missing from the wide ones too, and the lakes always agree.
     """
-    narrowest, *wider = sorted(lakes)
-    if any(width % narrowest for width in wider):
+    narrowest = min(lakes)
+    if any(width % narrowest for width in lakes):
         raise ValueError("every width must be a multiple of the narrowest")
-    base = _candle_windows(trades, narrowest, delay)
-    parts = base.withColumn("part_start", F.col("window.start"))
-    rolled_up = (
-        parts.groupBy(F.window("window", interval(width)), "symbol").agg(
-            *ohlcv_of_candles("part_start", "part_start")
-        )
-        for width in wider
-    )
-    all_widths = reduce(DataFrame.unionByName, map(with_window_bounds, [base, *rolled_up]))
+    all_widths = with_window_bounds(_rolled_up(_candle_windows(trades, narrowest, delay), lakes))
 
     def write(candles: DataFrame, batch_id: int) -> None:
         candles.persist()
@@ -113,3 +104,23 @@ def start_chained_candles(
             candles.unpersist()
 
     return start_batches(all_widths, write, checkpoint, bounded)
+
+
+def _rolled_up(narrow: DataFrame, widths: Iterable[timedelta]) -> DataFrame:
+    """Finished candles merged into each of the widths by one further aggregation.
+
+    A union of one aggregation per width would read and parse the source once for each.
+    """
+
+    def window(width: timedelta) -> Column:
+        start = period_start("part_start", width)
+        return F.struct(start.alias("start"), shifted(start, width).alias("end"))
+
+    return (
+        narrow.withColumn("part_start", F.col("window.start"))
+        .withColumn("window", F.explode(F.array(*map(window, widths))))
+        # A column's metadata is what ties it to the watermark.
+        .withMetadata("window", narrow.schema["window"].metadata)
+        .groupBy("window", "symbol")
+        .agg(*ohlcv_of_candles("part_start", "part_start"))
+    )

@@ -24,11 +24,14 @@ def start_ingestion(
     topic: Topic,
     checkpoint: str,
     box: timedelta = CAPTURE_BOX,
-    bounded: bool = True,
 ) -> StreamingQuery:
-    """Publish the trades that each capture subscribed to and heard within its time ``box``."""
+    """Publish the trades that each capture subscribed to and heard within its time ``box``.
+
+    The run is always bounded. It knows only the captures that exist when it starts, and would
+    pass over the messages of later ones if it kept running.
+    """
     records = _records(judge_messages(messages, captures, box), F.col("outcome") == "published")
-    return start(topic.sink(records), checkpoint, bounded)
+    return start(topic.sink(records), checkpoint, bounded=True)
 
 
 def start_frame_ingestion(

@@ -11,9 +11,10 @@ from tickbars.functions.times import shifted
 from tickbars.operators.alerts import alert_status
 from tickbars.operators.candles import CANDLE_KEYS, merge_candles, partial_candles
 from tickbars.operators.series import TRADE_ORDER, usable_trades
+from tickbars.plans.joins import same_key
 from tickbars.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION, with_date_partition
-from tickbars.sources.upsert import same_key, upsert
+from tickbars.sources.upsert import upsert
 from tickbars.streaming.runner import start_batches
 
 LIVE_CANDLE = schema(*CANDLE, trades=LONG, revisions=LONG)

@@ -7,6 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickbars.workspace import scratch_scope
+
 _POLL_SECONDS = 1
 
 
@@ -25,7 +27,12 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, bounded: bool
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch and its id. A batch may be handled twice."""
-    return start(stream.writeStream.foreachBatch(handle), checkpoint, bounded)
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(handle_tidily), checkpoint, bounded)
 
 
 def finish(*queries: StreamingQuery, time_limit: timedelta | None = None) -> None:

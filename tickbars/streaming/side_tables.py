@@ -2,16 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.times import utc_date
+from tickbars.functions.times import DAY, HOUR, period_number, utc_date
 from tickbars.operators.lateness import delivery_fronts, delivery_watermarks, late_trades
+from tickbars.plans.joins import same_key
 from tickbars.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION
-from tickbars.sources.upsert import same_key
 from tickbars.streaming.batches import append_batch, load_state, read_earlier, save_state
 from tickbars.streaming.runner import start_batches
 
@@ -67,21 +67,28 @@ def start_distinct_trades(
     """Append only the first to arrive of all trades with the same symbol, time, price and volume.
 
     Copies may be any distance apart, so a state store would have to hold every trade for ever.
-    The table itself is the memory instead, and a batch reads only the dates that it touches.
+    The table itself is the memory instead, and a batch looks only at the hours that it touches.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(F.col("timestamp").isNotNull())
         firsts = (
-            batch.where(F.col("timestamp").isNotNull())
-            .groupBy(*_SAME_TRADE)
+            timed.groupBy(*_SAME_TRADE)
             .agg(F.min(F.struct("delivery", "seq", "price", "volume")).alias("first"))
             .select("symbol", "timestamp", "first.*")
             .select(*DISTINCT_TRADE.names, utc_date("timestamp").alias(DATE_PARTITION))
         )
-        dates = [day for (day,) in batch.select(utc_date("timestamp")).distinct().collect()]
         stored = read_earlier(batch.sparkSession, table, firsts.schema, batch_id)
-        seen = stored.where(F.col(DATE_PARTITION).isin(dates))
+        seen = stored.where(_in_hours_of(timed))
         new = firsts.join(seen, same_key(firsts, seen, _SAME_TRADE), "anti")
         append_batch(new, table, batch_id, DATE_PARTITION)
 
     return start_batches(trades, append_new, checkpoint, bounded)
+
+
+def _in_hours_of(trades: DataFrame) -> Column:
+    """Whether a stored trade shares its hour with any of these. Other dates aren't even read."""
+    hour = period_number("timestamp", HOUR)
+    hours = [number for (number,) in trades.select(hour).distinct().collect()]
+    days = {number * HOUR // DAY for number in hours}
+    return F.unix_date(DATE_PARTITION).isin(days) & hour.isin(hours)

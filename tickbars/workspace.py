@@ -5,11 +5,18 @@ That folder outlives any executor, so a lost machine costs its running tasks and
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back to a temporary one."""
@@ -43,4 +50,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     table = new_folder(spark, "intermediate")
     frame.write.parquet(table)
+    _scoped_tables.get([]).append(table)
     return spark.read.schema(frame.schema).parquet(table)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` wrote inside the block, and nothing else, at its end.
+
+    Frames built in the block must therefore be written or collected in it too.
+    """
+    tables: list[str] = []
+    outer = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for table in tables:
+            Location(spark, table).remove()
