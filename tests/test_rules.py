@@ -1,27 +1,32 @@
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import assert_matches_definition, assert_rows, at, frame, trade
+from tickbars.operators import rule_search
 from tickbars.operators.rules import first_candle_triggers, first_trade_matches
 from tickbars.schemas import ALERT_RULE, ARCHIVED_TRADE
+from tickbars.session import session_setting
 from tickbars.sources.tables import read_table
 
 MATCHERS = {
     "rule_first_triggers": (first_candle_triggers, "candle_lake"),
     "stream_rule_alerts": (first_trade_matches, "trades"),
 }
-ALL_BY_TREE, ALL_BY_JOIN = 0, 10_000
+ALL_BY_TREE, ALL_BROADCAST = 0, 10_000
 
 
-@pytest.mark.parametrize("max_direct_rules", [ALL_BY_TREE, 8, ALL_BY_JOIN])
+@pytest.mark.parametrize("max_broadcast_rules", [ALL_BY_TREE, 8, ALL_BROADCAST])
 @pytest.mark.parametrize("name", MATCHERS)
-def test_the_tree_and_the_join_find_the_same(spark, awkward_dir, name, max_direct_rules):
+def test_both_searches_find_the_same(spark, awkward_dir, name, max_broadcast_rules):
     match, table = MATCHERS[name]
     rules, prices = (read_table(spark, awkward_dir, each) for each in ("alert_rules", table))
-    assert_matches_definition(match(rules, prices, max_direct_rules), name, awkward_dir)
+    assert_matches_definition(match(rules, prices, max_broadcast_rules), name, awkward_dir)
 
 
-@pytest.mark.parametrize("max_direct_rules", [ALL_BY_TREE, ALL_BY_JOIN])
-def test_thresholds_are_strict_and_periods_exclude_their_end(spark, max_direct_rules):
+@pytest.mark.parametrize("max_broadcast_rules", [ALL_BY_TREE, ALL_BROADCAST])
+def test_thresholds_are_strict_and_periods_exclude_their_end(spark, max_broadcast_rules):
     trades = [trade(1, at(2), 12.0, delivery=2), trade(2, at(3), 11.0), trade(3, at(1), 10.0)]
     rules = [
         (1, "AAA", "above", 10.0, None, None),
@@ -34,6 +39,28 @@ def test_thresholds_are_strict_and_periods_exclude_their_end(spark, max_direct_r
     matches = first_trade_matches(
         frame(spark, [dict(zip(ALERT_RULE.names, rule)) for rule in rules], ALERT_RULE),
         frame(spark, trades, ARCHIVED_TRADE),
-        max_direct_rules,
+        max_broadcast_rules,
     )
     assert_rows(matches.select("rule_id", "seq"), [(1, 2), (2, 1), (5, 3)])
+
+
+def test_the_search_does_not_depend_on_how_prices_are_chunked(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(rule_search, "_PRICES_PER_CHUNK", 100)
+    rules, trades = (read_table(spark, awkward_dir, each) for each in ("alert_rules", "trades"))
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "30"):
+        matches = first_trade_matches(rules, trades.repartition(3))
+        assert_matches_definition(matches, "stream_rule_alerts", awkward_dir)
+
+
+SMALL = st.integers(-12, 12)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(SMALL, SMALL)), st.lists(st.tuples(SMALL, SMALL, SMALL)))
+def test_the_search_equals_trying_every_value(points, rules):
+    def first(start: int, end: int, threshold: int) -> int:
+        passing = (n for n, (x, y) in enumerate(points) if start <= x < end and y > threshold)
+        return next(passing, len(points))
+
+    found = rule_search.first_beyond(*np.reshape(points, (-1, 2)).T, *np.reshape(rules, (-1, 3)).T)
+    assert found.tolist() == [first(*rule) for rule in rules]

@@ -22,7 +22,7 @@ from tickbars.plans.slices import SLICE, balanced_slices
 from tickbars.workspace import materialize
 
 
-def candidate_matches(periods: DataFrame, prices: DataFrame) -> DataFrame:
+def matches_in_nodes(periods: DataFrame, prices: DataFrame) -> DataFrame:
     """Each rule's first ``match`` in each of its nodes. The smallest is its first overall.
 
     The arguments have the columns that ``rules`` prepares.

@@ -1,21 +1,21 @@
 """Match users' price thresholds against candles and trades.
 
 A popular symbol has both the most rules and the most prices, so a plain join on the symbol would
-be quadratic just where it hurts. Only symbols with a checked, small number of rules are joined
-that way, which spares their prices a shuffle. ``rule_tree`` finds the same matches for the others.
+be quadratic just where it hurts. A checked, bounded number of rules is instead broadcast and
+searched for where the prices lie (``rule_search``). Beyond that number, ``rule_tree`` finds the
+same matches with both sides spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_finite, is_positive
-from tickbars.operators.rule_tree import candidate_matches
+from tickbars.operators.rule_search import matches_in_tasks
+from tickbars.operators.rule_tree import matches_in_nodes
 from tickbars.operators.series import ARRIVAL_ORDER
-from tickbars.plans.joins import lookup_join
-from tickbars.workspace import materialize
 
-# Testing a price against this many rules costs about as much as shuffling and sorting it.
-MAX_DIRECT_RULES = 128
+# About 10 MB of rules.
+MAX_BROADCAST_RULES = 200_000
 
 _NO_LIMIT = 2**63 - 1
 
@@ -27,7 +27,7 @@ def is_valid_rule() -> Column:
 
 
 def first_candle_triggers(
-    rules: DataFrame, candles: DataFrame, max_direct_rules: int = MAX_DIRECT_RULES
+    rules: DataFrame, candles: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES
 ) -> DataFrame:
     """Every rule as ``invalid``, ``quiet`` or ``triggered``, with the first candle to pass it."""
     time = F.unix_micros("start_time")
@@ -43,7 +43,7 @@ def first_candle_triggers(
         .when(F.col("price").isNull(), "quiet")
         .otherwise("triggered")
     )
-    matches = _first_matches(rules, prices, max_direct_rules).drop("symbol")
+    matches = _first_matches(rules, prices, max_broadcast_rules).drop("symbol")
     return rules.join(matches, "rule_id", "left").select(
         "rule_id",
         status.alias("status"),
@@ -53,7 +53,7 @@ def first_candle_triggers(
 
 
 def first_trade_matches(
-    rules: DataFrame, trades: DataFrame, max_direct_rules: int = MAX_DIRECT_RULES
+    rules: DataFrame, trades: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES
 ) -> DataFrame:
     """For each rule that a trade passes, the first such trade to arrive."""
     prices = (
@@ -61,26 +61,22 @@ def first_trade_matches(
         .select("symbol", F.unix_micros("timestamp"), "price", "price", *ARRIVAL_ORDER)
         .toDF("symbol", "time", "high", "low", *ARRIVAL_ORDER)
     )
-    return _first_matches(rules, prices, max_direct_rules).select(
+    return _first_matches(rules, prices, max_broadcast_rules).select(
         "rule_id", "seq", "symbol", F.timestamp_micros("time").alias("timestamp"), "price"
     )
 
 
-def _first_matches(rules: DataFrame, prices: DataFrame, max_direct_rules: int) -> DataFrame:
+def _first_matches(rules: DataFrame, prices: DataFrame, max_broadcast_rules: int) -> DataFrame:
     """The ``symbol``, ``seq``, ``time`` and ``price`` of the first match of each valid rule.
 
     ``prices`` has a ``symbol``, a ``time`` in microseconds, the ``high`` and ``low`` to test
     against rules for above and below, and the columns of ``ARRIVAL_ORDER``.
     """
     periods = _rule_periods(rules)
-    crowded = periods.groupBy("symbol").count().where(F.col("count") > max_direct_rules)
-    if crowded.isEmpty():
-        candidates = _direct_matches(periods, prices)
+    if periods.count() <= max_broadcast_rules:
+        candidates = matches_in_tasks(periods.toArrow(), prices)
     else:
-        counted = materialize(lookup_join(periods, crowded, ["symbol"], "rule_id", "left"))
-        is_crowded = F.col("count").isNotNull()
-        few, many = (counted.where(side).drop("count") for side in (~is_crowded, is_crowded))
-        candidates = _direct_matches(few, prices).unionByName(candidate_matches(many, prices))
+        candidates = matches_in_nodes(periods, prices)
     firsts = candidates.groupBy("rule_id", "symbol").agg(F.min("match").alias("match"))
     return firsts.select("rule_id", "symbol", "match.*")
 
@@ -92,18 +88,3 @@ def _rule_periods(rules: DataFrame) -> DataFrame:
     return rules.where(is_valid_rule() & (start < end)).select(
         "rule_id", "symbol", "direction", "threshold", start.alias("start"), end.alias("end")
     )
-
-
-def _direct_matches(periods: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each rule's first ``match`` in each delivery. Pairs are reduced in the task that forms them."""
-    time, price, threshold = map(F.col, ("time", "price", "threshold"))
-    is_upward = F.col("direction") == "above"
-    return (
-        lookup_join(prices, periods, ["symbol"], spread="seq")
-        .withColumn("price", F.when(is_upward, F.col("high")).otherwise(F.col("low")))
-        .where((time >= F.col("start")) & (time < F.col("end")))
-        .where(F.when(is_upward, price > threshold).otherwise(price < threshold))
-        .groupBy("rule_id", "symbol", "delivery")
-        .agg(*(F.min_by(name, "seq").alias(name) for name in ("seq", "time", "price")))
-        .select("rule_id", "symbol", F.struct(*ARRIVAL_ORDER, "time", "price").alias("match"))
-    )
