@@ -54,12 +54,14 @@ class AwkwardMarket:
         return self.sometimes(self.random.randint(1, 16) / 8, [*ODD_NUMBERS, 1e-9, 512.0])
 
     def time(self, received: datetime) -> datetime | None:
-        lag = self.sometimes(self.random.choice([0, 0, 10]), [-120, -130, 120, 180, 600, 7200], 0.15)
+        odd_lags = [-120, -130, 120, 180, 600, 7200]
+        lag = self.sometimes(self.random.choice([0, 0, 10]), odd_lags, 0.15)
         return self.sometimes(received - timedelta(seconds=lag), [None], 0.03)
 
     def time_text(self, time: datetime | None) -> str | None:
         if time is None:
-            return self.random.choice([None, "", "soon", "2025", "2025-02-30T00:00:00Z", "12:00:00"])
+            no_times = [None, "", "soon", "2025", "2025-02-30T00:00:00Z", "12:00:00"]
+            return self.random.choice(no_times)
         plain = time.strftime("%Y-%m-%dT%H:%M:%S")
         zoned = time.astimezone(timezone(timedelta(hours=-5, minutes=-30))).isoformat()
         return self.random.choice([f"{plain}Z", plain, zoned, f"{plain}.000000999Z"])

@@ -16,7 +16,9 @@ def spark():
         "tickbars-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            # Tests run thousands of tiny jobs, whose generated code is worth keeping.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # An awkward zone, with daylight saving, shows that no result depends on it.

@@ -22,7 +22,8 @@ def clip_one_by_one(trades: list[dict]) -> list[tuple]:
                 if len(kept) == len(prices):
                     break
                 prices, passes = kept, passes + 1
-            results.append((symbol, hour, len(group), len(prices), passes, statistics.fmean(prices)))
+            mean = statistics.fmean(prices)
+            results.append((symbol, hour, len(group), len(prices), passes, mean))
     return results
 
 

@@ -34,7 +34,8 @@ REJECTS = {
     **{f'{{"product_id":"A","price":{bad},"last_size":null}}': "bad_price" for bad in BAD_NUMBERS},
     **{f'{{"product_id":"A","price":1,"last_size":{bad}}}': "bad_volume" for bad in BAD_NUMBERS},
     **dict.fromkeys([None, "", " ", "null", "7", '"a"', "[1]", "[{}]", '{"a":'], "malformed"),
-    **dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "{},null", "{'a':1}", '{"a":1,}'], "malformed"),
+    **dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "{},null"], "malformed"),
+    **dict.fromkeys(["{'a':1}", '{"a":1,}'], "malformed"),
 }
 
 

@@ -52,7 +52,8 @@ def test_dollar_rates_follow_a_long_ring_both_ways(spark):
 def assert_loops(result, products: list[dict], candles: list[dict]) -> None:
     pairs = {p["symbol"]: (p["base_asset"], p["quote_asset"]) for p in products}
     used = (c for c in candles if len(set(pairs.get(c["symbol"], ()))) == 2)
-    minutes = plain.grouped(filter(lambda c: plain.positive(c["close"]), used), lambda c: c["start_time"])
+    priced = (c for c in used if plain.positive(c["close"]))
+    minutes = plain.grouped(priced, lambda c: c["start_time"])
     found = records(result)
     assert sorted(row["start_time"] for row in found) == sorted(minutes)
     for row in found:

@@ -38,6 +38,18 @@ class TestMonitor:
     def test_an_empty_or_missing_lake_has_no_data(self, spark, tmp_path, name):
         assert check_lake(spark, str(tmp_path / name)).first().status == "no_data"
 
+    def test_can_leave_earlier_dates_out_of_a_flat_lake(self, spark, tmp_path):
+        write_file(tmp_path / "a.parquet", [candle(-1, 200000.0), candle(0, 5.0)], CANDLE)
+        alert = check_lake(spark, str(tmp_path), since=at(0).date()).first()
+        assert (alert.candles, alert.max_price, alert.status) == (1, 5.0, "ok")
+
+    def test_does_not_open_the_folders_of_earlier_dates(self, spark, tmp_path):
+        write_file(tmp_path / "trade_date=2025-01-01" / "a.parquet", [candle(0, 5.0)], CANDLE)
+        (tmp_path / "trade_date=2024-12-31").mkdir()
+        # A deliberately corrupt file, made up for the test.
+        (tmp_path / "trade_date=2024-12-31" / "a.parquet").write_bytes(b"not a Parquet file")
+        assert check_lake(spark, str(tmp_path), since=at(0).date()).first().max_price == 5.0
+
     def test_an_unreadable_file_is_an_error(self, spark, tmp_path):
         # A deliberately corrupt file, made up for the test.
         (tmp_path / "a.parquet").write_bytes(b"not a Parquet file")

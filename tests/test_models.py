@@ -56,7 +56,9 @@ class TestDirection:
         ]
         training, held_out = split_at_four_fifths(examples)
         seen = plain.grouped(training, lambda example: example[3])
-        chance = {way: (sum(e[2] for e in seen[way]) + 1) / (len(seen[way]) + 2) for way in (-1, 0, 1)}
+        chance = {
+            way: (sum(e[2] for e in seen[way]) + 1) / (len(seen[way]) + 2) for way in (-1, 0, 1)
+        }
         baseline = self.log_loss((e[2], chance[e[3]]) for e in held_out)
 
         scores = rows(models.direction_classifier(spark, market_dir))
@@ -107,7 +109,8 @@ class TestRegimes:
 
     def test_keeps_four_regimes_when_most_hours_are_identical(self, spark):
         generator = np.random.default_rng(2)
-        candles = walk([0.0] * 12_000, "flat", -1) + walk(generator.normal(0, 0.01, 1500), "live", -1)
+        live = walk(generator.normal(0, 0.01, 1500), "live", -1)
+        candles = walk([0.0] * 12_000, "flat", -1) + live
         self.assert_good_clusters(regimes(frame(spark, candles, CANDLE)))
 
     def test_identical_hours_share_a_regime(self, spark):
@@ -132,7 +135,8 @@ class TestRegimes:
 def test_anomaly_scores_match_the_matrix_formula(spark, market_dir, lake):
     expected = []
     for symbol, history in plain.candle_histories(lake, *CANDLE_NUMBERS).items():
-        points = np.log([(c["close"] / c["open"], c["high"] / c["low"], c["volume"]) for c in history])
+        ratios = [(c["close"] / c["open"], c["high"] / c["low"], c["volume"]) for c in history]
+        points = np.log(ratios)
         if len(points) < 30 or not np.ptp(points, axis=0).all():
             continue
         if np.linalg.det(np.corrcoef(points.T)) >= 1e-6:
@@ -155,12 +159,14 @@ class TestFactors:
     def test_few_identical_or_unrelated_symbols(self, spark, starts, max_direct_symbols):
         moves = np.random.default_rng(0).normal(0, 0.01, 40)
         candles = [c for n, start in enumerate(starts) for c in walk(moves, f"S{n}", start)]
-        result = return_factors(frame(spark, candles, CANDLE), max_direct_symbols=max_direct_symbols)
+        lake = frame(spark, candles, CANDLE)
+        result = return_factors(lake, max_direct_symbols=max_direct_symbols)
         self.assert_eigenvectors(result, candles)
 
     @staticmethod
     def assert_eigenvectors(result, candles: list[dict]) -> None:
-        series = {s: r for s, r in plain.returns(candles).items() if len(r) >= 30 and any(r.values())}
+        returns = plain.returns(candles)
+        series = {s: r for s, r in returns.items() if len(r) >= 30 and any(r.values())}
         symbols, times = sorted(series), set().union(*series.values())
         matrix = np.array([[series[symbol].get(time, 0) for time in times] for symbol in symbols])
         matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)

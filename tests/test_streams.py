@@ -1,7 +1,7 @@
 """Watermarks, restarts and replayed batches."""
 
 import json
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -21,7 +21,7 @@ from tickbars.sources.topic import REJECTS_LANE, FolderTopic
 from tickbars.streaming import alerts, live, side_tables, windows
 from tickbars.streaming.candles import start_candles, start_chained_candles, start_guarded_candles
 from tickbars.streaming.ingest import start_decoding, start_frame_ingestion, start_ingestion
-from tickbars.streaming.runner import finish, start_batches
+from tickbars.streaming.runner import finish, progress_of, start_batches
 
 
 class Inbox:
@@ -70,6 +70,43 @@ def test_candles_close_once_and_late_trades_count_only_while_they_are_open(spark
         assert_rows(read_lake(spark, inbox.output), expected)
 
 
+@pytest.mark.parametrize(("arrival_order", "prices"), [(False, (2.0, 1.0)), (True, (1.0, 3.0))])
+def test_candles_keep_their_order_across_a_restart(spark, inbox, arrival_order, prices):
+    for trades in ([(at(0, 50), 1.0), (at(0, 5), 2.0)], [(at(0, 5), 3.0), (at(3), 9.0)]):
+        inbox.send(*trades)
+        places = (inbox.output, inbox.checkpoint)
+        finish(start_candles(inbox.stream, *places, arrival_order=arrival_order))
+    assert_rows(read_lake(spark, inbox.output).select("open", "close"), [prices])
+
+
+def test_time_outranks_any_sequence_number_in_any_year(spark, inbox):
+    start, tick = datetime(9999, 12, 30, tzinfo=UTC), timedelta(microseconds=1)
+    trades = [
+        trade(2**63 - 1, start, 1.0),
+        trade(-(2**63), start + tick, 2.0),
+        trade(0, start + timedelta(minutes=3), 3.0),
+    ]
+    write_file(inbox.folder / "far.parquet", trades, ARCHIVED_TRADE)
+    finish(start_candles(inbox.stream, inbox.output, inbox.checkpoint))
+    assert_rows(read_lake(spark, inbox.output).select("open", "close"), [(1.0, 2.0)])
+
+
+def test_progress_tells_what_a_run_read_and_dropped(inbox):
+    for trades in ([(at(9), 1.0)], [(at(0), 2.0), (at(10), 3.0)]):
+        inbox.send(*trades)
+        query = start_candles(inbox.stream, inbox.output, inbox.checkpoint)
+        finish(query)
+    progress = progress_of(query)
+    assert (progress.rows_read, progress.dropped_as_late) == (2, 1)
+    assert datetime.fromisoformat(progress.watermark) == at(8)
+
+
+def test_starting_a_stream_leaves_the_session_settings_alone(spark, inbox):
+    before = spark.conf.getAll
+    finish(windows.start_trading_sessions(inbox.stream, inbox.output, inbox.checkpoint))
+    assert spark.conf.getAll == before
+
+
 def test_a_continuous_stream_takes_width_and_delay_and_runs_until_stopped(spark, inbox):
     width, delay = timedelta(seconds=10), timedelta(0)
     query = start_candles(inbox.stream, inbox.output, inbox.checkpoint, width, delay, bounded=False)

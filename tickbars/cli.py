@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from tickbars.queries import catalog
 from tickbars.session import build_session
 from tickbars.sources.files import require_apart
 from tickbars.sources.topic import FolderTopic, topic_at
-from tickbars.streaming.runner import finish
+from tickbars.streaming.runner import finish, progress_of
 from tickbars.workspace import scratch_scope
 
+log = logging.getLogger(__name__)
+
 _SHOWN_ROWS = 50
 
 _LOCATIONS = {
@@ -52,7 +54,7 @@ def key_value(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _duration(default, meaning: str) -> dict:
+def _duration(default: timedelta | None, meaning: str) -> dict:
     return {"type": seconds, "metavar": "SECONDS", "default": default, "help": meaning}
 
 
@@ -62,6 +64,8 @@ _SETTINGS = {
     "widths": {**_duration(None, "candle widths"), "nargs": "+", "required": True},
     "delay": _duration(defaults.WATERMARK_DELAY, "how long to wait for late trades"),
     "threshold": {"type": float, "default": defaults.ALERT_THRESHOLD, "help": "alert price"},
+    "since": {"type": date.fromisoformat, "metavar": "DATE", "help": "first UTC date to check"},
+    "arrival_order": {"action": "store_true", "help": "open and close by offset, not by time"},
     "symbols": {"nargs": "+", "default": defaults.PRODUCTS, "help": "products to publish"},
     "channels": {"nargs": "+", "default": defaults.CHANNELS, "help": "message types to publish"},
     "name": {
@@ -119,9 +123,15 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case DataFrame() as result:
             result.show(_SHOWN_ROWS, truncate=False)
         case StreamingQuery() as stream:
-            finish(stream, time_limit=time_limit)
+            _see_through([stream], time_limit)
         case tuple() as streams:
-            finish(*streams, time_limit=time_limit)
+            _see_through(streams, time_limit)
+
+
+def _see_through(streams: Sequence[StreamingQuery], time_limit: timedelta | None) -> None:
+    finish(*streams, time_limit=time_limit)
+    for stream in streams:
+        log.info("stream %s ended: %s", stream.id, progress_of(stream))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

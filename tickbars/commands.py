@@ -3,6 +3,12 @@
 A command returns its running streams, a frame to show, or nothing.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from tickbars.jobs import lake as lake_jobs
 from tickbars.jobs import validation
 from tickbars.jobs.monitor import check_lake, run_feed_to_alert
@@ -28,24 +34,34 @@ from tickbars.streaming.live import start_live_candles, start_price_board
 from tickbars.streaming.side_tables import start_distinct_trades, start_late_trades
 from tickbars.streaming.windows import start_sliding_ranges, start_trading_sessions
 
-COMMANDS = {}
+Options = Mapping[str, str]
+
+COMMANDS: dict[str, Callable] = {}
 
 
-def _command(function):
+def _command(function: Callable) -> Callable:
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
 
-def _topic_trades(spark, topic, source_options):
+def _topic_trades(spark: SparkSession, topic: str, source_options: Options) -> DataFrame:
     return decode_trades(topic_at(topic).stream(spark, **source_options))
 
 
-def _arriving_trades(spark, trades, source_options):
+def _arriving_trades(spark: SparkSession, trades: str, source_options: Options) -> DataFrame:
     return stream_parquet(spark, trades, ARCHIVED_TRADE, **source_options)
 
 
 @_command
-def ingest(spark, feed, captures, topic, checkpoint, box, source_options):
+def ingest(
+    spark: SparkSession,
+    feed: str,
+    captures: str,
+    topic: str,
+    checkpoint: str,
+    box: timedelta,
+    source_options: Options,
+) -> StreamingQuery:
     """Publish the trades in captured feed messages to the topic."""
     messages = stream_parquet(spark, feed, FEED_MESSAGE, **source_options)
     runs = read_parquet(spark, captures, CAPTURE_RUN)
@@ -53,27 +69,57 @@ def ingest(spark, feed, captures, topic, checkpoint, box, source_options):
 
 
 @_command
-def ingest_frames(spark, frames, topic, checkpoint, symbols, channels, bounded, source_options):
+def ingest_frames(
+    spark: SparkSession,
+    frames: str,
+    topic: str,
+    checkpoint: str,
+    symbols: Sequence[str],
+    channels: Sequence[str],
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Publish the trades in text files of socket frames to the topic."""
     messages = stream_frames(spark, frames, **source_options)
     return start_frame_ingestion(messages, topic_at(topic), checkpoint, symbols, channels, bounded)
 
 
 @_command
-def candles(spark, topic, lake, checkpoint, width, delay, bounded, source_options):
+def candles(
+    spark: SparkSession,
+    topic: str,
+    lake: str,
+    checkpoint: str,
+    width: timedelta,
+    delay: timedelta,
+    arrival_order: bool,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Stream the topic into a lake of finished candles."""
     trades = _topic_trades(spark, topic, source_options)
-    return start_candles(trades, lake, checkpoint, width, delay, bounded)
+    return start_candles(trades, lake, checkpoint, width, delay, bounded, arrival_order)
 
 
 @_command
-def monitor(spark, lake, threshold):
+def monitor(spark: SparkSession, lake: str, threshold: float, since: date | None) -> DataFrame:
     """Compare the highest price in a lake with the threshold."""
-    return check_lake(spark, lake, threshold)
+    return check_lake(spark, lake, threshold, since)
 
 
 @_command
-def feed_to_alert(spark, feed, captures, topic, lake, checkpoint, threshold, box, width, delay):
+def feed_to_alert(
+    spark: SparkSession,
+    feed: str,
+    captures: str,
+    topic: str,
+    lake: str,
+    checkpoint: str,
+    threshold: float,
+    box: timedelta,
+    width: timedelta,
+    delay: timedelta,
+) -> DataFrame:
     """Run ingest, candles and monitor in order, over what is new since the last run."""
     messages = stream_parquet(spark, feed, FEED_MESSAGE)
     runs = read_parquet(spark, captures, CAPTURE_RUN)
@@ -83,14 +129,30 @@ def feed_to_alert(spark, feed, captures, topic, lake, checkpoint, threshold, box
 
 
 @_command
-def decode(spark, topic, table, checkpoint, bounded, source_options):
+def decode(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Stream the topic into a table of typed trades."""
     records = topic_at(topic).stream(spark, **source_options)
     return start_decoding(records, table, checkpoint, bounded)
 
 
 @_command
-def chained_candles(spark, topic, lake, checkpoint, widths, delay, bounded, source_options):
+def chained_candles(
+    spark: SparkSession,
+    topic: str,
+    lake: str,
+    checkpoint: str,
+    widths: Sequence[timedelta],
+    delay: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Stream the topic into one lake per width, each a subfolder of the given one."""
     lakes = {width: f"{lake}/{width.total_seconds():g}s" for width in widths}
     trades = _topic_trades(spark, topic, source_options)
@@ -98,21 +160,46 @@ def chained_candles(spark, topic, lake, checkpoint, widths, delay, bounded, sour
 
 
 @_command
-def sliding_ranges(spark, topic, table, checkpoint, delay, bounded, source_options):
+def sliding_ranges(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    delay: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Stream five-minute price ranges that advance every minute."""
     trades = _topic_trades(spark, topic, source_options)
     return start_sliding_ranges(trades, table, checkpoint, delay=delay, bounded=bounded)
 
 
 @_command
-def trading_sessions(spark, topic, table, checkpoint, delay, bounded, source_options):
+def trading_sessions(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    delay: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Stream each symbol's spells of trading."""
     trades = _topic_trades(spark, topic, source_options)
     return start_trading_sessions(trades, table, checkpoint, delay=delay, bounded=bounded)
 
 
 @_command
-def late_trades(spark, records, table, checkpoint, width, delay, bounded, source_options):
+def late_trades(
+    spark: SparkSession,
+    records: str,
+    table: str,
+    checkpoint: str,
+    width: timedelta,
+    delay: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Keep the trades that the candle stream drops as too late."""
     trades = decode_trades(stream_parquet(spark, records, DELIVERED_RECORD, **source_options))
     return start_late_trades(trades, table, checkpoint, width, delay, bounded)
@@ -120,43 +207,90 @@ def late_trades(spark, records, table, checkpoint, width, delay, bounded, source
 
 @_command
 def guarded_candles(
-    spark, trades, lake, quarantine, checkpoint, width, delay, bounded, source_options
-):
+    spark: SparkSession,
+    trades: str,
+    lake: str,
+    quarantine: str,
+    checkpoint: str,
+    width: timedelta,
+    delay: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> tuple[StreamingQuery, StreamingQuery]:
     """Stream typed trades into a lake, quarantining those with implausible times."""
     stream = _arriving_trades(spark, trades, source_options)
     return start_guarded_candles(stream, lake, quarantine, checkpoint, width, delay, bounded)
 
 
 @_command
-def live_candles(spark, trades, table, checkpoint, width, bounded, source_options):
+def live_candles(
+    spark: SparkSession,
+    trades: str,
+    table: str,
+    checkpoint: str,
+    width: timedelta,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Keep a table of current candles, unfinished ones included."""
     stream = _arriving_trades(spark, trades, source_options)
     return start_live_candles(stream, table, checkpoint, width, bounded)
 
 
 @_command
-def price_board(spark, trades, table, checkpoint, threshold, bounded, source_options):
+def price_board(
+    spark: SparkSession,
+    trades: str,
+    table: str,
+    checkpoint: str,
+    threshold: float,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Keep a table of each symbol's latest and highest price."""
     stream = _arriving_trades(spark, trades, source_options)
     return start_price_board(stream, table, checkpoint, threshold, bounded=bounded)
 
 
 @_command
-def distinct_trades(spark, trades, table, checkpoint, bounded, source_options):
+def distinct_trades(
+    spark: SparkSession,
+    trades: str,
+    table: str,
+    checkpoint: str,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Append each trade once, leaving out copies."""
     stream = _arriving_trades(spark, trades, source_options)
     return start_distinct_trades(stream, table, checkpoint, bounded)
 
 
 @_command
-def crossings(spark, trades, table, checkpoint, threshold, bounded, source_options):
+def crossings(
+    spark: SparkSession,
+    trades: str,
+    table: str,
+    checkpoint: str,
+    threshold: float,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Log each time a symbol passes the threshold."""
     stream = _arriving_trades(spark, trades, source_options)
     return start_threshold_crossings(stream, table, checkpoint, threshold, bounded)
 
 
 @_command
-def rule_alerts(spark, trades, rules, table, checkpoint, bounded, source_options):
+def rule_alerts(
+    spark: SparkSession,
+    trades: str,
+    rules: str,
+    table: str,
+    checkpoint: str,
+    bounded: bool,
+    source_options: Options,
+) -> StreamingQuery:
     """Notify each user's rule once."""
     stream = _arriving_trades(spark, trades, source_options)
     user_rules = read_parquet(spark, rules, ALERT_RULE)
@@ -164,50 +298,55 @@ def rule_alerts(spark, trades, rules, table, checkpoint, bounded, source_options
 
 
 @_command
-def republish(spark, trades, topic):
+def republish(spark: SparkSession, trades: str, topic: str) -> None:
     """Replay archived trades onto the topic, each once."""
     topic_at(topic).publish(encode_trades(read_parquet(spark, trades, TRADE).distinct()))
 
 
 @_command
-def backfill(spark, trades, lake, width):
+def backfill(spark: SparkSession, trades: str, lake: str, width: timedelta) -> None:
     """Replace a lake with the candles of archived trades."""
     lake_jobs.backfill(read_parquet(spark, trades, TRADE), lake, width)
 
 
 @_command
-def merge_backfill(spark, trades, lake, width):
+def merge_backfill(spark: SparkSession, trades: str, lake: str, width: timedelta) -> None:
     """Merge the candles of archived trades into a backfilled or compacted lake."""
     lake_jobs.merge_backfill(read_parquet(spark, trades, TRADE), lake, width)
 
 
 @_command
-def compact(spark, lake, target):
+def compact(spark: SparkSession, lake: str, target: str) -> DataFrame:
     """Copy a lake into a few files per date."""
     return lake_jobs.compact(spark, lake, target)
 
 
 @_command
-def validate_feed(spark, feed, quarantine):
+def validate_feed(spark: SparkSession, feed: str, quarantine: str) -> None:
     """Quarantine the feed messages that can't be parsed or converted."""
     validation.quarantine_messages(read_parquet(spark, feed, FEED_MESSAGE), quarantine)
 
 
 @_command
-def validate_trades(spark, trades, products, clean, quarantine):
+def validate_trades(
+    spark: SparkSession, trades: str, products: str, clean: str, quarantine: str
+) -> None:
     """Split archived trades into clean and quarantined ones."""
     archive = read_parquet(spark, trades, ARCHIVED_TRADE)
     validation.validate_trades(archive, read_parquet(spark, products, PRODUCT), clean, quarantine)
 
 
 @_command
-def validate_lake(spark, lake, clean, quarantine):
+def validate_lake(spark: SparkSession, lake: str, clean: str, quarantine: str) -> None:
     """Split a lake into clean and quarantined candles."""
     validation.validate_candles(read_parquet(spark, lake, CANDLE), clean, quarantine)
 
 
 @_command
-def query(spark, name, tables, output):
+def query(spark: SparkSession, name: str, tables: str, output: str | None) -> DataFrame | None:
     """Run a ready-made query over a folder of tables."""
     result = catalog()[name](spark, tables)
-    return result if output is None else replace_table(result, output)
+    if output is None:
+        return result
+    replace_table(result, output)
+    return None

@@ -6,6 +6,7 @@ such comparisons are pushed down to Parquet.
 
 import math
 import operator
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
@@ -58,3 +59,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def floor_divide(value: Column | str, divisor: int) -> Column:
     """Exact division of integers, cut towards minus infinity."""
     return whole_quotient(_column(value) - F.pmod(value, F.lit(divisor)), divisor)
+
+
+def order_key(major: Column | str, minor: Column | str) -> Column:
+    """One decimal that sorts like the pair of an integer of up to 18 digits and a 64-bit one.
+
+    ``min_by`` and ``max_by`` stay hash aggregations with it, where a struct would force a sort.
+    """
+    return _column(major).cast("decimal(18,0)") * Decimal(2**64) + _column(minor)

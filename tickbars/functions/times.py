@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickbars.functions.numbers import floor_divide
 
 MILLISECOND = timedelta(milliseconds=1)
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

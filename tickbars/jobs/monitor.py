@@ -1,6 +1,6 @@
 """The price check of a lake, alone or as the last stage of a run from the raw feed."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from tickbars.defaults import ALERT_THRESHOLD, CANDLE_WIDTH, CAPTURE_BOX, WATERMARK_DELAY
 from tickbars.operators.alerts import highest_price, with_alert
 from tickbars.operators.wire import decode_trades
-from tickbars.sources.lake import read_lake
+from tickbars.sources.lake import read_lake, read_lake_since
 from tickbars.sources.topic import Topic
 from tickbars.streaming.candles import start_candles
 from tickbars.streaming.ingest import start_ingestion
 from tickbars.streaming.runner import finish
 
 
-def check_lake(spark: SparkSession, lake: str, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One row: how many ``candles`` a lake holds, and the alert on their highest price."""
-    totals = read_lake(spark, lake).agg(F.count("*").alias("candles"), highest_price())
-    return with_alert(totals, threshold)
+def check_lake(
+    spark: SparkSession, lake: str, threshold: float = ALERT_THRESHOLD, since: date | None = None
+) -> DataFrame:
+    """One row: how many ``candles`` a lake holds, and the alert on their highest price.
+
+    Over the whole history an alert never clears. ``since`` leaves earlier UTC dates out.
+    """
+    candles = read_lake(spark, lake) if since is None else read_lake_since(spark, lake, since)
+    return with_alert(candles.agg(F.count("*").alias("candles"), highest_price()), threshold)
 
 
 def run_feed_to_alert(

@@ -52,5 +52,6 @@ def anomaly_scores(
     return (
         lookup_join(points, models, ["symbol"], spread="minute")
         .withColumn("score", (squares + 2 * crosses) / F.col("determinant"))
-        .select("symbol", "start_time", "score", (F.col("score") > anomaly_score).alias("is_anomaly"))
+        .withColumn("is_anomaly", F.col("score") > anomaly_score)
+        .select("symbol", "start_time", "score", "is_anomaly")
     )

@@ -70,7 +70,8 @@ def _examples(candles: DataFrame) -> DataFrame:
 
     described = (
         lookback.spread(close_series(candles))
-        .withColumns({"log_return": log_return(window), "change": close - F.lag(close).over(window)})
+        .withColumn("log_return", log_return(window))
+        .withColumn("change", close - F.lag(close).over(window))
         .select(
             "*",
             (move.isNotNull() & F.lag(move).over(window).isNotNull()).alias("follows_two"),

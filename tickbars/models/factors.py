@@ -68,8 +68,8 @@ def _decompose(
     matrix = np.eye(count)
     matrix[a, b] = matrix[b, a] = dots["dot"].to_numpy()
     values, vectors = _leading(matrix, factors)
-    loadings = pa.table({"symbol": names, "vector": pa.array(list(vectors), pa.list_(pa.float64()))})
-    return values, scaled.sparkSession.createDataFrame(loadings)
+    loadings = {"symbol": names, "vector": pa.array(list(vectors), pa.list_(pa.float64()))}
+    return values, scaled.sparkSession.createDataFrame(pa.table(loadings))
 
 
 def _refine(

@@ -58,4 +58,5 @@ def least_squares(training: DataFrame, features: Sequence[str], target: str) ->
 
     weights = np.linalg.solve(correlations, covariances[:, -1] / scale) / scale
     intercept = F.lit(float(means[-1] - weights @ means[:-1]))
-    return sum((F.col(name) * weight for name, weight in zip(features, weights.tolist())), intercept)
+    terms = (F.col(name) * weight for name, weight in zip(features, weights.tolist()))
+    return sum(terms, intercept)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from tickbars.functions.numbers import whole_quotient
 from tickbars.functions.times import HOUR, period_start
 from tickbars.operators.series import minute_returns
-from tickbars.plans.scans import numbered
+from tickbars.plans.scans import numbered, series_sum
 from tickbars.plans.slices import balanced_slices
 from tickbars.workspace import materialize
 
 FEATURES = ("return_count", "volatility", "up_share")
 
+# Each axis of the grid summary has about twice this many cells, finest around the mean.
+_CELLS_PER_SIDE = 16
+
 # Standardised points nearer to each other than the root of this count as the same.
 _SAME_POINT = 1e-18
 
@@ -23,11 +26,12 @@ def regimes(
     """Give each symbol-hour a ``regime`` by its activity, volatility and share of rises.
 
     Lloyd's iteration starts from equal groups in order of volatility, so the result is repeatable
-    and never fits worse than that plain split. It stops once at most ``tolerance`` of the hours
-    are nearer to another regime's mean than to their own.
+    and never fits worse than that plain split. Its many early steps are taken on a bounded grid
+    summary, and only the last few on the hours themselves. It stops once at most ``tolerance`` of
+    them are nearer to another regime's mean than to their own.
     """
-    points = _starting_points(_symbol_hours(candles, min_returns), clusters)
-    regime = F.col("group")
+    points = _standardised(_symbol_hours(candles, min_returns))
+    regime, _ = _nearest(_coarse_centres(points, clusters))
     groups = _describe(points, regime, regime, F.lit(0.0))
     while groups:
         centres = {row.regime: row.centre for row in groups}
@@ -59,19 +63,42 @@ def _symbol_hours(candles: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
-def _starting_points(hours: DataFrame, clusters: int) -> DataFrame:
-    """Add each hour's standardised ``point`` and its starting ``group``."""
-    count, means, deviations = hours.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
+def _standardised(hours: DataFrame) -> DataFrame:
+    """Add each hour's ``point``: its features scaled to mean 0 and variance 1."""
+    means, deviations = hours.agg(
+        F.array(*map(F.avg, FEATURES)), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
     standardised = (
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, mean, deviation in zip(FEATURES, means, deviations)
     )
+    return hours.withColumn("point", F.array(*standardised))
+
+
+def _coarse_centres(points: DataFrame, clusters: int) -> dict[int, list[float]]:
+    """Where Lloyd's iteration ends if the hours of one grid cell and starting group move as one."""
     order = ["volatility", "symbol", "hour_start"]
-    group = whole_quotient(F.col("position") * clusters, count)
-    ranked = numbered(balanced_slices(hours, *order), [], order)
-    return materialize(ranked.withColumns({"point": F.array(*standardised), "group": group}))
+    axes = [F.col("point")[axis] for axis in range(len(FEATURES))]
+    group = whole_quotient(F.col("position") * clusters, F.col("hours"))
+    cells = (
+        numbered(balanced_slices(points, *order), [], order, hours=series_sum(F.lit(1)))
+        .groupBy(group.alias("group"), *(F.floor(_CELLS_PER_SIDE * F.tanh(x / 2)) for x in axes))
+        .agg(F.count("*").alias("size"), F.array(*map(F.avg, axes)).alias("mean"))
+        .select("group", "size", "mean")
+        .collect()
+    )
+    if not cells:
+        return {0: [0.0] * len(FEATURES)}
+
+    labels, sizes, means = map(np.array, zip(*cells))
+    misfit = np.inf
+    while True:
+        members = [labels == label for label in np.unique(labels)]
+        centres = np.array([np.average(means[own], axis=0, weights=sizes[own]) for own in members])
+        distances = ((means[:, None] - centres) ** 2).sum(axis=2)
+        labels, before, misfit = distances.argmin(axis=1), misfit, sizes @ distances.min(axis=1)
+        if misfit >= before:
+            return dict(enumerate(centres.tolist()))
 
 
 def _nearest(centres: dict[int, list[float]]) -> tuple[Column, Column]:
@@ -88,14 +115,16 @@ def _nearest(centres: dict[int, list[float]]) -> tuple[Column, Column]:
 
 def _describe(points: DataFrame, regime: Column, previous: Column, misfit: Column) -> list:
     """One row per regime: its size and centre, how many hours moved in, and its worst fit."""
-    point = F.col("point")
+    axes = [F.col("point")[axis] for axis in range(len(FEATURES))]
+    worst = F.array(*(F.max_by(axis, "misfit") for axis in axes))
     return (
-        points.groupBy(regime.alias("regime"))
+        points.withColumns({"regime": regime, "previous": previous, "misfit": misfit})
+        .groupBy("regime")
         .agg(
             F.count("*").alias("size"),
-            F.array(*(F.avg(point[axis]) for axis in range(len(FEATURES)))).alias("centre"),
-            F.count_if(regime != previous).alias("moved"),
-            F.max(F.struct(misfit.alias("misfit"), point)).alias("outlier"),
+            F.array(*map(F.avg, axes)).alias("centre"),
+            F.count_if(F.col("regime") != F.col("previous")).alias("moved"),
+            F.struct(F.max("misfit").alias("misfit"), worst.alias("point")).alias("outlier"),
         )
         .collect()
     )

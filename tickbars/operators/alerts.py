@@ -27,10 +27,12 @@ def highest_price() -> Column:
 def with_alert(maxima: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Add the ``threshold``, ``status`` and a one-line ``message`` to rows with a ``max_price``."""
     price, limit = F.col("max_price"), F.lit(float(threshold))
+    above = F.format_string("Alert: %.2f is above the limit of %.2f", price, limit)
+    within = F.format_string("OK: %.2f is within the limit of %.2f", price, limit)
     message = (
         F.when(price.isNull(), "No data: the lake holds no price yet")
-        .when(price > limit, F.format_string("Alert: %.2f is above the limit of %.2f", price, limit))
-        .otherwise(F.format_string("OK: %.2f is within the limit of %.2f", price, limit))
+        .when(price > limit, above)
+        .otherwise(within)
     )
     return maxima.withColumns(
         {"threshold": limit, "status": alert_status(price, threshold), "message": message}
@@ -75,8 +77,7 @@ def threshold_crossings(
 ) -> DataFrame:
     """The trades that, in arrival order, took their symbol above the threshold or back.
 
-    ``alerting`` lists the symbols that were above it before the first of these trades. A copy of
-    a trade comes right after it and so crosses nothing.
+    ``alerting`` lists the symbols that were above it before the first of these trades.
     """
     usable = trades.where(F.col("symbol").isNotNull() & is_positive("price")).select(
         "symbol", *ARRIVAL_ORDER, "timestamp", "price"
@@ -94,7 +95,7 @@ def threshold_crossings(
     sliced = balanced_slices(candidates, "symbol", *ARRIVAL_ORDER)
     event = F.when(is_above, "raised").otherwise("cleared")
     return (
-        scan(sliced, ["symbol"], ARRIVAL_ORDER, was_above=last_before(is_above))
+        scan(sliced, ["symbol"], ARRIVAL_ORDER, distinct=True, was_above=last_before(is_above))
         .where(is_above != F.coalesce("was_above", "began_above"))
         .select("seq", "symbol", "timestamp", "price", event.alias("event"))
     )
@@ -157,7 +158,8 @@ def volume_spikes(
     """Volumes above a ``multiple`` of the lower median volume of the preceding ``minutes``."""
     lookback = Lookback("minute", reach=minutes)
     volume, usual, history = F.col("volume"), F.col("usual_volume"), F.col("history")
-    with_history = lookback.spread(candle_series(candles, is_positive(volume), "volume")).withColumn(
+    series = candle_series(candles, is_positive(volume), "volume")
+    with_history = lookback.spread(series).withColumn(
         "history", F.collect_list(volume).over(lookback.window.rangeBetween(-minutes, -1))
     )
     lower_median = F.get(F.sort_array(history), F.shiftright(F.size(history) - 1, 1))

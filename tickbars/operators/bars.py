@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import floor_divide, whole_quotient
+from tickbars.functions.numbers import floor_divide
 from tickbars.functions.times import utc_date
 from tickbars.operators.candles import ohlcv_of_trades
 from tickbars.operators.series import TRADE_ORDER, trade_series, usable_trades
@@ -45,10 +45,19 @@ def volume_bars(trades: DataFrame, bars_per_day: int = 50) -> DataFrame:
     summed = numbered(
         series, day, TRADE_ORDER, distinct=True, done=sum_before(volume), total=series_sum(volume)
     )
-    bar_no = whole_quotient(F.col("done") * bars_per_day, F.col("total"))
-    bars = _bars(summed.withColumn("bar_no", bar_no.cast("int")), *day)
+    bar_no = _small_quotient(F.col("done") * bars_per_day, F.col("total"))
+    bars = _bars(summed.withColumn("bar_no", bar_no), *day)
     return bars.withColumn("volume", volume.cast("double") / _UNITS_PER_VOLUME)
 
 
 def _whole_units(volume: Column) -> Column:
     return (volume.cast("decimal(24,8)") * _UNITS_PER_VOLUME).cast("decimal(24,0)")
+
+
+def _small_quotient(dividend: Column, divisor: Column) -> Column:
+    """The exact whole quotient of two decimals, without their very slow division.
+
+    Doubles find the nearest integer, and one exact product tells whether that is one too many.
+    """
+    nearest = F.rint(dividend.cast("double") / divisor.cast("double")).cast("int")
+    return nearest - (nearest * divisor > dividend).cast("int")

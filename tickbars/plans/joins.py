@@ -1,6 +1,7 @@
 """Joins of many rows with a lookup table, safe for hot keys and for lookups of any size."""
 
 import operator
+import sys
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from tickbars.session import shuffle_partitions
 from tickbars.workspace import materialize
 
 _SALT = "_salt"
+_MIN_SALTS = 4
 _MAX_SALTS = 32
 
 
@@ -39,7 +41,9 @@ def lookup_join(
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    # Each salt costs a copy of the lookup, and the copies should not far outweigh the rows.
+    affordable = max(_size_in_bytes(rows) // _size_in_bytes(lookup), _MIN_SALTS)
+    salts = min(affordable, shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread), F.lit(salts)))
     copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -47,7 +51,9 @@ def lookup_join(
 
 def _size_in_bytes(frame: DataFrame) -> int:
     """The size that ``explain("cost")`` prints, which PySpark has no method to return."""
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if frame.isStreaming:
+        return sys.maxsize
+    return max(1, frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _broadcast_limit(frame: DataFrame) -> int:

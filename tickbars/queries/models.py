@@ -25,7 +25,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the chance of a rise in the latest fifth of history, and log how good the scores are."""
+    """Score the chance of a rise in the latest fifth of history, and log the held-out loss."""
     scores, evaluation = direction.predict_directions(_lake(spark, data_dir))
     log.info("direction model on held-out candles: %s", evaluation.first().asDict())
     return scores

@@ -1,6 +1,7 @@
 """Queries over the recorded trade topic."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,24 @@ def topic_to_candle_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lake(spark, lake)
 
 
+def stream_arrival_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream finished candles that open and close in the order of the log, not of event time."""
+    lake, checkpoint = new_stream_folders(spark, "arrival-candles")
+    finish(start_candles(_streamed_trades(spark, data_dir), lake, checkpoint, arrival_order=True))
+    return read_lake(spark, lake)
+
+
 def candle_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restart the candle stream for each delivery, noting which run wrote each candle."""
+    """Restart the candle stream for each delivery, noting which run wrote each candle.
+
+    A last restart finds no new input and so writes nothing.
+    """
     lake, checkpoint = new_stream_folders(spark, "restarted-candles")
     replay = Replay(read_table(spark, data_dir, "topic_records"))
     trades = decode_trades(replay.stream)
-    for delivery in replay:
-        finish(start_candles(trades, lake, checkpoint, tags={"written_in": F.lit(delivery)}))
+    for delivery in chain(replay, [None]):
+        tags = {"written_in": F.lit(delivery).cast("int")}
+        finish(start_candles(trades, lake, checkpoint, tags=tags))
     return read_lake(spark, lake, written_in=INT)
 
 

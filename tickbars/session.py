@@ -1,7 +1,7 @@
 """Spark sessions. Results depend on none of these settings; any session will do."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +37,16 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
             spark.conf.set(key, before)
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``session_setting``, for those of the settings that the user has left unset."""
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                changes.enter_context(session_setting(spark, key, value))
+        yield
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, from which slice and salt counts are derived."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,6 +32,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def is_mounted(self) -> bool:
+        """Whether this lies on a local or mounted disk, as opposed to HDFS or an object store."""
+        return self._path.toUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():

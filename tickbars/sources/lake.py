@@ -1,11 +1,17 @@
-"""The candle lake: Parquet files in one folder per UTC date."""
+"""The candle lake: a folder of Parquet files.
+
+Streams append to a flat folder, since every state partition would otherwise write a file of its
+own to every date. Batch jobs, compaction among them, write one subfolder per UTC date.
+"""
+
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tickbars.functions.times import utc_date
-from tickbars.schemas import CANDLE, schema
+from tickbars.schemas import CANDLE, DATE, schema
 from tickbars.sources.tables import read_if_present, replace_table
 
 DATE_PARTITION = "trade_date"
@@ -25,6 +31,17 @@ def read_lake(spark: SparkSession, path: str, **extra_columns: DataType) -> Data
     return read_if_present(spark, path, schema(*CANDLE, **extra_columns))
 
 
+def read_lake_since(spark: SparkSession, path: str, first_date: date) -> DataFrame:
+    """The candles from a UTC date on. The folders of earlier dates are not opened."""
+    folder = F.col(DATE_PARTITION)
+    return (
+        read_lake(spark, path, **{DATE_PARTITION: DATE})
+        .where(folder.isNull() | (folder >= first_date))
+        .where(F.col("start_time") >= datetime.combine(first_date, time.min, UTC))
+        .drop(DATE_PARTITION)
+    )
+
+
 def write_lake(candles: DataFrame, path: str) -> None:
     """Replace a lake with the given candles, in few files per date.
 
@@ -37,9 +54,3 @@ def write_lake(candles: DataFrame, path: str) -> None:
         .sortWithinPartitions(DATE_PARTITION, "symbol", "start_time")
     )
     replace_table(arranged, path, DATE_PARTITION)
-
-
-def lake_sink(candles: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends each candle of a stream to a lake exactly once."""
-    writer = with_date_partition(candles).writeStream.format("parquet")
-    return writer.partitionBy(DATE_PARTITION).option("path", path)

@@ -11,6 +11,9 @@ from tickbars.workspace import new_folder
 
 _PARCEL = "parcel"
 
+# A delivery usually lies in a few of the recorded files. Small row groups let all tasks share it.
+_SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+
 
 class Replay:
     """A table with a ``delivery`` column, as a ``stream`` that receives one delivery at a time.
@@ -24,7 +27,7 @@ class Replay:
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         parcels = recorded.withColumn(_PARCEL, F.col("delivery"))
-        parcels.write.partitionBy(_PARCEL).parquet(str(self._waiting))
+        parcels.write.options(**_SPLITTABLE).partitionBy(_PARCEL).parquet(str(self._waiting))
         self._inbox.make_folder()
         self.stream = stream_parquet(
             spark, str(self._inbox), recorded.schema, recursiveFileLookup="true"

@@ -34,7 +34,7 @@ def start_threshold_crossings(
     threshold: float = ALERT_THRESHOLD,
     bounded: bool = True,
 ) -> StreamingQuery:
-    """Log ``raised`` when a symbol's price goes above the threshold and ``cleared`` on its return."""
+    """Log ``raised`` when a symbol goes above the threshold and ``cleared`` on its return."""
 
     def log_crossings(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
+from tickbars.functions.numbers import order_key
 from tickbars.functions.times import interval, micros, micros_between, period_start, shifted
 from tickbars.operators.candles import ohlcv_of_candles, ohlcv_of_trades, timed_trades
 from tickbars.operators.quality import clock_checks, first_failure
-from tickbars.operators.series import TRADE_ORDER
-from tickbars.sources.lake import DATE_PARTITION, lake_sink, with_date_partition
 from tickbars.streaming.batches import append_batch
-from tickbars.streaming.runner import start, start_appending, start_batches
+from tickbars.streaming.runner import start_appending, start_batches
 
 
 def watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
@@ -32,11 +31,15 @@ def with_window_bounds(windows: DataFrame) -> DataFrame:
     return windows.select(*bounds, *windows.drop("window").columns)
 
 
-def _candle_windows(trades: DataFrame, width: timedelta, delay: timedelta) -> DataFrame:
+def _candle_windows(
+    trades: DataFrame, width: timedelta, delay: timedelta, arrival_order: bool = False
+) -> DataFrame:
+    order = F.col("seq") if arrival_order else order_key(F.unix_micros("timestamp"), "seq")
     return (
         watermarked(trades, delay)
+        .withColumn("place", order)
         .groupBy(F.window("timestamp", interval(width)), "symbol")
-        .agg(*ohlcv_of_trades(F.struct(*TRADE_ORDER)))
+        .agg(*ohlcv_of_trades(F.col("place")))
     )
 
 
@@ -47,11 +50,16 @@ def start_candles(
     width: timedelta = CANDLE_WIDTH,
     delay: timedelta = WATERMARK_DELAY,
     bounded: bool = True,
+    arrival_order: bool = False,
     tags: Mapping[str, Column] | None = None,
 ) -> StreamingQuery:
-    """Append finished candles to a lake. ``tags`` are extra columns, such as a run number."""
-    candles = with_window_bounds(_candle_windows(trades, width, delay))
-    return start(lake_sink(candles.withColumns(dict(tags or {})), lake), checkpoint, bounded)
+    """Append finished candles to a lake.
+
+    Candles open and close by event time, or by ``seq`` alone if ``arrival_order`` is set.
+    ``tags`` are extra columns, such as a run number.
+    """
+    candles = with_window_bounds(_candle_windows(trades, width, delay, arrival_order))
+    return start_appending(candles.withColumns(dict(tags or {})), lake, checkpoint, bounded)
 
 
 def start_guarded_candles(
@@ -99,7 +107,7 @@ def start_chained_candles(
         try:
             for width, lake in lakes.items():
                 own = candles.where(micros_between("start_time", "end_time") == micros(width))
-                append_batch(with_date_partition(own), lake, batch_id, DATE_PARTITION)
+                append_batch(own, lake, batch_id)
         finally:
             candles.unpersist()
 

@@ -3,24 +3,42 @@
 import time
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickbars.session import session_defaults
+from tickbars.sources.files import Location
 from tickbars.workspace import scratch_scope
 
 _POLL_SECONDS = 1
 
+# For a checkpoint on a local or mounted disk. There Hadoop already checksums every file, and the
+# default manager starts several processes for each rename, which takes longer than a small batch.
+_MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def start(writer: DataStreamWriter, checkpoint: str, bounded: bool) -> StreamingQuery:
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, bounded: bool
+) -> StreamingQuery:
     """Start a writer on its checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if bounded else writer).start()
+    is_mounted = Location(spark, checkpoint).is_mounted()
+    with session_defaults(spark, _MOUNTED_CHECKPOINT_SETTINGS if is_mounted else {}):
+        return (writer.trigger(availableNow=True) if bounded else writer).start()
 
 
 def start_appending(rows: DataFrame, table: str, checkpoint: str, bounded: bool) -> StreamingQuery:
     """Start appending each row of a stream to a Parquet table exactly once."""
-    return start(rows.writeStream.format("parquet").option("path", table), checkpoint, bounded)
+    writer = rows.writeStream.format("parquet").option("path", table)
+    return start(rows.sparkSession, writer, checkpoint, bounded)
 
 
 def start_batches(
@@ -32,7 +50,8 @@ def start_batches(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(handle_tidily), checkpoint, bounded)
+    writer = stream.writeStream.foreachBatch(handle_tidily)
+    return start(stream.sparkSession, writer, checkpoint, bounded)
 
 
 def finish(*queries: StreamingQuery, time_limit: timedelta | None = None) -> None:
@@ -48,3 +67,28 @@ def finish(*queries: StreamingQuery, time_limit: timedelta | None = None) -> Non
     finally:
         for query in queries:
             query.stop()
+
+
+class Progress(NamedTuple):
+    """What a run of a stream did.
+
+    ``dropped_as_late`` is Spark's own count, taken after trades of one window have been merged.
+    It tells whether any were lost; ``start_late_trades`` tells which.
+    """
+
+    batches: int
+    rows_read: int
+    dropped_as_late: int
+    watermark: str | None
+
+
+def progress_of(query: StreamingQuery) -> Progress:
+    """Totals over the batches that Spark remembers of a run, by default the last hundred."""
+    batches = query.recentProgress
+    states = [state for batch in batches for state in batch.stateOperators]
+    return Progress(
+        batches=len(batches),
+        rows_read=sum(batch.numInputRows for batch in batches),
+        dropped_as_late=sum(state.numRowsDroppedByWatermark for state in states),
+        watermark=batches[-1].eventTime.get("watermark") if batches else None,
+    )

@@ -2,15 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.times import DAY, HOUR, period_number, utc_date
+from tickbars.functions.times import SECOND, period_number, utc_date
 from tickbars.operators.lateness import delivery_fronts, delivery_watermarks, late_trades
-from tickbars.plans.joins import same_key
-from tickbars.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
+from tickbars.operators.series import ARRIVAL_ORDER
+from tickbars.plans.joins import lookup_join
+from tickbars.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION
 from tickbars.streaming.batches import append_batch, load_state, read_earlier, save_state
 from tickbars.streaming.runner import start_batches
@@ -29,7 +30,10 @@ DISTINCT_TRADE = schema(
 )
 
 _FRONT = schema(delivery=INT, front=TIME)
-_SAME_TRADE = ("symbol", "timestamp", "price", "volume")
+_DATED_TRADE = schema(*DISTINCT_TRADE, **{DATE_PARTITION: DATE})
+
+# The time comes first because it tells trades apart soonest when they are sorted.
+_SAME_TRADE = ("timestamp", "symbol", "price", "volume")
 
 
 def start_late_trades(
@@ -67,28 +71,39 @@ def start_distinct_trades(
     """Append only the first to arrive of all trades with the same symbol, time, price and volume.
 
     Copies may be any distance apart, so a state store would have to hold every trade for ever.
-    The table itself is the memory instead, and a batch looks only at the hours that it touches.
+    The table itself is the memory instead, and only the stored trades of the seconds that a batch
+    touches are shuffled with it.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where(F.col("timestamp").isNotNull())
-        firsts = (
-            timed.groupBy(*_SAME_TRADE)
-            .agg(F.min(F.struct("delivery", "seq", "price", "volume")).alias("first"))
-            .select("symbol", "timestamp", "first.*")
-            .select(*DISTINCT_TRADE.names, utc_date("timestamp").alias(DATE_PARTITION))
-        )
-        stored = read_earlier(batch.sparkSession, table, firsts.schema, batch_id)
-        seen = stored.where(_in_hours_of(timed))
-        new = firsts.join(seen, same_key(firsts, seen, _SAME_TRADE), "anti")
+        timed = batch.where(F.col("timestamp").isNotNull()).select(*DISTINCT_TRADE.names)
+        stored = read_earlier(batch.sparkSession, table, _DATED_TRADE, batch_id)
+        seen = _in_seconds_of(timed, stored)
+        new = _first_copies(timed, seen).withColumn(DATE_PARTITION, utc_date("timestamp"))
         append_batch(new, table, batch_id, DATE_PARTITION)
 
     return start_batches(trades, append_new, checkpoint, bounded)
 
 
-def _in_hours_of(trades: DataFrame) -> Column:
-    """Whether a stored trade shares its hour with any of these. Other dates aren't even read."""
-    hour = period_number("timestamp", HOUR)
-    hours = [number for (number,) in trades.select(hour).distinct().collect()]
-    days = {number * HOUR // DAY for number in hours}
-    return F.unix_date(DATE_PARTITION).isin(days) & hour.isin(hours)
+def _first_copies(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first copy of each arrived trade that was not seen before, in a single aggregation."""
+    # Grouping turns -0.0 into 0.0, so the numbers are taken from the row and not from the key.
+    first = F.min(F.struct("is_new", *ARRIVAL_ORDER, "price", "volume"))
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(seen.withColumn("is_new", F.lit(False)))
+        .groupBy(*_SAME_TRADE)
+        .agg(first.alias("first"))
+        .where("first.is_new")
+        .select("symbol", "timestamp", "first.*")
+        .select(*DISTINCT_TRADE.names)
+    )
+
+
+def _in_seconds_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored trades that share their second with an arrived one. Other dates aren't read."""
+    second = period_number("timestamp", SECOND).alias("second")
+    dates = [date for (date,) in arrived.select(utc_date("timestamp")).distinct().collect()]
+    same_dates = stored.where(F.col(DATE_PARTITION).isin(dates)).select("*", second)
+    near = lookup_join(same_dates, arrived.select(second).distinct(), ["second"], "seq", "semi")
+    return near.select(*DISTINCT_TRADE.names)

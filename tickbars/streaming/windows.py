@@ -46,7 +46,7 @@ def start_sliding_ranges(
     delay: timedelta = WATERMARK_DELAY,
     bounded: bool = True,
 ) -> StreamingQuery:
-    """Each symbol's price range per window; volatile if its high is above ``ratio`` times its low."""
+    """Each symbol's price range per window; volatile if high is above ``ratio`` times low."""
     price = F.when(F.col("price") > 0, F.col("price"))
     ranges = (
         watermarked(trades, delay)
