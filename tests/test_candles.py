@@ -34,6 +34,14 @@ def test_candles_follow_event_time_however_rows_are_spread(spark, partitions):
     assert_rows(candles(frame(spark, TRADES[::-1], TRADE).repartition(partitions)), CANDLES)
 
 
+def test_trades_without_sequence_numbers_give_repeatable_candles(spark):
+    untied = frame(spark, [*TRADES[:2], trade(3, at(0, 58), 103.0, 0.25), *TRADES[3:]], TRADE)
+    assert_rows(candles(untied.drop("seq")), CANDLES)
+    unnumbered = [{**each, "seq": None} for each in TRADES]
+    forwards, backwards = (candles(frame(spark, unnumbered[::way], TRADE)) for way in (1, -1))
+    assert_rows(forwards, rows(backwards))
+
+
 def test_arrival_order_changes_only_open_and_close(spark):
     by_arrival = (at(0), at(1), "AAA", 105.0, 105.0, 98.0, 98.0, 2.0, True)
     expected = [by_arrival, *((*unchanged, False) for unchanged in CANDLES[1:])]

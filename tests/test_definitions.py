@@ -1,26 +1,69 @@
 """Every query that SQL can state returns exactly what its statement says."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, plan_of
 from tickbars.queries import catalog, sql
+from tickbars.session import session_setting
+
+# Operators whose cost grows with the square of the rows, or that call Python for each row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check_query(spark, name: str, data_dir: str) -> None:
+    result = catalog()[name](spark, data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_matches_definition(result, name, data_dir)
+
+
+def side_by_side(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start the checks of a class's selected tests. One small query leaves most cores idle."""
+    tests = (test for test in request.session.items if test.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnRecordedData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, data_dir):
+        yield from side_by_side(request, lambda name: check_query(spark, name, data_dir))
+
+    @pytest.mark.parametrize("name", sql.defined_queries())
+    def test_matches_its_statement(self, checks, name):
+        checks[name].result()
+
 
+class TestOnAwkwardDataWithSaltedJoins:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, awkward_dir):
+        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            yield from side_by_side(request, lambda name: check_query(spark, name, awkward_dir))
 
-@pytest.mark.parametrize("name", sql.defined_queries())
-def test_on_recorded_data(spark, data_dir, name):
-    assert_matches_definition(catalog()[name](spark, data_dir), name, data_dir)
+    @pytest.mark.parametrize("name", sql.defined_queries())
+    def test_matches_its_statement(self, checks, name):
+        checks[name].result()
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-@pytest.mark.parametrize("name", sql.defined_queries())
-def test_on_awkward_data_with_salted_joins(spark, awkward_dir, name):
-    assert_matches_definition(catalog()[name](spark, awkward_dir), name, awkward_dir)
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, request, spark, empty_dir):
+        def check(name: str) -> None:
+            if name in sql.defined_queries():
+                check_query(spark, name, empty_dir)
+            else:
+                assert catalog()[name](spark, empty_dir).collect() == []
 
+        yield from side_by_side(request, check)
 
-@pytest.mark.parametrize("name", catalog())
-def test_on_empty_tables(spark, empty_dir, name):
-    result = catalog()[name](spark, empty_dir)
-    if name in sql.defined_queries():
-        assert_matches_definition(result, name, empty_dir)
-    else:
-        assert result.collect() == []
+    @pytest.mark.parametrize("name", catalog())
+    def test_matches_its_statement_or_is_empty(self, checks, name):
+        checks[name].result()

@@ -12,7 +12,7 @@ from tests import plain
 from tests.support import assert_matches_definition, assert_rows, at, rows, trade, write_file
 from tickbars.jobs.monitor import run_feed_to_alert
 from tickbars.operators.wire import decode_rejects, decode_trades, with_payload
-from tickbars.schemas import ARCHIVED_TRADE, FEED_MESSAGE, WIRE_TRADE
+from tickbars.schemas import ARCHIVED_TRADE, CANDLE, FEED_MESSAGE, WIRE_TRADE
 from tickbars.sources.frames import stream_frames
 from tickbars.sources.lake import read_lake
 from tickbars.sources.replay import Replay
@@ -107,6 +107,19 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, inbox):
     assert spark.conf.getAll == before
 
 
+def test_the_lake_monitor_remembers_the_highest_price_without_rereading(spark, inbox, tmp_path):
+    log, checkpoint = str(tmp_path / "log"), str(tmp_path / "monitor")
+    for trades in ([(at(0), 5.0), (at(3), 11.0)], [(at(6), 7.0)], [(at(9), 99.0)]):
+        inbox.send(*trades)
+        finish(start_candles(inbox.stream, inbox.output, inbox.checkpoint))
+        lake = stream_parquet(spark, inbox.output, CANDLE)
+        monitor = alerts.start_lake_monitor(lake, log, checkpoint, threshold=10)
+        finish(monitor)
+        assert progress_of(monitor).rows_read == 1
+    checks = read_if_present(spark, log, alerts.CHECK).select("candles", "max_price", "status")
+    assert_rows(checks, [(1, 5.0, "ok"), (2, 11.0, "alert"), (3, 11.0, "alert")])
+
+
 def test_a_continuous_stream_takes_width_and_delay_and_runs_until_stopped(spark, inbox):
     width, delay = timedelta(seconds=10), timedelta(0)
     query = start_candles(inbox.stream, inbox.output, inbox.checkpoint, width, delay, bounded=False)

@@ -36,3 +36,10 @@ def test_a_job_never_writes_over_other_files(spark, tmp_path, target):
     with pytest.raises(ValueError, match="no output of a job"):
         replace_table(spark.range(5), str(tmp_path / target))
     assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+def test_a_job_never_writes_over_a_table_of_other_columns(spark, tmp_path):
+    replace_table(spark.range(5).toDF("other"), str(tmp_path))
+    with pytest.raises(ValueError, match="other columns"):
+        replace_table(spark.range(3), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 5

@@ -27,7 +27,11 @@ from tickbars.schemas import (
 from tickbars.sources.frames import stream_frames
 from tickbars.sources.tables import read_parquet, replace_table, stream_parquet
 from tickbars.sources.topic import topic_at
-from tickbars.streaming.alerts import start_rule_alerts, start_threshold_crossings
+from tickbars.streaming.alerts import (
+    start_lake_monitor,
+    start_rule_alerts,
+    start_threshold_crossings,
+)
 from tickbars.streaming.candles import start_candles, start_chained_candles, start_guarded_candles
 from tickbars.streaming.ingest import start_decoding, start_frame_ingestion, start_ingestion
 from tickbars.streaming.live import start_live_candles, start_price_board
@@ -107,6 +111,15 @@ def monitor(spark: SparkSession, lake: str, threshold: float, since: date | None
     return check_lake(spark, lake, threshold, since)
 
 
+@_command
+def watch(
+    spark: SparkSession, lake: str, table: str, checkpoint: str, threshold: float, bounded: bool
+) -> StreamingQuery:
+    """Log the monitor's verdict each time a streamed lake grows, reading only its new files."""
+    new_candles = stream_parquet(spark, lake, CANDLE)
+    return start_lake_monitor(new_candles, table, checkpoint, threshold, bounded)
+
+
 @_command
 def feed_to_alert(
     spark: SparkSession,

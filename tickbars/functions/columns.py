@@ -10,6 +10,5 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     They pass through a one-row generator, because Catalyst would otherwise copy their expressions
     into every later filter on them, including the filters that it infers from joins.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = (name for name in frame.columns if name not in columns)
-    return frame.select(*kept, F.inline(F.array(row)))
+    return frame.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.defaults import ALERT_THRESHOLD, CANDLE_WIDTH, CAPTURE_BOX, WATERMARK_DELAY
-from tickbars.operators.alerts import highest_price, with_alert
+from tickbars.operators.alerts import price_alert
 from tickbars.operators.wire import decode_trades
 from tickbars.sources.lake import read_lake, read_lake_since
 from tickbars.sources.topic import Topic
@@ -23,7 +23,7 @@ def check_lake(
     Over the whole history an alert never clears. ``since`` leaves earlier UTC dates out.
     """
     candles = read_lake(spark, lake) if since is None else read_lake_since(spark, lake, since)
-    return with_alert(candles.agg(F.count("*").alias("candles"), highest_price()), threshold)
+    return price_alert(candles, threshold)
 
 
 def run_feed_to_alert(

@@ -19,11 +19,6 @@ def alert_status(max_price: Column, threshold: float) -> Column:
     return status.otherwise("ok")
 
 
-def highest_price() -> Column:
-    """The aggregate ``max_price`` of candles. NaN is skipped, as it would outrank every price."""
-    return F.max(F.when(~F.isnan("high"), F.col("high"))).alias("max_price")
-
-
 def with_alert(maxima: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Add the ``threshold``, ``status`` and a one-line ``message`` to rows with a ``max_price``."""
     price, limit = F.col("max_price"), F.lit(float(threshold))
@@ -40,8 +35,13 @@ def with_alert(maxima: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFra
 
 
 def price_alert(candles: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """One row that compares the highest price of any symbol and time with the threshold."""
-    return with_alert(candles.agg(highest_price()), threshold)
+    """One row: the number of ``candles``, and their highest price compared with the threshold.
+
+    NaN is skipped, as it would outrank every price.
+    """
+    highest = F.max(F.when(~F.isnan("high"), F.col("high")))
+    totals = candles.agg(F.count("*").alias("candles"), highest.alias("max_price"))
+    return with_alert(totals, threshold)
 
 
 def threshold_episodes(candles: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:

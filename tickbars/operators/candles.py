@@ -29,9 +29,14 @@ ROLLUP_MINUTES = (5, 15, 60, 1440)
 
 
 def timed_trades(trades: DataFrame) -> DataFrame:
-    """The trades that have a time, with non-finite numbers made null."""
+    """The trades that have a time, with non-finite numbers made null.
+
+    Where trades carry no ``seq``, a hash of the price stands in and settles ties repeatably.
+    """
     numbers = {name: finite_or_null(name) for name in ("price", "volume")}
-    return trades.where(F.col("timestamp").isNotNull()).withColumns(numbers)
+    given = F.col("seq") if "seq" in trades.columns else F.lit(None)
+    seq = F.coalesce(given, F.hash("price")).cast("long")
+    return trades.where(F.col("timestamp").isNotNull()).withColumns({**numbers, "seq": seq})
 
 
 def ohlcv_of_trades(order: Column) -> list[Column]:

@@ -113,7 +113,7 @@ def correlations(
     """
     # A symbol with too few candles can be in no pair, so it is kept out of the tiles.
     counts = close_series(candles).groupBy("symbol").count()
-    eligible = counts.where(F.col("count") > min_minutes).select("symbol")
+    eligible = materialize(counts.where(F.col("count") > min_minutes).select("symbol"))
     returns = minute_returns(lookup_join(candles, eligible, ["symbol"], "start_time", "semi"))
     pooled = _pool_weeks(weekly_moments(returns, eligible.count(), symbols_per_block))
 

@@ -7,11 +7,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.times import MILLISECOND, micros, micros_between, period_start, shifted
+from tickbars.functions.times import (
+    MILLISECOND,
+    MINUTE,
+    SECOND,
+    micros,
+    micros_between,
+    minute_start,
+    period_number,
+    period_start,
+    shifted,
+)
 from tickbars.operators.candles import merge_candles, partial_candles
 from tickbars.plans.joins import lookup_join
-from tickbars.plans.scans import max_before, scan
-from tickbars.plans.slices import balanced_slices
+from tickbars.plans.scans import max_before, min_before, scan
+from tickbars.plans.slices import balanced_slices, daily_slices
 from tickbars.workspace import materialize
 
 CANDIDATE_DELAY_SECONDS = (0, 30, 60, 120, 300, 900)
@@ -95,3 +105,32 @@ def delay_costs(
         for seconds, name in lost.items()
     )
     return per_candle.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+
+
+def candle_delays(trades: DataFrame, delay: timedelta = WATERMARK_DELAY) -> DataFrame:
+    """For each minute with trades, when the record that closes its candles was ``appended_at``.
+
+    Only a later trade moves the watermark, so in a lull or an outage readers of the lake wait far
+    longer than the ``delay``. A minute that is still open has no ``closed_at``.
+    """
+    is_own, appended = F.col("is_own"), F.col("appended")
+    last_closed = period_number(shifted("timestamp", -delay), MINUTE) - 1
+    minute = F.when(is_own, period_number("timestamp", MINUTE)).otherwise(last_closed)
+    # A record closes all earlier minutes too, so the minutes are counted backwards.
+    minutes = materialize(
+        trades.where(F.col("timestamp").isNotNull())
+        .withColumn("is_own", F.explode(F.lit([True, False])))
+        .groupBy((-minute).alias("minute"))
+        .agg(
+            F.count_if(is_own).alias("trades"),
+            F.min(F.when(~is_own, F.col("appended_at"))).alias("appended"),
+        )
+    )
+    start, closed = minute_start(-F.col("minute")), F.least(appended, "by_later")
+    wait = micros_between(shifted(start, MINUTE), closed) / micros(SECOND)
+    return (
+        scan(daily_slices(minutes), [], ["minute"], by_later=min_before(appended))
+        .where(F.col("trades") > 0)
+        .select(start, "trades", closed, wait)
+        .toDF("start_time", "trades", "closed_at", "wait_seconds")
+    )

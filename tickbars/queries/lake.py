@@ -8,8 +8,16 @@ from tickbars.jobs.validation import validate_candles
 from tickbars.operators import alerts, candles, coverage, rules
 from tickbars.schemas import TEXT, TIME, schema
 from tickbars.sources.lake import write_lake
-from tickbars.sources.tables import read_parquet, read_table, table_path
-from tickbars.workspace import new_folder
+from tickbars.sources.tables import (
+    read_if_present,
+    read_parquet,
+    read_table,
+    stream_table,
+    table_path,
+)
+from tickbars.streaming.alerts import CHECK, start_lake_monitor
+from tickbars.streaming.runner import finish
+from tickbars.workspace import new_folder, new_stream_folders
 
 
 def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +29,13 @@ def lake_price_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_lake(spark, table_path(data_dir, "candle_lake")).drop("candles")
 
 
+def stream_lake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the lake as a stream that remembers the highest price, so no file is read twice."""
+    log, checkpoint = new_stream_folders(spark, "lake-monitor")
+    finish(start_lake_monitor(stream_table(spark, data_dir, "candle_lake"), log, checkpoint))
+    return read_if_present(spark, log, CHECK).select("candles", "max_price", "status")
+
+
 def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the candles that the lake lacks or has differently from the trade archive."""
     rebuilt = candles.candles(read_table(spark, data_dir, "trades"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import MINUTE
 from tickbars.jobs.monitor import check_lake
-from tickbars.operators import quality
-from tickbars.operators.lateness import corrected_candles
+from tickbars.operators import lateness, quality
 from tickbars.operators.wire import decode_trades
 from tickbars.schemas import INT, TRADE
 from tickbars.sources.lake import read_lake
@@ -28,6 +27,10 @@ from tickbars.streaming.windows import (
 from tickbars.workspace import materialize, new_stream_folders
 
 
+def _recorded_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode_trades(read_table(spark, data_dir, "topic_records"))
+
+
 def _streamed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_trades(stream_table(spark, data_dir, "topic_records"))
 
@@ -41,7 +44,7 @@ def topic_to_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each hour's records that decode to a complete trade, and what the others lack."""
-    return quality.topic_accounting(decode_trades(read_table(spark, data_dir, "topic_records")))
+    return quality.topic_accounting(_recorded_trades(spark, data_dir))
 
 
 def topic_to_candle_lake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +104,12 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the candles from which the stream drops a late trade."""
-    return corrected_candles(decode_trades(read_table(spark, data_dir, "topic_records")))
+    return lateness.corrected_candles(_recorded_trades(spark, data_dir))
+
+
+def candle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long after its end each minute's candles could be written."""
+    return lateness.candle_delays(_recorded_trades(spark, data_dir))
 
 
 def stream_sliding_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,6 @@ from pyspark.sql import SparkSession
 # The log in which a streaming file sink lists its committed files.
 _SINK_LOG = "_spark_metadata"
 
-# The file with which a batch job marks its output as complete.
-_JOB_MARKER = "_SUCCESS"
-
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -72,14 +69,3 @@ def require_not_streamed(spark: SparkSession, path: str) -> None:
     """Refuse batch writes to a stream's folder, whose readers see only what its log lists."""
     if (Location(spark, path) / _SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a stream; write batches to a folder of their own")
-
-
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but the output of a batch job, as a mistyped path would."""
-    require_not_streamed(spark, path)
-    target = Location(spark, path)
-    if (target / _JOB_MARKER).exists():
-        return
-    for name in target.names():
-        if not name.startswith(("part-", "_", ".")) and "=" not in name:
-            raise ValueError(f"{path} holds {name}, which is no output of a job")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.schemas import TABLES
-from tickbars.sources.files import Location, require_replaceable
+from tickbars.sources.files import Location, require_not_streamed
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -37,11 +37,23 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
 
 def replace_table(frame: DataFrame, path: str, *partitions: str) -> None:
     """Write a job's output in the place of what its last run wrote."""
-    require_replaceable(frame.sparkSession, path)
+    _require_own_output(frame, path)
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partitions).parquet(path)
 
 
+def _require_own_output(frame: DataFrame, path: str) -> None:
+    """Refuse to write over anything but a table of the same columns, as a mistyped path would."""
+    spark = frame.sparkSession
+    require_not_streamed(spark, path)
+    contents = [name for name in Location(spark, path).names() if not name.startswith(("_", "."))]
+    for name in contents:
+        if not name.startswith("part-") and "=" not in name:
+            raise ValueError(f"{path} holds {name}, which is no output of a job")
+    if contents and not set(frame.columns) <= set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} holds a table with other columns")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies in a folder of tables."""
     return f"{data_dir}/{name}.parquet"

@@ -1,7 +1,7 @@
-"""Alerts raised as trades arrive, in order of (delivery, seq).
+"""Alerts raised as candles arrive, or as trades do, in order of (delivery, seq).
 
-A stateful operator keyed by symbol would send all trades of a busy symbol through one task. These
-jobs use the sliced batch operators on each micro-batch instead, and keep their state in tables.
+A stateful operator keyed by symbol would send all trades of a busy symbol through one task. The
+jobs on trades use the batch operators on each micro-batch instead, and keep their state in tables.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import ALERT_THRESHOLD
-from tickbars.operators.alerts import threshold_crossings
+from tickbars.operators.alerts import price_alert, threshold_crossings
 from tickbars.operators.rules import first_trade_matches
 from tickbars.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from tickbars.streaming.batches import (
@@ -21,12 +21,29 @@ from tickbars.streaming.batches import (
 )
 from tickbars.streaming.runner import start_batches
 
+CHECK = schema(candles=LONG, max_price=DOUBLE, threshold=DOUBLE, status=TEXT, message=TEXT)
 CROSSING = schema(seq=LONG, symbol=TEXT, timestamp=TIME, price=DOUBLE, event=TEXT)
 NOTIFICATION = schema(rule_id=LONG, seq=LONG, symbol=TEXT, timestamp=TIME, price=DOUBLE)
 
 _ALERTING = schema(symbol=TEXT)
 
 
+def start_lake_monitor(
+    candles: DataFrame,
+    log: str,
+    checkpoint: str,
+    threshold: float = ALERT_THRESHOLD,
+    bounded: bool = True,
+) -> StreamingQuery:
+    """Log the price alert on a whole lake each time it grows, reading only its new files."""
+
+    def log_check(check: DataFrame, batch_id: int) -> None:
+        append_batch(check, log, batch_id)
+
+    checks = price_alert(candles, threshold)
+    return start_batches(checks, log_check, checkpoint, bounded, output_mode="complete")
+
+
 def start_threshold_crossings(
     trades: DataFrame,
     log: str,

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.schemas import LONG, schema
-from tickbars.sources.tables import empty_frame, read_if_present, read_parquet, replace_table
+from tickbars.sources.tables import empty_frame, read_if_present, read_parquet
 
 _BATCH_PARTITION = "batch_id"
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
     """Append rows as the table's partition for this batch, replacing an earlier attempt."""
-    replace_table(rows, f"{table}/{_BATCH_PARTITION}={batch_id}", *partitions)
+    folder = f"{table}/{_BATCH_PARTITION}={batch_id}"
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(folder)
 
 
 def read_batch(spark: SparkSession, table: str, shape: StructType, batch_id: int) -> DataFrame:
@@ -36,7 +37,7 @@ def load_state(spark: SparkSession, checkpoint: str, shape: StructType, batch_id
 def save_state(state: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
     """Save a table for the next batch, and return it as stored."""
     folder = _state_folder(checkpoint, batch_id)
-    replace_table(state, folder)
+    state.write.mode("overwrite").parquet(folder)
     return read_parquet(state.sparkSession, folder, state.schema)
 
 

@@ -42,7 +42,11 @@ def start_appending(rows: DataFrame, table: str, checkpoint: str, bounded: bool)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, bounded: bool
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    bounded: bool,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch and its id. A batch may be handled twice."""
 
@@ -50,7 +54,7 @@ def start_batches(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle_tidily)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_tidily)
     return start(stream.sparkSession, writer, checkpoint, bounded)
 
 
