@@ -68,12 +68,7 @@ _SETTINGS = {
     "arrival_order": {"action": "store_true", "help": "open and close by offset, not by time"},
     "symbols": {"nargs": "+", "default": defaults.PRODUCTS, "help": "products to publish"},
     "channels": {"nargs": "+", "default": defaults.CHANNELS, "help": "message types to publish"},
-    "name": {
-        "required": True,
-        "choices": sorted(catalog()),
-        "metavar": "NAME",
-        "help": "one of: %(choices)s",
-    },
+    "name": {"required": True, "choices": catalog(), "metavar": "NAME", "help": "see below"},
     "source_options": {
         "nargs": "+",
         "type": key_value,
@@ -103,9 +98,16 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in list(inspect.signature(command).parameters)[1:]:
             _add_option(subparser, option)
+    _list_queries(subparsers.choices["query"])
     return parser
 
 
+def _list_queries(parser: argparse.ArgumentParser) -> None:
+    summaries = (f"{name}: {query.__doc__.splitlines()[0]}" for name, query in catalog().items())
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(summaries)
+
+
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command."""
     options = dict(vars(arguments))

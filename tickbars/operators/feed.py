@@ -79,7 +79,10 @@ def is_subscribed(products: Column, channels: Column) -> Column:
 def judge_messages(
     messages: DataFrame, captures: DataFrame, box: timedelta = CAPTURE_BOX
 ) -> DataFrame:
-    """Parse messages and add the ``outcome`` of each under its capture; null if that is unknown."""
+    """Parse messages and add the ``outcome`` of each under its capture; null if that is unknown.
+
+    Only a rejected message keeps its ``value``, so that the raw frames stay out of any shuffle.
+    """
     outcome = (
         F.when(F.col("started_at").isNull(), None)
         .when(~in_time_box(F.col("received_at"), F.col("started_at"), box), "outside_box")
@@ -90,8 +93,10 @@ def judge_messages(
         .otherwise("published")
     )
     runs = captures.select(*CAPTURE_RUN.names)
-    captured = lookup_join(messages, runs, ["capture_id"], spread="message_id", how="left")
-    return parse_messages(captured).withColumn("outcome", outcome)
+    if_rejected = F.when(F.col("reason").isNotNull(), F.col("value"))
+    parsed = parse_messages(messages).withColumn("value", if_rejected)
+    captured = lookup_join(parsed, runs, ["capture_id"], spread="message_id", how="left")
+    return captured.withColumn("outcome", outcome)
 
 
 def trades_of(parsed: DataFrame) -> DataFrame:

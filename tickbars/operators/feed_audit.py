@@ -98,7 +98,7 @@ def distinct_trades(messages: DataFrame) -> DataFrame:
     first = F.min(F.struct("received_at", "message_id", "price", "volume", "timestamp"))
     return (
         heard.dropna(subset=["symbol", "trade_id", "price", "volume"])
-        .groupBy("symbol", "trade_id")
+        .groupBy("trade_id", "symbol")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select(
             "symbol",

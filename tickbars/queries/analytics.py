@@ -23,80 +23,140 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every candle its trailing 24-hour open, high, low and volume."""
+    """Give every candle its trailing 24-hour open, high, low and volume.
+
+    ``candles`` counts those in the 24 hours, and ``change_ratio`` is the close over their first
+    open.
+    """
     return indicators.trailing_day_stats(_lake(spark, data_dir))
 
 
 def moving_average_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every candle its twenty-candle average, with bands at two standard deviations."""
+    """Give every candle its twenty-candle average, with bands at two standard deviations.
+
+    Candles count as consecutive whatever the gaps. A symbol's first 19 have no bands.
+    """
     return indicators.moving_average_bands(_lake(spark, data_dir))
 
 
 def macd_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every candle its exponential averages, their difference and its signal line."""
+    """Give every candle its exponential averages, their difference and its signal line.
+
+    ``ema_fast`` and ``ema_slow`` have spans of 12 and 26 candles, and ``signal_line`` one of 9. All
+    run through the symbol's whole history.
+    """
     return indicators.macd(_lake(spark, data_dir))
 
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every candle its relative strength index and average true range."""
+    """Give every candle its relative strength index and average true range.
+
+    ``rsi`` and ``atr`` are smoothed over 14 candles and are null for a symbol's first 14.
+    """
     return indicators.relative_strength(_lake(spark, data_dir))
 
 
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's daily volatility from its one-minute returns."""
+    """Measure each symbol's daily volatility from its one-minute returns.
+
+    ``realized_vol`` is not annualised, and ``downside_vol`` takes only the falls. Moves across gaps
+    are no returns.
+    """
     return risk.realized_volatility(_lake(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each symbol's deepest fall from a peak, and its recovery."""
+    """Find each symbol's deepest fall from a peak, and its recovery.
+
+    ``max_drawdown`` is the share of the peak that was lost. The times and ``peak_price`` are null
+    if the close never fell.
+    """
     return risk.max_drawdown(_lake(spark, data_dir))
 
 
 def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each symbol's one-minute value at risk and expected shortfall."""
+    """Measure each symbol's one-minute value at risk and expected shortfall.
+
+    There is a row for each ``confidence`` of 95 and 99 percent: the least and the mean of the
+    ``tail_count`` worst losses.
+    """
     return risk.tail_risk(_lake(spark, data_dir))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each day's five biggest gainers and losers."""
+    """Rank each day's five biggest gainers and losers.
+
+    Each ``board`` ranks symbols by ``change_ratio``, the day's last close over its first open.
+    """
     return market.top_movers(_lake(spark, data_dir))
 
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain an equal-weighted index of the dollar markets, with advancers and decliners."""
+    """Chain an equal-weighted index of the dollar markets, with advancers and decliners.
+
+    ``index_level`` starts from 100 and follows the mean return of each minute's ``members``.
+    """
     return market.market_index(_lake(spark, data_dir), _products(spark, data_dir))
 
 
 def intraday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each symbol's volume and range vary with the hour of the day."""
+    """Show how each symbol's volume and range vary with the hour of the day.
+
+    A row per ``symbol`` and UTC ``hour_of_day`` averages over the candles that exist; missing
+    minutes are no zeros.
+    """
     return market.intraday_profile(_lake(spark, data_dir))
 
 
 def triangular_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare cross pairs with the prices that their dollar markets imply."""
+    """Compare cross pairs with the prices that their dollar markets imply.
+
+    A pair is ``dislocated`` if its close is more than a thousandth off the ``implied`` price of the
+    same minute.
+    """
     return market.triangular_gaps(_lake(spark, data_dir), _products(spark, data_dir))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the correlation and hedge ratio of every two symbols that share 30 minutes."""
+    """Measure the correlation and hedge ratio of every two symbols that share 30 minutes.
+
+    ``beta`` is how far ``symbol_a`` moves with a unit move of ``symbol_b``, over the ``minutes`` in
+    which both have a return.
+    """
     return correlation.correlations(_lake(spark, data_dir))
 
 
 def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the symbols that move together, directly or through others."""
+    """Group the symbols that move together, directly or through others.
+
+    Symbols are linked by a correlation above 0.6 over at least 100 minutes. Each gets its
+    ``group_symbol``, ``group_size`` and number of ``links``.
+    """
     return correlation.comovement_groups(_lake(spark, data_dir))
 
 
 def similar_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find three earlier stretches much like each symbol's latest quarter of an hour."""
+    """Find three earlier stretches much like each symbol's latest quarter of an hour.
+
+    Matches may come from any symbol. The ``distance`` at each ``place`` is at most 1.2 times the
+    best possible.
+    """
     return patterns.similar_patterns(_lake(spark, data_dir))
 
 
 def usd_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value every asset in dollars through the shortest chain of traded pairs."""
+    """Value every asset in dollars through the shortest chain of traded pairs.
+
+    Each ``asset`` gets its ``hops`` from the dollar, the first pair on the way and its
+    ``usd_rate``, or nulls if no chain leads there.
+    """
     return conversion.dollar_rates(_products(spark, data_dir), _lake(spark, data_dir))
 
 
 def arbitrage_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the minutes in which some loop of conversions would have gained after fees."""
+    """Find the minutes in which some loop of conversions would have gained after fees.
+
+    Every minute has a row with its ``markets`` and ``has_loop``. ``loop_assets`` spells out one
+    gaining loop.
+    """
     return arbitrage.arbitrage_loops(_lake(spark, data_dir), _products(spark, data_dir))

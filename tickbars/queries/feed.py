@@ -16,7 +16,12 @@ from tickbars.workspace import new_folder
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the feed into a new topic and list the trade records that it then holds."""
+    """Ingest the feed into a new topic and list the trade records that it then holds.
+
+    A message is published if it is a sound trade that its capture subscribed to and heard within
+    its 120 seconds. Rows hold the ``message_id`` and the record's four fields; ``timestamp`` is
+    still the exchange's text.
+    """
     work = new_folder(spark, "feed-to-topic")
     topic = FolderTopic(f"{work}/topic")
     messages = stream_table(spark, data_dir, "feed_messages")
@@ -27,7 +32,11 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run ingestion, candles and the price check in order, and report on all three."""
+    """Run ingestion, candles and the price check in order, and report on all three.
+
+    The one row holds ``trades_published``, ``candles_written``, ``max_price``, ``threshold`` and
+    ``status``. Only finished candles can raise the alert.
+    """
     work = new_folder(spark, "feed-to-alert")
     report = run_feed_to_alert(
         stream_table(spark, data_dir, "feed_messages"),
@@ -40,31 +49,51 @@ def feed_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that can't be parsed or converted, and list them with the reason."""
+    """Quarantine the messages that can't be parsed or converted, and list them with the reason.
+
+    The ``reason`` is ``malformed``, ``bad_price`` or ``bad_volume``. Heartbeats and other frames
+    that are no trades are not rejects.
+    """
     quarantine = new_folder(spark, "feed-rejects")
     quarantine_messages(read_table(spark, data_dir, "feed_messages"), quarantine)
     return read_parquet(spark, quarantine, WIRE_REJECT)
 
 
 def capture_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what became of the messages of each capture."""
+    """Count what became of the messages of each capture.
+
+    Each capture's ``messages`` are split into ``outside_box``, ``malformed``, ``skipped``,
+    ``bad_number``, ``unsubscribed`` and ``published``, so that none goes missing unexplained.
+    """
     return feed_audit.capture_accounting(
         read_table(spark, data_dir, "feed_messages"), read_table(spark, data_dir, "capture_runs")
     )
 
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which each product's ticker was being listened to."""
+    """List the periods in which each product's ticker was being listened to.
+
+    Overlapping captures merge into one row of ``symbol``, ``listened_from``, ``listened_to`` and
+    ``captures``.
+    """
     return feed_audit.capture_coverage(read_table(spark, data_dir, "capture_runs"))
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which keys each type of message carries, to notice changes of format."""
+    """Show which keys each type of message carries, to notice changes of format.
+
+    A row per ``message_type`` and ``field`` counts its ``messages`` and ``null_values``, and tells
+    when it was first and last seen.
+    """
     return feed_audit.field_profile(read_table(spark, data_dir, "feed_messages"))
 
 
 def feed_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every exchange trade once, however many captures heard it."""
+    """Store every exchange trade once, however many captures heard it.
+
+    A trade is a ``symbol`` and ``trade_id``. Its values are those of the first message to bring it,
+    and ``copies`` counts all that did.
+    """
     table = new_folder(spark, "distinct-trades")
     trades = feed_audit.distinct_trades(read_table(spark, data_dir, "feed_messages"))
     replace_table(trades, table)
@@ -72,20 +101,36 @@ def feed_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_missed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in the trade numbers that each capture heard."""
+    """List the holes in the trade numbers that each capture heard.
+
+    A row names the capture, the symbol, the range from ``first_missing`` to ``last_missing``, and
+    how many were ``missed``.
+    """
     return feed_audit.missed_trades(read_table(spark, data_dir, "feed_messages"))
 
 
 def quote_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each product's bid-ask spread by the hour."""
+    """Measure each product's bid-ask spread by the hour.
+
+    Spreads are in basis points of the mid price. Quotes whose bid is above their ask are counted as
+    ``crossed`` and not measured. Equal frames count once.
+    """
     return tickers.quote_spreads(read_table(spark, data_dir, "feed_messages"))
 
 
 def order_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each product's buying and selling pressure by the minute."""
+    """Measure each product's buying and selling pressure by the minute.
+
+    Rows count and sum the takers' buys and sells. ``buy_share`` is the buyers' part of the minute's
+    volume, and ``day_buy_share`` their part of the UTC day so far.
+    """
     return tickers.order_flow(read_table(spark, data_dir, "feed_messages"))
 
 
 def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different trades were heard per day, per month and overall."""
+    """Estimate how many different trades were heard per day, per month and overall.
+
+    Each ``period`` has the exact number of ``messages`` and an estimate of ``distinct_trades``. The
+    difference is what the captures heard twice.
+    """
     return sketches.distinct_trade_estimates(read_table(spark, data_dir, "feed_messages"))

@@ -25,7 +25,11 @@ def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_price_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the highest price in the lake with the alert threshold."""
+    """Compare the highest price in the lake with the alert threshold.
+
+    The one row holds ``max_price``, ``threshold``, a ``status`` of ``alert``, ``ok`` or
+    ``no_data``, and a ``message``.
+    """
     return check_lake(spark, table_path(data_dir, "candle_lake")).drop("candles")
 
 
@@ -37,13 +41,20 @@ def stream_lake_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the candles that the lake lacks or has differently from the trade archive."""
+    """Count the candles that the lake lacks or has differently from the trade archive.
+
+    A row per ``symbol`` and ``trade_date`` shows what a backfill would change, before it is merged.
+    """
     rebuilt = candles.candles(read_table(spark, data_dir, "trades"))
     return coverage.reconcile(rebuilt, _lake(spark, data_dir))
 
 
 def lake_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge candles rebuilt from the trade archive into a copy of the lake."""
+    """Merge candles rebuilt from the trade archive into a copy of the lake.
+
+    Returns the whole merged lake. Each candle's ``origin`` is ``kept``, ``replaced`` or
+    ``inserted``.
+    """
     copy = new_folder(spark, "merged-lake")
     write_lake(_lake(spark, data_dir), copy)
     merge_backfill(read_table(spark, data_dir, "trades"), copy)
@@ -51,12 +62,20 @@ def lake_backfill_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the lake into a few files per date, and describe each date."""
+    """Rewrite the lake into a few files per date, and describe each date.
+
+    Rows are read back from the new lake: its ``candles``, ``symbols``, first and last start,
+    ``max_high`` and ``files``.
+    """
     return compact(spark, table_path(data_dir, "candle_lake"), new_folder(spark, "compacted-lake"))
 
 
 def lake_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the lake into clean and quarantined candles, and list the latter."""
+    """Split the lake into clean and quarantined candles, and list the latter.
+
+    The ``reason`` is the first of ``no_symbol``, ``missing_value``, ``not_finite``, ``bad_price``,
+    ``bad_range`` and ``bad_volume`` to apply.
+    """
     work = new_folder(spark, "lake-validation")
     clean, quarantine = f"{work}/clean", f"{work}/quarantine"
     validate_candles(_lake(spark, data_dir), clean, quarantine)
@@ -64,46 +83,80 @@ def lake_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches for which a symbol has no candle, to plan backfills."""
+    """List the stretches for which a symbol has no candle, to plan backfills.
+
+    Of a gap's ``missing_minutes``, the ``outage_minutes`` are those in which no symbol has a
+    candle.
+    """
     return coverage.gaps(_lake(spark, data_dir))
 
 
 def lake_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the last close through gaps of up to an hour."""
+    """Carry the last close through gaps of up to an hour.
+
+    Returns the candles with a positive close and, marked ``is_filled``, flat ones without volume
+    between them.
+    """
     return coverage.fill_gaps(_lake(spark, data_dir))
 
 
 def lake_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the lake up to candles of 5 minutes, 15 minutes, an hour and a day."""
+    """Roll the lake up to candles of 5 minutes, 15 minutes, an hour and a day.
+
+    Each row is a candle with its ``width_minutes`` and the number of ``minutes`` that went into it.
+    """
     return candles.rollup(_lake(spark, data_dir))
 
 
 def lake_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each product lags behind the newest candle, to find silent feeds."""
+    """Show how far each product lags behind the newest candle, to find silent feeds.
+
+    The ``state`` is ``fresh``, ``stale`` if more than five ``minutes_behind``, or ``never``.
+    Symbols that are not ``listed`` as products are shown too.
+    """
     return coverage.freshness(_lake(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 def threshold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell when, for how long and how high symbols stood above the alert threshold."""
+    """Tell when, for how long and how high symbols stood above the alert threshold.
+
+    A row per unbroken run of candles above it holds its bounds, its ``peak`` and whether it is
+    ``ongoing``.
+    """
     return alerts.threshold_episodes(_lake(spark, data_dir))
 
 
 def rule_first_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the first candle to pass each user's threshold."""
+    """Report the first candle to pass each user's threshold.
+
+    Every rule gets a ``status`` of ``invalid``, ``quiet`` or ``triggered``, the last with
+    ``triggered_at`` and ``trigger_price``.
+    """
     user_rules = read_table(spark, data_dir, "alert_rules")
     return rules.first_candle_triggers(user_rules, _lake(spark, data_dir))
 
 
 def volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag minutes that moved over four times as much as was usual in the hour before."""
+    """Flag minutes that moved over four times as much as was usual in the hour before.
+
+    Rows set the ``log_return`` against the ``baseline``, the root mean square of a ``history`` of
+    at least 20 returns.
+    """
     return alerts.volatility_alerts(_lake(spark, data_dir))
 
 
 def volume_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag minutes with over ten times the median volume of the hour before."""
+    """Flag minutes with over ten times the median volume of the hour before.
+
+    Rows hold the ``volume``, that ``usual_volume`` and their ``ratio``. The hour must have 20
+    candles.
+    """
     return alerts.volume_spikes(_lake(spark, data_dir))
 
 
 def record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every new all-time high and the record that it broke."""
+    """List every new all-time high and the record that it broke.
+
+    A symbol's first candle is a record without a ``previous_high``. Equalling a record sets none.
+    """
     return alerts.record_highs(_lake(spark, data_dir))

@@ -15,32 +15,56 @@ def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the three main factors of all returns, with each symbol's loadings."""
+    """Extract the three main factors of all returns, with each symbol's loadings.
+
+    A row per ``symbol`` and ``factor`` holds its ``loading``, and the factor's ``eigenvalue`` and
+    ``explained_share``.
+    """
     return factors.return_factors(_lake(spark, data_dir))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the size of each move in the latest fifth of history."""
+    """Forecast the size of each move in the latest fifth of history.
+
+    A linear model of the last 1, 5 and 30 moves is fitted to the earlier four fifths. Rows set the
+    ``predicted`` move against the ``actual`` one.
+    """
     return forecast.forecast_moves(_lake(spark, data_dir))
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the chance of a rise in the latest fifth of history, and log the held-out loss."""
+    """Score the chance of a rise in the latest fifth of history, and log the held-out loss.
+
+    A logistic model is fitted to the earlier four fifths. Rows set its ``p_up`` against
+    ``went_up``, and the log shows a baseline's loss beside its own.
+    """
     scores, evaluation = direction.predict_directions(_lake(spark, data_dir))
     log.info("direction model on held-out candles: %s", evaluation.first().asDict())
     return scores
 
 
 def regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster symbol-hours into four market regimes."""
+    """Cluster symbol-hours into four market regimes.
+
+    Hours with at least ten returns are compared by ``return_count``, ``volatility`` and
+    ``up_share``. The numbers of the regimes mean nothing.
+    """
     return regimes.regimes(_lake(spark, data_dir))
 
 
 def candle_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every candle against its symbol's usual move, range and volume."""
+    """Score every candle against its symbol's usual move, range and volume.
+
+    The ``score`` is a squared Mahalanobis distance. ``is_anomaly`` marks what a normal distribution
+    would give once in a thousand.
+    """
     return anomalies.anomaly_scores(_lake(spark, data_dir))
 
 
 def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit GARCH(1,1) to each symbol and forecast its variance over the next hour."""
+    """Fit GARCH(1,1) to each symbol and forecast its variance over the next hour.
+
+    A row per symbol holds ``omega``, ``alpha``, ``beta``, the ``log_likelihood``, the
+    ``next_variance`` and the hour's summed ``horizon_variance``.
+    """
     return garch.garch_forecasts(_lake(spark, data_dir))

@@ -36,19 +36,30 @@ def _streamed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_to_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic into a table of typed trades, one per record."""
+    """Stream the topic into a table of typed trades, one per record.
+
+    ``seq`` is the record's offset. No record is dropped: what can't be read is null.
+    """
     table, checkpoint = new_stream_folders(spark, "decoded-trades")
     finish(start_decoding(stream_table(spark, data_dir, "topic_records"), table, checkpoint))
     return read_if_present(spark, table, TRADE)
 
 
 def topic_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each hour's records that decode to a complete trade, and what the others lack."""
+    """Count each hour's records that decode to a complete trade, and what the others lack.
+
+    An hour's ``records`` are split into ``unreadable``, ``no_time``, ``no_symbol``, ``no_price``,
+    ``no_volume`` and ``complete``.
+    """
     return quality.topic_accounting(_recorded_trades(spark, data_dir))
 
 
 def topic_to_candle_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the whole topic into a new lake of finished one-minute candles."""
+    """Stream the whole topic into a new lake of finished one-minute candles.
+
+    A candle is finished once any symbol has a trade two minutes past its end. The newest ones
+    therefore stay in the checkpoint and are not returned.
+    """
     lake, checkpoint = new_stream_folders(spark, "candles")
     finish(start_candles(_streamed_trades(spark, data_dir), lake, checkpoint))
     return read_lake(spark, lake)
@@ -76,7 +87,11 @@ def candle_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the lake before it exists, and again after each delivery's candle run."""
+    """Check the lake before it exists, and again after each delivery's candle run.
+
+    Each check is a row of ``runs_done``, the ``candles`` written so far, their ``max_price`` and
+    the ``status``.
+    """
     lake, checkpoint = new_stream_folders(spark, "monitored-candles")
     replay = Replay(read_table(spark, data_dir, "topic_records"))
     trades = decode_trades(replay.stream)
@@ -93,7 +108,10 @@ def alert_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect, delivery by delivery, the trades that arrive after their candle has closed."""
+    """Collect, delivery by delivery, the trades that arrive after their candle has closed.
+
+    Each comes with its ``record_offset``, its ``delivery`` and the ``watermark`` that it missed.
+    """
     table, checkpoint = new_stream_folders(spark, "late-trades")
     replay = Replay(read_table(spark, data_dir, "topic_records"))
     trades = decode_trades(replay.stream)
@@ -103,24 +121,40 @@ def stream_late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_candle_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the candles from which the stream drops a late trade."""
+    """Rebuild the candles from which the stream drops a late trade.
+
+    Each is made of all its trades and counts its ``late_trades`` and ``timely_trades``. One without
+    timely trades is missing from the streamed lake altogether.
+    """
     return lateness.corrected_candles(_recorded_trades(spark, data_dir))
 
 
 def candle_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long after its end each minute's candles could be written."""
+    """Measure how long after its end each minute's candles could be written.
+
+    A row per minute with trades holds ``closed_at`` and ``wait_seconds``, both null while it is
+    still open.
+    """
     return lateness.candle_delays(_recorded_trades(spark, data_dir))
 
 
 def stream_sliding_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream each symbol's five-minute price range, advancing by the minute."""
+    """Stream each symbol's five-minute price range, advancing by the minute.
+
+    Each finished window has its ``trades``, ``high`` and ``low``, and ``is_volatile`` if they lie
+    more than one percent apart.
+    """
     table, checkpoint = new_stream_folders(spark, "sliding-ranges")
     finish(start_sliding_ranges(_streamed_trades(spark, data_dir), table, checkpoint))
     return read_if_present(spark, table, PRICE_RANGE)
 
 
 def stream_chained_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed a one-minute and a quarter-hour lake from one stream, and list both."""
+    """Feed a one-minute and a quarter-hour lake from one stream, and list both.
+
+    ``width_minutes`` tells the lakes apart. Each wide candle is exactly the roll-up of its narrow
+    ones.
+    """
     output, checkpoint = new_stream_folders(spark, "chained-candles")
     lakes = {minutes * MINUTE: f"{output}/{minutes}-minute" for minutes in (1, 15)}
     finish(start_chained_candles(_streamed_trades(spark, data_dir), lakes, checkpoint))
@@ -132,7 +166,11 @@ def stream_chained_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream each symbol's spells of trading, to see halts and outages between them."""
+    """Stream each symbol's spells of trading, to see halts and outages between them.
+
+    A session ends after two minutes of silence, which ``session_end`` includes. Each finished one
+    has its ``trades``, ``high``, ``low`` and ``volume``.
+    """
     table, checkpoint = new_stream_folders(spark, "trading-sessions")
     finish(start_trading_sessions(_streamed_trades(spark, data_dir), table, checkpoint))
     return read_if_present(spark, table, SESSION)

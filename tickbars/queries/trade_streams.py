@@ -23,7 +23,11 @@ def _replay(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of all candles current, revising one whenever another of its trades arrives."""
+    """Keep a table of all candles current, revising one whenever another of its trades arrives.
+
+    Nothing is too late and nothing is held back. ``revisions`` counts the deliveries that changed a
+    candle.
+    """
     table, checkpoint = new_stream_folders(spark, "live-candles")
     replay = _replay(spark, data_dir)
     for _ in replay:
@@ -32,7 +36,10 @@ def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each trade once, however far apart its copies arrive."""
+    """Store each trade once, however far apart its copies arrive.
+
+    Copies agree in symbol, time, price and volume. The first to arrive is kept and never replaced.
+    """
     table, checkpoint = new_stream_folders(spark, "distinct-trades")
     replay = _replay(spark, data_dir)
     for _ in replay:
@@ -41,7 +48,10 @@ def stream_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream finished candles while quarantining trades with implausible times."""
+    """Stream finished candles while quarantining trades with implausible times.
+
+    A time is plausible from a day before the trade was received to two minutes after.
+    """
     output, checkpoint = new_stream_folders(spark, "guarded-candles")
     lake, quarantine = f"{output}/lake", f"{output}/quarantine"
     replay = _replay(spark, data_dir)
@@ -51,7 +61,11 @@ def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each time a symbol's price passes the alert threshold in either direction."""
+    """Log each time a symbol's price passes the alert threshold in either direction.
+
+    Each row is the crossing trade and its ``event``. A symbol's events alternate between ``raised``
+    and ``cleared``.
+    """
     log, checkpoint = new_stream_folders(spark, "threshold-crossings")
     replay = _replay(spark, data_dir)
     for _ in replay:
@@ -60,7 +74,11 @@ def stream_threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a board of each symbol's latest and highest price."""
+    """Keep a board of each symbol's latest and highest price.
+
+    A row holds the ``last_seq``, ``last_time`` and ``last_price`` by event time, the ``max_price``,
+    and the alert ``status`` of the latter.
+    """
     table, checkpoint = new_stream_folders(spark, "price-board")
     replay = _replay(spark, data_dir)
     for _ in replay:
@@ -69,7 +87,11 @@ def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notify each user's rule of the first trade to pass its threshold."""
+    """Notify each user's rule of the first trade to pass its threshold.
+
+    Each row is a ``rule_id`` with that trade. A rule fires at most once, and only within its
+    period.
+    """
     table, checkpoint = new_stream_folders(spark, "rule-alerts")
     rules = read_table(spark, data_dir, "alert_rules")
     replay = _replay(spark, data_dir)

@@ -24,7 +24,11 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archive onto a new topic, and list its records beside what they decode to."""
+    """Replay the archive onto a new topic, and list its records beside what they decode to.
+
+    Copies in the archive are published once. A record is keyed by its symbol, and its offset is the
+    trade's ``seq``.
+    """
     topic = FolderTopic(new_folder(spark, "replayed-topic"))
     topic.publish(encode_trades(_trades(spark, data_dir).select(*TRADE.names).distinct()))
     raw = F.struct(*(F.col(name).cast("string").alias(name) for name in ("record_key", "value")))
@@ -34,19 +38,29 @@ def trades_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candles_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a new lake of all one-minute candles of the archive."""
+    """Build a new lake of all one-minute candles of the archive.
+
+    Unlike the stream, this drops no trade as late and holds no candle back.
+    """
     lake = new_folder(spark, "backfill")
     backfill(_trades(spark, data_dir), lake)
     return read_lake(spark, lake)
 
 
 def candles_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build candles that open and close in arrival order, marking where event order disagrees."""
+    """Build candles that open and close in arrival order, marking where event order disagrees.
+
+    ``order_matters`` is true where the open or the close depends on that choice.
+    """
     return candles.arrival_order_candles(_trades(spark, data_dir))
 
 
 def trade_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the archive into clean and quarantined trades, and list the latter."""
+    """Split the archive into clean and quarantined trades, and list the latter.
+
+    The ``reason`` is the first of ``unknown_symbol``, ``not_online``, ``no_time``, ``bad_clock``,
+    ``bad_price`` and ``bad_volume`` to apply.
+    """
     work = new_folder(spark, "trade-validation")
     clean, quarantine = f"{work}/clean", f"{work}/quarantine"
     validate_trades(_trades(spark, data_dir), _products(spark, data_dir), clean, quarantine)
@@ -54,65 +68,114 @@ def trade_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_delay_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each candidate watermark delay would lose."""
+    """Count what each candidate watermark delay would lose.
+
+    A row per ``delay_seconds``, from none to 15 minutes, sets the ``lost_trades`` and
+    ``harmed_candles`` against all ``trades``.
+    """
     return lateness.delay_costs(_trades(spark, data_dir))
 
 
 def bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trades priced more than 5 percent off the median of their five minutes."""
+    """Find trades priced more than 5 percent off the median of their five minutes.
+
+    Such trades distort highs and lows. Each is listed with that ``median_price``; a symbol's five
+    minutes need five trades to be judged.
+    """
     return quality.bad_ticks(_trades(spark, data_dir))
 
 
 def average_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute hourly volume-weighted and time-weighted average prices."""
+    """Compute hourly volume-weighted and time-weighted average prices.
+
+    A row per ``symbol`` and ``hour_start`` holds ``trades``, ``volume``, ``vwap`` and ``twap``.
+    """
     return execution.average_prices(_trades(spark, data_dir))
 
 
 def tick_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bars of 100 trades."""
+    """Build bars of 100 trades.
+
+    ``bar_no`` counts a symbol's bars from 0 through its whole history. Only the last can be
+    shorter.
+    """
     return bars.tick_bars(_trades(spark, data_dir))
 
 
 def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each symbol's day into fifty bars of about equal volume."""
+    """Cut each symbol's day into fifty bars of about equal volume.
+
+    ``bar_no`` runs from 0 to 49 within each ``trade_date``, and skips the numbers that one large
+    trade fills.
+    """
     return bars.volume_bars(_trades(spark, data_dir))
 
 
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build bars that close once the price has covered half a percent."""
+    """Build bars that close once the price has covered half a percent.
+
+    ``bar_no`` counts a symbol's bars from 0. All are ``complete``, except perhaps the last.
+    """
     return ranges.range_bars(_trades(spark, data_dir))
 
 
 def usd_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each symbol's hourly trading in dollars."""
+    """Value each symbol's hourly trading in dollars.
+
+    Other quote assets are converted at their last dollar trade of the preceding ten minutes. Trades
+    without one are counted as ``unpriced``.
+    """
     return execution.dollar_turnover(_trades(spark, data_dir), _products(spark, data_dir))
 
 
 def volume_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each symbol's daily volume over bands of ten price ticks."""
+    """Spread each symbol's daily volume over bands of ten price ticks.
+
+    Each ``band`` has its lowest price, its trades and volume, and its ``volume_share`` of the day.
+    """
     return execution.volume_at_price(_trades(spark, data_dir), _products(spark, data_dir))
 
 
 def trade_markouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where prices stood a minute after buys and after sells."""
+    """Show where prices stood a minute after buys and after sells.
+
+    Per ``symbol`` and ``side``, it counts after how many trades the price ``rose`` or ``fell``, and
+    gives the ``mean_ratio`` of the later price to the trade's own.
+    """
     return execution.markouts(_trades(spark, data_dir))
 
 
 def clipped_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute hourly mean prices with all outliers removed."""
+    """Compute hourly mean prices with all outliers removed.
+
+    Prices over three deviations from the mean are removed again and again until none is. Rows tell
+    how many trades were ``kept``, and how many passes removed any.
+    """
     return clipping.clipped_prices(_trades(spark, data_dir))
 
 
 def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of each symbol's trade sizes."""
+    """Estimate the median and upper quantiles of each symbol's trade sizes.
+
+    ``p50``, ``p90`` and ``p99`` are off by at most a thousandth of the trades in rank. ``trades``
+    and ``max_volume`` are exact.
+    """
     return sketches.size_quantiles(_trades(spark, data_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of how long trades took to arrive, per hour and overall."""
+    """Estimate quantiles of how long trades took to arrive, per hour and overall.
+
+    Lags are in microseconds, and the overall row has a null ``hour_start``. ``over_two_minutes``
+    counts those that the watermark might not wait for.
+    """
     return sketches.lag_quantiles(_trades(spark, data_dir))
 
 
 def approx_busy_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the price levels that hold a thousandth or more of all trades."""
+    """Find the price levels that hold a thousandth or more of all trades.
+
+    A level is a ``symbol`` and exact ``price``. Its ``trades`` are set against the
+    ``total_trades``.
+    """
     return sketches.busy_price_levels(_trades(spark, data_dir))

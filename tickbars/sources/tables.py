@@ -1,6 +1,8 @@
 """Parquet tables, read with declared schemas as batches or as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +15,13 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
+def _strict_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.schema(schema).option("ignoreCorruptFiles", "false")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly the declared columns of a file or folder. An unreadable file is an error."""
-    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "false")
-    return reader.parquet(path).select(*schema.names)
+    return _strict_reader(spark, schema).parquet(path).select(*schema.names)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -26,6 +31,22 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return empty_frame(spark, schema)
 
 
+def partition_folders(rows: DataFrame, partition: str) -> list[str]:
+    """The folders that the rows belong in, in a table partitioned by a date or a small number."""
+    return [f"{partition}={value}" for (value,) in rows.select(partition).distinct().collect()]
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, folders: Iterable[str]
+) -> DataFrame:
+    """Those of the named folders that a table has. A filter would first list all its files."""
+    present = sorted(set(folders).intersection(Location(spark, path).names()))
+    if not present:
+        return empty_frame(spark, schema)
+    reader = _strict_reader(spark, schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/{name}" for name in present)).select(*schema.names)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """A folder, or a single file, as a stream. ``options`` may set ``maxFilesPerTrigger``."""
     if Location(spark, path).is_file():

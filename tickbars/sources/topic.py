@@ -58,31 +58,32 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, with its dead letters in ``<name>.rejects``. Writes are at least once.
 
-    It needs Spark's Kafka connector on the class path.
+    It needs Spark's Kafka connector on the class path, or another ``connector`` with its options.
     """
 
     servers: str
     name: str
+    connector: str = "kafka"
 
     def read(self, spark: SparkSession, lane: str = TRADES_LANE) -> DataFrame:
         """All records of one lane."""
-        reader = spark.read.format("kafka").options(**self.source_options(lane))
+        reader = spark.read.format(self.connector).options(**self.source_options(lane))
         return self.from_kafka(reader.load())
 
     def stream(self, spark: SparkSession, **options: str) -> DataFrame:
         """The trade records as a stream. ``options`` may set ``maxOffsetsPerTrigger``."""
         chosen = {**self.source_options(TRADES_LANE), **options}
-        return self.from_kafka(spark.readStream.format("kafka").options(**chosen).load())
+        return self.from_kafka(spark.readStream.format(self.connector).options(**chosen).load())
 
     def publish(self, records: DataFrame) -> None:
         """Append a batch of trade records."""
         rows = self.to_kafka(records, F.lit(TRADES_LANE))
-        rows.write.format("kafka").options(**self._connection()).mode("append").save()
+        rows.write.format(self.connector).options(**self._connection()).mode("append").save()
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records to their lanes."""
         rows = self.to_kafka(records, F.col("lane"))
-        return rows.writeStream.format("kafka").options(**self._connection())
+        return rows.writeStream.format(self.connector).options(**self._connection())
 
     def source_options(self, lane: str) -> dict[str, str]:
         """Connector options that read one lane from its earliest offset."""

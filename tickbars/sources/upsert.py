@@ -10,11 +10,10 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.sources.files import Location, require_not_streamed
-from tickbars.sources.tables import read_if_present, read_parquet
+from tickbars.sources.tables import partition_folders, read_parquet, read_partitions
 
 # Readers of the table skip folders whose names begin with an underscore.
 _STAGING = "_staging"
@@ -39,10 +38,10 @@ def upsert(changes: DataFrame, path: str, partition: str, merge: Merge) -> None:
     stage = table / _STAGING / uuid.uuid4().hex
     changes.persist()
     try:
-        touched = [value for (value,) in changes.select(partition).distinct().collect()]
+        touched = partition_folders(changes, partition)
         if not touched:
             return
-        stored = read_if_present(spark, path, changes.schema).where(F.col(partition).isin(touched))
+        stored = read_partitions(spark, path, changes.schema, touched)
         merged = merge(stored, changes).select(*changes.columns)
         merged.hint("rebalance", partition).write.partitionBy(partition).parquet(str(stage))
     finally:

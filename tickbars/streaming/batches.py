@@ -1,19 +1,27 @@
 """Output and state of ``foreachBatch`` jobs, laid out so that a replayed batch changes nothing."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.schemas import LONG, schema
-from tickbars.sources.tables import empty_frame, read_if_present, read_parquet
+from tickbars.sources.tables import empty_frame, read_if_present, read_parquet, read_partitions
 
 _BATCH_PARTITION = "batch_id"
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Append rows as the table's partition for this batch, replacing an earlier attempt."""
-    folder = f"{table}/{_BATCH_PARTITION}={batch_id}"
-    rows.write.mode("overwrite").partitionBy(*partitions).parquet(folder)
+    rows.write.mode("overwrite").parquet(f"{table}/{_BATCH_PARTITION}={batch_id}")
+
+
+def append_batch_by(rows: DataFrame, partition: str, table: str, batch_id: int) -> None:
+    """Like ``append_batch``, within each value of a ``partition`` that readers look rows up by."""
+    writer = rows.withColumn(_BATCH_PARTITION, F.lit(batch_id)).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(partition, _BATCH_PARTITION).parquet(table)
 
 
 def read_batch(spark: SparkSession, table: str, shape: StructType, batch_id: int) -> DataFrame:
@@ -21,9 +29,19 @@ def read_batch(spark: SparkSession, table: str, shape: StructType, batch_id: int
     return read_parquet(spark, f"{table}/{_BATCH_PARTITION}={batch_id}", shape)
 
 
-def read_earlier(spark: SparkSession, table: str, shape: StructType, batch_id: int) -> DataFrame:
-    """What the batches before this one appended."""
-    stored = read_if_present(spark, table, schema(*shape, **{_BATCH_PARTITION: LONG}))
+def read_earlier(
+    spark: SparkSession,
+    table: str,
+    shape: StructType,
+    batch_id: int,
+    folders: Iterable[str] | None = None,
+) -> DataFrame:
+    """What the batches before this one appended, to the whole table or to some of its folders."""
+    numbered = schema(*shape, **{_BATCH_PARTITION: LONG})
+    if folders is None:
+        stored = read_if_present(spark, table, numbered)
+    else:
+        stored = read_partitions(spark, table, numbered, folders)
     return stored.where(F.col(_BATCH_PARTITION) < batch_id).drop(_BATCH_PARTITION)
 
 

@@ -1,6 +1,7 @@
 """Tables that always show the present, revised by upsert after every batch."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.defaults import ALERT_THRESHOLD, CANDLE_WIDTH, MAX_CLOCK_LEAD
 from tickbars.functions.times import shifted
 from tickbars.operators.alerts import alert_status
-from tickbars.operators.candles import CANDLE_KEYS, merge_candles, partial_candles
+from tickbars.operators.candles import merge_candles, partial_candles
 from tickbars.operators.series import TRADE_ORDER, usable_trades
-from tickbars.plans.joins import same_key
 from tickbars.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION, with_date_partition
 from tickbars.sources.upsert import upsert
@@ -35,24 +35,10 @@ def start_live_candles(
     """Keep every candle current, unfinished ones too, however late its trades arrive.
 
     No candle is ever final, so the table holds the state and each batch is merged into it.
-    ``revisions`` counts the deliveries that brought trades. A candle remembers the last batch
-    that it took in, so a replayed batch isn't counted twice.
+    ``revisions`` counts the deliveries that brought trades. Candles remember the last batch that
+    they took in, and an upsert ends up whole or not at all, so a replayed batch is recognised.
     """
 
-    def merge(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        fresh = pieces.join(stored, same_key(pieces, stored, [*CANDLE_KEYS, "last_batch"]), "anti")
-        deliveries = F.array_distinct(F.flatten(F.collect_set("deliveries")))
-        merged = merge_candles(
-            stored.unionByName(fresh),
-            F.sum("trades").alias("trades"),
-            F.min("first_trade").alias("first_trade"),
-            F.max("last_trade").alias("last_trade"),
-            F.max("last_batch").alias("last_batch"),
-            deliveries.alias("deliveries"),
-            F.size(deliveries).cast("long").alias("revisions"),
-        )
-        return with_date_partition(merged)
-
     def revise(batch: DataFrame, batch_id: int) -> None:
         pieces = partial_candles(batch, width, by=["delivery"]).select(
             *CANDLE.names,
@@ -63,11 +49,28 @@ def start_live_candles(
             F.array("delivery").alias("deliveries"),
             F.lit(batch_id).cast("long").alias("last_batch"),
         )
+        merge = partial(_with_new_pieces, batch_id=batch_id)
         upsert(with_date_partition(pieces), table, DATE_PARTITION, merge)
 
     return start_batches(trades, revise, checkpoint, bounded)
 
 
+def _with_new_pieces(stored: DataFrame, pieces: DataFrame, batch_id: int) -> DataFrame:
+    """The stored candles with a batch's pieces merged in, unless they already are."""
+    already_merged = stored.agg(F.count_if(F.col("last_batch") == batch_id)).scalar() > 0
+    deliveries = F.array_distinct(F.flatten(F.collect_set("deliveries")))
+    merged = merge_candles(
+        stored.unionByName(pieces.where(~already_merged)),
+        F.sum("trades").alias("trades"),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        F.max("last_batch").alias("last_batch"),
+        deliveries.alias("deliveries"),
+        F.size(deliveries).cast("long").alias("revisions"),
+    )
+    return with_date_partition(merged)
+
+
 def start_price_board(
     trades: DataFrame,
     table: str,

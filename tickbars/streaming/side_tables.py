@@ -11,9 +11,16 @@ from tickbars.functions.times import SECOND, period_number, utc_date
 from tickbars.operators.lateness import delivery_fronts, delivery_watermarks, late_trades
 from tickbars.operators.series import ARRIVAL_ORDER
 from tickbars.plans.joins import lookup_join
-from tickbars.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema
+from tickbars.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION
-from tickbars.streaming.batches import append_batch, load_state, read_earlier, save_state
+from tickbars.sources.tables import partition_folders
+from tickbars.streaming.batches import (
+    append_batch,
+    append_batch_by,
+    load_state,
+    read_earlier,
+    save_state,
+)
 from tickbars.streaming.runner import start_batches
 
 LATE_TRADE = schema(
@@ -30,7 +37,6 @@ DISTINCT_TRADE = schema(
 )
 
 _FRONT = schema(delivery=INT, front=TIME)
-_DATED_TRADE = schema(*DISTINCT_TRADE, **{DATE_PARTITION: DATE})
 
 # The time comes first because it tells trades apart soonest when they are sorted.
 _SAME_TRADE = ("timestamp", "symbol", "price", "volume")
@@ -77,10 +83,11 @@ def start_distinct_trades(
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         timed = batch.where(F.col("timestamp").isNotNull()).select(*DISTINCT_TRADE.names)
-        stored = read_earlier(batch.sparkSession, table, _DATED_TRADE, batch_id)
-        seen = _in_seconds_of(timed, stored)
-        new = _first_copies(timed, seen).withColumn(DATE_PARTITION, utc_date("timestamp"))
-        append_batch(new, table, batch_id, DATE_PARTITION)
+        date = utc_date("timestamp").alias(DATE_PARTITION)
+        dates = partition_folders(timed.select(date), DATE_PARTITION)
+        stored = read_earlier(batch.sparkSession, table, DISTINCT_TRADE, batch_id, dates)
+        new = _first_copies(timed, _in_seconds_of(timed, stored))
+        append_batch_by(new.select("*", date), DATE_PARTITION, table, batch_id)
 
     return start_batches(trades, append_new, checkpoint, bounded)
 
@@ -101,9 +108,8 @@ def _first_copies(arrived: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _in_seconds_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored trades that share their second with an arrived one. Other dates aren't read."""
+    """The stored trades that share their second with an arrived one."""
     second = period_number("timestamp", SECOND).alias("second")
-    dates = [date for (date,) in arrived.select(utc_date("timestamp")).distinct().collect()]
-    same_dates = stored.where(F.col(DATE_PARTITION).isin(dates)).select("*", second)
-    near = lookup_join(same_dates, arrived.select(second).distinct(), ["second"], "seq", "semi")
-    return near.select(*DISTINCT_TRADE.names)
+    seconds = arrived.select(second).distinct()
+    near = lookup_join(stored.select("*", second), seconds, ["second"], spread="seq", how="semi")
+    return near.drop("second")
