@@ -13,7 +13,7 @@ def run_line(spark, line: str) -> None:
     run(spark, build_parser().parse_args(line.split()))
 
 
-def test_archive_to_topic_to_lake_to_alert(spark, tmp_path, capsys):
+def test_archive_to_topic_to_lake_to_alert(spark, tmp_path, capsys, caplog):
     trades = [trade(1, at(0), 7.0), trade(2, at(4), 9.0), trade(3, at(5, 30), 99.0)]
     write_file(tmp_path / "trades" / "a.parquet", trades, TRADE)
     topic, lake = f"--topic {tmp_path}/topic", f"--lake {tmp_path}/lake"
@@ -25,6 +25,7 @@ def test_archive_to_topic_to_lake_to_alert(spark, tmp_path, capsys):
     expected = [(at(0), at(5), "AAA", 7.0, 9.0, 7.0, 9.0, 2.0)]
     assert_rows(read_lake(spark, f"{tmp_path}/lake"), expected)
     assert "Alert: 9.00 is above the limit of 8.50" in capsys.readouterr().out
+    assert caplog.records[-1].levelname == "WARNING"
 
 
 def test_a_query_can_store_its_result(spark, awkward_dir, tmp_path):

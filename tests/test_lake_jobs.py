@@ -160,5 +160,9 @@ def test_validation_puts_every_row_into_exactly_one_table(spark, awkward_dir, tm
 
     validate_trades(trades, products, clean, quarantine)
     assert_rows(stored(), rows(trades.distinct()))
+    with pytest.raises(ValueError, match="other columns"):
+        validate_candles(candles, clean, quarantine)
+
+    clean, quarantine = str(tmp_path / "clean-candles"), str(tmp_path / "faulty-candles")
     validate_candles(candles, clean, quarantine)
     assert_rows(stored(), rows(candles))

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import assert_matches_definition, assert_rows, at, rows, trade, write_file
+from tickbars.jobs.lake import compact, correct_late
 from tickbars.jobs.monitor import run_feed_to_alert
+from tickbars.operators.candles import candles
 from tickbars.operators.wire import decode_rejects, decode_trades, with_payload
 from tickbars.schemas import ARCHIVED_TRADE, CANDLE, FEED_MESSAGE, WIRE_TRADE
 from tickbars.sources.frames import stream_frames
@@ -120,6 +122,13 @@ def test_the_lake_monitor_remembers_the_highest_price_without_rereading(spark, i
     assert_rows(checks, [(1, 5.0, "ok"), (2, 11.0, "alert"), (3, 11.0, "alert")])
 
 
+@pytest.mark.parametrize("start", [start_candles, live.start_live_candles])
+def test_a_stream_refuses_to_resume_with_another_width(inbox, start):
+    finish(start(inbox.stream, inbox.output, inbox.checkpoint))
+    with pytest.raises(ValueError, match="was started with .*0:01:00"):
+        start(inbox.stream, inbox.output, inbox.checkpoint, width=timedelta(minutes=5))
+
+
 def test_a_continuous_stream_takes_width_and_delay_and_runs_until_stopped(spark, inbox):
     width, delay = timedelta(seconds=10), timedelta(0)
     query = start_candles(inbox.stream, inbox.output, inbox.checkpoint, width, delay, bounded=False)
@@ -229,6 +238,22 @@ def test_running_from_feed_to_alert_again_changes_nothing(spark, awkward_dir, tm
     assert run() == run()
 
 
+def test_corrections_make_a_streamed_lake_equal_to_a_backfill(spark, awkward_dir, tmp_path):
+    streamed, compacted = str(tmp_path / "streamed"), str(tmp_path / "compacted")
+    recorded = read_table(spark, awkward_dir, "topic_records")
+    replay = Replay(recorded)
+    for _ in replay:
+        query = start_candles(decode_trades(replay.stream), streamed, str(tmp_path / "checkpoint"))
+        finish(query)
+    is_finished = F.col("end_time") <= datetime.fromisoformat(progress_of(query).watermark)
+    expected = rows(candles(decode_trades(recorded)).where(is_finished))
+    assert read_lake(spark, streamed).count() < len(expected)
+
+    compact(spark, streamed, compacted)
+    correct_late(decode_trades(recorded), compacted)
+    assert_rows(read_lake(spark, compacted), expected)
+
+
 def start_late_trades(records, table, checkpoint):
     return side_tables.start_late_trades(decode_trades(records), table, checkpoint)
 

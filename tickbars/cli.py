@@ -139,7 +139,7 @@ def _see_through(streams: Sequence[StreamingQuery], time_limit: timedelta | None
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own. An error ends the process with a failure."""
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(name)s: %(message)s")
+    logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("py4j").setLevel(logging.WARNING)
     with build_session(f"tickbars {arguments.command}") as spark, scratch_scope(spark):
         run(spark, arguments)

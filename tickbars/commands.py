@@ -3,6 +3,7 @@
 A command returns its running streams, a frame to show, or nothing.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
@@ -37,6 +38,9 @@ from tickbars.streaming.ingest import start_decoding, start_frame_ingestion, sta
 from tickbars.streaming.live import start_live_candles, start_price_board
 from tickbars.streaming.side_tables import start_distinct_trades, start_late_trades
 from tickbars.streaming.windows import start_sliding_ranges, start_trading_sessions
+from tickbars.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 Options = Mapping[str, str]
 
@@ -56,6 +60,14 @@ def _arriving_trades(spark: SparkSession, trades: str, source_options: Options)
     return stream_parquet(spark, trades, ARCHIVED_TRADE, **source_options)
 
 
+def _announced(check: DataFrame) -> DataFrame:
+    """Log the verdict of a price check, as a warning if it is an alert."""
+    check = materialize(check)
+    verdict = check.first()
+    log.log(logging.WARNING if verdict.status == "alert" else logging.INFO, verdict.message)
+    return check
+
+
 @_command
 def ingest(
     spark: SparkSession,
@@ -108,7 +120,7 @@ def candles(
 @_command
 def monitor(spark: SparkSession, lake: str, threshold: float, since: date | None) -> DataFrame:
     """Compare the highest price in a lake with the threshold."""
-    return check_lake(spark, lake, threshold, since)
+    return _announced(check_lake(spark, lake, threshold, since))
 
 
 @_command
@@ -136,9 +148,10 @@ def feed_to_alert(
     """Run ingest, candles and monitor in order, over what is new since the last run."""
     messages = stream_parquet(spark, feed, FEED_MESSAGE)
     runs = read_parquet(spark, captures, CAPTURE_RUN)
-    return run_feed_to_alert(
+    report = run_feed_to_alert(
         messages, runs, topic_at(topic), lake, checkpoint, threshold, box, width, delay
     )
+    return _announced(report)
 
 
 @_command
@@ -328,6 +341,15 @@ def merge_backfill(spark: SparkSession, trades: str, lake: str, width: timedelta
     lake_jobs.merge_backfill(read_parquet(spark, trades, TRADE), lake, width)
 
 
+@_command
+def correct_late(
+    spark: SparkSession, records: str, lake: str, width: timedelta, delay: timedelta
+) -> None:
+    """Repair the candles of a compacted lake from which the stream dropped late trades."""
+    delivered = decode_trades(read_parquet(spark, records, DELIVERED_RECORD))
+    lake_jobs.correct_late(delivered, lake, width, delay)
+
+
 @_command
 def compact(spark: SparkSession, lake: str, target: str) -> DataFrame:
     """Copy a lake into a few files per date."""

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.defaults import CANDLE_WIDTH
+from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
 from tickbars.functions.numbers import finite_or_null
 from tickbars.operators.candles import candles
+from tickbars.operators.lateness import corrected_candles
 from tickbars.plans.joins import same_key
 from tickbars.schemas import CANDLE, DATE, TEXT, schema
 from tickbars.sources.files import require_apart
@@ -22,13 +23,28 @@ def backfill(trades: DataFrame, lake: str, width: timedelta = CANDLE_WIDTH) -> N
 
 
 def merge_backfill(trades: DataFrame, lake: str, width: timedelta = CANDLE_WIDTH) -> None:
-    """Rebuild the candles of the trades and merge them into a lake that is laid out by date.
+    """Rebuild all candles of the trades and merge them into a lake."""
+    merge_into_lake(candles(trades, width), lake)
+
+
+def correct_late(
+    delivered: DataFrame,
+    lake: str,
+    width: timedelta = CANDLE_WIDTH,
+    delay: timedelta = WATERMARK_DELAY,
+) -> None:
+    """Rebuild just the candles from which a stream dropped late trades, and merge them in."""
+    merge_into_lake(corrected_candles(delivered, width, delay), lake)
+
+
+def merge_into_lake(rebuilt: DataFrame, lake: str) -> None:
+    """Upsert candles into a lake that is laid out by date.
 
     A rebuilt candle wholly takes the place of a stored one, and its ``origin`` says whether it was
     ``replaced`` or ``inserted``. A merge that was stopped can simply be run again.
     """
-    rebuilt = with_date_partition(candles(trades, width)).withColumn("origin", F.lit("inserted"))
-    upsert(rebuilt, lake, DATE_PARTITION, _prefer_rebuilt)
+    changes = rebuilt.select(*CANDLE.names, F.lit("inserted").alias("origin"))
+    upsert(with_date_partition(changes), lake, DATE_PARTITION, _prefer_rebuilt)
 
 
 def _prefer_rebuilt(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -87,21 +87,26 @@ def first_beyond(
 ) -> np.ndarray:
     """For each period [start, end), the index of its first value above its threshold.
 
-    A period without one gets ``len(values)``.
+    A period without one gets ``len(values)``. The periods' bounds cut time into the leaves of a
+    binary tree, which is climbed level by level for all periods at once.
     """
     bounds, steps = np.union1d(starts, ends), np.unique(thresholds)
+    # Each value lies in one node, and each period covers the nodes from `low` to before `high`.
     node, low, high = (np.searchsorted(bounds, each, "right") for each in (moments, starts, ends))
+    # A value's height is the number of thresholds that it passes.
     height, needed = np.searchsorted(steps, values), np.searchsorted(steps, thresholds, "right")
     stride = len(steps) + 1
 
     first, records = np.full(len(thresholds), len(values)), np.flatnonzero(height)
     while len(records) and (low < high).any():
-        # A node's records rise with their index, so one sorted key finds both node and height.
+        # Keep the values that top all earlier ones of their node. Their heights rise with their
+        # index, so one binary search finds a node's first value of at least a given height.
         records = records[np.lexsort((records, node[records]))]
         keys = np.maximum.accumulate(node[records] * stride + height[records])
         rises = np.diff(keys, prepend=-1) > 0
         records, keys = records[rises], keys[rises]
 
+        # A period asks a node at its edge now if it doesn't cover that node's sibling too.
         for edge, covered in ((low, low), (high, high - 1)):
             asking = np.flatnonzero((low < high) & (edge % 2 == 1))
             wanted = covered[asking] * stride + needed[asking]

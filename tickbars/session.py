@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task that writes to a handful of partitions keeps a file open for each, and so needn't sort.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by the given ones."""
@@ -50,3 +53,8 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, from which slice and salt counts are derived."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in this machine's own process and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.session import UNSORTED_WRITES, session_defaults
 from tickbars.sources.files import Location
 from tickbars.sources.tables import stream_parquet
 from tickbars.workspace import new_folder
@@ -27,7 +28,8 @@ class Replay:
         folder = Location(spark, new_folder(spark, "replay"))
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         parcels = recorded.withColumn(_PARCEL, F.col("delivery"))
-        parcels.write.options(**_SPLITTABLE).partitionBy(_PARCEL).parquet(str(self._waiting))
+        with session_defaults(spark, UNSORTED_WRITES):
+            parcels.write.options(**_SPLITTABLE).partitionBy(_PARCEL).parquet(str(self._waiting))
         self._inbox.make_folder()
         self.stream = stream_parquet(
             spark, str(self._inbox), recorded.schema, recursiveFileLookup="true"

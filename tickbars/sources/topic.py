@@ -40,8 +40,8 @@ class FolderTopic:
     def publish(self, records: DataFrame) -> None:
         """Append a batch of trade records."""
         require_not_streamed(records.sparkSession, self.path)
-        stored = records.select(*RECORD.names, F.lit(TRADES_LANE).alias("lane"))
-        stored.write.mode("append").partitionBy("lane").parquet(self.path)
+        lane = f"{self.path}/lane={TRADES_LANE}"
+        records.select(*RECORD.names).write.mode("append").parquet(lane)
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream of records to their lanes."""

@@ -17,7 +17,7 @@ from tickbars.functions.times import interval, micros, micros_between, period_st
 from tickbars.operators.candles import ohlcv_of_candles, ohlcv_of_trades, timed_trades
 from tickbars.operators.quality import clock_checks, first_failure
 from tickbars.streaming.batches import append_batch
-from tickbars.streaming.runner import start_appending, start_batches
+from tickbars.streaming.runner import pin_parameters, start_appending, start_batches
 
 
 def watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
@@ -58,6 +58,7 @@ def start_candles(
     Candles open and close by event time, or by ``seq`` alone if ``arrival_order`` is set.
     ``tags`` are extra columns, such as a run number.
     """
+    pin_parameters(trades.sparkSession, checkpoint, width=width, arrival_order=arrival_order)
     candles = with_window_bounds(_candle_windows(trades, width, delay, arrival_order))
     return start_appending(candles.withColumns(dict(tags or {})), lake, checkpoint, bounded)
 
@@ -100,6 +101,7 @@ def start_chained_candles(
     narrowest = min(lakes)
     if any(width % narrowest for width in lakes):
         raise ValueError("every width must be a multiple of the narrowest")
+    pin_parameters(trades.sparkSession, checkpoint, widths=" ".join(map(str, sorted(lakes))))
     all_widths = with_window_bounds(_rolled_up(_candle_windows(trades, narrowest, delay), lakes))
 
     def write(candles: DataFrame, batch_id: int) -> None:

@@ -15,7 +15,7 @@ from tickbars.operators.series import TRADE_ORDER, usable_trades
 from tickbars.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, schema
 from tickbars.sources.lake import DATE_PARTITION, with_date_partition
 from tickbars.sources.upsert import upsert
-from tickbars.streaming.runner import start_batches
+from tickbars.streaming.runner import pin_parameters, start_batches
 
 LIVE_CANDLE = schema(*CANDLE, trades=LONG, revisions=LONG)
 BOARD = schema(
@@ -38,6 +38,7 @@ def start_live_candles(
     ``revisions`` counts the deliveries that brought trades. Candles remember the last batch that
     they took in, and an upsert ends up whole or not at all, so a replayed batch is recognised.
     """
+    pin_parameters(trades.sparkSession, checkpoint, width=width)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         pieces = partial_candles(batch, width, by=["delivery"]).select(
@@ -85,6 +86,7 @@ def start_price_board(
     the future are ignored. Both values are maxima, which a replayed batch can't change. The table
     is split into ``symbol_groups`` partitions, a number that must stay the same for its life.
     """
+    pin_parameters(trades.sparkSession, checkpoint, symbol_groups=symbol_groups)
     group = F.pmod(F.xxhash64("symbol"), F.lit(symbol_groups)).alias(_BOARD_PARTITION)
 
     def board(rows: DataFrame) -> DataFrame:

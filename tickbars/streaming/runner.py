@@ -4,11 +4,12 @@ import time
 from collections.abc import Callable
 from datetime import timedelta
 from typing import NamedTuple
+from urllib.parse import parse_qsl, urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickbars.session import session_defaults
+from tickbars.session import UNSORTED_WRITES, is_local, session_defaults
 from tickbars.sources.files import Location
 from tickbars.workspace import scratch_scope
 
@@ -30,11 +31,32 @@ def start(
 ) -> StreamingQuery:
     """Start a writer on its checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint)
-    is_mounted = Location(spark, checkpoint).is_mounted()
-    with session_defaults(spark, _MOUNTED_CHECKPOINT_SETTINGS if is_mounted else {}):
+    with session_defaults(spark, _stream_settings(spark, checkpoint)):
         return (writer.trigger(availableNow=True) if bounded else writer).start()
 
 
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    settings = dict(UNSORTED_WRITES)
+    if Location(spark, checkpoint).is_mounted():
+        settings |= _MOUNTED_CHECKPOINT_SETTINGS
+    if is_local(spark):
+        # State partitions are never coalesced, and each of the default 200 commits its own file.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
+def pin_parameters(spark: SparkSession, checkpoint: str, **parameters: object) -> None:
+    """Note the parameters that a stream's state depends on, and refuse to resume with others.
+
+    Spark would go on without complaint, and mix candles of two widths in one lake.
+    """
+    folder, given = Location(spark, checkpoint) / "parameters", urlencode(parameters)
+    for pinned in folder.names():
+        if pinned != given:
+            raise ValueError(f"{checkpoint} was started with {dict(parse_qsl(pinned))}")
+    (folder / given).make_folder()
+
+
 def start_appending(rows: DataFrame, table: str, checkpoint: str, bounded: bool) -> StreamingQuery:
     """Start appending each row of a stream to a Parquet table exactly once."""
     writer = rows.writeStream.format("parquet").option("path", table)

@@ -11,7 +11,7 @@ from tickbars.functions.times import MINUTE, interval
 from tickbars.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, schema
 from tickbars.session import session_setting
 from tickbars.streaming.candles import watermarked, with_window_bounds
-from tickbars.streaming.runner import start_appending
+from tickbars.streaming.runner import pin_parameters, start_appending
 
 PRICE_RANGE = schema(
     start_time=TIME,
@@ -47,6 +47,7 @@ def start_sliding_ranges(
     bounded: bool = True,
 ) -> StreamingQuery:
     """Each symbol's price range per window; volatile if high is above ``ratio`` times low."""
+    pin_parameters(trades.sparkSession, checkpoint, length=length, slide=slide)
     price = F.when(F.col("price") > 0, F.col("price"))
     ranges = (
         watermarked(trades, delay)
@@ -66,6 +67,7 @@ def start_trading_sessions(
     bounded: bool = True,
 ) -> StreamingQuery:
     """Each symbol's spells of trading. A pause longer than ``silence`` begins a new one."""
+    pin_parameters(trades.sparkSession, checkpoint, silence=silence)
     sessions = (
         watermarked(trades, delay)
         .groupBy("symbol", F.session_window("timestamp", interval(silence)))

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.session import is_local
 from tickbars.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
         folder = tempfile.mkdtemp(prefix="tickbars-")
         context.setCheckpointDir(folder)
