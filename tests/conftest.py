@@ -5,13 +5,14 @@ import pytest
 
 from tests.awkward_market import AwkwardMarket
 from tests.support import write_file
-from tickbars.plans.slices import SAMPLE_FRACTION_SETTING
+from tickbars.plans import slices
 from tickbars.schemas import TABLES
 from tickbars.session import build_session, session_setting
+from tickbars.workspace import SHARED_FOLDER_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "tickbars-tests",
         {
@@ -21,10 +22,11 @@ def spark():
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             # An awkward zone, with daylight saving, shows that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
             # Sampling every row cuts even a handful of rows into many slices.
-            SAMPLE_FRACTION_SETTING: "1.0",
+            slices.SAMPLE_FRACTION_SETTING: "1.0",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -65,3 +67,10 @@ def without_broadcasts(spark):
     """Make every lookup too large to broadcast."""
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def few_cuts(monkeypatch):
+    """Make a small table need more slices than a plan can hold cuts for."""
+    monkeypatch.setattr(slices, "_ROWS_PER_SLICE", 100)
+    monkeypatch.setattr(slices, "_SAMPLE_SIZES", (64, 64))

@@ -32,6 +32,12 @@ def test_matches_a_walk_through_each_history(spark, market_dir):
     assert_rows(queries.range_bars(spark, market_dir), expected)
 
 
+@pytest.mark.usefixtures("few_cuts")
+def test_slices_too_large_for_memory_are_split(spark, awkward_dir):
+    expected = bars_one_by_one(plain.table(awkward_dir, "trades"))
+    assert_rows(queries.range_bars(spark, awkward_dir), expected)
+
+
 def test_price_paths_that_never_fall_into_step(spark):
     paths = {
         "steady rise": [100 * 1.0007**n for n in range(400)],

@@ -1,6 +1,7 @@
 """Slices stay small on lopsided data, and scans over them equal a walk through each series."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,12 @@ def test_more_rows_get_more_slices(spark, monkeypatch):
     monkeypatch.setattr(slices, "_ROWS_PER_SLICE", 100)
     sliced = balanced_slices(spark.range(20_000), "id")
     assert max(count for _, count in rows(sliced.groupBy(SLICE).count())) <= 100
+
+
+@pytest.mark.usefixtures("few_cuts")
+def test_slices_fit_in_memory_even_when_the_cuts_run_out(spark):
+    numbers = spark.range(20_000).union(spark.range(0, 20_000, 7))
+    sliced = balanced_slices(numbers, "id", fit_in_memory=True)
+    extents = sorted(rows(sliced.groupBy(SLICE).agg(F.min("id"), F.max("id"), F.count("*"))))
+    assert max(count for *_, count in extents) <= 100
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(extents))

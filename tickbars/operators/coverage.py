@@ -14,6 +14,7 @@ from tickbars.plans.lookback import Lookback
 from tickbars.plans.scans import max_before, numbered, scan
 from tickbars.plans.slices import SLICE, daily_slices
 from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES
+from tickbars.workspace import materialize
 
 
 def gaps(candles: DataFrame) -> DataFrame:
@@ -103,6 +104,10 @@ def reconcile(rebuilt: DataFrame, stored: DataFrame, tolerance: float = 1e-9) ->
     This is what merging them in would change. Numbers agree if both are null, or if they are apart
     by at most ``tolerance`` of the rebuilt one, which allows for the order of sums.
     """
+    # A backfill covers a sliver of the lake, and the rest needn't be shuffled.
+    rebuilt = materialize(rebuilt)
+    periods = materialize(rebuilt.select("start_time").distinct())
+    stored = lookup_join(stored, periods, ["start_time"], spread="symbol", how="semi")
 
     def agrees(name: str) -> Column:
         is_near = F.abs(rebuilt[name] - stored[name]) <= tolerance * F.abs(rebuilt[name])

@@ -21,12 +21,12 @@ from tickbars.operators.series import TRADE_ORDER, trade_series, usable_trades
 from tickbars.plans.slices import SLICE
 
 _ENDINGS = f"""
-    symbol string, {SLICE} int, trade array<bigint>, low array<double>, high array<double>,
+    symbol string, {SLICE} bigint, trade array<bigint>, low array<double>, high array<double>,
     bars array<bigint>, open_low array<double>, open_high array<double>
 """
-_ENTRIES = f"symbol string, {SLICE} int, bar_no bigint, completed_by bigint"
+_ENTRIES = f"symbol string, {SLICE} bigint, bar_no bigint, completed_by bigint"
 _PIECES = f"""
-    symbol string, {SLICE} int, bar_no bigint, first_time timestamp, last_time timestamp,
+    symbol string, {SLICE} bigint, bar_no bigint, first_time timestamp, last_time timestamp,
     open double, high double, low double, close double, volume double, trades bigint
 """
 
@@ -38,7 +38,7 @@ def range_bars(trades: DataFrame, ratio: float = 1.005) -> DataFrame:
     """
     if ratio < 1:
         raise ValueError("the ratio of high to low cannot be below 1")
-    series = trade_series(usable_trades(trades, "price", "volume"))
+    series = trade_series(usable_trades(trades, "price", "volume"), fit_in_memory=True)
     slices = series.groupBy("symbol", SLICE)
     entries = (
         slices.applyInArrow(lambda rows: _possible_endings(rows, ratio), _ENDINGS)

@@ -22,9 +22,9 @@ def usable_trades(trades: DataFrame, *numbers: str) -> DataFrame:
     return trades.where(usable).select("symbol", *TRADE_ORDER, *numbers)
 
 
-def trade_series(usable: DataFrame) -> DataFrame:
+def trade_series(usable: DataFrame, fit_in_memory: bool = False) -> DataFrame:
     """Usable trades sliced along each symbol's order. Copies may still be among them."""
-    return balanced_slices(usable, "symbol", *TRADE_ORDER)
+    return balanced_slices(usable, "symbol", *TRADE_ORDER, fit_in_memory=fit_in_memory)
 
 
 def candle_series(candles: DataFrame, usable: Column, *numbers: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickbars.functions.columns import with_costly_columns
-from tickbars.functions.numbers import floor_divide
+from tickbars.functions.numbers import floor_divide, whole_quotient
 from tickbars.functions.times import MINUTES_PER_DAY
 from tickbars.session import shuffle_partitions
 
@@ -43,7 +43,7 @@ def daily_slices(frame: DataFrame) -> DataFrame:
     return frame.withColumn(SLICE, floor_divide("minute", MINUTES_PER_DAY))
 
 
-def balanced_slices(frame: DataFrame, *order: str) -> DataFrame:
+def balanced_slices(frame: DataFrame, *order: str, fit_in_memory: bool = False) -> DataFrame:
     """Slice rows of any density into ranges of ``order`` that hold about equally many.
 
     ``order`` lists the key columns and then the columns that order each key's rows. Because the
@@ -55,15 +55,21 @@ def balanced_slices(frame: DataFrame, *order: str) -> DataFrame:
 
     The cuts are found at once and become literals of the plan. A row's slice thus depends on its
     values alone, and is the same in every branch of the plan and every retry of a task.
+
+    A plan can hold only so many cuts, so the slices of a huge table grow with it. Windows spill
+    and don't mind. With ``fit_in_memory``, such slices are split further, for one more shuffle.
     """
     fewest = _SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
     size = min(max(fewest * _SAMPLES_PER_SLICE, _SAMPLE_SIZES[0]), _SAMPLE_SIZES[1])
     sample = _draw_sample(frame, order, size)
     wanted = max(fewest, sample.rows / _ROWS_PER_SLICE)
-    possible = min(len(sample.places), size // _SAMPLES_PER_SLICE)
+    most = size // _SAMPLES_PER_SLICE
     if max(Counter(sample.places).values(), default=0) >= _SAMPLES_PER_SLICE:
         frame = frame.distinct()
-    return _cut(frame, order, sample.places, min(wanted, possible))
+    sliced = _cut(frame, order, sample.places, min(wanted, most, len(sample.places)))
+    if fit_in_memory and sample.rows > most * _ROWS_PER_SLICE:
+        return _split_by_count(sliced, order)
+    return sliced
 
 
 def without_copies(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -102,4 +108,11 @@ def _cut(frame: DataFrame, order: Sequence[str], places: list[str], wanted: floa
         half = F.when(place >= F.get(cuts, number), 1).otherwise(0)
         sliced = sliced.withColumn(SLICE, 2 * number + half)
         slices *= 2
-    return with_costly_columns(sliced, **{SLICE: number})
+    return with_costly_columns(sliced, **{SLICE: number.cast("long")})
+
+
+def _split_by_count(sliced: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Merge all copies, and cut each slice after every so many rows."""
+    position = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    finer = F.shiftleft(SLICE, 32) + whole_quotient(position, _ROWS_PER_SLICE)
+    return without_copies(sliced, [], order).withColumn(SLICE, finer)

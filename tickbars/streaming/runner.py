@@ -110,7 +110,8 @@ class Progress(NamedTuple):
 
 def progress_of(query: StreamingQuery) -> Progress:
     """Totals over the batches that Spark remembers of a run, by default the last hundred."""
-    batches = query.recentProgress
+    # An idle stream reports too, without having run a batch.
+    batches = [report for report in query.recentProgress if "addBatch" in report.durationMs]
     states = [state for batch in batches for state in batch.stateOperators]
     return Progress(
         batches=len(batches),
