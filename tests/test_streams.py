@@ -179,6 +179,23 @@ def test_a_session_spans_restarts_and_pauses_of_exactly_the_silence(spark, inbox
     assert_rows(stored, [("AAA", at(0), at(4), 2, 2.0, 1.0, 2.0)])
 
 
+@pytest.mark.parametrize(
+    ("start", "operator"),
+    [
+        (start_candles, "HashAggregate"),
+        (windows.start_sliding_ranges, "HashAggregate"),
+        (windows.start_trading_sessions, "MergingSessions"),
+    ],
+)
+def test_streams_aggregate_before_they_shuffle(inbox, capsys, start, operator):
+    inbox.send((at(0), 1.0))
+    query = start(inbox.stream, inbox.output, inbox.checkpoint)
+    finish(query)
+    query.explain()
+    before_any_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert operator in before_any_shuffle and "StateStore" not in before_any_shuffle
+
+
 def test_ingestion_is_unmoved_by_batch_sizes_stops_and_replays(spark, awkward_dir, tmp_path):
     messages, feed = plain.table(awkward_dir, "feed_messages"), tmp_path / "feed"
     captures = read_table(spark, awkward_dir, "capture_runs")

@@ -16,9 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# A task that writes to a handful of partitions keeps a file open for each, and so needn't sort.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by the given ones."""

@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+import threading
 import time
 from collections.abc import Callable
 from datetime import timedelta
@@ -9,12 +10,20 @@ from urllib.parse import parse_qsl, urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickbars.session import UNSORTED_WRITES, is_local, session_defaults
+from tickbars.session import is_local, session_defaults
 from tickbars.sources.files import Location
 from tickbars.workspace import scratch_scope
 
 _POLL_SECONDS = 1
 
+# A stream copies the session's settings as it starts, so only one may be starting at a time.
+_starting = threading.Lock()
+
+_STREAM_SETTINGS = {
+    # Without this, all trades of a symbol are shuffled to one task before any session is formed.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 # For a checkpoint on a local or mounted disk. There Hadoop already checksums every file, and the
 # default manager starts several processes for each rename, which takes longer than a small batch.
 _MOUNTED_CHECKPOINT_SETTINGS = {
@@ -31,12 +40,13 @@ def start(
 ) -> StreamingQuery:
     """Start a writer on its checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint)
-    with session_defaults(spark, _stream_settings(spark, checkpoint)):
+    with _starting, session_defaults(spark, _stream_settings(spark, checkpoint)):
         return (writer.trigger(availableNow=True) if bounded else writer).start()
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    settings = dict(UNSORTED_WRITES)
+    """What a stream runs with unless the user has chosen otherwise. No result depends on it."""
+    settings = dict(_STREAM_SETTINGS)
     if Location(spark, checkpoint).is_mounted():
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
     if is_local(spark):
