@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickbars.defaults import ALERT_THRESHOLD
 from tickbars.functions.numbers import is_finite, is_positive
-from tickbars.functions.times import minute_start
 from tickbars.operators.series import ARRIVAL_ORDER, candle_series, close_series, log_return
 from tickbars.plans.joins import lookup_join
 from tickbars.plans.lookback import Lookback
@@ -101,33 +100,6 @@ def threshold_crossings(
     )
 
 
-def peak_candidate(price: str) -> Column:
-    """A candle as a struct whose maximum is the highest ``price``, at its earliest minute."""
-    return F.struct(F.col(price).alias("price"), (-F.col("minute")).alias("earliness"))
-
-
-def peak_time(peak: Column) -> Column:
-    """The start time of a ``peak_candidate``."""
-    return minute_start(-peak["earliness"])
-
-
-def record_highs(candles: DataFrame) -> DataFrame:
-    """Every candle that beat all earlier highs of its symbol, with the record that it broke."""
-    highs = daily_slices(candle_series(candles, is_finite("high"), "high"))
-    record = F.col("record")
-    return (
-        scan(highs, ["symbol"], ["minute"], record=max_before(peak_candidate("high")))
-        .where(record.isNull() | (F.col("high") > record["price"]))
-        .select(
-            "symbol",
-            "start_time",
-            "high",
-            record["price"].alias("previous_high"),
-            peak_time(record).alias("previous_time"),
-        )
-    )
-
-
 def volatility_alerts(
     candles: DataFrame, minutes: int = 60, min_history: int = 20, multiple: float = 4.0
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from tickbars.plans.joins import lookup_join
 from tickbars.plans.scans import numbered, series_sum
 from tickbars.plans.slices import balanced_slices
 from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES, WIRE_TRADE
+from tickbars.workspace import materialize
 
 
 def first_failure(**checks: Column) -> Column:
@@ -94,20 +95,25 @@ def bad_ticks(
 ) -> DataFrame:
     """Trades priced outside a ``band`` around the exact lower median of their symbol and bucket.
 
-    The median is read off the trades' positions in order of price, so no task ever holds the
+    Only buckets whose prices span more than the band can hold one, and only these are shuffled.
+    Their medians are read off the trades' positions in order of price, so no task ever holds the
     prices of a whole bucket.
     """
     group, cheapest_first = ["symbol", "bucket"], ["price", "seq"]
     usable = usable_trades(trades, "price").withColumn("bucket", period_start("timestamp", bucket))
-    sliced = balanced_slices(usable.drop("timestamp"), *group, *cheapest_first)
     price, median, count = map(F.col, ("price", "median_price", "count"))
+    is_wide = (F.min(price) < band[0] * F.max(price)) | (F.max(price) > band[1] * F.min(price))
+    wide = usable.groupBy(*group).agg(is_wide.alias("is_wide")).where("is_wide")
+    suspects = materialize(lookup_join(usable, wide, group, spread="seq", how="semi"))
+
+    sliced = balanced_slices(suspects.drop("timestamp"), *group, *cheapest_first)
     medians = (
         numbered(sliced, group, cheapest_first, distinct=True, count=series_sum(F.lit(1)))
         .where((F.col("position") == F.shiftright(count - 1, 1)) & (count >= min_trades))
         .select(*group, price.alias("median_price"))
     )
     return (
-        lookup_join(usable, medians, group, spread="seq")
+        lookup_join(suspects, medians, group, spread="seq")
         .where(~price.between(band[0] * median, band[1] * median))
         .select("seq", "symbol", "timestamp", price, median)
         .distinct()

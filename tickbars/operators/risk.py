@@ -1,4 +1,4 @@
-"""How far each symbol moves and falls."""
+"""How far each symbol moves, and how much it can lose in a minute."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import whole_quotient
-from tickbars.functions.times import minute_start, utc_date
-from tickbars.operators.alerts import peak_candidate, peak_time
-from tickbars.operators.series import close_series, minute_returns
-from tickbars.plans.joins import lookup_join
-from tickbars.plans.scans import max_before, numbered, scan, series_sum
-from tickbars.plans.slices import balanced_slices, daily_slices
+from tickbars.functions.times import utc_date
+from tickbars.operators.series import minute_returns
+from tickbars.plans.scans import numbered, series_sum
+from tickbars.plans.slices import balanced_slices
 from tickbars.workspace import materialize
 
 
@@ -31,35 +29,6 @@ def realized_volatility(candles: DataFrame) -> DataFrame:
     )
 
 
-def max_drawdown(candles: DataFrame) -> DataFrame:
-    """Each symbol's deepest fall from an earlier peak, and when the price regained that peak."""
-    closes = close_series(candles)
-    candidate = peak_candidate("close")
-    drawdown = 1 - F.col("close") / F.col("peak.price")
-    fall = F.struct(drawdown.alias("depth"), (-F.col("minute")).alias("earliness"), "peak")
-    deepest = F.when(F.col("fall.depth") > 0, F.col("fall"))
-    falls = (
-        scan(daily_slices(closes), ["symbol"], ["minute"], peak=max_before(candidate))
-        .withColumn("peak", F.greatest("peak", candidate))
-        .groupBy("symbol")
-        .agg(F.max(fall).alias("fall"))
-        .select(
-            "symbol",
-            F.col("fall.depth").alias("max_drawdown"),
-            minute_start(-deepest["earliness"]).alias("trough_time"),
-            deepest["peak"]["price"].alias("peak_price"),
-            peak_time(deepest["peak"]).alias("peak_time"),
-        )
-    )
-    time = F.col("start_time")
-    has_recovered = (time > F.col("trough_time")) & (F.col("close") >= F.col("peak_price"))
-    return (
-        lookup_join(closes, falls, ["symbol"], spread="minute")
-        .groupBy(*falls.columns)
-        .agg(F.min(F.when(has_recovered, time)).alias("recovery_time"))
-    )
-
-
 def tail_risk(
     candles: DataFrame, confidences: Sequence[int] = (95, 99), min_returns: int = 20
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tickbars.operators import (
     indicators,
     market,
     patterns,
+    peaks,
     risk,
 )
 from tickbars.sources.tables import read_table
@@ -71,7 +72,7 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     ``max_drawdown`` is the share of the peak that was lost. The times and ``peak_price`` are null
     if the close never fell.
     """
-    return risk.max_drawdown(_lake(spark, data_dir))
+    return peaks.max_drawdown(_lake(spark, data_dir))
 
 
 def tail_risk(spark: SparkSession, data_dir: str) -> DataFrame:

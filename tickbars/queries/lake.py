@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickbars.jobs.lake import compact, merge_backfill, read_merged_lake
 from tickbars.jobs.monitor import check_lake
 from tickbars.jobs.validation import validate_candles
-from tickbars.operators import alerts, candles, coverage, rules
+from tickbars.operators import alerts, candles, coverage, peaks, rules
 from tickbars.schemas import TEXT, TIME, schema
 from tickbars.sources.lake import write_lake
 from tickbars.sources.tables import (
@@ -159,4 +159,4 @@ def record_highs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A symbol's first candle is a record without a ``previous_high``. Equalling a record sets none.
     """
-    return alerts.record_highs(_lake(spark, data_dir))
+    return peaks.record_highs(_lake(spark, data_dir))
