@@ -15,6 +15,7 @@ from tickbars.sources.files import require_apart
 from tickbars.sources.lake import DATE_PARTITION, read_lake, with_date_partition, write_lake
 from tickbars.sources.tables import read_parquet
 from tickbars.sources.upsert import upsert
+from tickbars.workspace import materialize
 
 
 def backfill(trades: DataFrame, lake: str, width: timedelta = CANDLE_WIDTH) -> None:
@@ -73,10 +74,11 @@ def compact(spark: SparkSession, source: str, target: str) -> DataFrame:
     require_apart(spark, source, target)
     original = read_parquet(spark, source, CANDLE)
     write_lake(original, target)
-    expected, written = original.count(), read_lake(spark, target).count()
+    dates = materialize(describe_dates(spark, target))
+    expected, (written,) = original.count(), dates.agg(F.zeroifnull(F.sum("candles"))).first()
     if written != expected:
         raise RuntimeError(f"{target} holds {written} candles where {source} holds {expected}")
-    return describe_dates(spark, target)
+    return dates
 
 
 def describe_dates(spark: SparkSession, lake: str) -> DataFrame:
