@@ -129,6 +129,14 @@ def test_a_stream_refuses_to_resume_with_another_width(inbox, start):
         start(inbox.stream, inbox.output, inbox.checkpoint, width=timedelta(minutes=5))
 
 
+@pytest.mark.parametrize("start", [start_candles, side_tables.start_distinct_trades])
+def test_a_new_stream_refuses_the_output_of_an_earlier_one(inbox, tmp_path, start):
+    inbox.send((at(0), 1.0), (at(3), 2.0))
+    finish(start(inbox.stream, inbox.output, inbox.checkpoint))
+    with pytest.raises(ValueError, match="no record of"):
+        start(inbox.stream, inbox.output, str(tmp_path / "new-checkpoint"))
+
+
 def test_a_continuous_stream_takes_width_and_delay_and_runs_until_stopped(spark, inbox):
     width, delay = timedelta(seconds=10), timedelta(0)
     query = start_candles(inbox.stream, inbox.output, inbox.checkpoint, width, delay, bounded=False)

@@ -39,6 +39,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def contents(self) -> list[str]:
+        """The ``names`` that Spark's readers don't skip as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def contains(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies below it."""
         return f"{other}/".startswith(f"{str(self).rstrip('/')}/")

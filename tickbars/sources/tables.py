@@ -67,7 +67,7 @@ def _require_own_output(frame: DataFrame, path: str) -> None:
     """Refuse to write over anything but a table of the same columns, as a mistyped path would."""
     spark = frame.sparkSession
     require_not_streamed(spark, path)
-    contents = [name for name in Location(spark, path).names() if not name.startswith(("_", "."))]
+    contents = Location(spark, path).contents()
     for name in contents:
         if not name.startswith("part-") and "=" not in name:
             raise ValueError(f"{path} holds {name}, which is no output of a job")

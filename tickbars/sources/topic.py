@@ -28,6 +28,11 @@ class FolderTopic:
 
     path: str
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders that a sink writes to."""
+        return [self.path]
+
     def read(self, spark: SparkSession, lane: str = TRADES_LANE) -> DataFrame:
         """All records of one lane."""
         return self._of_lane(read_parquet(spark, self.path, _STORED_RECORD), lane)
@@ -65,6 +70,11 @@ class KafkaTopic:
     name: str
     connector: str = "kafka"
 
+    @property
+    def folders(self) -> list[str]:
+        """None: a broker takes records from any number of streams."""
+        return []
+
     def read(self, spark: SparkSession, lane: str = TRADES_LANE) -> DataFrame:
         """All records of one lane."""
         reader = spark.read.format(self.connector).options(**self.source_options(lane))

@@ -66,5 +66,5 @@ def _publish(
 
 def _require_partitioned(spark: SparkSession, table: Location, partition: str) -> None:
     require_not_streamed(spark, str(table))
-    if not all(name.startswith((f"{partition}=", "_", ".")) for name in table.names()):
+    if not all(name.startswith(f"{partition}=") for name in table.contents()):
         raise ValueError(f"{table} is not partitioned by {partition}")

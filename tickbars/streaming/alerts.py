@@ -41,7 +41,7 @@ def start_lake_monitor(
         append_batch(check, log, batch_id)
 
     checks = price_alert(candles, threshold)
-    return start_batches(checks, log_check, checkpoint, bounded, output_mode="complete")
+    return start_batches(checks, log_check, checkpoint, bounded, [log], output_mode="complete")
 
 
 def start_threshold_crossings(
@@ -62,7 +62,7 @@ def start_threshold_crossings(
         still_alerting = flips.groupBy("symbol").count().where(F.col("count") % 2 == 1)
         save_state(still_alerting.select("symbol"), checkpoint, batch_id)
 
-    return start_batches(trades, log_crossings, checkpoint, bounded)
+    return start_batches(trades, log_crossings, checkpoint, bounded, [log])
 
 
 def start_rule_alerts(
@@ -75,4 +75,4 @@ def start_rule_alerts(
         waiting = rules.join(fired, "rule_id", "anti")
         append_batch(first_trade_matches(waiting, batch), table, batch_id)
 
-    return start_batches(trades, notify, checkpoint, bounded)
+    return start_batches(trades, notify, checkpoint, bounded, [table])

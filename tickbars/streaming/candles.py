@@ -113,7 +113,7 @@ def start_chained_candles(
         finally:
             candles.unpersist()
 
-    return start_batches(all_widths, write, checkpoint, bounded)
+    return start_batches(all_widths, write, checkpoint, bounded, lakes.values())
 
 
 def _rolled_up(narrow: DataFrame, widths: Iterable[timedelta]) -> DataFrame:

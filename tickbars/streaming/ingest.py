@@ -31,7 +31,7 @@ def start_ingestion(
     pass over the messages of later ones if it kept running.
     """
     records = _records(judge_messages(messages, captures, box), F.col("outcome") == "published")
-    return start(messages.sparkSession, topic.sink(records), checkpoint, bounded=True)
+    return _start_publishing(records, topic, checkpoint, bounded=True)
 
 
 def start_frame_ingestion(
@@ -45,7 +45,13 @@ def start_frame_ingestion(
     """Publish the trades of one fixed subscription, from messages that belong to no capture."""
     subscription = (F.lit(list(names)).cast("array<string>") for names in (products, channels))
     records = _records(parse_messages(messages), F.col("is_trade") & is_subscribed(*subscription))
-    return start(messages.sparkSession, topic.sink(records), checkpoint, bounded)
+    return _start_publishing(records, topic, checkpoint, bounded)
+
+
+def _start_publishing(
+    records: DataFrame, topic: Topic, checkpoint: str, bounded: bool
+) -> StreamingQuery:
+    return start(records.sparkSession, topic.sink(records), checkpoint, bounded, topic.folders)
 
 
 def _records(parsed: DataFrame, is_wanted: Column) -> DataFrame:

@@ -53,7 +53,7 @@ def start_live_candles(
         merge = partial(_with_new_pieces, batch_id=batch_id)
         upsert(with_date_partition(pieces), table, DATE_PARTITION, merge)
 
-    return start_batches(trades, revise, checkpoint, bounded)
+    return start_batches(trades, revise, checkpoint, bounded, [table])
 
 
 def _with_new_pieces(stored: DataFrame, pieces: DataFrame, batch_id: int) -> DataFrame:
@@ -108,4 +108,4 @@ def start_price_board(
         )
         upsert(board(rows), table, _BOARD_PARTITION, lambda old, new: board(old.unionByName(new)))
 
-    return start_batches(trades, revise, checkpoint, bounded)
+    return start_batches(trades, revise, checkpoint, bounded, [table])

@@ -2,7 +2,7 @@
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import parse_qsl, urlencode
@@ -36,9 +36,21 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, bounded: bool
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    bounded: bool,
+    outputs: Iterable[str],
 ) -> StreamingQuery:
-    """Start a writer on its checkpoint."""
+    """Start a writer on its checkpoint.
+
+    A new stream is refused if one of its ``outputs`` already holds data. Batches are numbered from
+    0, so its own would be skipped as done, or would replace those of the earlier stream.
+    """
+    if not (Location(spark, checkpoint) / "offsets").contents():
+        for output in outputs:
+            if Location(spark, output).contents():
+                raise ValueError(f"{output} holds data that {checkpoint} has no record of")
     writer = writer.option("checkpointLocation", checkpoint)
     with _starting, session_defaults(spark, _stream_settings(spark, checkpoint)):
         return (writer.trigger(availableNow=True) if bounded else writer).start()
@@ -70,7 +82,7 @@ def pin_parameters(spark: SparkSession, checkpoint: str, **parameters: object) -
 def start_appending(rows: DataFrame, table: str, checkpoint: str, bounded: bool) -> StreamingQuery:
     """Start appending each row of a stream to a Parquet table exactly once."""
     writer = rows.writeStream.format("parquet").option("path", table)
-    return start(rows.sparkSession, writer, checkpoint, bounded)
+    return start(rows.sparkSession, writer, checkpoint, bounded, [table])
 
 
 def start_batches(
@@ -78,6 +90,7 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     bounded: bool,
+    outputs: Iterable[str] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start calling ``handle`` with each micro-batch and its id. A batch may be handled twice."""
@@ -87,7 +100,7 @@ def start_batches(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_tidily)
-    return start(stream.sparkSession, writer, checkpoint, bounded)
+    return start(stream.sparkSession, writer, checkpoint, bounded, outputs)
 
 
 def finish(*queries: StreamingQuery, time_limit: timedelta | None = None) -> None:

@@ -68,7 +68,7 @@ def start_late_trades(
         finally:
             batch.unpersist()
 
-    return start_batches(trades, keep_late, checkpoint, bounded)
+    return start_batches(trades, keep_late, checkpoint, bounded, [table])
 
 
 def start_distinct_trades(
@@ -89,7 +89,7 @@ def start_distinct_trades(
         new = _first_copies(timed, _in_seconds_of(timed, stored))
         append_batch_by(new.select("*", date), DATE_PARTITION, table, batch_id)
 
-    return start_batches(trades, append_new, checkpoint, bounded)
+    return start_batches(trades, append_new, checkpoint, bounded, [table])
 
 
 def _first_copies(arrived: DataFrame, seen: DataFrame) -> DataFrame:
