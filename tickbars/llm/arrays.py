@@ -1,6 +1,7 @@
 """Ragged arrays inside tasks: flat NumPy values, and ``bounds`` that say where each row lies."""
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +95,15 @@ def list_values(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The reverse of ``as_lists``. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths)
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """Python strings, with null as empty and U+FFFD for bytes that are not UTF-8."""
+    values = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    return [value.decode(errors="replace") for value in values]
+
+
+def flat_ids(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of token ids as 32-bit values and their bounds."""
+    bounds = bounds_of([len(row) for row in rows])
+    return np.fromiter(chain.from_iterable(rows), np.int32, bounds[-1]), bounds

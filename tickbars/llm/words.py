@@ -41,20 +41,7 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """64 bits for each word, the same in every task."""
-        data, bounds = text_bytes(self.values)
-        padded = np.concatenate([data, np.zeros(8, np.uint8)])
-        eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
-        lengths = np.diff(bounds)
-        hashes = lengths.astype(np.uint64) * np.uint64(BASES[0])
-        for done in range(0, _SHORT_WORD, 8):
-            longer = np.flatnonzero(lengths > done) if done else slice(None)
-            spare_bits = (8 * np.maximum(done + 8 - lengths[longer], 0)).astype(np.uint64)
-            block = eight_bytes_at[bounds[:-1][longer] + done] << spare_bits
-            hashes[longer] = mix(hashes[longer] ^ block)
-        for word in np.flatnonzero(lengths > _SHORT_WORD):
-            hashes[word] = xxhash.xxh3_64_intdigest(data[bounds[word] : bounds[word + 1]])
-        return hashes
+        return hash_words(self.values)
 
     def window_hashes(
         self, firsts: np.ndarray, width: int | np.ndarray, base: int = BASES[0]
@@ -67,6 +54,23 @@ class Words:
         return mix((sums[firsts + width] - sums[firsts]) * realign[firsts])
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """64 bits for each of the words, none of them empty. They are the same in every task."""
+    data, bounds = text_bytes(words)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    lengths = np.diff(bounds)
+    hashes = lengths.astype(np.uint64) * np.uint64(BASES[0])
+    for done in range(0, _SHORT_WORD, 8):
+        longer = np.flatnonzero(lengths > done) if done else slice(None)
+        spare_bits = (8 * np.maximum(done + 8 - lengths[longer], 0)).astype(np.uint64)
+        block = eight_bytes_at[bounds[:-1][longer] + done] << spare_bits
+        hashes[longer] = mix(hashes[longer] ^ block)
+    for word in np.flatnonzero(lengths > _SHORT_WORD):
+        hashes[word] = xxhash.xxh3_64_intdigest(data[bounds[word] : bounds[word + 1]])
+    return hashes
+
+
 def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(np.full(size, base, np.uint64))
 
