@@ -1,10 +1,20 @@
 """Each operator applied, with its default settings, to its whole table in a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickbars.llm.chat import format_conversations
+from tickbars.llm.columns import WHITE_SPACE
 from tickbars.llm.corpus import read_corpus_table
+from tickbars.llm.decontamination import benchmark_overlap
+from tickbars.llm.html_extraction import extract_main_text
+from tickbars.llm.jaccard_join import jaccard_join
 from tickbars.llm.line_dedup import deduplicate_lines
 from tickbars.llm.quality import judge_quality
+from tickbars.llm.sentence_pieces import SentencePieces
+from tickbars.llm.substring_dedup import remove_repeated_passages
+from tickbars.llm.token_files import read_token_files, write_token_files
+from tickbars.workspace import new_folder
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +27,55 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words in ten-word windows of the benchmark, and a digest of those items."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "longest_match",
+        "longest_match_at",
+    )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words in twenty-word windows seen earlier, and a digest of the other words."""
+    left = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    # A lone space needs no replacing, and is by far the commonest white space.
+    single_spaced = F.trim(F.regexp_replace("text", f"(?! \\S){WHITE_SPACE}", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return left.select("doc_id", "n_words", "n_removed", digest)
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and give the place and checksum of each as read back."""
+    store = new_folder(spark, "tokens")
+    write_token_files(read_corpus_table(spark, data_dir, "documents"), store)
+    stored = read_token_files(spark, store)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that open no longer one, rendered as ChatML."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return SentencePieces(spark).encode_and_verify(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
