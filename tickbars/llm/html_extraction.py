@@ -40,11 +40,12 @@ def extract_main_text(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     ignored, and ids follow ``corpus.one_row_per_id``.
     """
     hosted = _with_hosts(pages)
-    templates = deduce_templates(pages, min_pages).groupBy("host").agg(
-        F.collect_list(F.when(F.col("slot").isNotNull() & F.col("valid"), F.col("token"))).alias(
-            "constants"
-        ),
-        F.collect_list(F.when(F.col("chars") > 0, F.struct("token", "prose", "chars"))).alias("slots"),
+    constant = F.when(_is_fixed_text(), F.col("token"))
+    slot = F.when(F.col("chars") > 0, F.struct("token", "prose", "chars"))
+    templates = (
+        deduce_templates(pages, min_pages)
+        .groupBy("host")
+        .agg(F.collect_list(constant).alias("constants"), F.collect_list(slot).alias("slots"))
     )
 
     def template_of(constants: list[int], slots: list[dict]) -> Template:
@@ -74,15 +75,19 @@ def deduce_templates(pages: DataFrame, min_pages: int = 4) -> DataFrame:
     parsed = materialize(_tokenized(_with_hosts(pages).where(F.col("host") != "")))
     tokens = materialize(_frequent_tokens(parsed, min_pages))
     judged = tokens.join(_nested_classes(parsed, tokens), ["host", "vector"], "left")
-    valid = F.coalesce("valid", F.lit(False))
 
     def varying(size: str) -> Column:
         """A start tag's size counts all its texts, of which the template's are taken off again."""
         slot = Window.partitionBy("host", F.coalesce("slot", "token"))
-        fixed = F.sum(F.when(valid & F.col("slot").isNotNull(), F.col(size)).otherwise(0)).over(slot)
+        fixed = F.sum(F.when(_is_fixed_text(), F.col(size)).otherwise(0)).over(slot)
         return F.when(F.col("slot").isNull(), (F.col(size) - fixed) / F.col("n_pages"))
 
-    return judged.withColumns({"valid": valid, "prose": varying("prose"), "chars": varying("chars")})
+    sizes = {size: varying(size) for size in ("prose", "chars")}
+    return judged.fillna({"valid": False}).withColumns(sizes)
+
+
+def _is_fixed_text() -> Column:
+    return F.col("valid") & F.col("slot").isNotNull()
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
@@ -157,7 +162,8 @@ def _nested_classes(parsed: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     has_tag = F.bool_or(F.col("slot").isNull()).over(Window.partitionBy("host", "vector"))
     members = tokens.withColumn("has_tag", has_tag).where("has_tag")
-    classes = members.groupBy("host").agg(F.collect_list(F.array("token", "vector")).alias("classes"))
+    membership = F.array("token", "vector")
+    classes = members.groupBy("host").agg(F.collect_list(membership).alias("classes"))
 
     def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, "sequence", limit=1 << 18):
@@ -209,4 +215,4 @@ def nest(sequence: list[int], class_of: dict[int, int]) -> set[tuple[int, int, i
                 broken.add(crossed)
         if progress[name]:
             open_tokens.append(token)
-    return {(name, hash(tuple(orders[name])), parent, name not in broken) for name, parent in places}
+    return {(name, hash(tuple(orders[name])), at, name not in broken) for name, at in places}

@@ -1,8 +1,9 @@
 """Choose the article among the slots that a host's template leaves open on one page.
 
 Adverts, teasers and comments vary from page to page too, so being no part of the template is not
-enough. The article is the region whose slots hold the most text outside links. That is averaged
-over the host's pages, so a short article still wins against a long comment.
+enough. The article is the region whose slots hold the most text outside links. What a slot usually
+holds on the host counts for more than what it holds here, so a short article still wins against a
+long comment.
 """
 
 import re
@@ -24,6 +25,9 @@ _FURNITURE_LABEL = re.compile(
 # Running text of this share of an element's largest region makes the element itself the article.
 _FLOW_SHARE = 0.25
 
+# The weight of the host's mean, against this page's own size, in a slot's geometric mean size.
+_HOST_WEIGHT = 0.7
+
 # A slot with less than this share of its text outside links is a list of links.
 _PROSE_SHARE = 0.3
 
@@ -44,36 +48,46 @@ def main_blocks(page: Page, template: Template) -> list[str]:
     """The texts of the article's blocks, in page order, with its headline."""
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.element not in furniture]
+    if _is_one_article(page, blocks, template):
+        template = Template()
     varying = [block for block in blocks if block.token not in template.constants]
     prose, chars = _expected_sizes(page, varying, template)
-    fixed_prose = sum(
-        block.prose_chars
-        for block in blocks
-        if block.token in template.constants and block.element.name in PROSE
-    )
-    if fixed_prose > prose[page.root] and not any(b.element.name in HEADINGS for b in varying):
-        # The host serves one article at most of its addresses, so that looks fixed as well.
-        template, varying = Template(), blocks
-        prose, chars = _expected_sizes(page, blocks, template)
 
     article = _article(page, prose)
-    asides = set()
-    for element in page.elements[1:]:
-        inside = element is not article and article.first <= element.first < element.end <= article.end
-        if inside and 2 * prose[element] <= prose[article]:
-            is_links = prose[element] < _PROSE_SHARE * chars[element]
-            has_fixed_title = page.blocks[element.first].token in template.constants
-            is_box = has_fixed_title and element.name not in PROSE
-            if element.parent in asides or is_box or (is_links and element.name not in HEADINGS):
-                asides.add(element)
-
+    insets = _insets(page, article, template, prose, chars)
     inner = set(page.blocks[article.first : article.end]).intersection(varying)
-    kept = {block for block in inner if block.element not in asides}
+    kept = {block for block in inner if block.element not in insets}
     if kept and not any(block.element.name == "h1" for block in kept):
         kept.update(_headline(page, article, template, furniture))
     return [block.text for block in page.blocks if block in kept]
 
 
+def _is_one_article(page: Page, blocks: list[Block], template: Template) -> bool:
+    """Whether the host serves this article at most addresses, so that it looks fixed as well."""
+    fixed = [b for b in blocks if b.token in template.constants and b.element.name in PROSE]
+    varying = [block for block in blocks if block.token not in template.constants]
+    if not fixed or any(block.element.name in HEADINGS for block in varying):
+        return False
+    prose, _ = _expected_sizes(page, varying, template)
+    return sum(block.prose_chars for block in fixed) > prose[page.root]
+
+
+def _insets(
+    page: Page, article: Element, template: Template, prose: Counter, chars: Counter
+) -> set[Element]:
+    """Lists of links inside the article, and boxes that open with a text of the template."""
+    insets = set()
+    for element in page.elements[1:]:
+        inside = article.first <= element.first < element.end <= article.end
+        if inside and element is not article and 2 * prose[element] <= prose[article]:
+            is_links = prose[element] < _PROSE_SHARE * chars[element]
+            has_fixed_title = page.blocks[element.first].token in template.constants
+            is_box = has_fixed_title and element.name not in PROSE
+            if element.parent in insets or is_box or (is_links and element.name not in HEADINGS):
+                insets.add(element)
+    return insets
+
+
 def _furniture(page: Page) -> set[Element]:
     """The elements marked as no part of an article, with all inside them.
 
@@ -110,9 +124,10 @@ def _expected_sizes(page: Page, blocks: list[Block], template: Template) -> tupl
 
     prose, chars = Counter(), Counter()
     for element in (block.element for block in blocks):
-        slot_prose, slot_chars = template.slots.get(element.role, on_page[element.role])
-        prose[element] += slot_prose / sharing[element.role]
-        chars[element] += slot_chars / sharing[element.role]
+        own = on_page[element.role]
+        for sizes, here, usual in zip((prose, chars), own, template.slots.get(element.role, own)):
+            expected = usual**_HOST_WEIGHT * here ** (1 - _HOST_WEIGHT)
+            sizes[element] += expected / sharing[element.role]
     for element in reversed(page.elements[1:]):
         if element in chars:
             prose[element.parent] += prose[element]
@@ -121,7 +136,7 @@ def _expected_sizes(page: Page, blocks: list[Block], template: Template) -> tupl
 
 
 def _article(page: Page, prose: Counter) -> Element:
-    """Descend into the largest region until running text is found beside it."""
+    """Descend into the likeliest region until running text is found beside it."""
     current = page.root
     for name in ("main", "article"):
         named = [each for each in page.elements if each.name == name and prose[each]]
@@ -129,33 +144,45 @@ def _article(page: Page, prose: Counter) -> Element:
         if largest and prose[largest] >= _FLOW_SHARE * prose[current]:
             current = largest
 
+    headline = next((each for each in page.elements if each.name == "h1" and prose[each]), None)
+
+    def likelihood(region: Element) -> float:
+        """Text under the headline counts for more, since comments may outgrow any article."""
+        if headline and region.first <= headline.first < region.end:
+            return (prose[region] - prose[headline]) / _FLOW_SHARE
+        return prose[region]
+
     while current.name != "article":
         regions = [child for child in current.children if prose[child] and not _is_flow(child)]
-        largest = max(regions, key=prose.get, default=None)
+        likeliest = max(regions, key=likelihood, default=None)
         headings = sum(prose[child] for child in current.children if child.name in HEADINGS)
         flow = prose[current] - headings - sum(map(prose.get, regions))
-        if largest is None or flow >= _FLOW_SHARE * prose[largest]:
+        if likeliest is None or flow >= _FLOW_SHARE * prose[likeliest]:
             break
-        current = largest
+        current = likeliest
     return current
 
 
 def _is_flow(element: Element) -> bool:
     """Whether this is a paragraph or section of its parent's text, and no region of the layout."""
     has_peers = element.parent.child_kinds[element.kind] > 1
-    is_section = element.name in ("section", "tr") or not element.children
+    wraps_prose = element.label and all(child.name in PROSE for child in element.children)
+    is_section = element.name in ("section", "tr") or not element.children or wraps_prose
     return element.name in PROSE or (has_peers and is_section)
 
 
 def _headline(
     page: Page, article: Element, template: Template, furniture: set[Element]
 ) -> list[Block]:
-    """The last first-level heading before the article's end that isn't the name of the site."""
-    headings = [
-        block
-        for number, block in enumerate(page.blocks[: article.end])
-        if block.element.name == "h1"
-        and block.token not in template.constants
-        and (number >= article.first or block.element not in furniture or template.slots)
-    ]
-    return headings[-1:]
+    """The article's title, where that lies outside its running text and isn't the site's name.
+
+    It is the last first-level heading before the article's end, or any heading right before it.
+    """
+    titles = []
+    for number, block in enumerate(page.blocks[: article.end]):
+        name, is_marked = block.element.name, block.element in furniture
+        is_title = name == "h1" and (number >= article.first or template.slots or not is_marked)
+        leads_in = name in HEADINGS and number == article.first - 1 and not is_marked
+        if block.token not in template.constants and (is_title or leads_in):
+            titles = [block] if is_title else [*titles, block]
+    return titles

@@ -85,13 +85,15 @@ class Page:
         self.root = Element("", "", "", 0, None, 0)
         self.elements, self.blocks, self.tokens = [self.root], [], [self.root.role]
         self._current, self._open_names = self.root, Counter()
-        self._parts, self._link_chars, self._in_link = [], 0, False
+        self._parts, self._link_chars = [], 0
+        self._in_link = self._after_break = False
 
-        pieces = _MARKUP.split(source.removeprefix("﻿"))
+        pieces = _MARKUP.split(source.removeprefix("\ufeff"))
         for place in range(0, len(pieces), 5):
             if text := pieces[place]:
                 self._parts.append(html.unescape(text))
                 self._link_chars += self._in_link * len(self._parts[-1])
+                self._after_break &= text.isspace()
             if place + 1 < len(pieces) and pieces[place + 3]:
                 self._tag(pieces[place + 3].lower(), bool(pieces[place + 2]), pieces[place + 4])
         self._end_block()
@@ -102,7 +104,11 @@ class Page:
         if name == "a":
             self._in_link = not is_end and "href" in attributes.lower()
         elif name == "br":
+            # An empty line, made of two breaks, parts paragraphs as a tag would.
+            if self._after_break:
+                self._end_block()
             self._parts.append(" ")
+            self._after_break = True
         elif name in ("hr", "html", "head", "body"):
             self._end_block()
         elif name not in INLINE and name not in _VOID:
@@ -146,6 +152,7 @@ class Page:
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             token = _token(self._current.role, f" {text}")
-            self.blocks.append(Block(text, max(len(text) - self._link_chars, 0), token, self._current))
+            prose_chars = max(len(text) - self._link_chars, 0)
+            self.blocks.append(Block(text, prose_chars, token, self._current))
             self.tokens.append(token)
         self._parts, self._link_chars = [], 0
