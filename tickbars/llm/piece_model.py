@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tickbars.llm.arrays import as_binaries, as_strings, flat_ids, text_bytes
+from tickbars.llm.arrays import as_binaries, as_strings, flat_ids, rows_of, text_bytes
 from tickbars.llm.word_memo import Encoded, WordMemo
 
 SPACE_MARK = "▁"
@@ -28,7 +28,7 @@ _NO_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 
 
 class PieceModel:
-    """A model with byte fallback whose pieces stay within words, as is usual for language models."""
+    """A model with byte fallback whose pieces stay within words, as language models have."""
 
     def __init__(self, model_file: bytes):
         self._whole = SentencePieceProcessor(model_proto=model_file)
@@ -47,8 +47,9 @@ class PieceModel:
             raise ValueError("the model must have byte fallback, and no piece that spans words")
         self.longest = max(map(len, self.scores))
         self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._dummy_prefix = " " * self.normalize("a").startswith(SPACE_MARK)
-        self._memo = WordMemo(lambda words: flat_ids(parts.encode(as_strings(words), num_threads=1)))
+        opens_word = [parts.id_to_piece(n).startswith(SPACE_MARK) for n in range(len(surfaces))]
+        self._prefix_lengths = np.int8(opens_word) * self.normalize("a").count(SPACE_MARK)
+        self._memo = WordMemo(self._encode_words)
         self.ids_of = lru_cache(1 << 16)(parts.encode)
         self.may_follow = lru_cache(1 << 16)(self._may_follow)
 
@@ -62,10 +63,16 @@ class PieceModel:
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         return self._memo.encode(data, bounds, marks[np.diff(marks, prepend=-4) > 3])
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+    def decode(self, ids: pa.Array, bounds: np.ndarray) -> list[str]:
         data, byte_bounds = text_bytes(self._surfaces.take(ids))
         texts = as_strings(as_binaries(data, byte_bounds[bounds]))
-        return [text.removeprefix(self._dummy_prefix) for text in texts]
+        # Only a piece brings the dummy prefix, not a byte or the sign for an unknown character.
+        places = rows_of(byte_bounds, byte_bounds[bounds[:-1]])
+        openers = ids.take(pa.array(places, mask=places == len(ids))).fill_null(0).to_numpy()
+        return [text[skipped:] for text, skipped in zip(texts, self._prefix_lengths[openers])]
+
+    def _encode_words(self, words: pa.Array) -> Encoded:
+        return flat_ids(self._parts.encode(as_strings(words), num_threads=1))
 
     def _may_follow(self, earlier: str, later: str) -> bool:
         return self.ids_of(earlier + later) == self.ids_of(earlier) + self.ids_of(later)

@@ -33,7 +33,8 @@ class SentencePieces:
     """Encodes and decodes with one model file, which is read where the job is submitted."""
 
     def __init__(self, spark: SparkSession, model_path: str | None = None):
-        self._model = once_per_worker(spark, model_path or tokenizer_file(DEFAULT_MODEL), PieceModel)
+        path = model_path or tokenizer_file(DEFAULT_MODEL)
+        self._model = once_per_worker(spark, path, PieceModel)
 
     def encode(self, documents: DataFrame, chunk_chars: int = 32_768) -> DataFrame:
         """Per document: ``doc_id``, its ``ids``, and ``text_hash``, the ``xxhash64`` of its text.
@@ -66,7 +67,7 @@ class SentencePieces:
         return rows.mapInArrow(spell, StructType(list(rows.schema)).add("text", StringType()))
 
     def encode_and_verify(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids``, ``n_tokens``, and ``round_trip``: whether they decode to the text."""
+        """``doc_id``, ``ids``, ``n_tokens``, and ``round_trip``: whether they spell the text."""
         return self.decode(self.encode(documents)).select(
             "doc_id",
             "ids",
@@ -81,7 +82,7 @@ def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def best_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at every boundary on the best path from state 0: up a tree of products, and down."""
+    """The state at every boundary on the best path from state 0, by a tree of products."""
     levels = [matrices]
     while len(level := levels[-1]) > 1:
         levels.append([reduce(max_plus, level[k : k + 2]) for k in range(0, len(level), 2)])
@@ -91,7 +92,8 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
         for k, (entry, exit_state) in enumerate(pairwise(states)):
             refined.append(entry)
             if 2 * k + 1 < len(level):
-                refined.append(int((level[2 * k][entry] + level[2 * k + 1][:, exit_state]).argmax()))
+                through = level[2 * k][entry] + level[2 * k + 1][:, exit_state]
+                refined.append(int(through.argmax()))
         states = [*refined, states[-1]]
     return states
 
@@ -107,7 +109,7 @@ def _encode_whole(texts: DataFrame, model: Model) -> DataFrame:
 
 
 def _chunks(texts: DataFrame, model: Model, size: int) -> DataFrame:
-    """Each chunk's normalised ``text`` with its margins, and where it has its ``begin`` and ``end``."""
+    """Each chunk's normalised ``text`` with its margins, and its ``begin`` and ``end`` there."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margin = model().longest
@@ -123,9 +125,11 @@ def _chunks(texts: DataFrame, model: Model, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(chunks)
 
     schema = (
-        "doc_id long NOT NULL, text_hash long, chunk long NOT NULL, begin long, end long, text string"
+        "doc_id long NOT NULL, text_hash long, chunk long NOT NULL,"
+        "begin long, end long, text string"
     )
-    return texts.mapInArrow(cut, schema).repartition(shuffle_partitions(texts.sparkSession), *_CHUNK)
+    partitions = shuffle_partitions(texts.sparkSession)
+    return texts.mapInArrow(cut, schema).repartition(partitions, *_CHUNK)
 
 
 def _lattices(shard: pa.RecordBatch, model: Model) -> Iterator[ChunkLattice]:
