@@ -22,7 +22,7 @@ _HALVES = ["high", "low"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening``, its role, ``separator``, its text and ``closing``. ChatML by default."""
+    """A turn is ``opening``, role, ``separator``, text and ``closing``. ChatML by default."""
 
     opening: str = "<|im_start|>"
     separator: str = "\n"
@@ -37,9 +37,9 @@ def format_conversations(
 
     Turns are compared by role and text, whatever their numbers. Of equal conversations the smallest
     ``conv_id`` stays, and ``n_copies`` counts them. The other columns are ``part``, ``n_turns``,
-    ``text`` and ``trained_spans``: the ranges of code points, from 0, that hold the text and closing
-    of each turn of a trained role. A conversation is one row, part 0, unless it has more than
-    ``part_turns`` turns. Then it is rendered in parts of about that many, to be read in order.
+    ``text`` and ``trained_spans``: the ranges of code points, from 0, that hold the text and
+    closing of each turn of a trained role. A conversation is one row, part 0, unless it has more
+    than ``part_turns`` turns. Then it comes in parts of about that many, to be read in order.
 
     Rows without ``conv_id`` are left out, and a repeated row counts once. A null turn comes last,
     and turns of equal number are ordered by role and a hash of the text. A null role is
@@ -90,7 +90,8 @@ def _in_order(*fields: str) -> Column:
 
 def _carried(totals: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
     """Replace the totals of each block by those of all earlier blocks of its conversation."""
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     names = [name for name in totals.columns if name not in _BLOCK]
     return totals.withColumns({n: F.coalesce(combine(n).over(earlier), F.lit(0)) for n in names})
 
@@ -142,12 +143,14 @@ def _rendered(turns: Column, template: ChatTemplate) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         end = state.end + F.length(piece.text)
         span = F.struct((end - piece.trained).alias("start"), end.alias("end"))
-        spans = F.when(piece.trained.isNull(), state.spans).otherwise(F.array_append(state.spans, span))
+        extended = F.array_append(state.spans, span)
+        spans = F.when(piece.trained.isNull(), state.spans).otherwise(extended)
         return F.struct(end.alias("end"), spans.alias("spans"))
 
     def assemble(pieces: Column) -> Column:
         no_spans = F.array().cast("array<struct<start:int,end:int>>")
-        last = F.aggregate(pieces, F.struct(F.lit(0).alias("end"), no_spans.alias("spans")), advance)
-        return F.struct(F.array_join(pieces.text, "").alias("text"), last.spans.alias("trained_spans"))
+        start = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
+        spans = F.aggregate(pieces, start, advance).spans
+        return F.struct(F.array_join(pieces.text, "").alias("text"), spans.alias("trained_spans"))
 
     return let(F.transform(turns, piece), assemble)

@@ -54,7 +54,9 @@ class _Numbered:
         return self.ids.take(rows), places - self.bounds[rows]
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def benchmark_overlap(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """Per document, what it shares with the ``item_id`` and ``text`` of a benchmark.
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item.
@@ -101,7 +103,9 @@ def longest_matches(documents: DataFrame, benchmark: DataFrame, min_words: int =
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW
+) -> DataFrame:
     """The documents that hold no window of the benchmark, unchanged and with all their columns."""
     documents = one_row_per_id(documents)
     affected = benchmark_overlap(documents, benchmark, window).where(F.col("n_hit") > 0)

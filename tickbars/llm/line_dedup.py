@@ -25,7 +25,7 @@ _WIDTH_STEP, _WIDE_FROM, _WIDE_STEP = 4, 64, 16
 def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 36) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` left, ``n_lines``, ``n_exact`` and ``n_near``.
 
-    Lines end at ``\\n`` and are ordered by ``doc_id`` and then by place. A line goes if it equals an
+    Lines end at ``\\n`` and are ordered by ``doc_id`` and place. A line goes if it equals an
     earlier one (``n_exact``), or else if it is within ``max_edits`` of an earlier one and both have
     ``min_chars`` code points (``n_near``). Lines are judged on the input, not on what is left.
 

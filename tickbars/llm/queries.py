@@ -50,7 +50,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's words in twenty-word windows seen earlier, and a digest of the other words."""
+    """Each document's words in twenty-word windows seen earlier, and a digest of the others."""
     left = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     # A lone space needs no replacing, and is by far the commonest white space.
     single_spaced = F.trim(F.regexp_replace("text", f"(?! \\S){WHITE_SPACE}", " "))

@@ -28,8 +28,8 @@ _SETTLED = 0.01
 def chi_square_share(value: float, degrees: int) -> float:
     """The distribution function of chi-square, from the series of the incomplete gamma function."""
     shape, half = degrees / 2, value / 2
-    terms = range(int(4 * half) + 60)
-    return sum(math.exp((shape + n) * math.log(half) - half - math.lgamma(shape + n + 1)) for n in terms)
+    powers = (shape + n for n in range(int(4 * half) + 60))
+    return sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -41,7 +41,7 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def squared_distance(size: int) -> Column:
-    """The squared Mahalanobis distance of a row's ``point`` under its ``centre`` and ``precision``."""
+    """The squared Mahalanobis distance of ``point`` under ``centre`` and ``precision``."""
     terms = (
         f"{1 if i == j else 2} * precision[{i * size + j}]"
         f" * (point[{i}] - centre[{i}]) * (point[{j}] - centre[{j}])"

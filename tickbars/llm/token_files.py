@@ -60,7 +60,8 @@ def write_token_files(
     folder = Location(spark, path)
     if folder.names():
         raise ValueError(f"{path} is not empty")
-    encoder = once_per_worker(spark, tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER), TextEncoder)
+    vocabulary = tokenizer_path or tokenizer_file(DEFAULT_TOKENIZER)
+    encoder = once_per_worker(spark, vocabulary, TextEncoder)
 
     def encode(shard: pa.RecordBatch) -> Encoded:
         ids, bounds = encoder().encode(shard["text"])

@@ -95,8 +95,8 @@ class TokenLedger:
         if batch_id in (commit.batch_id for commit in history):
             return False
         new = _Commit(len(history), uuid.uuid4().hex, batch_id)
-        entries = self._entries(history, counts, deleted)
-        self._write(entries.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), "entries", new)
+        entries = self._entries(history, counts, deleted).repartitionByRange("doc_id")
+        self._write(entries.sortWithinPartitions("doc_id"), "entries", new)
         changes = self._read("entries", [new]).drop("doc_id")
         totals = _net(self._read("totals", history[-1:]).unionByName(changes), _GROUP)
         self._write(totals, "totals", new)
@@ -115,12 +115,12 @@ class TokenLedger:
         gone = materialize((nothing if deleted is None else deleted).select("doc_id").distinct())
         touched = booked.select("doc_id").union(gone)
 
-        # Entries are stored by id, so a batch of new or neighbouring ids skips the other row groups.
+        # Entries are stored by id, so a batch of new or neighbouring ids skips most row groups.
         lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         journal = self._read("entries", history).where(F.col("doc_id").between(lowest, highest))
-        standing = _net(journal.join(touched, "doc_id", "left_semi"), ["doc_id", *_GROUP]).alias("old")
+        standing = _net(journal.join(touched, "doc_id", "left_semi"), ["doc_id", *_GROUP])
         is_revised = F.expr("old.doc_id = new.doc_id AND old.tokenizer <=> new.tokenizer")
-        revised = standing.join(booked.alias("new"), is_revised, "left_semi")
+        revised = standing.alias("old").join(booked.alias("new"), is_revised, "left_semi")
         reversals = revised.unionByName(standing.join(gone, "doc_id", "left_semi")).distinct()
 
         signed = booked.unionByName(reversals.withColumn("n_docs", F.lit(-1).cast("long")))
