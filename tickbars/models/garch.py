@@ -1,13 +1,13 @@
 """GARCH(1,1) volatility per symbol, fitted by Gaussian maximum likelihood.
 
 With the long-run variance fixed at the mean squared return, the model's variance is a blend of
-that constant and an exponential average of past squared returns:
+that constant and an exponential average of all past squared returns:
 
     variance = (1 - blend) * long_run + blend * average,    alpha = blend * (1 - beta)
 
-The average forgets at the rate ``beta``, so the likelihood of a block of returns needs only a
-bounded run-up of earlier ones. Blocks are scored in parallel on a grid of (beta, blend), their
-scores are summed per symbol, and the grid closes in on each symbol's best point.
+The search stays on a lattice of (beta, blend). Each block of returns hands its decayed total for
+every beta on to the next, once. After that, blocks are scored in parallel, their scores are summed
+per symbol, and the search closes in on each symbol's best point.
 """
 
 from collections.abc import Iterator
@@ -17,26 +17,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions.numbers import finite_or_null, floor_divide
 from tickbars.operators.series import sliced_returns, with_positions
 from tickbars.plans.joins import lookup_join
-from tickbars.plans.lookback import Lookback
 from tickbars.plans.scans import series_sum
-from tickbars.plans.slices import SLICE
 from tickbars.workspace import materialize
 
-MAX_BETA = 0.995
-MAX_BLEND = 0.999
+# Steps of the lattice. Beta and blend must stay below 1 for the variance to have a long run: the
+# last step has shocks that last a million returns, or two years of minutes.
+_MEMORY_STEPS, _LONGEST_MEMORY = 512, 1e6
+_WEIGHT_STEPS, _MAX_BLEND = 192, 0.999
 
-# Returns further back than this weigh less than 2e-9 in the average even at the largest beta.
-_RUN_UP = 4096
-
-# The grid lies in the unit square. Its half-width shrinks from one search to the next.
-_GRID_POINTS = 13
-_HALF_WIDTHS = (0.5, 0.125, 0.03125)
+# The first search covers the lattice. The others reach so many strides from the best point so far.
+_STRIDES, _REACH = (16, 4, 1), 6
 
+_SERIES = ["symbol", "status", "return_count"]
 _SCORES = """
-    symbol string, return_count bigint, long_run_variance double, memory double, weight double,
-    log_likelihood double, next_variance double
+    symbol string, status string, return_count bigint, long_run_variance double, memory bigint,
+    weight bigint, log_likelihood double, next_variance double
 """
 
 
@@ -45,18 +43,19 @@ def garch_forecasts(
 ) -> DataFrame:
     """Each symbol's parameters and its expected variance for the next minute and ``horizon``.
 
-    A symbol's one-minute returns count as consecutive, whatever the gaps between them. Symbols
-    with fewer than ``min_returns``, or that never move, are left out.
+    A symbol's one-minute returns count as consecutive, whatever the gaps between them. Every symbol
+    with a return has a row. Its ``status`` is ``fitted``, or else ``never_moves`` or
+    ``too_few_returns``, which get a constant variance. No result depends on ``block``.
     """
     blocks = materialize(_blocks(candles, min_returns, block))
-    centred = blocks.withColumns({"memory": F.lit(0.5), "weight": F.lit(0.5)})
-    for half_width in _HALF_WIDTHS:
-        best = _best_on_grid(centred, half_width)
+    blocks = blocks.join(materialize(_carried(blocks, block)), ["symbol", "block"], "left")
+    best = _best_on_grid(blocks, _STRIDES[0])
+    for stride in _STRIDES[1:]:
         centres = best.select("symbol", "memory", "weight")
-        centred = lookup_join(blocks, centres, ["symbol"], spread=SLICE)
+        best = _best_on_grid(lookup_join(blocks, centres, ["symbol"], spread="block"), stride)
 
-    beta, blend = _beta(F.col("memory")), MAX_BLEND * F.col("weight")
-    alpha = blend * (1 - beta)
+    beta = _beta(F.col("memory"))
+    alpha = _blend(F.col("weight")) * (1 - beta)
     persistence, long_run = alpha + beta, F.col("long_run_variance")
     excess = (F.col("next_variance") - long_run) * (1 - persistence**horizon) / (1 - persistence)
     return best.select(
@@ -65,90 +64,126 @@ def garch_forecasts(
         (long_run * (1 - persistence)).alias("omega"),
         alpha.alias("alpha"),
         beta.alias("beta"),
-        "log_likelihood",
+        finite_or_null("log_likelihood").alias("log_likelihood"),
         long_run,
         "next_variance",
         (horizon * long_run + excess).alias("horizon_variance"),
+        "status",
     )
 
 
 def _beta(memory):
-    """Beta for a grid coordinate, spaced evenly in the logarithm of how long shocks last."""
-    return 1 - (1 - MAX_BETA) ** memory
+    """Beta for a step of the lattice, spaced evenly in the logarithm of how long shocks last."""
+    return 1 - _LONGEST_MEMORY ** (-memory / _MEMORY_STEPS)
+
+
+def _blend(weight):
+    return _MAX_BLEND * weight / _WEIGHT_STEPS
 
 
 def _blocks(candles: DataFrame, min_returns: int, block: int) -> DataFrame:
-    """One row per block of a symbol's returns: their ``squares`` in order, led by a run-up."""
-    square = F.col("log_return") ** 2
+    """One row per block of a symbol's returns, with their ``squares`` in order."""
+    square, count, total = F.col("log_return") ** 2, F.col("return_count"), F.col("total")
     squares = with_positions(
         sliced_returns(candles), return_count=series_sum(F.lit(1)), total=series_sum(square)
-    ).where((F.col("return_count") >= min_returns) & (F.col("total") > 0))
-    lookback = Lookback("position", reach=_RUN_UP, length=block)
+    )
+    status = F.when(total == 0, "never_moves").when(count < min_returns, "too_few_returns")
     in_order = F.sort_array(F.collect_list(F.struct("position", square.alias("square"))))
     return (
-        lookback.spread(squares)
-        .where(F.col(SLICE) * block < F.col("return_count"))
-        .groupBy("symbol", SLICE, "return_count")
+        squares.withColumn("status", status.otherwise("fitted"))
+        .groupBy(*_SERIES, floor_divide("position", block).alias("block"))
         .agg(
-            (F.first("total") / F.col("return_count")).alias("long_run_variance"),
+            (F.first(total) / count).alias("long_run_variance"),
             in_order["square"].alias("squares"),
-            F.count_if(~lookback.is_own).alias("run_up"),
-            (F.max("position") == F.col("return_count") - 1).alias("is_last"),
+            (F.max("position") == count - 1).alias("is_last"),
         )
     )
 
 
-def _best_on_grid(blocks: DataFrame, half_width: float) -> DataFrame:
-    """Each symbol's likeliest point on a grid around its ``memory`` and ``weight``."""
+def _carried(blocks: DataFrame, length: int) -> DataFrame:
+    """For every block but a symbol's first, the ``averages`` that it starts from, for each beta."""
+    betas = _beta(np.arange(_MEMORY_STEPS + 1))
+
+    def decayed_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            relative = (block.squares / block.long_run_variance for block in batch.itertuples())
+            totals = [(1 - betas) * np.polyval(squares, betas) for squares in relative]
+            yield batch[["symbol", "block"]].assign(averages=totals)
+
+    def hand_on(totals: pd.DataFrame) -> pd.DataFrame:
+        totals, averages = totals.sort_values("block"), [np.ones_like(betas)]
+        for total in totals["averages"]:
+            averages.append(betas**length * averages[-1] + total)
+        return totals.assign(block=totals["block"] + 1, averages=averages[1:])
+
+    shape = "symbol string, block bigint, averages array<double>"
+    followed = blocks.where(~F.col("is_last") & (F.col("status") == "fitted"))
+    totals = followed.mapInPandas(decayed_totals, shape)
+    return totals.groupBy("symbol").applyInPandas(hand_on, shape)
+
+
+def _best_on_grid(blocks: DataFrame, stride: int) -> DataFrame:
+    """Each symbol's likeliest point near its ``memory`` and ``weight``, or else anywhere."""
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.concat(_score_block(block, half_width) for block in batch.itertuples())
+            yield pd.concat(_score_block(block, stride) for block in batch.itertuples())
 
-    fit = F.struct("log_likelihood", "memory", "weight", "next_variance", "long_run_variance")
+    # Without any weight, all memories are equally likely, and the shortest is reported.
+    rank = ("log_likelihood", -F.col("memory"))
+    fit = F.struct(*rank, "memory", "weight", "next_variance", "long_run_variance")
     return (
         blocks.mapInPandas(score, _SCORES)
-        .groupBy("symbol", "return_count", "memory", "weight")
+        .groupBy(*_SERIES, "memory", "weight")
         .agg(
             F.sum("log_likelihood").alias("log_likelihood"),
             F.sum("next_variance").alias("next_variance"),
             F.first("long_run_variance").alias("long_run_variance"),
         )
-        .groupBy("symbol", "return_count")
+        .groupBy(*_SERIES)
         .agg(F.max(fit).alias("fit"))
-        .select("symbol", "return_count", "fit.*")
+        .select(*_SERIES, "fit.*")
     )
 
 
-def _score_block(block, half_width: float) -> pd.DataFrame:
+def _axis(block, name: str, last: int, stride: int) -> np.ndarray:
+    """The steps of the lattice to try along one axis."""
+    if block.status != "fitted":
+        return np.zeros(1, np.int64)
+    if not hasattr(block, name):
+        return np.arange(0, last + 1, stride)
+    nearby = getattr(block, name) + stride * np.arange(-_REACH, _REACH + 1)
+    return np.unique(np.clip(nearby, 0, last))
+
+
+def _score_block(block, stride: int) -> pd.DataFrame:
     """A block's log-likelihood at each grid point. A symbol's last block adds the next variance."""
-    offsets = np.linspace(-half_width, half_width, _GRID_POINTS)
-    memories, weights = (
-        np.unique(np.clip(centre + offsets, 0, 1)) for centre in (block.memory, block.weight)
-    )
-    relative = block.squares / block.long_run_variance
-    betas = _beta(memories)[:, None]
+    memories = _axis(block, "memory", _MEMORY_STEPS, stride)
+    weights = _axis(block, "weight", _WEIGHT_STEPS, stride)
+    long_run, betas = block.long_run_variance, _beta(memories)[:, None]
+    relative = block.squares / (long_run or 1)
+    first = np.ones(len(memories)) if block.averages is None else block.averages[memories]
 
     # Column t becomes the average before return t, by a prefix sum with doubling strides.
-    averages = np.hstack([np.ones_like(betas), (1 - betas) * relative])
-    stride = 1
-    while stride < averages.shape[1]:
-        averages[:, stride:] += betas**stride * averages[:, :-stride]
-        stride *= 2
-
-    blends = MAX_BLEND * weights[:, None, None]
-    variances = 1 - blends + blends * averages[:, block.run_up :]
-    fitted, observed = variances[..., :-1], relative[block.run_up :]
-    misfit = (np.log(fitted) + observed / fitted).sum(axis=-1)
-    constant = len(observed) * np.log(2 * np.pi * block.long_run_variance)
+    averages = np.hstack([first[:, None], (1 - betas) * relative])
+    reach = 1
+    while reach < averages.shape[1]:
+        averages[:, reach:] += betas**reach * averages[:, :-reach]
+        reach *= 2
+
+    misfits, next_variances = [], []
+    for blend in _blend(weights):
+        variances = 1 - blend + blend * averages
+        misfits.append((np.log(variances[:, :-1]) + relative / variances[:, :-1]).sum(axis=1))
+        next_variances.append(block.is_last * long_run * variances[:, -1])
+    constant = len(relative) * np.log(2 * np.pi * long_run) if long_run else -np.inf
     return pd.DataFrame(
         {
-            "symbol": block.symbol,
-            "return_count": block.return_count,
-            "long_run_variance": block.long_run_variance,
+            **{name: getattr(block, name) for name in _SERIES},
+            "long_run_variance": long_run,
             "memory": np.tile(memories, len(weights)),
             "weight": np.repeat(weights, len(memories)),
-            "log_likelihood": -0.5 * (constant + misfit.ravel()),
-            "next_variance": block.is_last * block.long_run_variance * variances[..., -1].ravel(),
+            "log_likelihood": -0.5 * (constant + np.ravel(misfits)),
+            "next_variance": np.ravel(next_variances),
         }
     )

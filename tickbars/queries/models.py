@@ -65,6 +65,7 @@ def garch_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit GARCH(1,1) to each symbol and forecast its variance over the next hour.
 
     A row per symbol holds ``omega``, ``alpha``, ``beta``, the ``log_likelihood``, the
-    ``next_variance`` and the hour's summed ``horizon_variance``.
+    ``next_variance`` and the hour's summed ``horizon_variance``. Where the ``status`` is not
+    ``fitted``, the symbol has too few returns or never moves, and its variance is held constant.
     """
     return garch.garch_forecasts(_lake(spark, data_dir))
