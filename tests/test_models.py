@@ -5,8 +5,9 @@ import pytest
 
 from tests import plain
 from tests.support import assert_rows, at, candle, frame, records, rows, walk
+from tickbars.models import factors
+from tickbars.models.anomalies import anomaly_scores
 from tickbars.models.direction import predict_directions
-from tickbars.models.factors import return_factors
 from tickbars.models.forecast import forecast_moves
 from tickbars.models.garch import garch_forecasts
 from tickbars.models.regimes import FEATURES, regimes
@@ -146,22 +147,41 @@ def test_anomaly_scores_match_the_matrix_formula(spark, market_dir, lake):
     assert_rows(models.candle_anomaly_scores(spark, market_dir), expected, tolerance=1e-9)
 
 
+def test_a_constant_feature_leaves_its_symbol_out_under_any_layout(spark):
+    generator = np.random.default_rng(0)
+    candles = [
+        candle(minute, close, f"S{n}", open=1.0, high=3 + high, volume=0.1 + n / 7)
+        for n in range(60)
+        for minute, (close, high) in enumerate(generator.uniform(1, 2, (50, 2)))
+    ]
+    assert_rows(anomaly_scores(frame(spark, candles, CANDLE).repartition(7)), [])
+
+
 class TestFactors:
     def test_are_the_leading_eigenvectors(self, spark, market_dir, lake):
         self.assert_eigenvectors(models.return_factors(spark, market_dir), lake)
 
-    def test_distributed_refinement_finds_them_too(self, spark, data_dir):
-        result = return_factors(read_table(spark, data_dir, "candle_lake"), max_direct_symbols=0)
-        self.assert_eigenvectors(result, plain.table(data_dir, "candle_lake"))
-
-    @pytest.mark.parametrize("max_direct_symbols", [0, 100])
     @pytest.mark.parametrize("starts", [[0], [0, 0], [0] * 9, range(0, 900, 100)])
-    def test_few_identical_or_unrelated_symbols(self, spark, starts, max_direct_symbols):
+    def test_few_identical_or_unrelated_symbols_in_many_tiles(self, spark, monkeypatch, starts):
+        monkeypatch.setattr(factors, "_TILE_CELLS", 64)
         moves = np.random.default_rng(0).normal(0, 0.01, 40)
         candles = [c for n, start in enumerate(starts) for c in walk(moves, f"S{n}", start)]
-        lake = frame(spark, candles, CANDLE)
-        result = return_factors(lake, max_direct_symbols=max_direct_symbols)
-        self.assert_eigenvectors(result, candles)
+        self.assert_eigenvectors(factors.return_factors(frame(spark, candles, CANDLE)), candles)
+
+    @pytest.mark.parametrize("minutes", [2, 50, 3000])
+    def test_few_passes_are_enough_for_many_symbols_without_any_clear_factor(self, minutes):
+        returns, passes = np.random.default_rng(0).normal(size=(1500, minutes)), []
+        returns /= np.linalg.norm(returns, axis=1, keepdims=True)
+        products = returns @ returns.T
+
+        def multiply(vectors: np.ndarray) -> np.ndarray:
+            passes.append(vectors.shape[1])
+            return products @ vectors
+
+        values, vectors = factors.leading_eigenvectors(multiply, 1500, 3)
+        assert values == pytest.approx(np.linalg.eigvalsh(products)[:-4:-1], abs=1e-6)
+        assert np.linalg.norm(products @ vectors - vectors * values, axis=0).max() < 1e-4
+        assert len(passes) < 40
 
     @staticmethod
     def assert_eigenvectors(result, candles: list[dict]) -> None:
@@ -198,12 +218,27 @@ class TestGarch:
         assert fit["next_variance"] == pytest.approx(variance, rel=0.1)
         self.assert_follows_the_recursion(fit, moves)
 
+    def test_a_long_memory_is_carried_through_blocks_of_any_length(self, spark):
+        drifting = 0.01 * np.exp(np.linspace(0, 0.6, 12_000))
+        moves = np.random.default_rng(1).normal(0, drifting).tolist()
+        lake = frame(spark, walk(moves), CANDLE)
+        short, whole = (records(garch_forecasts(lake, block=block))[0] for block in (170, 20_000))
+        assert_rows([tuple(short.values())], [tuple(whole.values())], tolerance=0)
+        assert whole["beta"] > 0.995
+        self.assert_follows_the_recursion(short, moves)
+
     def test_fits_each_symbol_as_well_as_a_coarse_exhaustive_search(self, spark, market_dir, lake):
         series = {s: list(r.values()) for s, r in plain.returns(lake).items()}
         fits = {fit["symbol"]: fit for fit in records(models.garch_volatility(spark, market_dir))}
-        assert fits.keys() == {s for s, moves in series.items() if len(moves) >= 100 and any(moves)}
+        assert fits.keys() == {symbol for symbol, moves in series.items() if moves}
         for symbol, fit in fits.items():
+            if not any(series[symbol]):
+                assert (fit["status"], fit["horizon_variance"]) == ("never_moves", 0)
+                continue
             self.assert_follows_the_recursion(fit, series[symbol])
+            if len(series[symbol]) < 100:
+                assert (fit["status"], fit["alpha"], fit["beta"]) == ("too_few_returns", 0, 0)
+                continue
             rivals = ((a / 10, b / 10) for a in range(10) for b in range(10 - a))
             best = max(self.recursion(series[symbol], *rival)[0] for rival in rivals)
             assert fit["log_likelihood"] >= best - 0.5

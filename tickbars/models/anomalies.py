@@ -37,11 +37,14 @@ def anomaly_scores(
             F.count("*").alias("candles"),
             *(F.avg(name).alias(f"mean_{name}") for name in features),
             *(F.stddev_samp(name).alias(f"deviation_{name}") for name in features),
+            # Merging partial deviations leaves rounding noise, so a constant may not get exactly 0.
+            F.least(*(F.max(name) - F.min(name) for name in features)).alias("least_range"),
             *(
                 F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b)).alias(a + b)
                 for a, b in ("xy", "xz", "yz")
             ),
         )
+        .where(F.col("least_range") > 0)
         .withColumn("determinant", 1 + 2 * xy * xz * yz - xy**2 - xz**2 - yz**2)
         .where((F.col("candles") >= min_candles) & (F.col("determinant") >= _MIN_DETERMINANT))
     )

@@ -1,163 +1,128 @@
 """The main common factors of all symbols' returns.
 
 Each symbol is a unit vector over all minutes, with 0 where it has no return. The factors are the
-leading eigenvectors of the matrix of their dot products. For a checked, small number of symbols
-that matrix is summed on the cluster and decomposed directly. For more it is never formed: the
-vectors stay distributed and are refined by LOBPCG (Knyazev, 2001), which only needs products with
-the returns.
+leading eigenvectors of the matrix of their dot products, which is never formed. The returns are
+stored once in tiles by time, and a restarted block Krylov iteration multiplies them by a few
+vectors in one pass per round.
 """
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.operators.correlation import PAIR, weekly_moments
+from tickbars.functions.numbers import floor_divide
 from tickbars.operators.series import minute_returns
 from tickbars.plans.joins import lookup_join
+from tickbars.schemas import DOUBLE, INT, TEXT, schema
+from tickbars.sources.tables import empty_frame
 from tickbars.workspace import materialize
 
-# Refinement ends when every wanted eigenvector's residual is shorter than this.
+LOADING = schema(symbol=TEXT, factor=INT, eigenvalue=DOUBLE, explained_share=DOUBLE, loading=DOUBLE)
+
+# The iteration ends when every wanted eigenvector's residual is shorter than this.
 _RESIDUAL = 1e-5
-_MAX_REFINEMENTS = 1000
 
-# Vectors carried beyond those wanted; they speed up convergence when eigenvalues lie close.
-_SPARE_VECTORS = 3
+# A pass costs little more for many vectors than for one, and they save passes.
+_BLOCK_VECTORS = 32
+_BLOCKS_BEFORE_RESTART = 6
+
+# One block of vectors is broadcast in each round. This allows half a million symbols.
+_MAX_BLOCK_BYTES = 128 << 20
 
-# Search directions that add less than this to the others are dropped.
-_DEPENDENT = 1e-12
+# A tile spans so many minutes that it has at most this many returns.
+_TILE_CELLS = 1 << 20
 
 
-def return_factors(
-    candles: DataFrame, factors: int = 3, min_returns: int = 30, max_direct_symbols: int = 1024
-) -> DataFrame:
+def return_factors(candles: DataFrame, factors: int = 3, min_returns: int = 30) -> DataFrame:
     """Every symbol's loading on each factor, with the factor's eigenvalue and explained share."""
-    move = F.col("log_return")
+    spark, move = candles.sparkSession, F.col("log_return")
     returns = materialize(minute_returns(candles).drop("start_time"))
-    norms = materialize(
+    most = _MAX_BLOCK_BYTES // (8 * max(_BLOCK_VECTORS, factors))
+    symbols = (
         returns.groupBy("symbol")
         .agg(F.count("*").alias("returns"), F.sqrt(F.sum(move * move)).alias("norm"))
         .where((F.col("returns") >= min_returns) & (F.col("norm") > 0))
+        .orderBy("symbol")
+        .limit(most + 1)
+        .toArrow()
     )
-    scaled = lookup_join(returns, norms, ["symbol"], spread="minute").select(
-        "symbol", "minute", (move / F.col("norm")).alias("log_return")
-    )
-    symbols, count = norms.select("symbol"), norms.count()
-    solve = _decompose if count <= max_direct_symbols else _refine
-    eigenvalues, vectors = solve(scaled, symbols, count, min(factors, count))
-
-    eigenvalue = F.get(F.lit(eigenvalues), "index")
-    return vectors.select("symbol", F.posexplode("vector").alias("index", "loading")).select(
-        "symbol",
-        (F.col("index") + 1).alias("factor"),
-        eigenvalue.alias("eigenvalue"),
-        (eigenvalue / count).alias("explained_share"),
-        "loading",
-    )
-
-
-def _decompose(
-    scaled: DataFrame, symbols: DataFrame, count: int, factors: int
-) -> tuple[np.ndarray, DataFrame]:
-    """Leading eigenvalues, and each symbol's ``vector`` of loadings, from the whole matrix."""
-    dot = F.col("scatter_ab") + F.col("minutes") * F.col("mean_a") * F.col("mean_b")
-    dots = weekly_moments(scaled, count).groupBy(*PAIR).agg(F.sum(dot).alias("dot")).toArrow()
-    names = symbols.toArrow().sort_by("symbol")["symbol"].combine_chunks()
-    a, b = (pc.index_in(dots[side], names).to_numpy() for side in PAIR)
-    matrix = np.eye(count)
-    matrix[a, b] = matrix[b, a] = dots["dot"].to_numpy()
-    values, vectors = _leading(matrix, factors)
-    loadings = {"symbol": names, "vector": pa.array(list(vectors), pa.list_(pa.float64()))}
-    return values, scaled.sparkSession.createDataFrame(pa.table(loadings))
-
-
-def _refine(
-    scaled: DataFrame, symbols: DataFrame, count: int, factors: int
-) -> tuple[np.ndarray, DataFrame]:
-    """The same as ``_decompose``, collecting nothing that grows with the data.
-
-    Each symbol's row holds its entries of the search directions (``basis``) and of their products
-    with the matrix (``image``). The best vectors in their span are found from inner products.
-    """
-    width = min(factors + _SPARE_VECTORS, count)
-    start = F.array(*(F.xxhash64("symbol", F.lit(index)) / 2.0**63 for index in range(width)))
-    nothing = F.array().cast("array<double>")
-    rows = symbols.withColumns({"basis": nothing, "image": nothing, "fresh": start})
-    size = width
-    for _ in range(_MAX_REFINEMENTS):
-        rows = materialize(_with_fresh_directions(rows, scaled, width))
-        overlaps, projected, image_overlaps = _inner_products(rows, size)
-        values, weights = _best_in_span(overlaps, projected, width)
-        squared_residuals = np.einsum("ik,ij,jk->k", weights, image_overlaps, weights) - values**2
-        if (squared_residuals[:factors] <= _RESIDUAL**2).all():
-            vector = _combined("basis", weights[:, :factors])
-            return values[:factors], rows.select("symbol", vector.alias("vector"))
-
-        # Keep the best vectors and the step that led to them, and search along their residuals.
-        step = np.where(np.arange(size)[:, None] < width, 0.0, weights)
-        kept = np.hstack([weights, step])
-        rows = rows.withColumn("both", F.concat("image", "basis")).select(
-            "symbol",
-            _combined("basis", kept).alias("basis"),
-            _combined("image", kept).alias("image"),
-            _combined("both", np.vstack([weights, -weights * values])).alias("fresh"),
-        )
-        size = 3 * width
-    raise RuntimeError(f"the factors did not converge in {_MAX_REFINEMENTS} refinements")
-
-
-def _with_fresh_directions(rows: DataFrame, scaled: DataFrame, width: int) -> DataFrame:
-    """Append the ``fresh`` directions to the basis, and their products to the image."""
-
-    def through_returns(vectors: DataFrame, source: str, target: str) -> DataFrame:
-        sums = (F.sum(F.col("log_return") * F.col("product")[index]) for index in range(width))
-        joined = lookup_join(scaled, vectors, [source], spread=target)
-        return joined.groupBy(target).agg(F.array(*sums).alias("product"))
-
-    fresh = rows.select("symbol", F.col("fresh").alias("product"))
-    products = through_returns(through_returns(fresh, "symbol", "minute"), "minute", "symbol")
-    return rows.join(products, "symbol").select(
-        "symbol",
-        F.concat("basis", "fresh").alias("basis"),
-        F.concat("image", "product").alias("image"),
+    count = len(symbols)
+    if count > most:
+        raise ValueError(f"the vectors of more than {most} symbols are too large to broadcast")
+    if count == 0:
+        return empty_frame(spark, LOADING)
+
+    rows = spark.createDataFrame(symbols.append_column("row", pa.array(range(count))))
+    cell = F.struct("row", "minute", (move / F.col("norm")).alias("value"))
+    tiles = materialize(
+        lookup_join(returns, rows, ["symbol"], spread="minute")
+        .groupBy(floor_divide("minute", _TILE_CELLS // count).alias("period"))
+        .agg(F.collect_list(cell).alias("cells"))
     )
-
-
-def _inner_products(rows: DataFrame, size: int) -> np.ndarray:
-    """The matrices of inner products basis by basis, basis by image and image by image."""
-
-    def outer(left: str, right: str) -> Column:
-        return F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: x * y)))
-
-    cells = F.concat(outer("basis", "basis"), outer("basis", "image"), outer("image", "image"))
-    sums = rows.select(F.posexplode(cells)).groupBy("pos").sum("col").collect()
-    return np.reshape([total for _, total in sorted(sums)], (3, size, size))
-
-
-def _best_in_span(
-    overlaps: np.ndarray, projected: np.ndarray, width: int
+    values, vectors = leading_eigenvectors(partial(_multiply, tiles), count, min(factors, count))
+    row, factor = np.indices(vectors.shape).reshape(2, -1)
+    columns = [
+        symbols["symbol"].take(row),
+        factor.astype(np.int32) + 1,
+        values[factor],
+        values[factor] / count,
+        vectors.ravel(),
+    ]
+    return spark.createDataFrame(pa.table(columns, LOADING.names))
+
+
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, wanted: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The leading Ritz values, and the weights on the basis that give their vectors."""
-    lengths = np.sqrt(np.diag(overlaps))
-    scale = np.divide(1.0, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    spread, axes = np.linalg.eigh(overlaps * np.outer(scale, scale))
-    independent = spread > _DEPENDENT
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(spread[independent])
-    values, vectors = _leading(orthonormal.T @ projected @ orthonormal, width)
-    return values, orthonormal @ vectors
-
-
-def _leading(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh((matrix + matrix.T) / 2)
-    return values[::-1][:count], vectors[:, ::-1][:, :count]
-
-
-def _combined(name: str, weights: np.ndarray) -> Column:
-    """A row's array column times a small matrix."""
-
-    def dot(column: Column) -> Column:
-        terms = F.zip_with(name, column, lambda entry, weight: entry * weight)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-    return F.transform(F.array(*map(F.lit, weights.T)), dot)
+    """The largest eigenvalues and their vectors, of a symmetric matrix known only by products."""
+    width = min(max(_BLOCK_VECTORS, wanted), size)
+    basis = image = np.empty((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, width))
+    while True:
+        fresh = _orthonormal_beside(basis, directions)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)])
+        values, weights = np.linalg.eigh(basis.T @ image)
+        values, weights = values[::-1][:width], weights[:, ::-1]
+        vectors = basis @ weights[:, :width]
+        directions = image @ weights[:, :width] - vectors * values
+        if np.linalg.norm(directions[:, :wanted], axis=0).max() <= _RESIDUAL:
+            return values[:wanted], vectors[:, :wanted]
+        if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * width:
+            basis, image = basis @ weights[:, : 2 * width], image @ weights[:, : 2 * width]
+
+
+def _orthonormal_beside(basis: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """What the directions add to the basis. A second sweep removes the rounding of the first."""
+    for _ in range(2):
+        axes, lengths, _ = np.linalg.svd(directions - basis @ (basis.T @ directions), False)
+        directions = axes[:, lengths > _RESIDUAL / 100]
+    return directions
+
+
+def _multiply(tiles: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """The matrix of dot products times the vectors, as the sum of each tile's share."""
+    shared = tiles.sparkSession.sparkContext.broadcast(vectors)
+    names = [f"product_{index}" for index in range(vectors.shape[1])]
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value)
+        for cells in (cells for batch in batches for cells in batch["cells"]):
+            row, minute, value = (field.to_numpy() for field in cells.values.flatten())
+            present, row = np.unique(row, return_inverse=True)
+            minutes, column = np.unique(minute, return_inverse=True)
+            tile = np.zeros((len(present), len(minutes)))
+            tile[row, column] = value
+            total[present] += tile @ (tile.T @ shared.value[present])
+        touched = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch([touched, *total[touched].T], ["row", *names])
+
+    columns = ", ".join(["row long", *(f"{name} double" for name in names)])
+    row, *sums = tiles.mapInArrow(shares, columns).groupBy("row").sum(*names).toArrow().columns
+    shared.destroy()
+    product = np.zeros_like(vectors)
+    product[row.to_numpy()] = np.column_stack(sums)
+    return product
