@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import plain
 from tests.support import frame, records, walk
+from tickbars.operators import pattern_cells
 from tickbars.operators.patterns import similar_patterns
 from tickbars.queries import analytics
 from tickbars.schemas import CANDLE
@@ -46,12 +48,28 @@ def test_matches_are_within_the_slack_of_the_nearest(spark, market_dir):
 
 
 @pytest.mark.parametrize("slack", [1.0, 1.2])
-def test_the_bound_holds_with_many_cells_and_shards(spark, data_dir, slack):
+def test_the_bound_holds_with_many_bundles_and_probe_blocks(spark, data_dir, monkeypatch, slack):
+    monkeypatch.setattr(pattern_cells, "_BUNDLE_PATTERNS", 40)
+    monkeypatch.setattr(pattern_cells, "_CELL_PATTERNS", 4)
     lake = read_table(spark, data_dir, "candle_lake")
-    result = similar_patterns(lake, slack=slack, patterns_per_cell=10, rows_per_task=8)
+    result = similar_patterns(lake, slack=slack, probes_per_block=8)
     assert_near_enough(result, plain.table(data_dir, "candle_lake"), slack)
 
 
+def test_the_share_of_pairs_compared_is_small_and_falls_as_history_grows(spark):
+    generator, shares = np.random.default_rng(0), []
+    for minutes in (200, 8000):
+        closes = np.exp(generator.normal(0, 0.01, (30, minutes + 15)).cumsum(axis=1))
+        symbol, minute = np.indices(closes.shape).reshape(2, -1)
+        times = pa.array(minute * 60_000_000, pa.timestamp("us", "UTC"))
+        columns = {"symbol": symbol.astype(str), "start_time": times, "close": closes.ravel()}
+        lake = spark.createDataFrame(pa.table(columns))
+        compared = spark.sparkContext.accumulator(0)
+        assert len(records(similar_patterns(lake, pairs_compared=compared))) == 90
+        shares.append(compared.value / (30 * 30 * minutes))
+    assert 0 < shares[1] < min(shares[0] / 4, 0.1)
+
+
 def test_fewer_candidates_give_fewer_places(spark):
     moves = np.random.default_rng(0).normal(0, 0.01, 31)
     candles = walk(moves, "two earlier") + walk(moves[:20], "none", 5) + walk([0.0] * 60, "flat")

@@ -1,31 +1,30 @@
 """Nearest neighbours of each symbol's latest price pattern, with a proven error bound.
 
-Patterns are filed into cells by the signs of their first returns. A pattern is at least as far
-from a cell as the length of those of its returns whose sign differs from the cell's. So the search
-looks in a pattern's own cell first, and then only in the cells that could still hold something
-``slack`` times nearer than the last match found. Whatever is skipped cannot beat a reported match
-by more than that factor.
+All patterns are shuffled once, so that similar ones lie together, and stored in the cells of
+``pattern_cells``. The probes then travel to them in blocks of bounded size: first to their own
+neighbourhood, which gives each a good match, and then to the cells that could still hold something
+``slack`` times nearer. Whatever is skipped cannot beat a reported match by more than that factor.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator, Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import minute_start
+from tickbars.operators.pattern_cells import BUNDLE, Search, bundles_of
 from tickbars.operators.series import close_series, log_return
 from tickbars.plans.lookback import Lookback
 from tickbars.workspace import materialize
 
 _MATCHES = "symbol string, minute bigint, match_symbol string, match_minute bigint, distance double"
 
-# With at most 2**16 cells, tables of one row per cell are safe to broadcast.
-_MAX_CELL_BITS = 16
-
-# How many similarities a task holds at a time.
-_SCORES_PER_STEP = 4_000_000
+# Two bits of so many returns fit the long by which patterns are ordered.
+_ORDERED_RETURNS = 31
 
 
 def similar_patterns(
@@ -33,40 +32,45 @@ def similar_patterns(
     length: int = 15,
     places: int = 3,
     slack: float = 1.2,
-    patterns_per_cell: int = 2_000,
-    rows_per_task: int = 200_000,
+    probes_per_block: int = 100_000,
+    pairs_compared: Accumulator | None = None,
 ) -> DataFrame:
     """The ``places`` stretches, of any symbol, most like each symbol's latest one.
 
     A pattern is ``length`` consecutive one-minute returns scaled to length 1. A match ends before
-    the pattern begins. With a ``slack`` of 1 the search is exact.
+    the pattern begins. With a ``slack`` of 1 the search is exact. ``pairs_compared`` counts the
+    pairs of a probe and a pattern that the search could not skip.
     """
     patterns = materialize(_patterns(candles, length))
-    bits = min((patterns.count() // patterns_per_cell).bit_length(), length, _MAX_CELL_BITS)
-    shape = F.col("shape")
-    signs = (F.when(shape[bit] > 0, 1 << bit).otherwise(0) for bit in range(bits))
-    home = sum(signs, F.lit(0))
-    filed = patterns.withColumn("cell", home)
+    bundles = materialize(_bundles(patterns, length))
     latest = materialize(
         patterns.groupBy("symbol").agg(
-            F.max("minute").alias("minute"), F.max_by(shape, "minute").alias("shape")
+            F.max("minute").alias("minute"), F.max_by("shape", "minute").alias("shape")
         )
     )
-
-    def search(probes: DataFrame) -> DataFrame:
-        return _search_cells(probes, filed, length, places, rows_per_task)
-
-    nearby = materialize(_best(search(latest.withColumn("cell", home)), places))
-    radii = nearby.where(F.col("place") == places).select(
-        "symbol", (F.col("distance") / slack).alias("radius")
-    )
-    cells = _cells_within(home, F.coalesce("radius", F.lit(math.inf)), bits)
-    further = (
-        latest.join(radii, "symbol", "left")
-        .withColumn("cell", F.explode(cells))
-        .where(F.col("cell") != home)
-    )
-    return _best(search(further).unionByName(nearby.drop("place")), places).select(
+    n_blocks = latest.count() // probes_per_block + 1
+
+    def scan(block: Broadcast, at_home: bool, batches: Iterator[pa.RecordBatch]) -> Iterator:
+        for probes in filter(len, block.value.combine_chunks().to_batches()):
+            found = Search(probes, places, slack)
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                found.visit({name: row[name].values.to_numpy(False) for name in row}, at_home)
+            if pairs_compared is not None:
+                pairs_compared.add(found.pairs_compared)
+            yield found.matches()
+
+    def search(probes: DataFrame, at_home: bool) -> DataFrame:
+        passes = []
+        for number in range(n_blocks):
+            own = probes.where(F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)) == number).toArrow()
+            block = candles.sparkSession.sparkContext.broadcast(own)
+            passes.append(bundles.mapInArrow(partial(scan, block, at_home), _MATCHES))
+        return reduce(DataFrame.union, passes)
+
+    nearby = materialize(_best(search(latest.withColumn("bound", F.lit(math.inf)), True), places))
+    bounds = nearby.where(F.col("place") == places).selectExpr("symbol", "distance AS bound")
+    further = search(latest.join(bounds, "symbol", "left").fillna({"bound": math.inf}), False)
+    return _best(further.unionByName(nearby.drop("place")), places).select(
         "symbol",
         "place",
         minute_start(F.col("minute")).alias("pattern_time"),
@@ -95,85 +99,23 @@ def _patterns(candles: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _cells_within(home: Column, radius: Column, bits: int) -> Column:
-    """The home cell and all cells nearer than ``radius``, found by flipping one sign at a time."""
-
-    def reached(cell: Column, squared_gap: Column) -> Column:
-        return F.struct(cell.alias("cell"), squared_gap.alias("squared_gap"))
-
-    def flip(cells: Column, bit: Column) -> Column:
-        mask, cost = F.call_function("shiftleft", F.lit(1), bit), F.get("shape", bit) ** 2
-        flipped = F.transform(
-            cells, lambda each: reached(each["cell"].bitwiseXOR(mask), each["squared_gap"] + cost)
-        )
-        return F.concat(cells, F.filter(flipped, lambda each: each["squared_gap"] < radius**2))
-
-    all_bits = F.lit(list(range(bits))).cast("array<int>")
-    return F.aggregate(all_bits, F.array(reached(home, F.lit(0.0))), flip)["cell"]
-
-
-def _search_cells(
-    probes: DataFrame, filed: DataFrame, length: int, places: int, rows_per_task: int
-) -> DataFrame:
-    """The nearest patterns of each probe in its cell.
+def _bundles(patterns: DataFrame, length: int) -> DataFrame:
+    """Order patterns by the signs and then the sizes of their returns, and bundle each batch."""
+    returns = [f"shape[{index}]" for index in range(min(length, _ORDERED_RETURNS))]
+    median_size = 0.675 / math.sqrt(length)
+    tests = [f"abs({x}) > {median_size}" for x in returns] + [f"{x} > 0" for x in returns]
+    place = F.expr(" + ".join(f"if({test}, {1 << bit}L, 0)" for bit, test in enumerate(tests)))
 
-    Both sides of a crowded cell are dealt into shards of about ``rows_per_task`` rows, and one
-    task compares one shard of probes with one shard of patterns.
-    """
-    sides = probes.select("cell", F.lit(True).alias("is_probe")).unionByName(
-        filed.select("cell", F.lit(False).alias("is_probe"))
-    )
-    is_probe = F.col("is_probe")
-    shards = materialize(
-        sides.groupBy("cell")
-        .agg(
-            F.ceil(F.count_if(is_probe) / rows_per_task).alias("probe_shard"),
-            F.ceil(F.count_if(~is_probe) / rows_per_task).alias("pattern_shard"),
-        )
-        .where(F.least("probe_shard", "pattern_shard") > 0)
-    )
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from bundles_of(batch)
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(shards), "cell").select(
-            *(F.col(name).alias(name) for name in ("cell", "symbol", "minute", "shape")),
-            F.pmod(F.xxhash64("symbol", "minute"), own).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
-        )
-
-    task = ["cell", "probe_shard", "pattern_shard"]
     return (
-        dealt(probes, "probe_shard", "pattern_shard")
-        .groupBy(*task)
-        .cogroup(dealt(filed, "pattern_shard", "probe_shard").groupBy(*task))
-        .applyInArrow(lambda left, right: _nearest(left, right, length, places), _MATCHES)
-    )
-
-
-def _nearest(probes: pa.Table, patterns: pa.Table, length: int, places: int) -> pa.Table:
-    """For each probe, its nearest patterns among those that end before it begins."""
-    wanted, known = (
-        side["shape"].combine_chunks().flatten().to_numpy().reshape(-1, length)
-        for side in (probes, patterns)
-    )
-    deadlines, minutes = probes["minute"].to_numpy() - length, patterns["minute"].to_numpy()
-    kept = min(places, len(known))
-    step = max(1, _SCORES_PER_STEP // len(known))
-    nearest = []
-    for first in range(0, len(wanted), step):
-        similarity = wanted[first : first + step] @ known.T
-        similarity[deadlines[first : first + step, None] < minutes] = -np.inf
-        nearest.append(np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel())
-    probe, match = np.repeat(np.arange(len(wanted)), kept), np.concatenate(nearest)
-    in_time = minutes[match] <= deadlines[probe]
-    probe, match = probe[in_time], match[in_time]
-    return pa.table(
-        {
-            "symbol": probes["symbol"].take(probe),
-            "minute": probes["minute"].take(probe),
-            "match_symbol": patterns["symbol"].take(match),
-            "match_minute": minutes[match],
-            "distance": np.linalg.norm(wanted[probe] - known[match], axis=1),
-        }
+        patterns.withColumn("place", place)
+        # Symbol and minute part a crowd of equal patterns.
+        .repartitionByRange("place", "symbol", "minute")
+        .sortWithinPartitions("place")
+        .mapInArrow(bundle, BUNDLE)
     )
 
 
