@@ -1,15 +1,19 @@
 """How the returns of different symbols move together.
 
 Joining returns on the minute would produce a row for every pair of symbols in every minute.
-Instead the matrix of symbols by minutes is cut into tiles, of one block of symbols by one week,
-and tasks multiply two tiles at a time. A pair of symbols then costs one row of moments per week.
+Instead the matrix of symbols by minutes is cut into tiles, of one block of symbols by one week. A
+task takes two blocks, multiplies their tiles week by week, and merges the moments as matrices. A
+pair of symbols becomes a row only once, and only if it is wanted.
 """
 
 import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import floor_divide
@@ -17,26 +21,77 @@ from tickbars.functions.times import MINUTES_PER_DAY
 from tickbars.operators.series import close_series, minute_returns
 from tickbars.plans.components import component_roots
 from tickbars.plans.joins import lookup_join
+from tickbars.session import shuffle_partitions
 from tickbars.workspace import materialize
 
 PAIR = ("symbol_a", "symbol_b")
 SYMBOLS_PER_BLOCK = 256
 
 _TILE_MINUTES = 7 * MINUTES_PER_DAY
-_MOMENTS = """
-    symbol_a string, symbol_b string, minutes bigint, mean_a double, mean_b double,
-    scatter_aa double, scatter_bb double, scatter_ab double
-"""
+_STATISTICS = "symbol_a string, symbol_b string, minutes bigint, correlation double, beta double"
 
 # A scatter below this share of its sum of squares has lost too many digits and is redone.
 _CANCELLATION = 1e-4
 
 
-def weekly_moments(
-    returns: DataFrame, symbol_count: int, symbols_per_block: int = SYMBOLS_PER_BLOCK
+class _Series(NamedTuple):
+    """One week of a symbol in ``block``, sent to the task of the blocks ``left`` and ``right``."""
+
+    left: int
+    right: int
+    week: int
+    block: int
+    symbol: str
+    points: pa.StructArray
+
+
+class _Moments(NamedTuple):
+    """Per pair of rows ``a`` and ``b``: the shared minutes, both means and scatters, and the
+    centred cross product."""
+
+    a: np.ndarray
+    b: np.ndarray
+    count: np.ndarray
+    means: np.ndarray
+    scatters: np.ndarray
+    cross: np.ndarray
+
+
+def correlations(
+    candles: DataFrame, min_minutes: int = 30, symbols_per_block: int = SYMBOLS_PER_BLOCK
 ) -> DataFrame:
-    """Per pair of symbols and week: the count, means and centred products of shared minutes."""
-    blocks = max(1, math.ceil(symbol_count / symbols_per_block))
+    """Correlation and hedge ratio of each pair over the minutes in which both have a return.
+
+    Both are null if either series is constant there.
+    """
+    # A symbol with too few candles can be in no pair, so it is kept out of the tiles.
+    counts = close_series(candles).groupBy("symbol").count()
+    eligible = materialize(counts.where(F.col("count") > min_minutes).select("symbol"))
+    returns = minute_returns(lookup_join(candles, eligible, ["symbol"], "start_time", "semi"))
+    return _pair_statistics(returns, eligible.count(), symbols_per_block, min_minutes)
+
+
+def _pair_statistics(
+    returns: DataFrame,
+    symbol_count: int,
+    symbols_per_block: int,
+    min_minutes: int,
+    min_correlation: float | None = None,
+) -> DataFrame:
+    """The pairs with ``min_minutes`` and, if one is given, more than ``min_correlation``."""
+    partitions = shuffle_partitions(returns.sparkSession)
+    enough_for_all_tasks = min(math.isqrt(2 * partitions), symbol_count)
+    blocks = max(1, enough_for_all_tasks, math.ceil(symbol_count / symbols_per_block))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        series = (
+            _Series(**labels, points=points.values)
+            for batch in batches
+            for labels, points in zip(batch.drop_columns("points").to_pylist(), batch["points"])
+        )
+        for _, history in groupby(series, lambda each: (each.left, each.right)):
+            yield _statistics(*_pool_weeks(history), min_minutes, min_correlation)
+
     block, partner = F.col("block"), F.col("partner")
     return (
         returns.groupBy("symbol", floor_divide("minute", _TILE_MINUTES).alias("week"))
@@ -44,24 +99,24 @@ def weekly_moments(
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"left": F.least(block, partner), "right": F.greatest(block, partner)})
-        .groupBy("week", "left", "right")
-        .applyInArrow(_multiply_tiles, _MOMENTS)
+        .select(*_Series._fields)
+        .repartition(partitions, "left", "right")
+        .sortWithinPartitions("left", "right", "week", "symbol")
+        .mapInArrow(pool, _STATISTICS)
     )
 
 
-def _multiply_tiles(series: pa.Table) -> pa.Table:
+def _weekly_moments(series: list[_Series]) -> _Moments:
     """The moments between the symbols of the left and the right block in one week."""
-    series = series.sort_by("symbol").combine_chunks()
-    lists = series["points"].chunk(0)
-    points = lists.flatten()
-    row = np.repeat(np.arange(len(series)), lists.value_lengths())
+    points = pa.concat_arrays([each.points for each in series])
+    row = np.repeat(np.arange(len(series)), [len(each.points) for each in series])
     minutes, column = np.unique(points.field("minute").to_numpy(), return_inverse=True)
     values, present = np.zeros((2, len(series), len(minutes)))
     values[row, column] = points.field("log_return").to_numpy()
     present[row, column] = 1
 
-    block = series["block"].to_numpy()
-    left, right = (np.flatnonzero(block == series[side][0].as_py()) for side in ("left", "right"))
+    left = np.flatnonzero([each.block == each.left for each in series])
+    right = np.flatnonzero([each.block == each.right for each in series])
 
     def products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         result = np.zeros((len(series), len(series)))
@@ -89,73 +144,66 @@ def _multiply_tiles(series: pa.Table) -> pa.Table:
         centred = offsets - offsets.mean(axis=1, keepdims=True)
         means[:, pair] = both[:, 0] + offsets.mean(axis=1)
         scatters[:, pair], cross[pair] = (centred**2).sum(axis=1), centred[0] @ centred[1]
-
-    return pa.table(
+    return _Moments(a, b, count, means, scatters, cross)
+
+
+def _pool_weeks(history: Iterable[_Series]) -> tuple[list[str], _Moments]:
+    """The symbols of two blocks, and their moments within weeks and between the weeks' means."""
+    rows: dict[str, int] = {}
+    pooled = np.zeros((6, 0, 0))
+    for _, members in groupby(history, lambda each: each.week):
+        series = list(members)
+        row = np.array([rows.setdefault(each.symbol, len(rows)) for each in series])
+        if added := len(rows) - pooled.shape[1]:
+            pooled = np.pad(pooled, [(0, 0), (0, added), (0, added)])
+        week = _weekly_moments(series)
+        count, means, scatters, cross = np.split(pooled[:, row[week.a], row[week.b]], [1, 3, 5])
+        drift, share = week.means - means, week.count / (count + week.count)
+        pooled[:, row[week.a], row[week.b]] = np.vstack(
+            [
+                count + week.count,
+                means + share * drift,
+                scatters + week.scatters + count * share * drift**2,
+                cross + week.cross + count * share * drift[0] * drift[1],
+            ]
+        )
+    a, b = np.nonzero(pooled[0])
+    sums = pooled[:, a, b]
+    return list(rows), _Moments(a, b, sums[0], sums[1:3], sums[3:5], sums[5])
+
+
+def _statistics(
+    symbols: list[str], moments: _Moments, min_minutes: int, min_correlation: float | None
+) -> pa.RecordBatch:
+    varies = (moments.scatters > 0).all(axis=0)
+    scatters = np.where(varies, moments.scatters, 1)
+    pearson = np.clip(moments.cross / np.sqrt(scatters).prod(axis=0), -1, 1)
+    wanted = moments.count >= min_minutes
+    if min_correlation is not None:
+        wanted &= varies & (pearson > min_correlation)
+    names = pa.array(symbols, pa.string())
+    return pa.record_batch(
         {
-            "symbol_a": series["symbol"].take(a),
-            "symbol_b": series["symbol"].take(b),
-            "minutes": count.astype(np.int64),
-            "mean_a": means[0],
-            "mean_b": means[1],
-            "scatter_aa": scatters[0],
-            "scatter_bb": scatters[1],
-            "scatter_ab": cross,
+            "symbol_a": names.take(moments.a[wanted]),
+            "symbol_b": names.take(moments.b[wanted]),
+            "minutes": moments.count[wanted].astype(np.int64),
+            "correlation": pa.array(pearson[wanted], mask=~varies[wanted]),
+            "beta": pa.array((moments.cross / scatters[1])[wanted], mask=~varies[wanted]),
         }
     )
 
 
-def correlations(
-    candles: DataFrame, min_minutes: int = 30, symbols_per_block: int = SYMBOLS_PER_BLOCK
-) -> DataFrame:
-    """Correlation and hedge ratio of each pair over the minutes in which both have a return.
-
-    Both are null if either series is constant there.
-    """
-    # A symbol with too few candles can be in no pair, so it is kept out of the tiles.
-    counts = close_series(candles).groupBy("symbol").count()
-    eligible = materialize(counts.where(F.col("count") > min_minutes).select("symbol"))
-    returns = minute_returns(lookup_join(candles, eligible, ["symbol"], "start_time", "semi"))
-    pooled = _pool_weeks(weekly_moments(returns, eligible.count(), symbols_per_block))
-
-    aa, bb, ab = F.col("scatter_aa"), F.col("scatter_bb"), F.col("scatter_ab")
-    varies = (aa > 0) & (bb > 0)
-    pearson = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ab / (F.sqrt(aa) * F.sqrt(bb))))
-    return pooled.where(F.col("minutes") >= min_minutes).select(
-        *PAIR,
-        "minutes",
-        F.when(varies, pearson).alias("correlation"),
-        F.when(varies, ab / bb).alias("beta"),
-    )
-
-
-def _pool_weeks(weeks: DataFrame) -> DataFrame:
-    """Add up each pair's scatter within weeks and between the weeks' means."""
-    minutes = F.col("minutes")
-    all_weeks = Window.partitionBy(*PAIR)
-    offsets = {
-        side: F.col(f"mean_{side}") - F.max_by(f"mean_{side}", minutes).over(all_weeks)
-        for side in "ab"
-    }
-
-    def scatter(x: str, y: str) -> Column:
-        about_pivot = F.sum(F.col(f"scatter_{x}{y}") + minutes * F.col(x) * F.col(y))
-        drift = F.sum(minutes * F.col(x)) * F.sum(minutes * F.col(y)) / F.sum(minutes)
-        return (about_pivot - drift).alias(f"scatter_{x}{y}")
-
-    return (
-        weeks.withColumns(offsets)
-        .groupBy(*PAIR)
-        .agg(
-            F.sum(minutes).alias("minutes"), scatter("a", "a"), scatter("b", "b"), scatter("a", "b")
-        )
-    )
-
-
 def comovement_groups(
     candles: DataFrame, min_minutes: int = 100, min_correlation: float = 0.6
 ) -> DataFrame:
     """Groups of symbols joined by chains of strong correlations, named by their smallest symbol."""
-    strong = correlations(candles, min_minutes).where(F.col("correlation") > min_correlation)
+    returns = materialize(minute_returns(candles).drop("start_time"))
+    symbols = materialize(returns.groupBy("symbol").agg(F.count("*").alias("returns")))
+    eligible = symbols.where(F.col("returns") >= min_minutes)
+    candidates = lookup_join(returns, eligible, ["symbol"], spread="minute", how="semi")
+    strong = _pair_statistics(
+        candidates, eligible.count(), SYMBOLS_PER_BLOCK, min_minutes, min_correlation
+    )
     links = materialize(strong.select(*PAIR))
     roots = component_roots(links, *PAIR).toDF("symbol", "root")
     followers = roots.groupBy(F.col("root").alias("group_symbol")).count()
@@ -165,10 +213,7 @@ def comovement_groups(
         .agg(F.count("*").alias("links"))
     )
     members = (
-        minute_returns(candles)
-        .select("symbol")
-        .distinct()
-        .join(roots, "symbol", "left")
+        symbols.join(roots, "symbol", "left")
         .join(degrees, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
     )
