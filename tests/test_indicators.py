@@ -81,6 +81,14 @@ def test_relative_strength_remembers_across_a_long_flat_stretch(spark, long_hist
     assert_rows(result, strength_one_by_one(long_history))
 
 
+def test_a_close_near_the_largest_double_overflows_nothing(spark):
+    closes = [1e300 if n == 399 else 100.0 + n % 7 for n in range(3000)]
+    candles = [candle(*each) for each in enumerate(closes)]
+    lake = frame(spark, candles, CANDLE)
+    assert_macd(indicators.macd(lake), candles)
+    assert_rows(indicators.relative_strength(lake), strength_one_by_one(candles))
+
+
 def test_bands_count_candles_across_gaps_and_slices(spark, long_history):
     closes = np.array([row["close"] for row in long_history])
     expected = []

@@ -16,10 +16,15 @@ from tickbars.functions.numbers import floor_divide
 
 _BLOCK = "_block"
 _AHEAD = "_ahead"
+_SCALE = "_scale"
 
 # Restating a term enlarges it by at most this factor, which sets the length of a block.
 _MAX_GROWTH = 1e40
 
+# A block with a term so huge that this could overflow is summed in smaller units. Being a power of
+# two, the change of units rounds nothing.
+_HUGE, _SHRINK = 1e200, 2.0**-200
+
 
 class Decaying(NamedTuple):
     """What each row adds, and the share of the sum that survives each step."""
@@ -39,24 +44,30 @@ def decaying_sums(frame: DataFrame, step: str, **sums: Decaying) -> DataFrame:
     def aged(steps: Column) -> dict[str, Column]:
         return {name: F.col(name) * F.pow(each.decay, steps) for name, each in sums.items()}
 
-    offset = F.pmod(step, F.lit(length))
-    restated = (
-        frame.withColumns({name: each.term for name, each in sums.items()})
-        .withColumns(aged(-offset))
-        .withColumn(_BLOCK, floor_divide(step, length))
+    offset = F.coalesce(F.pmod(step, F.lit(length)), F.lit(0))
+    terms = frame.withColumns({name: each.term for name, each in sums.items()}).withColumn(
+        _BLOCK, floor_divide(step, length)
     )
     handed_on = (
-        restated.groupBy("symbol", _BLOCK)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumn(_AHEAD, F.explode(F.sequence(F.lit(1), F.lit(blocks_reached))))
-        .withColumns({_BLOCK: F.col(_BLOCK) + F.col(_AHEAD), **aged(F.col(_AHEAD) * length)})
+        terms.groupBy("symbol", _BLOCK)
+        .agg(*(F.sum(at_end).alias(name) for name, at_end in aged(length - offset).items()))
+        .withColumn(_AHEAD, F.explode(F.sequence(F.lit(0), F.lit(blocks_reached - 1))))
+        .withColumns({_BLOCK: F.col(_BLOCK) + F.col(_AHEAD) + 1, **aged(F.col(_AHEAD) * length)})
         .drop(_AHEAD)
     )
     so_far = Window.partitionBy("symbol", _BLOCK).orderBy(F.asc_nulls_first(step))
+    whole_block = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    largest = F.max(F.greatest(F.lit(0.0), *map(F.abs, sums))).over(whole_block)
+    scale = F.col(_SCALE)
+
+    def running(name: str, decay: float) -> Column:
+        restated = F.col(name) * scale * F.pow(decay, -offset)
+        return F.sum(restated).over(so_far) * F.pow(decay, offset) / scale
+
     return (
-        restated.unionByName(handed_on, allowMissingColumns=True)
-        .withColumns({name: F.sum(name).over(so_far) for name in sums})
+        terms.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn(_SCALE, F.when(largest > _HUGE, _SHRINK).otherwise(1.0))
+        .withColumns({name: running(name, each.decay) for name, each in sums.items()})
         .where(F.col(step).isNotNull())
-        .withColumns(aged(offset))
-        .drop(_BLOCK)
+        .drop(_BLOCK, _SCALE)
     )
