@@ -36,9 +36,23 @@ def test_the_monitor_reads_only_the_highs(spark, small_dir):
 
 def test_trades_become_candles_by_hashing_before_any_shuffle(spark, small_dir):
     plan = plan_of(candles(read_table(spark, small_dir, "trades")))
-    before_any_shuffle = plan.rpartition("Exchange")[2]
-    assert "HashAggregate" in before_any_shuffle and "Sort" not in before_any_shuffle
-    assert "Python" not in plan and "Arrow" not in plan
+    assert plan.count("Exchange") == 1 and "HashAggregate" in plan.partition("Exchange")[2]
+    assert "Sort" not in plan and "Python" not in plan and "Arrow" not in plan
+
+
+def test_cross_rates_take_one_scan_and_one_shuffle(spark, small_dir):
+    plan = plan_of(catalog()["triangular_gaps"](spark, small_dir))
+    assert plan.count("candle_lake.parquet") == plan.count("Exchange hashpartitioning") == 1
+
+
+def test_pairs_of_symbols_are_never_shuffled(spark, small_dir):
+    plan = plan_of(catalog()["return_correlations"](spark, small_dir))
+    assert plan.startswith("MapInArrow") and "symbol_a" not in plan.partition("\n")[2]
+
+
+def test_prices_that_pass_no_threshold_never_reach_python(spark, small_dir):
+    plan = plan_of(catalog()["rule_first_triggers"](spark, small_dir))
+    assert re.search(r"BroadcastHashJoin .* > above#", plan.partition("MapInArrow")[2])
 
 
 def test_filters_do_not_repeat_the_parsing_of_a_frame(spark, small_dir):
@@ -51,7 +65,7 @@ def test_filters_do_not_repeat_the_parsing_of_a_frame(spark, small_dir):
 @pytest.mark.parametrize(
     "name", ["average_prices", "tick_bars", "volume_bars", "trade_markouts", "usd_turnover"]
 )
-def test_ordered_work_reads_and_shuffles_the_trades_once(spark, small_dir, name):
+def test_once_cut_ordered_work_reads_and_shuffles_the_trades_once(spark, small_dir, name):
     plan = plan_of(catalog()[name](spark, small_dir))
     assert plan.count("trades.parquet") == 1
     assert re.search(r"ReusedExchange .* hashpartitioning\(.*_slice", plan)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.defaults import CANDLE_WIDTH
-from tickbars.functions.numbers import finite_or_null
+from tickbars.functions.numbers import finite_or_null, order_key
 from tickbars.functions.times import (
     MINUTE,
     micros,
@@ -94,8 +94,6 @@ def partial_candles(
             F.count("*").alias("trades"),
             trade(F.min("timestamp"), F.min(place)).alias("first_trade"),
             trade(F.max("timestamp"), F.max(place)).alias("last_trade"),
-            F.struct(F.min("seq"), F.min_by("price", "seq").alias("price")).alias("first_arrival"),
-            F.struct(F.max("seq"), F.max_by("price", "seq").alias("price")).alias("last_arrival"),
         )
         .withColumn("end_time", shifted("start_time", width))
         .drop("high_seq")
@@ -107,9 +105,24 @@ def merge_candles(pieces: DataFrame, *more: Column) -> DataFrame:
     return pieces.groupBy(*CANDLE_KEYS).agg(*ohlcv_of_candles("first_trade", "last_trade"), *more)
 
 
+def with_event_order(timed: DataFrame) -> DataFrame:
+    """Add ``place``, one number that orders trades by time and then by ``seq``."""
+    return timed.withColumn("place", order_key(F.unix_micros("timestamp"), "seq"))
+
+
+def _whole_candles(trades: DataFrame, width: timedelta, *more: Column) -> DataFrame:
+    """Candles from one hash aggregation with one exchange, followed by any ``more`` aggregates."""
+    start = period_start("timestamp", width)
+    return (
+        with_event_order(timed_trades(trades))
+        .groupBy(start.alias("start_time"), shifted(start, width).alias("end_time"), "symbol")
+        .agg(*ohlcv_of_trades(F.col("place")), *more)
+    )
+
+
 def candles(trades: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFrame:
     """One candle per symbol and period with trades."""
-    return merge_candles(partial_candles(trades, width))
+    return _whole_candles(trades, width)
 
 
 def arrival_order_candles(trades: DataFrame, width: timedelta = CANDLE_WIDTH) -> DataFrame:
@@ -117,14 +130,11 @@ def arrival_order_candles(trades: DataFrame, width: timedelta = CANDLE_WIDTH) ->
 
     ``order_matters`` marks those whose open or close would differ in event order.
     """
-    merged = merge_candles(
-        partial_candles(trades, width),
-        F.min("first_arrival")["price"].alias("first_price"),
-        F.max("last_arrival")["price"].alias("last_price"),
-    )
-    first, last = F.col("first_price"), F.col("last_price")
+    by_arrival = (F.min_by("price", "seq").alias("first"), F.max_by("price", "seq").alias("last"))
+    both = _whole_candles(trades, width, *by_arrival)
+    first, last = F.col("first"), F.col("last")
     agrees = first.eqNullSafe(F.col("open")) & last.eqNullSafe(F.col("close"))
-    reordered = merged.withColumns({"open": first, "close": last, "order_matters": ~agrees})
+    reordered = both.withColumns({"open": first, "close": last, "order_matters": ~agrees})
     return reordered.select(*CANDLE.names, "order_matters")
 
 

@@ -1,6 +1,6 @@
 """Views across the whole market: leaders, an index, daily rhythm and cross rates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.defaults import DOLLAR
@@ -91,18 +91,29 @@ def listed_closes(candles: DataFrame, products: DataFrame) -> DataFrame:
 def triangular_gaps(
     candles: DataFrame, products: DataFrame, band: tuple[float, float] = (0.999, 1.001)
 ) -> DataFrame:
-    """Each cross pair's close against the price implied by its dollar markets of that minute."""
-    closes = listed_closes(candles, products)
+    """Each cross pair's close against the price implied by its dollar markets of that minute.
+
+    A minute has at most one close per product, so all of them fit one row.
+    """
     in_dollars = F.col("quote_asset") == DOLLAR
-    dollar_prices = (
-        closes.where(in_dollars)
-        .groupBy("start_time", "base_asset")
-        .agg(F.min_by("close", "symbol"))
+    market = F.struct("symbol", "base_asset", "quote_asset", "close")
+    dollar_markets = F.sort_array(F.collect_list(F.when(in_dollars, market)))
+
+    def dollar_price(asset: str) -> Column:
+        return F.get("prices", (F.array_position("assets", F.col(asset)) - 1).cast("int"))
+
+    crosses = (
+        listed_closes(candles, products)
+        .groupBy("start_time")
+        .agg(
+            dollar_markets["base_asset"].alias("assets"),
+            dollar_markets["close"].alias("prices"),
+            F.collect_list(F.when(~in_dollars, market)).alias("crosses"),
+        )
+        .select("start_time", "assets", "prices", F.inline("crosses"))
+        .withColumns({f"{leg}_price": dollar_price(f"{leg}_asset") for leg in ("base", "quote")})
+        .dropna(subset=["base_price", "quote_price"])
     )
-    crosses = closes.where(~in_dollars)
-    for leg in ("base", "quote"):
-        prices = dollar_prices.toDF("start_time", f"{leg}_asset", f"{leg}_price")
-        crosses = crosses.join(prices, ["start_time", f"{leg}_asset"])
     implied = F.col("base_price") / F.col("quote_price")
     ratio = F.try_divide("close", implied)
     return crosses.select(

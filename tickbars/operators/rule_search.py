@@ -28,10 +28,11 @@ def matches_in_tasks(periods: pa.Table, prices: DataFrame) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexes = [_RuleIndex(periods, direction) for direction in _DIRECTIONS]
         for chunk in _chunks(batches):
             arrived = chunk.sort_by([(name, "ascending") for name in ARRIVAL_ORDER])
-            for direction in _DIRECTIONS:
-                yield from _first_matches(periods, arrived, direction).to_batches()
+            for index in indexes:
+                yield from index.first_matches(arrived).to_batches()
 
     match = F.struct(*ARRIVAL_ORDER, "time", "price")
     return prices.mapInArrow(search, _MATCHES).select("rule_id", "symbol", match.alias("match"))
@@ -48,34 +49,39 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _first_matches(periods: pa.Table, prices: pa.Table, direction: str) -> pa.Table:
-    """The first match of each rule of one direction, among prices in order of arrival."""
-    tested, sign = _DIRECTIONS[direction]
-    rules = periods.filter(pc.equal(periods["direction"], direction))
-    symbols = rules["symbol"].unique()
-    bounds = np.union1d(rules["start"], rules["end"])
-
-    def moments(table: pa.Table, time: str) -> np.ndarray:
+class _RuleIndex:
+    """The rules of one direction, with their periods placed once for all chunks of a task."""
+
+    def __init__(self, periods: pa.Table, direction: str):
+        self._tested, self._sign = _DIRECTIONS[direction]
+        self._rules = rules = periods.filter(pc.equal(periods["direction"], direction))
+        self._symbols = rules["symbol"].unique()
+        self._bounds = np.union1d(rules["start"], rules["end"])
+        self._starts, self._ends = self._moments(rules, "start"), self._moments(rules, "end")
+
+    def first_matches(self, prices: pa.Table) -> pa.Table:
+        """The first match of each rule, among prices in order of arrival."""
+        first = first_beyond(
+            self._moments(prices, "time"),
+            self._sign * prices[self._tested].fill_null(-self._sign * np.inf).to_numpy(),
+            self._starts,
+            self._ends,
+            self._sign * self._rules["threshold"].to_numpy(),
+        )
+        is_matched = first < len(prices)
+        matches = prices.take(first[is_matched])
+        return pa.table(
+            {
+                "rule_id": self._rules["rule_id"].filter(is_matched),
+                **{name: matches[name] for name in ("symbol", *ARRIVAL_ORDER, "time")},
+                "price": matches[self._tested],
+            }
+        )
+
+    def _moments(self, table: pa.Table, time: str) -> np.ndarray:
         """Places on one line that holds the time lines of all watched symbols, end to end."""
-        line = pc.index_in(table["symbol"], symbols).fill_null(-1).to_numpy().astype(np.int64)
-        return line * (len(bounds) + 1) + np.searchsorted(bounds, table[time], side="right")
-
-    first = first_beyond(
-        moments(prices, "time"),
-        sign * prices[tested].fill_null(-sign * np.inf).to_numpy(),
-        moments(rules, "start"),
-        moments(rules, "end"),
-        sign * rules["threshold"].to_numpy(),
-    )
-    is_matched = first < len(prices)
-    matches = prices.take(first[is_matched])
-    return pa.table(
-        {
-            "rule_id": rules["rule_id"].filter(is_matched),
-            **{name: matches[name] for name in ("symbol", *ARRIVAL_ORDER, "time")},
-            "price": matches[tested],
-        }
-    )
+        line = pc.index_in(table["symbol"], self._symbols).fill_null(-1).to_numpy().astype(np.int64)
+        return line * (len(self._bounds) + 1) + np.searchsorted(self._bounds, table[time], "right")
 
 
 def first_beyond(

@@ -74,13 +74,30 @@ def _first_matches(rules: DataFrame, prices: DataFrame, max_broadcast_rules: int
     """
     periods = _rule_periods(rules)
     if periods.count() <= max_broadcast_rules:
-        candidates = matches_in_tasks(periods.toArrow(), prices)
+        candidates = matches_in_tasks(periods.toArrow(), _within_reach(prices, periods))
     else:
         candidates = matches_in_nodes(periods, prices)
     firsts = candidates.groupBy("rule_id", "symbol").agg(F.min("match").alias("match"))
     return firsts.select("rule_id", "symbol", "match.*")
 
 
+def _within_reach(prices: DataFrame, periods: DataFrame) -> DataFrame:
+    """The prices that pass the easiest threshold of their symbol, given few enough rules."""
+
+    def thresholds(direction: str) -> Column:
+        return F.when(F.col("direction") == direction, F.col("threshold"))
+
+    easiest = periods.groupBy("symbol").agg(
+        F.min(thresholds("above")).alias("above"),
+        F.max(thresholds("below")).alias("below"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+    )
+    passes = (F.col("high") > F.col("above")) | (F.col("low") < F.col("below"))
+    in_time = F.col("time").between(F.col("start"), F.col("end"))
+    return prices.join(F.broadcast(easiest), "symbol").where(passes & in_time)[prices.columns]
+
+
 def _rule_periods(rules: DataFrame) -> DataFrame:
     """The rules that can match at all, each holding from ``start`` to ``end`` in microseconds."""
     start = F.coalesce(F.unix_micros("valid_from"), F.lit(-_NO_LIMIT))
