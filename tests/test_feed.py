@@ -35,6 +35,7 @@ REJECTS = {
     **{f'{{"product_id":"A","price":1,"last_size":{bad}}}': "bad_volume" for bad in BAD_NUMBERS},
     **dict.fromkeys([None, "", " ", "null", "7", '"a"', "[1]", "[{}]", '{"a":'], "malformed"),
     **dict.fromkeys(["{} x", "{}{}", "{},{}", "{}]", "{},null"], "malformed"),
+    **dict.fromkeys(["{},null] x", "{},null]", '{},{"type":"x"}] x'], "malformed"),
     **dict.fromkeys(["{'a':1}", '{"a":1,}'], "malformed"),
 }
 

@@ -1,5 +1,7 @@
 """Strict parsing and lossless writing of JSON objects."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -9,6 +11,9 @@ from tickbars.functions.columns import with_costly_columns
 # Every top-level key with its value as text. Unlike a struct, it tells absent keys from null ones.
 ANY_OBJECT = MapType(StringType(), StringType())
 
+# Drawn anew by each process, so that no input can hold it.
+_END_MARK = secrets.token_hex(8)
+
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -23,12 +28,15 @@ def with_json_object(
     """Add ``text`` parsed as ``shape``; null unless the text is exactly one JSON object.
 
     ``from_json`` stops reading after the first value. The text is therefore parsed as the first
-    of two array elements: the closing null is reached only if nothing trails the object.
+    of two array elements: the second, an end mark, is reached only if nothing trails the object.
+    A struct must have a text field to carry that mark.
     """
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
+    fields = [] if isinstance(shape, MapType) else shape.fields
+    key = next((field.name for field in fields if field.dataType == StringType()), "end")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{key}":"{_END_MARK}"}}]'))
     parsed = F.from_json(framed, ArrayType(shape), _READ_OPTIONS)
     pair = F.col(name)
-    is_one_object = (F.size(pair) == 2) & F.get(pair, 1).isNull()
+    is_one_object = F.get(pair, 1)[key] == _END_MARK
     return with_costly_columns(frame, **{name: parsed}).withColumn(
         name, F.when(is_one_object, F.get(pair, 0))
     )
