@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickbars.operators import (
     arbitrage,
+    backtest,
     conversion,
     correlation,
     indicators,
@@ -57,6 +58,15 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.relative_strength(_lake(spark, data_dir))
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest nine long-or-cash moving-average crossovers over each symbol's whole history.
+
+    A row per ``symbol``, ``fast_span`` and ``slow_span`` holds the ``orders``, the
+    ``net_log_return`` after a fee of 0.1% on each, ``max_drawdown`` and ``hold_log_return``.
+    """
+    return backtest.crossover_backtest(_lake(spark, data_dir))
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each symbol's daily volatility from its one-minute returns.
 
