@@ -1,13 +1,15 @@
 """A small, made-up market that is far dirtier and more lopsided than a real one.
 
 Times lie on a coarse grid and prices on a few levels, so ties and exact boundaries are common. One
-symbol holds half the rows, and one trade is copied hundreds of times.
+symbol holds half the rows, and one trade is copied hundreds of times. Each table lies in several
+files of uneven size.
 """
 
 import json
 import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
+from itertools import pairwise
 from pathlib import Path
 
 from tests.support import at, candle, trade, write_file
@@ -36,7 +38,9 @@ class AwkwardMarket:
         for name, schema in TABLES.items():
             rows = getattr(self, name)()
             self.random.shuffle(rows)
-            write_file(folder / f"{name}.parquet", rows, schema)
+            cuts = [0, len(rows) // 50, len(rows) // 5, len(rows) // 3, len(rows)]
+            for number, (start, end) in enumerate(pairwise(cuts)):
+                write_file(folder / f"{name}.parquet/{number}.parquet", rows[start:end], schema)
         return str(folder)
 
     def sometimes(self, usual, odd: list, share: float = 0.05):
@@ -70,7 +74,7 @@ class AwkwardMarket:
         present = {key: value for key, value in fields.items() if self.random.random() > 0.02}
         text = json.dumps(self.sometimes(present, [{**present, "relay": {"price": 1}}]))
         # Deliberately corrupted frames, made up for the test.
-        broken = [None, "", "null", "7", f"[{text}]", text[:-9], text + "x", text * 2]
+        broken = [None, "", "null", "7", f"[{text}]", text[:-9], text + ",null] x", text * 2]
         return self.sometimes(text, [*broken, text.replace('"', "'"), f" {text}\n"], 0.08)
 
     def products(self) -> list[dict]:
@@ -104,7 +108,9 @@ class AwkwardMarket:
             value = text if text is None else self.sometimes(text.encode(), [b'{"symbol":"\xff"}'])
             place = {"record_offset": 3 * index, "delivery": 1 + index // 300}
             rows.append({**place, "record_key": None, "value": value, "appended_at": appended})
-        return rows
+        before_1970 = {"symbol": "OLD", "price": 2e6, "timestamp": "1970-01-01T00:00:10+01:00"}
+        early = {**rows[0], "record_offset": 1, "value": json.dumps(before_1970).encode()}
+        return [*rows, early, {**early, "record_offset": 3001, "delivery": 4}]
 
     def capture_runs(self) -> list[dict]:
         runs = [

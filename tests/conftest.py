@@ -22,6 +22,12 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # On a local disk, these safeguards of a checkpoint take longer than a tiny batch.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
             # An awkward zone, with daylight saving, shows that no result depends on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -35,6 +41,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -91,7 +91,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET timezone = 'UTC'")
         for name in TABLES:
             # Loaded, not viewed: Parquet statistics ignore NaN and would mislead the optimizer.
-            connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -5,7 +5,8 @@ import pytest
 from tests.support import assert_matches_definition, assert_rows, at, trade, write_file
 from tickbars.cli import build_parser, run
 from tickbars.commands import COMMANDS
-from tickbars.schemas import TRADE
+from tickbars.schemas import FEED_MESSAGE, TRADE
+from tickbars.sources.frames import read_frames
 from tickbars.sources.lake import read_lake
 
 
@@ -33,12 +34,22 @@ def test_a_query_can_store_its_result(spark, awkward_dir, tmp_path):
     assert_matches_definition(spark.read.parquet(str(tmp_path)), "top_movers", awkward_dir)
 
 
+def test_exported_frames_follow_their_messages(spark, tmp_path):
+    # Made-up frames, out of order.
+    values = {3: "third", 1: "first\nof all", 2: None}
+    messages = [{"message_id": number, "value": value} for number, value in values.items()]
+    write_file(tmp_path / "feed.parquet", messages, FEED_MESSAGE)
+    run_line(spark, f"export-frames --feed {tmp_path}/feed.parquet --frames {tmp_path}/frames")
+    frames = read_frames(spark, f"{tmp_path}/frames").drop("received_at")
+    assert_rows(frames, [(0, "first of all"), (1, "third")])
+
+
 def test_an_output_may_not_hold_an_input(spark, tmp_path):
     with pytest.raises(ValueError, match="apart"):
         run_line(spark, f"backfill --trades {tmp_path}/trades --lake {tmp_path}")
 
 
-@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - {"query", "monitor"}))
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - {"query", "monitor", "export-frames"}))
 def test_every_job_writes_its_output(spark, awkward_dir, tmp_path, name):
     (tmp_path / "frames").mkdir()
     (tmp_path / "frames" / "a.txt").write_text("a made-up frame\n")

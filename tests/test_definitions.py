@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_definition, plan_of
+from tickbars.plans.slices import SAMPLE_FRACTION, SAMPLE_FRACTION_SETTING
 from tickbars.queries import catalog, sql
 from tickbars.session import session_setting
 
@@ -33,7 +34,8 @@ class TestOnRecordedData:
     @pytest.fixture(scope="class")
     @classmethod
     def checks(cls, request, spark, data_dir):
-        yield from side_by_side(request, lambda name: check_query(spark, name, data_dir))
+        with session_setting(spark, SAMPLE_FRACTION_SETTING, str(SAMPLE_FRACTION)):
+            yield from side_by_side(request, lambda name: check_query(spark, name, data_dir))
 
     @pytest.mark.parametrize("name", sql.defined_queries())
     def test_matches_its_statement(self, checks, name):

@@ -6,6 +6,7 @@ The stand-in keeps each topic in a folder, named where the broker's address woul
 import sys
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,7 +33,8 @@ class Consumer(datasource.DataSourceReader):
         files = sorted(self.folder.iterdir())
         sent = (row for file in files for row in pq.read_table(file).to_pylist())
         own = (row for row in sent if row["topic"] == self.topic)
-        return ((row["key"], row["value"], offset) for offset, row in enumerate(own))
+        now = datetime.now(UTC)
+        return ((row["key"], row["value"], n, 0, now) for n, row in enumerate(own))
 
 
 class StreamConsumer(datasource.SimpleDataSourceStreamReader):
@@ -50,7 +52,7 @@ class StreamConsumer(datasource.SimpleDataSourceStreamReader):
         return iter(list(self.consumer.read())[start["offset"] : end["offset"]])
 
 
-class Producer(datasource.DataSourceWriter, datasource.DataSourceStreamWriter):
+class Producer(datasource.DataSourceWriter):
     def __init__(self, options):
         self.folder = Path(options["kafka.bootstrap.servers"])
 
@@ -59,13 +61,10 @@ class Producer(datasource.DataSourceWriter, datasource.DataSourceStreamWriter):
         pq.write_table(sent, self.folder / uuid.uuid4().hex)
         return datasource.WriterCommitMessage()
 
-    def commit(self, *_):
-        pass
-
 
 class StandIn(datasource.DataSource):
     def schema(self):
-        return "key binary, value binary, offset bigint"
+        return "key binary, value binary, offset bigint, partition int, timestamp timestamp"
 
     def reader(self, schema):
         return Consumer(self.options)
@@ -77,8 +76,6 @@ class StandIn(datasource.DataSource):
         assert schema.simpleString() == "struct<topic:string,key:binary,value:binary>"
         return Producer(self.options)
 
-    streamWriter = writer
-
 
 @pytest.fixture
 def topic(spark, tmp_path_factory) -> Iterator[KafkaTopic]:
@@ -92,7 +89,7 @@ def topic(spark, tmp_path_factory) -> Iterator[KafkaTopic]:
 def test_published_trades_are_read_back(spark, topic):
     trades = frame(spark, [trade(7, at(1), 2.5), trade(9, None, None, symbol=None)], TRADE)
     topic.publish(encode_trades(trades))
-    assert_rows(decode_trades(topic.read(spark)).drop("seq"), rows(trades.drop("seq")))
+    assert_rows(decode_trades(topic.read(spark))[TRADE.names[1:]], rows(trades.drop("seq")))
 
 
 def test_the_feed_reaches_the_alert_and_rejects_get_a_topic(spark, awkward_dir, tmp_path, topic):

@@ -93,6 +93,46 @@ def test_time_outranks_any_sequence_number_in_any_year(spark, inbox):
     assert_rows(read_lake(spark, inbox.output).select("open", "close"), [(1.0, 2.0)])
 
 
+@pytest.mark.parametrize("width", [timedelta(minutes=1), timedelta(seconds=11), timedelta(days=4)])
+def test_trades_before_1970_count_and_windows_stay_aligned_to_the_epoch(spark, inbox, width):
+    years = (1900, 1969, 2024, 2025)
+    inbox.send(*((datetime(year, 12, 31, 23, tzinfo=UTC), 1.0) for year in years))
+    finish(start_candles(inbox.stream, inbox.output, inbox.checkpoint, width))
+    archive = spark.read.parquet(str(inbox.folder)).where(F.col("timestamp") < at(0))
+    assert_rows(read_lake(spark, inbox.output), rows(candles(archive, width)))
+
+
+def test_a_stream_keeps_the_checkpoint_safeguards_and_partitions_of_its_session(spark, inbox):
+    session, seen = spark.newSession(), {}
+    names = [name for name in spark.conf.getAll if ".streaming.checkpoint" in name]
+    names.append("spark.sql.shuffle.partitions")
+    for name in names:
+        session.conf.unset(name)
+
+    def note_settings(batch, _batch_id) -> None:
+        seen.update({name: batch.sparkSession.conf.get(name, None) for name in names})
+
+    inbox.send((at(0), 1.0))
+    stream = stream_parquet(session, str(inbox.folder), ARCHIVED_TRADE)
+    finish(start_batches(stream, note_settings, inbox.checkpoint, bounded=True))
+    assert len(seen) == 3 and set(seen.values()) <= {None, "200"}
+
+
+@pytest.mark.parametrize("start", [live.start_live_candles, side_tables.start_distinct_trades])
+def test_a_batch_neither_reads_nor_rewrites_other_hours(spark, inbox, start):
+    inbox.send((at(5), 1.0), (at(65), 2.0), (at(66), 3.0), (at(125), 4.0))
+    finish(start(inbox.stream, inbox.output, inbox.checkpoint))
+    others = sorted(Path(inbox.output).glob("trade_hour=*T0[02]/**/*.parquet"))
+    for file in others:
+        # Deliberately corrupted for the test, so that reading it would fail.
+        file.write_bytes(b"not a Parquet file")
+
+    inbox.send((at(65), 2.0), (at(67), 5.0))
+    finish(start(inbox.stream, inbox.output, inbox.checkpoint))
+    assert [file.read_bytes() for file in others] == [b"not a Parquet file"] * 2
+    assert spark.read.parquet(f"{inbox.output}/trade_hour=2025-01-01T01").count() == 3
+
+
 def test_progress_tells_what_a_run_read_and_dropped(inbox):
     for trades in ([(at(9), 1.0)], [(at(0), 2.0), (at(10), 3.0)]):
         inbox.send(*trades)
@@ -234,7 +274,7 @@ def test_text_frames_are_published_under_the_default_subscription(spark, tmp_pat
     topic, frames = FolderTopic(str(tmp_path / "topic")), stream_frames(spark, f"{tmp_path}/frames")
     finish(start_frame_ingestion(frames, topic, str(tmp_path / "checkpoint")))
     expected = [("BTC-USD", 2.0, 0.0, None), ("ETH-USD", 2.0, 0.0, None)]
-    assert_rows(decode_trades(topic.read(spark)).drop("seq"), expected)
+    assert_rows(decode_trades(topic.read(spark))[WIRE_TRADE.names], expected)
     rejects = decode_rejects(topic.read(spark, REJECTS_LANE))
     assert_rows(rejects.drop("message_id"), [('{"type":', "malformed")])
 
@@ -245,7 +285,7 @@ def test_decoding_resumes_without_repeating_rows(spark, awkward_dir, tmp_path):
     for _ in replay:
         finish(start_decoding(replay.stream, table, str(checkpoint)))
         forget_last_commit(checkpoint)
-    stored = spark.read.parquet(table).drop("appended_at", "delivery")
+    stored = spark.read.parquet(table).drop("received_at", "delivery")
     assert_matches_definition(stored, "topic_to_trades", awkward_dir)
 
 

@@ -28,6 +28,7 @@ DECODED = {
     b'{"symbol":"\xff","price":1}': NOTHING,
     b'[{"symbol":"A"}]': NOTHING,
     b'{"symbol":"A"} trailing': NOTHING,
+    b'{"symbol":"A"},null] trailing': NOTHING,
     b"": NOTHING,
     None: NOTHING,
 }
@@ -82,7 +83,7 @@ def test_the_archive_survives_a_trip_through_the_topic(spark, market_dir):
 def test_a_folder_of_plain_records_is_a_topic(spark, tmp_path):
     write_file(tmp_path / "a.parquet", [{"record_offset": 4, "value": b"{}"}], RECORD)
     topic = FolderTopic(str(tmp_path))
-    assert_rows(topic.read(spark), [(4, None, b"{}")])
+    assert_rows(topic.read(spark), [(4, None, b"{}", None, None)])
     assert_rows(topic.read(spark, REJECTS_LANE), [])
 
 
@@ -99,7 +100,9 @@ def test_records_map_to_the_columns_and_options_of_the_kafka_connector(spark):
     for lane, name in ((TRADES_LANE, "trades"), (REJECTS_LANE, "trades.rejects")):
         sent = topic.to_kafka(stored, F.lit(lane))
         assert records(sent) == [{"topic": name, "key": b"k", "value": b"v"}]
-        assert records(topic.from_kafka(sent.withColumn("offset", F.lit(4)))) == records(stored)
+        logged = sent.withColumns({"offset": F.lit(4), "timestamp": F.lit(at(1))})
+        read = topic.from_kafka(logged.withColumn("partition", F.explode(F.lit([0, 7]))))
+        assert rows(read) == [((4 << 16) + part, b"k", b"v", at(1), None) for part in (0, 7)]
         assert topic.source_options(lane) == {
             "kafka.bootstrap.servers": "one:9092",
             "subscribe": name,

@@ -28,7 +28,7 @@ _LOCATIONS = {
     "frames": "text files with one socket frame per line",
     "captures": "table of capture runs",
     "topic": "the trade topic: kafka://host:port/name, or a folder",
-    "records": "Parquet files of topic records with their delivery",
+    "records": "the trade topic, or Parquet files of its records",
     "trades": "Parquet files of typed trades",
     "products": "table of products",
     "rules": "table of alert rules",
@@ -58,6 +58,10 @@ def _duration(default: timedelta | None, meaning: str) -> dict:
     return {"type": seconds, "metavar": "SECONDS", "default": default, "help": meaning}
 
 
+def _options(meaning: str) -> dict:
+    return {"nargs": "+", "type": key_value, "default": [], "metavar": "KEY=VALUE", "help": meaning}
+
+
 _SETTINGS = {
     "box": _duration(defaults.CAPTURE_BOX, "how long a capture lasts"),
     "width": _duration(defaults.CANDLE_WIDTH, "candle width"),
@@ -69,13 +73,10 @@ _SETTINGS = {
     "symbols": {"nargs": "+", "default": defaults.PRODUCTS, "help": "products to publish"},
     "channels": {"nargs": "+", "default": defaults.CHANNELS, "help": "message types to publish"},
     "name": {"required": True, "choices": catalog(), "metavar": "NAME", "help": "see below"},
-    "source_options": {
-        "nargs": "+",
-        "type": key_value,
-        "default": [],
-        "metavar": "KEY=VALUE",
-        "help": "options of the stream's source, such as maxFilesPerTrigger=100",
-    },
+    "symbol_groups": {"type": int, "default": 1, "help": "partitions of the table, fixed for life"},
+    "time_limit": _duration(None, "stop after this long"),
+    "source_options": _options("options of the stream's source, such as maxFilesPerTrigger=100"),
+    "topic_options": _options("options for reading the topic, such as maxOffsetsPerTrigger=9000"),
 }
 
 
@@ -85,7 +86,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str) -> None:
     elif name == "bounded":
         meaning = "keep waiting for input instead of ending after what is available"
         parser.add_argument("--continuous", dest=name, action="store_false", help=meaning)
-        parser.add_argument("--time-limit", **_duration(None, "stop after this long"))
+        _add_option(parser, "time_limit")
     else:
         parser.add_argument(f"--{name.replace('_', '-')}", **_SETTINGS[name])
 
@@ -111,9 +112,10 @@ def _list_queries(parser: argparse.ArgumentParser) -> None:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Carry out a parsed command."""
     options = dict(vars(arguments))
-    command, time_limit = COMMANDS[options.pop("command")], options.pop("time_limit", None)
-    if "source_options" in options:
-        options["source_options"] = dict(options["source_options"])
+    command = COMMANDS[options.pop("command")]
+    # A command that returns its streams leaves the waiting to this function.
+    time_limit = options.pop("time_limit") if "bounded" in options else None
+    options |= {name: dict(pairs) for name, pairs in options.items() if name.endswith("_options")}
 
     # Outputs replace what is at their location, so no location may lie inside another.
     locations = (options[name] for name in _LOCATIONS if options.get(name))

@@ -10,9 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickbars.functions.columns import requiring
 from tickbars.jobs import lake as lake_jobs
 from tickbars.jobs import validation
-from tickbars.jobs.monitor import check_lake, run_feed_to_alert
+from tickbars.jobs.monitor import RunSettings, check_lake, run_feed_to_alert, run_frames_to_alert
 from tickbars.operators.wire import decode_trades, encode_trades
 from tickbars.queries import catalog
 from tickbars.schemas import (
@@ -20,12 +21,11 @@ from tickbars.schemas import (
     ARCHIVED_TRADE,
     CANDLE,
     CAPTURE_RUN,
-    DELIVERED_RECORD,
     FEED_MESSAGE,
     PRODUCT,
     TRADE,
 )
-from tickbars.sources.frames import stream_frames
+from tickbars.sources.frames import stream_frames, write_frames
 from tickbars.sources.tables import read_parquet, replace_table, stream_parquet
 from tickbars.sources.topic import topic_at
 from tickbars.streaming.alerts import (
@@ -144,16 +144,48 @@ def feed_to_alert(
     box: timedelta,
     width: timedelta,
     delay: timedelta,
+    arrival_order: bool,
+    time_limit: timedelta | None,
+    source_options: Options,
+    topic_options: Options,
 ) -> DataFrame:
     """Run ingest, candles and monitor in order, over what is new since the last run."""
-    messages = stream_parquet(spark, feed, FEED_MESSAGE)
+    messages = stream_parquet(spark, feed, FEED_MESSAGE, **source_options)
     runs = read_parquet(spark, captures, CAPTURE_RUN)
-    report = run_feed_to_alert(
-        messages, runs, topic_at(topic), lake, checkpoint, threshold, box, width, delay
-    )
+    settings = RunSettings(threshold, width, delay, arrival_order, time_limit, topic_options)
+    report = run_feed_to_alert(messages, runs, topic_at(topic), lake, checkpoint, settings, box)
     return _announced(report)
 
 
+@_command
+def frames_to_alert(
+    spark: SparkSession,
+    frames: str,
+    topic: str,
+    lake: str,
+    checkpoint: str,
+    symbols: Sequence[str],
+    channels: Sequence[str],
+    threshold: float,
+    width: timedelta,
+    delay: timedelta,
+    time_limit: timedelta | None,
+    source_options: Options,
+    topic_options: Options,
+) -> DataFrame:
+    """Run ingest-frames, candles in order of arrival, and monitor, over what is new."""
+    lines = stream_frames(spark, frames, **source_options)
+    settings = RunSettings(threshold, width, delay, True, time_limit, topic_options)
+    places = (topic_at(topic), lake, checkpoint)
+    return _announced(run_frames_to_alert(lines, *places, settings, symbols, channels))
+
+
+@_command
+def export_frames(spark: SparkSession, feed: str, frames: str) -> None:
+    """Dump captured feed messages to text files of frames, to play them through again."""
+    write_frames(read_parquet(spark, feed, FEED_MESSAGE), frames)
+
+
 @_command
 def decode(
     spark: SparkSession,
@@ -227,7 +259,7 @@ def late_trades(
     source_options: Options,
 ) -> StreamingQuery:
     """Keep the trades that the candle stream drops as too late."""
-    trades = decode_trades(stream_parquet(spark, records, DELIVERED_RECORD, **source_options))
+    trades = _topic_trades(spark, records, source_options)
     return start_late_trades(trades, table, checkpoint, width, delay, bounded)
 
 
@@ -244,7 +276,7 @@ def guarded_candles(
     source_options: Options,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Stream typed trades into a lake, quarantining those with implausible times."""
-    stream = _arriving_trades(spark, trades, source_options)
+    stream = requiring(_arriving_trades(spark, trades, source_options), "received_at")
     return start_guarded_candles(stream, lake, quarantine, checkpoint, width, delay, bounded)
 
 
@@ -270,12 +302,13 @@ def price_board(
     table: str,
     checkpoint: str,
     threshold: float,
+    symbol_groups: int,
     bounded: bool,
     source_options: Options,
 ) -> StreamingQuery:
     """Keep a table of each symbol's latest and highest price."""
-    stream = _arriving_trades(spark, trades, source_options)
-    return start_price_board(stream, table, checkpoint, threshold, bounded=bounded)
+    stream = requiring(_arriving_trades(spark, trades, source_options), "received_at")
+    return start_price_board(stream, table, checkpoint, threshold, symbol_groups, bounded)
 
 
 @_command
@@ -326,7 +359,9 @@ def rule_alerts(
 @_command
 def republish(spark: SparkSession, trades: str, topic: str) -> None:
     """Replay archived trades onto the topic, each once."""
-    topic_at(topic).publish(encode_trades(read_parquet(spark, trades, TRADE).distinct()))
+    archive = read_parquet(spark, trades, ARCHIVED_TRADE).distinct()
+    arrival = (archive["received_at"].alias("appended_at"), "delivery")
+    topic_at(topic).publish(encode_trades(archive, *arrival))
 
 
 @_command
@@ -346,7 +381,7 @@ def correct_late(
     spark: SparkSession, records: str, lake: str, width: timedelta, delay: timedelta
 ) -> None:
     """Repair the candles of a compacted lake from which the stream dropped late trades."""
-    delivered = decode_trades(read_parquet(spark, records, DELIVERED_RECORD))
+    delivered = decode_trades(requiring(topic_at(records).read(spark), "delivery"))
     lake_jobs.correct_late(delivered, lake, width, delay)
 
 

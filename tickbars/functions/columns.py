@@ -1,4 +1,4 @@
-"""Control over how often a column is computed."""
+"""Control over how often a column is computed, and whether it may be missing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,16 @@ def with_costly_columns(frame: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = (name for name in frame.columns if name not in columns)
     return frame.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
+def requiring(frame: DataFrame, *names: str) -> DataFrame:
+    """Fail any job that uses one of these columns where it is null.
+
+    A declared column that the files lack is read as null, and a job that depends on it would
+    otherwise go on and find nothing.
+    """
+
+    def checked(name: str) -> Column:
+        return F.coalesce(name, F.raise_error(f"this job needs {name}, which its input lacks"))
+
+    return frame.withColumns({name: checked(name) for name in names})

@@ -1,17 +1,28 @@
 """The price check of a lake, alone or as the last stage of a run from the raw feed."""
 
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tickbars.defaults import ALERT_THRESHOLD, CANDLE_WIDTH, CAPTURE_BOX, WATERMARK_DELAY
+from tickbars.defaults import (
+    ALERT_THRESHOLD,
+    CANDLE_WIDTH,
+    CAPTURE_BOX,
+    CHANNELS,
+    PRODUCTS,
+    WATERMARK_DELAY,
+)
 from tickbars.operators.alerts import price_alert
 from tickbars.operators.wire import decode_trades
 from tickbars.sources.lake import read_lake, read_lake_since
 from tickbars.sources.topic import Topic
 from tickbars.streaming.candles import start_candles
-from tickbars.streaming.ingest import start_ingestion
+from tickbars.streaming.ingest import start_frame_ingestion, start_ingestion
 from tickbars.streaming.runner import finish
 
 
@@ -26,25 +37,73 @@ def check_lake(
     return price_alert(candles, threshold)
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """How a run goes on from the topic to the alert.
+
+    Ingestion may use half of a ``time_limit`` and the candle stream the rest; the lake is checked
+    in any case. ``topic_options`` can limit the candle stream's batches, as
+    ``maxOffsetsPerTrigger`` does.
+    """
+
+    threshold: float = ALERT_THRESHOLD
+    width: timedelta = CANDLE_WIDTH
+    delay: timedelta = WATERMARK_DELAY
+    arrival_order: bool = False
+    time_limit: timedelta | None = None
+    topic_options: Mapping[str, str] = field(default_factory=dict)
+
+
 def run_feed_to_alert(
     messages: DataFrame,
     captures: DataFrame,
     topic: Topic,
     lake: str,
     checkpoint: str,
-    threshold: float = ALERT_THRESHOLD,
+    settings: RunSettings = RunSettings(),
     box: timedelta = CAPTURE_BOX,
-    width: timedelta = CANDLE_WIDTH,
-    delay: timedelta = WATERMARK_DELAY,
 ) -> DataFrame:
     """Ingest a stream of messages, turn the topic into candles, then check the lake.
 
     Each stage takes only what is new since the last run, and a stage that fails ends the job.
     Returns the row of ``check_lake``, led by the number of trades on the topic.
     """
-    spark = messages.sparkSession
-    finish(start_ingestion(messages, captures, topic, f"{checkpoint}/ingest", box))
-    trades = decode_trades(topic.stream(spark))
-    finish(start_candles(trades, lake, f"{checkpoint}/candles", width, delay))
-    published = topic.read(spark).agg(F.count("*")).scalar()
-    return check_lake(spark, lake, threshold).select(published.alias("trades_published"), "*")
+    ingestion = start_ingestion(messages, captures, topic, f"{checkpoint}/ingest", box)
+    return _see_through(messages.sparkSession, ingestion, topic, lake, checkpoint, settings)
+
+
+def run_frames_to_alert(
+    frames: DataFrame,
+    topic: Topic,
+    lake: str,
+    checkpoint: str,
+    settings: RunSettings = RunSettings(arrival_order=True),
+    products: Sequence[str] = PRODUCTS,
+    channels: Sequence[str] = CHANNELS,
+) -> DataFrame:
+    """Like ``run_feed_to_alert``, from the stream of ``stream_frames`` under one subscription."""
+    ingestion = start_frame_ingestion(frames, topic, f"{checkpoint}/ingest", products, channels)
+    return _see_through(frames.sparkSession, ingestion, topic, lake, checkpoint, settings)
+
+
+def _see_through(
+    spark: SparkSession,
+    ingestion: StreamingQuery,
+    topic: Topic,
+    lake: str,
+    checkpoint: str,
+    settings: RunSettings,
+) -> DataFrame:
+    limit, began = settings.time_limit, time.monotonic()
+    finish(ingestion, time_limit=limit and limit / 2)
+    candles = start_candles(
+        decode_trades(topic.stream(spark, **settings.topic_options)),
+        lake,
+        f"{checkpoint}/candles",
+        settings.width,
+        settings.delay,
+        arrival_order=settings.arrival_order,
+    )
+    finish(candles, time_limit=limit and limit - timedelta(seconds=time.monotonic() - began))
+    published = topic.read(spark).agg(F.count("*")).scalar().alias("trades_published")
+    return check_lake(spark, lake, settings.threshold).select(published, "*")

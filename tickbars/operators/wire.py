@@ -27,9 +27,10 @@ def reject_value() -> Column:
     return json_bytes(*WIRE_REJECT.names)
 
 
-def encode_trades(trades: DataFrame) -> DataFrame:
-    """One record per trade, with ``seq`` as its offset."""
-    return trades.select("seq", trade_key(), trade_value()).toDF(*RECORD.names)
+def encode_trades(trades: DataFrame, *more: Column | str) -> DataFrame:
+    """One record per trade, with ``seq`` as its offset, followed by any ``more`` columns."""
+    record = zip((F.col("seq"), trade_key(), trade_value()), RECORD.names)
+    return trades.select(*(value.alias(name) for value, name in record), *more)
 
 
 def with_payload(records: DataFrame, shape: StructType) -> DataFrame:
@@ -41,7 +42,8 @@ def with_payload(records: DataFrame, shape: StructType) -> DataFrame:
 def decode_trades(records: DataFrame) -> DataFrame:
     """One typed trade per record, with its offset as ``seq``. Further columns are kept.
 
-    A field that is absent, of the wrong type or not finite is null and leaves the others intact.
+    A number or time that is absent, of the wrong type or not finite is null and leaves the other
+    fields intact. A symbol that is no JSON string is kept as its JSON text.
     """
     time = parse_iso_time(F.col("payload.timestamp"))
     return with_costly_columns(with_payload(records, WIRE_TRADE), timestamp=time).select(

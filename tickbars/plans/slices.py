@@ -22,7 +22,7 @@ SLICE = "_slice"
 
 # The share of rows looked at to place the cuts. It affects balance, never results.
 SAMPLE_FRACTION_SETTING = "spark.tickbars.sliceSampleFraction"
-_SAMPLE_FRACTION = 0.002
+SAMPLE_FRACTION = 0.002
 
 _ROWS_PER_SLICE = 250_000
 _SLICES_PER_PARTITION = 4
@@ -82,7 +82,7 @@ def without_copies(sliced: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def _draw_sample(frame: DataFrame, order: Sequence[str], size: int) -> _Sample:
     """Deal sampled rows into ``size`` lots and keep one of each, which bounds what is collected."""
-    fraction = float(frame.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(_SAMPLE_FRACTION)))
+    fraction = float(frame.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, str(SAMPLE_FRACTION)))
     lots = (
         frame.sample(fraction=fraction, seed=0)
         .select(F.struct(*order).alias("place"), (F.rand(seed=2**32) * size).alias("lot"))

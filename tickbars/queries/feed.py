@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.jobs.monitor import run_feed_to_alert
+from tickbars.jobs.monitor import run_feed_to_alert, run_frames_to_alert
 from tickbars.jobs.validation import quarantine_messages
 from tickbars.operators import feed_audit, sketches, tickers
 from tickbars.operators.wire import with_payload
 from tickbars.schemas import WIRE_REJECT, WIRE_TRADE
+from tickbars.sources.frames import stream_frames, write_frames
+from tickbars.sources.lake import read_lake
 from tickbars.sources.tables import read_parquet, read_table, replace_table, stream_table
 from tickbars.sources.topic import FolderTopic
-from tickbars.streaming.ingest import start_ingestion
+from tickbars.streaming.ingest import start_frame_ingestion, start_ingestion
 from tickbars.streaming.runner import finish
 from tickbars.workspace import new_folder
 
+# The products of the recorded feed that `frames_to_alert` subscribes to.
+WATCHED_PRODUCTS = ("KORVU-USD", "ELUNT-USD")
+
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into a new topic and list the trade records that it then holds.
@@ -48,6 +53,39 @@ def feed_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumnRenamed("candles", "candles_written").drop("message")
 
 
+def _replayed_frames(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    write_frames(read_table(spark, data_dir, "feed_messages"), folder)
+    return stream_frames(spark, folder)
+
+
+def frames_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the feed back as text frames, ingest the tickers of all products, and list the topic.
+
+    A record's ``record_offset`` is the place of its frame among all frames, counted from 0.
+    """
+    work = new_folder(spark, "frames-to-topic")
+    # The product list doesn't grow with the data.
+    products = [row.symbol for row in read_table(spark, data_dir, "products").collect()]
+    topic = FolderTopic(f"{work}/topic")
+    frames = _replayed_frames(spark, data_dir, f"{work}/frames")
+    finish(start_frame_ingestion(frames, topic, f"{work}/checkpoint", products))
+    return with_payload(topic.read(spark), WIRE_TRADE).select("record_offset", "payload.*")
+
+
+def frames_to_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play the feed back as text frames through the whole job, for the tickers of two products.
+
+    Rows are the finished candles, which open and close in order of arrival. Each repeats the lake's
+    ``max_price`` and the alert ``status``.
+    """
+    work = new_folder(spark, "frames-to-alert")
+    topic, lake = FolderTopic(f"{work}/topic"), f"{work}/lake"
+    frames = _replayed_frames(spark, data_dir, f"{work}/frames")
+    report = run_frames_to_alert(frames, topic, lake, f"{work}/state", products=WATCHED_PRODUCTS)
+    verdict = {name: report.select(name).scalar() for name in ("max_price", "status")}
+    return read_lake(spark, lake).withColumns(verdict)
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that can't be parsed or converted, and list them with the reason.
 

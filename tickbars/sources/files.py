@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 # The log in which a streaming file sink lists its committed files.
@@ -29,10 +31,6 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def is_mounted(self) -> bool:
-        """Whether this lies on a local or mounted disk, as opposed to HDFS or an object store."""
-        return self._path.toUri().getScheme() == "file"
-
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it is missing."""
         if not self.exists():
@@ -53,6 +51,12 @@ class Location:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def date_files_by_name(self) -> None:
+        """Make the files in this folder look as if they were just written in order of name."""
+        now = time.time_ns() // 1_000_000
+        for age, name in enumerate(reversed(self.contents())):
+            self._system.setTimes((self / name)._path, now - age, -1)
+
     def move_to(self, target: Location) -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
@@ -73,3 +77,9 @@ def require_not_streamed(spark: SparkSession, path: str) -> None:
     """Refuse batch writes to a stream's folder, whose readers see only what its log lists."""
     if (Location(spark, path) / _SINK_LOG).exists():
         raise ValueError(f"{path} belongs to a stream; write batches to a folder of their own")
+
+
+def require_partitioned(table: Location, partition: str) -> None:
+    """Refuse a table that is laid out in any other way than by the given column."""
+    if not all(name.startswith(f"{partition}=") for name in table.contents()):
+        raise ValueError(f"{table} is not partitioned by {partition}")

@@ -1,19 +1,69 @@
-"""Socket frames that a listener dumped to text files, one per line."""
+"""Socket frames that a listener dumped to text files, one per line.
 
-from pyspark.sql import DataFrame, SparkSession
+Frames arrive in the order of their files' names, and then of their lines. A listener should name
+each file by a time or a zero-padded number.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickbars.plans.joins import lookup_join
+from tickbars.session import shuffle_partitions
+from tickbars.sources.files import Location
+from tickbars.workspace import materialize
+
+# Spark reads a large file in blocks, each in one piece and in order.
+_BLOCK = ["file", "block"]
+
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
-    """All frames as ``message_id`` and ``value``."""
-    return _as_messages(spark.read.text(path))
+    """All frames as ``message_id``, ``received_at`` and ``value``."""
+    return numbered_frames(_located(spark.read.text(path)))[0]
 
 
 def stream_frames(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The frames of a folder as a stream of ``message_id`` and ``value``."""
-    return _as_messages(spark.readStream.options(**options).text(path))
+    """The frames of a folder as a stream, each batch of which ``numbered_frames`` can number."""
+    return _located(spark.readStream.options(**options).text(path))
+
+
+def numbered_frames(frames: DataFrame, first: int = 0) -> tuple[DataFrame, int]:
+    """The frames as messages numbered from ``first`` in order of arrival, and the next free number.
+
+    Only one count per block is shuffled. ``received_at`` is when the frame's file was written.
+    """
+    lines = frames.withColumn("line", F.monotonically_increasing_id())
+    counts = lines.groupBy(*_BLOCK).agg(F.min("line").alias("line"), F.count("*").alias("lines"))
+    end = first + F.sum("lines").over(Window.orderBy(*_BLOCK))
+    shift = end - F.col("lines") - F.col("line")
+    blocks = materialize(counts.select(*_BLOCK, shift.alias("shift"), end.alias("end")))
+    messages = lookup_join(lines, blocks, _BLOCK, spread="line").select(
+        (F.col("line") + F.col("shift")).alias("message_id"), "received_at", "value"
+    )
+    return messages, blocks.agg(F.max("end")).first()[0] or first
+
+
+def write_frames(messages: DataFrame, path: str) -> None:
+    """Dump a recorded feed to a new folder as a listener would, to play it through again.
+
+    Frames follow ``message_id`` through several files. Line breaks become spaces, and null values
+    are left out.
+    """
+    spark = messages.sparkSession
+    ordered = (
+        messages.where(F.col("value").isNotNull())
+        .select("message_id", F.regexp_replace("value", "[\r\n]", " ").alias("value"))
+        .repartitionByRange(shuffle_partitions(spark), "message_id")
+        .sortWithinPartitions("message_id")
+    )
+    ordered.select("value").write.text(path)
+    # A stream with a limit on its batches takes the oldest files first.
+    Location(spark, path).date_files_by_name()
 
 
-def _as_messages(lines: DataFrame) -> DataFrame:
-    # Lines have no number. A checksum stands in: not unique, but it settles ties repeatably.
-    return lines.select(F.crc32("value").alias("message_id"), "value")
+def _located(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )

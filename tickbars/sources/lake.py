@@ -6,15 +6,16 @@ own to every date. Batch jobs, compaction among them, write one subfolder per UT
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tickbars.functions.times import utc_date
+from tickbars.functions.times import HOUR, period_number, utc_date
 from tickbars.schemas import CANDLE, DATE, schema
 from tickbars.sources.tables import read_if_present, replace_table
 
 DATE_PARTITION = "trade_date"
+HOUR_PARTITION = "trade_hour"
 
 
 def with_date_partition(candles: DataFrame) -> DataFrame:
@@ -22,6 +23,13 @@ def with_date_partition(candles: DataFrame) -> DataFrame:
     return candles.withColumn(DATE_PARTITION, utc_date("start_time"))
 
 
+def hour_partition(instant: str) -> Column:
+    """The UTC date and hour, as in ``2025-01-01T09``, for tables that every batch revisits."""
+    hour = F.pmod(period_number(instant, HOUR), F.lit(24)).cast("string")
+    day = utc_date(instant).cast("string")
+    return F.concat_ws("T", day, F.lpad(hour, 2, "0")).alias(HOUR_PARTITION)
+
+
 def read_lake(spark: SparkSession, path: str, **extra_columns: DataType) -> DataFrame:
     """All candles of a lake, flat or by date.
 

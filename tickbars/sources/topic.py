@@ -1,7 +1,7 @@
 """The trade topic, on Kafka or, where there is no broker, in a Parquet folder.
 
-Both kinds exchange frames of ``schemas.RECORD``. A topic has two lanes: one for trades and one
-for dead letters. A stream names each record's ``lane``, so that it feeds both through one sink
+Both kinds exchange frames of ``schemas.DELIVERED_RECORD``. A topic has two lanes: one for trades
+and one for dead letters. A stream names each record's ``lane``, so that it feeds both in one write
 and parses its input only once.
 """
 
@@ -9,18 +9,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickbars.schemas import RECORD, TEXT, schema
-from tickbars.sources.files import require_not_streamed
-from tickbars.sources.tables import read_parquet, stream_parquet
+from tickbars.schemas import DELIVERED_RECORD, TEXT, schema
+from tickbars.sources.files import Location, require_not_streamed
+from tickbars.sources.tables import empty_frame, read_parquet, stream_parquet
 
 TRADES_LANE = "trades"
 REJECTS_LANE = "rejects"
 
-_STORED_RECORD = schema(*RECORD, lane=TEXT)
+_STORED_RECORD = schema(*DELIVERED_RECORD, lane=TEXT)
 _KAFKA_SCHEME = "kafka://"
 
+# Kafka counts offsets per partition. The low bits of a record's offset name the partition.
+_PARTITION_BITS = 16
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -30,7 +32,7 @@ class FolderTopic:
 
     @property
     def folders(self) -> list[str]:
-        """The folders that a sink writes to."""
+        """The folders that a stream writes to."""
         return [self.path]
 
     def read(self, spark: SparkSession, lane: str = TRADES_LANE) -> DataFrame:
@@ -43,20 +45,38 @@ class FolderTopic:
         return self._of_lane(stored, TRADES_LANE)
 
     def publish(self, records: DataFrame) -> None:
-        """Append a batch of trade records."""
+        """Append trade records. Those without an ``appended_at`` get the present time."""
         require_not_streamed(records.sparkSession, self.path)
+        every_column = empty_frame(records.sparkSession, DELIVERED_RECORD)
+        filled = every_column.unionByName(records, allowMissingColumns=True)
+        stamped = filled.withColumn("appended_at", F.coalesce("appended_at", F.now()))
         lane = f"{self.path}/lane={TRADES_LANE}"
-        records.select(*RECORD.names).write.mode("append").parquet(lane)
+        stamped.select(*DELIVERED_RECORD.names).write.mode("append").parquet(lane)
+
+    def deliver(self, records: DataFrame, delivery: int) -> None:
+        """Append a stream's batch to its lanes as that ``delivery``, however often it is called.
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of records to their lanes."""
-        writer = records.select(*_STORED_RECORD.names).writeStream.format("parquet")
-        return writer.partitionBy("lane").option("path", self.path)
+        Readers know files by name, so a repeated batch must not write its files anew. They are
+        staged once and then moved, and a repeat only moves what is left.
+        """
+        require_not_streamed(records.sparkSession, self.path)
+        topic = Location(records.sparkSession, self.path)
+        stage = topic / "_deliveries" / str(delivery)
+        if not (stage / "_COMPLETE").exists():
+            numbered = records.withColumn("delivery", F.lit(delivery)).select(*_STORED_RECORD.names)
+            writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.partitionBy("lane").parquet(str(stage))
+            (stage / "_COMPLETE").touch()
+        for lane in stage.contents():
+            (topic / lane).make_folder()
+            for name in (stage / lane).contents():
+                (stage / f"{lane}/{name}").move_to(topic / f"{lane}/{name}")
 
     @staticmethod
     def _of_lane(stored: DataFrame, lane: str) -> DataFrame:
         # Files from other producers have no lanes and hold trades.
-        return stored.where(F.coalesce("lane", F.lit(TRADES_LANE)) == lane).select(*RECORD.names)
+        own = stored.where(F.coalesce("lane", F.lit(TRADES_LANE)) == lane)
+        return own.select(*DELIVERED_RECORD.names)
 
 
 @dataclass(frozen=True)
@@ -86,14 +106,12 @@ class KafkaTopic:
         return self.from_kafka(spark.readStream.format(self.connector).options(**chosen).load())
 
     def publish(self, records: DataFrame) -> None:
-        """Append a batch of trade records."""
-        rows = self.to_kafka(records, F.lit(TRADES_LANE))
-        rows.write.format(self.connector).options(**self._connection()).mode("append").save()
+        """Append trade records."""
+        self._send(self.to_kafka(records, F.lit(TRADES_LANE)))
 
-    def sink(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream of records to their lanes."""
-        rows = self.to_kafka(records, F.col("lane"))
-        return rows.writeStream.format(self.connector).options(**self._connection())
+    def deliver(self, records: DataFrame, delivery: int) -> None:
+        """Append a stream's batch to its lanes. A broker keeps no ``delivery``."""
+        self._send(self.to_kafka(records, F.col("lane")))
 
     def source_options(self, lane: str) -> dict[str, str]:
         """Connector options that read one lane from its earliest offset."""
@@ -107,8 +125,13 @@ class KafkaTopic:
 
     @staticmethod
     def from_kafka(rows: DataFrame) -> DataFrame:
-        """The rows that the connector reads, as records."""
-        return rows.select("offset", "key", "value").toDF(*RECORD.names)
+        """The rows that the connector reads, as records whose offsets are unique in the topic."""
+        offset = F.shiftleft(F.col("offset").cast("long"), _PARTITION_BITS) + F.col("partition")
+        columns = (offset, "key", "value", "timestamp", F.lit(None).cast("int"))
+        return rows.select(*columns).toDF(*DELIVERED_RECORD.names)
+
+    def _send(self, rows: DataFrame) -> None:
+        rows.write.format(self.connector).options(**self._connection()).mode("append").save()
 
     def _topic_of(self, lane: str) -> str:
         return self.name if lane == TRADES_LANE else f"{self.name}.{lane}"

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickbars.sources.files import Location, require_not_streamed
+from tickbars.sources.files import Location, require_not_streamed, require_partitioned
 from tickbars.sources.tables import partition_folders, read_parquet, read_partitions
 
 # Readers of the table skip folders whose names begin with an underscore.
@@ -31,7 +31,8 @@ def upsert(changes: DataFrame, path: str, partition: str, merge: Merge) -> None:
     """
     spark = changes.sparkSession
     table = Location(spark, path)
-    _require_partitioned(spark, table, partition)
+    require_not_streamed(spark, path)
+    require_partitioned(table, partition)
     for name in (table / _STAGING).names():
         _publish(spark, table / _STAGING / name, table, changes.schema, partition)
 
@@ -62,9 +63,3 @@ def _publish(
     writer = read_parquet(spark, str(stage), schema).write.partitionBy(partition)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(str(table))
     (stage / _PUBLISHED).touch()
-
-
-def _require_partitioned(spark: SparkSession, table: Location, partition: str) -> None:
-    require_not_streamed(spark, str(table))
-    if not all(name.startswith(f"{partition}=") for name in table.contents()):
-        raise ValueError(f"{table} is not partitioned by {partition}")

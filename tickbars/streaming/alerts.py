@@ -18,6 +18,7 @@ from tickbars.streaming.batches import (
     read_batch,
     read_earlier,
     save_state,
+    with_delivery,
 )
 from tickbars.streaming.runner import start_batches
 
@@ -56,7 +57,8 @@ def start_threshold_crossings(
     def log_crossings(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         alerting = load_state(spark, checkpoint, _ALERTING, batch_id)
-        append_batch(threshold_crossings(batch, alerting, threshold), log, batch_id)
+        crossings = threshold_crossings(with_delivery(batch, batch_id), alerting, threshold)
+        append_batch(crossings, log, batch_id)
         # Each event flips its symbol's state, so an odd number of flips leaves it alerting.
         flips = alerting.unionByName(read_batch(spark, log, _ALERTING, batch_id))
         still_alerting = flips.groupBy("symbol").count().where(F.col("count") % 2 == 1)
@@ -73,6 +75,6 @@ def start_rule_alerts(
     def notify(batch: DataFrame, batch_id: int) -> None:
         fired = read_earlier(batch.sparkSession, table, NOTIFICATION, batch_id)
         waiting = rules.join(fired, "rule_id", "anti")
-        append_batch(first_trade_matches(waiting, batch), table, batch_id)
+        append_batch(first_trade_matches(waiting, with_delivery(batch, batch_id)), table, batch_id)
 
     return start_batches(trades, notify, checkpoint, bounded, [table])

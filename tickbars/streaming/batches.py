@@ -12,6 +12,12 @@ from tickbars.sources.tables import empty_frame, read_if_present, read_parquet,
 _BATCH_PARTITION = "batch_id"
 
 
+def with_delivery(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Where the source names no ``delivery``, each batch is one."""
+    named = F.col("delivery") if "delivery" in batch.columns else F.lit(None)
+    return batch.withColumn("delivery", F.coalesce(named, F.lit(batch_id)).cast("int"))
+
+
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Append rows as the table's partition for this batch, replacing an earlier attempt."""
     rows.write.mode("overwrite").parquet(f"{table}/{_BATCH_PARTITION}={batch_id}")

@@ -12,34 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.numbers import order_key
-from tickbars.functions.times import interval, micros, micros_between, period_start, shifted
-from tickbars.operators.candles import ohlcv_of_candles, ohlcv_of_trades, timed_trades
+from tickbars.functions.times import micros, micros_between, period_start, shifted
+from tickbars.operators.candles import ohlcv_of_candles, ohlcv_of_trades, with_event_order
 from tickbars.operators.quality import clock_checks, first_failure
 from tickbars.streaming.batches import append_batch
+from tickbars.streaming.event_time import (
+    YEARS_AHEAD,
+    real_time,
+    stream_time,
+    time_window,
+    watermarked,
+    with_window_bounds,
+)
 from tickbars.streaming.runner import pin_parameters, start_appending, start_batches
 
 
-def watermarked(trades: DataFrame, delay: timedelta) -> DataFrame:
-    """The trades that have a time, under a watermark."""
-    return timed_trades(trades).withWatermark("timestamp", interval(delay))
-
-
-def with_window_bounds(windows: DataFrame) -> DataFrame:
-    """Replace the ``window`` struct by leading ``start_time`` and ``end_time`` columns."""
-    bounds = (F.col(f"window.{bound}").alias(f"{bound}_time") for bound in ("start", "end"))
-    return windows.select(*bounds, *windows.drop("window").columns)
-
-
 def _candle_windows(
     trades: DataFrame, width: timedelta, delay: timedelta, arrival_order: bool = False
 ) -> DataFrame:
-    order = F.col("seq") if arrival_order else order_key(F.unix_micros("timestamp"), "seq")
     return (
-        watermarked(trades, delay)
-        .withColumn("place", order)
-        .groupBy(F.window("timestamp", interval(width)), "symbol")
-        .agg(*ohlcv_of_trades(F.col("place")))
+        with_event_order(watermarked(trades, delay))
+        .groupBy(time_window(width), "symbol")
+        .agg(*ohlcv_of_trades(F.col("seq" if arrival_order else "place")))
     )
 
 
@@ -58,7 +52,8 @@ def start_candles(
     Candles open and close by event time, or by ``seq`` alone if ``arrival_order`` is set.
     ``tags`` are extra columns, such as a run number.
     """
-    pin_parameters(trades.sparkSession, checkpoint, width=width, arrival_order=arrival_order)
+    shape = {"width": width, "arrival_order": arrival_order, "years_ahead": YEARS_AHEAD}
+    pin_parameters(trades.sparkSession, checkpoint, **shape)
     candles = with_window_bounds(_candle_windows(trades, width, delay, arrival_order))
     return start_appending(candles.withColumns(dict(tags or {})), lake, checkpoint, bounded)
 
@@ -101,7 +96,8 @@ def start_chained_candles(
     narrowest = min(lakes)
     if any(width % narrowest for width in lakes):
         raise ValueError("every width must be a multiple of the narrowest")
-    pin_parameters(trades.sparkSession, checkpoint, widths=" ".join(map(str, sorted(lakes))))
+    widths = " ".join(map(str, sorted(lakes)))
+    pin_parameters(trades.sparkSession, checkpoint, widths=widths, years_ahead=YEARS_AHEAD)
     all_widths = with_window_bounds(_rolled_up(_candle_windows(trades, narrowest, delay), lakes))
 
     def write(candles: DataFrame, batch_id: int) -> None:
@@ -123,11 +119,11 @@ def _rolled_up(narrow: DataFrame, widths: Iterable[timedelta]) -> DataFrame:
     """
 
     def window(width: timedelta) -> Column:
-        start = period_start("part_start", width)
+        start = stream_time(period_start("part_start", width))
         return F.struct(start.alias("start"), shifted(start, width).alias("end"))
 
     return (
-        narrow.withColumn("part_start", F.col("window.start"))
+        narrow.withColumn("part_start", real_time("window.start"))
         .withColumn("window", F.explode(F.array(*map(window, widths))))
         # A column's metadata is what ties it to the watermark.
         .withMetadata("window", narrow.schema["window"].metadata)

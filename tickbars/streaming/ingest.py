@@ -1,10 +1,11 @@
 """From the captured feed to the trade topic, and from the topic to typed trades.
 
 Messages that fail to parse or convert go to the topic's dead letters with their reason, and the
-stream carries on. In a folder topic a record's offset is its ``message_id``.
+stream carries on. In a folder topic a record's offset is its ``message_id``, it counts as appended
+when its message was received, and its ``delivery`` is the number of the batch that published it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.defaults import CAPTURE_BOX, CHANNELS, PRODUCTS
 from tickbars.operators.feed import is_subscribed, judge_messages, parse_messages
 from tickbars.operators.wire import decode_trades, reject_value, trade_key, trade_value
+from tickbars.schemas import LONG, schema
+from tickbars.sources.files import Location
+from tickbars.sources.frames import numbered_frames
 from tickbars.sources.topic import REJECTS_LANE, TRADES_LANE, Topic
-from tickbars.streaming.runner import start, start_appending
+from tickbars.streaming.batches import load_state, save_state
+from tickbars.streaming.runner import start_appending, start_batches
+
+_FRAME_COUNT = schema(id=LONG)
 
 
 def start_ingestion(
@@ -30,28 +37,52 @@ def start_ingestion(
     The run is always bounded. It knows only the captures that exist when it starts, and would
     pass over the messages of later ones if it kept running.
     """
-    records = _records(judge_messages(messages, captures, box), F.col("outcome") == "published")
-    return _start_publishing(records, topic, checkpoint, bounded=True)
+
+    def records_of(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return _records(judge_messages(batch, captures, box), F.col("outcome") == "published")
+
+    return _start_publishing(messages, records_of, topic, checkpoint, bounded=True)
 
 
 def start_frame_ingestion(
-    messages: DataFrame,
+    frames: DataFrame,
     topic: Topic,
     checkpoint: str,
     products: Sequence[str] = PRODUCTS,
     channels: Sequence[str] = CHANNELS,
     bounded: bool = True,
 ) -> StreamingQuery:
-    """Publish the trades of one fixed subscription, from messages that belong to no capture."""
+    """Publish the trades of one fixed subscription from the stream of ``stream_frames``.
+
+    Frames are numbered from 0 in order of arrival, across files, batches and restarts.
+    """
     subscription = (F.lit(list(names)).cast("array<string>") for names in (products, channels))
-    records = _records(parse_messages(messages), F.col("is_trade") & is_subscribed(*subscription))
-    return _start_publishing(records, topic, checkpoint, bounded)
+    is_wanted = F.col("is_trade") & is_subscribed(*subscription)
+
+    def records_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        (first,) = load_state(spark, checkpoint, _FRAME_COUNT, batch_id).first() or (0,)
+        messages, following = numbered_frames(batch, first)
+        save_state(spark.range(following, following + 1, numPartitions=1), checkpoint, batch_id)
+        return _records(parse_messages(messages), is_wanted)
+
+    return _start_publishing(frames, records_of, topic, checkpoint, bounded)
 
 
 def _start_publishing(
-    records: DataFrame, topic: Topic, checkpoint: str, bounded: bool
+    source: DataFrame,
+    records_of: Callable[[DataFrame, int], DataFrame],
+    topic: Topic,
+    checkpoint: str,
+    bounded: bool,
 ) -> StreamingQuery:
-    return start(records.sparkSession, topic.sink(records), checkpoint, bounded, topic.folders)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic.deliver(records_of(batch, batch_id), batch_id)
+
+    # Readers may start before the first batch is published.
+    for folder in topic.folders:
+        Location(source.sparkSession, folder).make_folder()
+    return start_batches(source, publish, checkpoint, bounded, topic.folders)
 
 
 def _records(parsed: DataFrame, is_wanted: Column) -> DataFrame:
@@ -60,6 +91,7 @@ def _records(parsed: DataFrame, is_wanted: Column) -> DataFrame:
         F.col("message_id").alias("record_offset"),
         trade_key().alias("record_key"),
         F.when(is_reject, reject_value()).otherwise(trade_value()).alias("value"),
+        F.col("received_at").alias("appended_at"),
         F.when(is_reject, REJECTS_LANE).otherwise(TRADES_LANE).alias("lane"),
     )
 
@@ -67,5 +99,9 @@ def _records(parsed: DataFrame, is_wanted: Column) -> DataFrame:
 def start_decoding(
     records: DataFrame, table: str, checkpoint: str, bounded: bool = True
 ) -> StreamingQuery:
-    """Append every record of the topic to a table of typed trades, unreadable ones as nulls."""
-    return start_appending(decode_trades(records), table, checkpoint, bounded)
+    """Append every record of the topic to a table of typed trades, unreadable ones as nulls.
+
+    A trade was ``received_at`` the time at which its record was appended.
+    """
+    trades = decode_trades(records).withColumnRenamed("appended_at", "received_at")
+    return start_appending(trades, table, checkpoint, bounded)

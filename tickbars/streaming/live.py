@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import ALERT_THRESHOLD, CANDLE_WIDTH, MAX_CLOCK_LEAD
+from tickbars.functions.numbers import order_key
 from tickbars.functions.times import shifted
 from tickbars.operators.alerts import alert_status
 from tickbars.operators.candles import merge_candles, partial_candles
 from tickbars.operators.series import TRADE_ORDER, usable_trades
+from tickbars.plans.joins import same_key
 from tickbars.schemas import CANDLE, DOUBLE, LONG, TEXT, TIME, schema
-from tickbars.sources.lake import DATE_PARTITION, with_date_partition
+from tickbars.sources.lake import HOUR_PARTITION, hour_partition
 from tickbars.sources.upsert import upsert
+from tickbars.streaming.batches import with_delivery
 from tickbars.streaming.runner import pin_parameters, start_batches
 
 LIVE_CANDLE = schema(*CANDLE, trades=LONG, revisions=LONG)
@@ -34,14 +37,15 @@ def start_live_candles(
 ) -> StreamingQuery:
     """Keep every candle current, unfinished ones too, however late its trades arrive.
 
-    No candle is ever final, so the table holds the state and each batch is merged into it.
+    No candle is ever final, so the table holds the state. It has a folder per hour, and a batch is
+    merged into only the hours that it touches.
     ``revisions`` counts the deliveries that brought trades. Candles remember the last batch that
     they took in, and an upsert ends up whole or not at all, so a replayed batch is recognised.
     """
     pin_parameters(trades.sparkSession, checkpoint, width=width)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        pieces = partial_candles(batch, width, by=["delivery"]).select(
+        pieces = partial_candles(with_delivery(batch, batch_id), width, by=["delivery"]).select(
             *CANDLE.names,
             "trades",
             F.lit(1).cast("long").alias("revisions"),
@@ -49,9 +53,9 @@ def start_live_candles(
             "last_trade",
             F.array("delivery").alias("deliveries"),
             F.lit(batch_id).cast("long").alias("last_batch"),
+            hour_partition("start_time"),
         )
-        merge = partial(_with_new_pieces, batch_id=batch_id)
-        upsert(with_date_partition(pieces), table, DATE_PARTITION, merge)
+        upsert(pieces, table, HOUR_PARTITION, partial(_with_new_pieces, batch_id=batch_id))
 
     return start_batches(trades, revise, checkpoint, bounded, [table])
 
@@ -60,8 +64,9 @@ def _with_new_pieces(stored: DataFrame, pieces: DataFrame, batch_id: int) -> Dat
     """The stored candles with a batch's pieces merged in, unless they already are."""
     already_merged = stored.agg(F.count_if(F.col("last_batch") == batch_id)).scalar() > 0
     deliveries = F.array_distinct(F.flatten(F.collect_set("deliveries")))
+    is_touched = same_key(stored, pieces, ["symbol", "start_time"])
     merged = merge_candles(
-        stored.unionByName(pieces.where(~already_merged)),
+        stored.join(pieces, is_touched, "semi").unionByName(pieces.where(~already_merged)),
         F.sum("trades").alias("trades"),
         F.min("first_trade").alias("first_trade"),
         F.max("last_trade").alias("last_trade"),
@@ -69,7 +74,8 @@ def _with_new_pieces(stored: DataFrame, pieces: DataFrame, batch_id: int) -> Dat
         deliveries.alias("deliveries"),
         F.size(deliveries).cast("long").alias("revisions"),
     )
-    return with_date_partition(merged)
+    untouched = stored.join(pieces, is_touched, "anti")
+    return untouched.unionByName(merged.select("*", hour_partition("start_time")))
 
 
 def start_price_board(
@@ -90,11 +96,13 @@ def start_price_board(
     group = F.pmod(F.xxhash64("symbol"), F.lit(symbol_groups)).alias(_BOARD_PARTITION)
 
     def board(rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_time", "last_seq", "last_price"))
         return (
-            rows.groupBy("symbol")
-            .agg(latest.alias("latest"), F.max("max_price").alias("max_price"))
-            .select("symbol", "latest.*", "max_price")
+            rows.withColumn("place", order_key(F.unix_micros("last_time"), "last_seq"))
+            .groupBy("symbol")
+            .agg(
+                *(F.max_by(name, "place").alias(name) for name in ("last_seq", "last_price")),
+                *(F.max(name).alias(name) for name in ("last_time", "max_price")),
+            )
             .withColumn("status", alert_status(F.col("max_price"), threshold))
             .select(*BOARD.names, group)
         )

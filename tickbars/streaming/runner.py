@@ -10,8 +10,9 @@ from urllib.parse import parse_qsl, urlencode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickbars.session import is_local, session_defaults
+from tickbars.session import session_defaults
 from tickbars.sources.files import Location
+from tickbars.streaming.event_time import real_time_text
 from tickbars.workspace import scratch_scope
 
 _POLL_SECONDS = 1
@@ -24,16 +25,6 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# For a checkpoint on a local or mounted disk. There Hadoop already checksums every file, and the
-# default manager starts several processes for each rename, which takes longer than a small batch.
-_MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def start(
     spark: SparkSession,
@@ -52,21 +43,10 @@ def start(
             if Location(spark, output).contents():
                 raise ValueError(f"{output} holds data that {checkpoint} has no record of")
     writer = writer.option("checkpointLocation", checkpoint)
-    with _starting, session_defaults(spark, _stream_settings(spark, checkpoint)):
+    with _starting, session_defaults(spark, _STREAM_SETTINGS):
         return (writer.trigger(availableNow=True) if bounded else writer).start()
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    """What a stream runs with unless the user has chosen otherwise. No result depends on it."""
-    settings = dict(_STREAM_SETTINGS)
-    if Location(spark, checkpoint).is_mounted():
-        settings |= _MOUNTED_CHECKPOINT_SETTINGS
-    if is_local(spark):
-        # State partitions are never coalesced, and each of the default 200 commits its own file.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
-
-
 def pin_parameters(spark: SparkSession, checkpoint: str, **parameters: object) -> None:
     """Note the parameters that a stream's state depends on, and refuse to resume with others.
 
@@ -136,9 +116,10 @@ def progress_of(query: StreamingQuery) -> Progress:
     # An idle stream reports too, without having run a batch.
     batches = [report for report in query.recentProgress if "addBatch" in report.durationMs]
     states = [state for batch in batches for state in batch.stateOperators]
+    watermark = batches[-1].eventTime.get("watermark") if batches else None
     return Progress(
         batches=len(batches),
         rows_read=sum(batch.numInputRows for batch in batches),
         dropped_as_late=sum(state.numRowsDroppedByWatermark for state in states),
-        watermark=batches[-1].eventTime.get("watermark") if batches else None,
+        watermark=watermark and real_time_text(watermark),
     )

@@ -1,25 +1,29 @@
 """Streams that keep what the candle stream loses, or leave out what it repeats."""
 
+import operator
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars.defaults import CANDLE_WIDTH, WATERMARK_DELAY
-from tickbars.functions.times import SECOND, period_number, utc_date
+from tickbars.functions.numbers import order_key
+from tickbars.functions.times import SECOND, period_number
 from tickbars.operators.lateness import delivery_fronts, delivery_watermarks, late_trades
 from tickbars.operators.series import ARRIVAL_ORDER
 from tickbars.plans.joins import lookup_join
 from tickbars.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
-from tickbars.sources.lake import DATE_PARTITION
-from tickbars.sources.tables import partition_folders
+from tickbars.sources.files import Location, require_partitioned
+from tickbars.sources.lake import HOUR_PARTITION, hour_partition
 from tickbars.streaming.batches import (
     append_batch,
     append_batch_by,
     load_state,
     read_earlier,
     save_state,
+    with_delivery,
 )
 from tickbars.streaming.runner import start_batches
 
@@ -38,9 +42,11 @@ DISTINCT_TRADE = schema(
 
 _FRONT = schema(delivery=INT, front=TIME)
 
-# The time comes first because it tells trades apart soonest when they are sorted.
 _SAME_TRADE = ("timestamp", "symbol", "price", "volume")
 
+# A scan is told of at most so many stretches of time in which a batch has no trade.
+_SKIPPED_GAPS = 32
+
 
 def start_late_trades(
     trades: DataFrame,
@@ -53,11 +59,12 @@ def start_late_trades(
     """Append the trades that a candle stream, run once per ``delivery``, drops as too late.
 
     Spark only counts such rows. This job follows the same watermark, from the latest event time
-    of each delivery, and keeps the rows themselves.
+    of each delivery, and keeps the rows themselves. Without deliveries, run it whenever the candle
+    stream runs, so that both see the same batches.
     """
 
     def keep_late(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = with_delivery(batch, batch_id).persist()
         try:
             known = load_state(batch.sparkSession, checkpoint, _FRONT, batch_id)
             arrived = batch.select("delivery", F.col("timestamp").alias("front"))
@@ -77,33 +84,56 @@ def start_distinct_trades(
     """Append only the first to arrive of all trades with the same symbol, time, price and volume.
 
     Copies may be any distance apart, so a state store would have to hold every trade for ever.
-    The table itself is the memory instead, and only the stored trades of the seconds that a batch
-    touches are shuffled with it.
+    The table itself is the memory instead. A batch opens only the hours that it touches, skips
+    their row groups outside its own times, and is shuffled only with trades of its own seconds.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where(F.col("timestamp").isNotNull()).select(*DISTINCT_TRADE.names)
-        date = utc_date("timestamp").alias(DATE_PARTITION)
-        dates = partition_folders(timed.select(date), DATE_PARTITION)
-        stored = read_earlier(batch.sparkSession, table, DISTINCT_TRADE, batch_id, dates)
-        new = _first_copies(timed, _in_seconds_of(timed, stored))
-        append_batch_by(new.select("*", date), DATE_PARTITION, table, batch_id)
-
+        delivered = with_delivery(batch, batch_id).select(*DISTINCT_TRADE.names)
+        timed = delivered.where(F.col("timestamp").isNotNull())
+        hours, in_range = _times_of(timed)
+        stored = read_earlier(batch.sparkSession, table, DISTINCT_TRADE, batch_id, hours)
+        new = _first_copies(timed, _in_seconds_of(timed, stored.where(in_range)))
+        by_hour = new.select("*", hour_partition("timestamp"))
+        append_batch_by(by_hour, HOUR_PARTITION, table, batch_id)
+
+    require_partitioned(Location(trades.sparkSession, table), HOUR_PARTITION)
     return start_batches(trades, append_new, checkpoint, bounded, [table])
 
 
+def _times_of(trades: DataFrame) -> tuple[list[str], Column]:
+    """The folders of the trades' hours, and a filter that holds for all their times."""
+    instant, time = F.unix_micros("timestamp"), F.col("timestamp")
+    by_hour = trades.groupBy(hour_partition("timestamp"))
+    hours = by_hour.agg(F.min(instant), F.max(instant)).collect()
+    if not hours:
+        return [], F.lit(False)
+
+    def at(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros))
+
+    firsts, lasts = zip(*sorted(hour[1:] for hour in hours))
+    gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]
+    outside_gaps = ((time <= at(start)) | (time >= at(end)) for start, end in gaps)
+    in_range = reduce(operator.and_, outside_gaps, time.between(at(firsts[0]), at(lasts[-1])))
+    return [f"{HOUR_PARTITION}={hour[0]}" for hour in hours], in_range
+
+
 def _first_copies(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first copy of each arrived trade that was not seen before, in a single aggregation."""
+    """The first copy of each arrived trade that was not seen before, in one hash aggregation."""
     # Grouping turns -0.0 into 0.0, so the numbers are taken from the row and not from the key.
-    first = F.min(F.struct("is_new", *ARRIVAL_ORDER, "price", "volume"))
+    of_first = {name: f"first_{name}" for name in ("seq", "price", "volume")}
     return (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(seen.withColumn("is_new", F.lit(False)))
+        arrived.withColumn("place", order_key(*ARRIVAL_ORDER))
+        .unionByName(seen.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
         .groupBy(*_SAME_TRADE)
-        .agg(first.alias("first"))
-        .where("first.is_new")
-        .select("symbol", "timestamp", "first.*")
-        .select(*DISTINCT_TRADE.names)
+        .agg(
+            F.count("is_seen").alias("seen"),
+            F.min("delivery").alias("delivery"),
+            *(F.min_by(name, "place").alias(alias) for name, alias in of_first.items()),
+        )
+        .where(F.col("seen") == 0)
+        .select(*(F.col(of_first.get(name, name)).alias(name) for name in DISTINCT_TRADE.names))
     )
 
 

@@ -9,7 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickbars.defaults import WATERMARK_DELAY
 from tickbars.functions.times import MINUTE, interval
 from tickbars.schemas import DOUBLE, FLAG, LONG, TEXT, TIME, schema
-from tickbars.streaming.candles import watermarked, with_window_bounds
+from tickbars.streaming.event_time import (
+    YEARS_AHEAD,
+    real_time,
+    time_window,
+    watermarked,
+    with_window_bounds,
+)
 from tickbars.streaming.runner import pin_parameters, start_appending
 
 PRICE_RANGE = schema(
@@ -43,11 +49,12 @@ def start_sliding_ranges(
     bounded: bool = True,
 ) -> StreamingQuery:
     """Each symbol's price range per window; volatile if high is above ``ratio`` times low."""
-    pin_parameters(trades.sparkSession, checkpoint, length=length, slide=slide)
+    shape = {"length": length, "slide": slide, "years_ahead": YEARS_AHEAD}
+    pin_parameters(trades.sparkSession, checkpoint, **shape)
     price = F.when(F.col("price") > 0, F.col("price"))
     ranges = (
         watermarked(trades, delay)
-        .groupBy(F.window("timestamp", interval(length), interval(slide)), "symbol")
+        .groupBy(time_window(length, slide), "symbol")
         .agg(F.count("*").alias("trades"), F.max(price).alias("high"), F.min(price).alias("low"))
         .withColumn("is_volatile", (F.col("high") > ratio * F.col("low")).eqNullSafe(True))
     )
@@ -63,13 +70,13 @@ def start_trading_sessions(
     bounded: bool = True,
 ) -> StreamingQuery:
     """Each symbol's spells of trading. A pause longer than ``silence`` begins a new one."""
-    pin_parameters(trades.sparkSession, checkpoint, silence=silence)
+    pin_parameters(trades.sparkSession, checkpoint, silence=silence, years_ahead=YEARS_AHEAD)
     sessions = (
         watermarked(trades, delay)
         .groupBy("symbol", F.session_window("timestamp", interval(silence)))
         .agg(
-            F.col("session_window.start").alias("session_start"),
-            F.col("session_window.end").alias("session_end"),
+            real_time("session_window.start").alias("session_start"),
+            real_time("session_window.end").alias("session_end"),
             F.count("*").alias("trades"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
