@@ -7,6 +7,7 @@ further columns are treated as each operator says.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickbars.llm.command import run_command
 from tickbars.llm.corpus import read_corpus_table
 from tickbars.llm.decontamination import drop_contaminated
 from tickbars.llm.jaccard_join import drop_near_duplicates
@@ -56,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_command({"pipeline": run})

@@ -5,6 +5,9 @@ from sentencepiece import SentencePieceProcessor
 import corpus_pipeline
 from tests.llm.support import DOCUMENT, ITEM, document, prose, vocabulary_file, words
 from tests.support import records, write_file
+from tickbars.llm import queries
+from tickbars.llm.command import run_command
+from tickbars.session import session_setting
 from tickbars.workspace import materialize
 
 
@@ -45,3 +48,11 @@ def test_awkward_and_empty_tables_pass_through_all_stages(spark, corpora):
     ids = [row["doc_id"] for row in encoded]
     assert len(ids) == len(set(ids)) > 30 and all(row["round_trip"] for row in encoded)
     assert corpus_pipeline.run(spark, corpora["empty"].folder).isEmpty()
+
+
+def test_the_command_stores_the_result_of_the_named_job(spark, awkward, tmp_path):
+    jobs = {"pipeline": corpus_pipeline.run, "leaks": queries.benchmark_contamination}
+    # The command sets the time zone of the session, which the other tests share.
+    with session_setting(spark, "spark.sql.session.timeZone", "UTC"):
+        run_command(jobs, ["leaks", awkward.folder, f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(awkward.texts)
