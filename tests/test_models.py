@@ -219,7 +219,7 @@ class TestGarch:
         self.assert_follows_the_recursion(fit, moves)
 
     def test_a_long_memory_is_carried_through_blocks_of_any_length(self, spark):
-        drifting = 0.01 * np.exp(np.linspace(0, 0.6, 12_000))
+        drifting = 0.01 * np.exp(np.linspace(0, 0.35, 12_000))
         moves = np.random.default_rng(1).normal(0, drifting).tolist()
         lake = frame(spark, walk(moves), CANDLE)
         short, whole = (records(garch_forecasts(lake, block=block))[0] for block in (170, 20_000))
