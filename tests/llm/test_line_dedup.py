@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_native, counted_rows, documents_of
 from tests.support import assert_rows, frame, records
-from tickbars.llm import line_dedup, queries
+from tickbars.llm import line_dedup, queries, segments
 from tickbars.llm.edit_distance import edit_distance
 from tickbars.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from tickbars.schemas import TEXT, schema
@@ -81,6 +81,27 @@ def test_finds_edits_at_any_place_and_length_in_sliced_buckets(spark, monkeypatc
     assert_rows(deduplicate_lines(documents_of(spark, texts), max_edits, 16), expected)
 
 
+def test_crowded_buckets_are_split_without_losing_a_repeat(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_CROWD", 20)
+    generator, lines = random.Random(0), []
+    templates = ["posted in the forum of the month by {} on Monday", "{0} has the same middle {0}"]
+    for length in [*range(40)] * 4:
+        filler = "".join(generator.choices("abcdé", k=length))
+        variants = (mutated(generator, filler, generator.randint(0, 3), "ab") for _ in range(3))
+        lines += [template.format(variant) for variant in variants for template in templates]
+    lines += [mutated(generator, lines[200], generator.randint(1, 4), "xy") for _ in range(150)]
+    generator.shuffle(lines)
+    texts = ["\n".join(lines[n::40]) for n in range(40)]
+    assert_rows(deduplicate_lines(documents_of(spark, texts)), line_by_line(dict(enumerate(texts))))
+
+
+def test_lines_of_one_template_share_no_bucket_once_it_is_cut_off(spark):
+    line = F.concat(F.lit("a very long opening that all lines share " * 3), F.md5(F.bin("id")))
+    lines = spark.range(5000).select("id", F.lit(0), F.lit(0), line)
+    probed = segments.with_probes(lines.toDF("doc_id", "line_no", "parity", "line"), 2)
+    assert segments.split_crowds(segments.shared_probes(probed)[1], 2).isEmpty()
+
+
 def test_documents_keep_their_other_columns_and_go_when_no_line_is_left(awkward):
     outcomes = zip(counted_rows(awkward.rows), line_by_line(awkward.texts))
     expected = [

@@ -27,24 +27,29 @@ def edit_distance(left: Column, right: Column, limit: int) -> Column:
     return F.when(F.abs(F.length(left) - F.length(right)) <= limit, distance).otherwise(limit + 1)
 
 
-def _reversed_remainders(texts: Column) -> Column:
-    """Both texts without their common prefix, reversed. Done twice, it strips both ends."""
+def common_prefix_length(left: Column, right: Column) -> Column:
+    """How many code points two texts open with alike, by a binary search on whole substrings."""
 
-    def prefix_length(shorter: Column) -> Column:
+    def search(shorter: Column) -> Column:
         def extend(known: Column, power: Column) -> Column:
             step = F.pow(F.lit(2), power).cast("int")
-            agree = texts.left.substr(known + 1, step) == texts.right.substr(known + 1, step)
+            agree = left.substr(known + 1, step) == right.substr(known + 1, step)
             return F.when((step <= shorter - known) & agree, known + step).otherwise(known)
 
         powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0), F.lit(-1))
         return F.aggregate(powers, F.lit(0), extend)
 
+    return let(F.least(F.length(left), F.length(right)), search)
+
+
+def _reversed_remainders(texts: Column) -> Column:
+    """Both texts without their common prefix, reversed. Done twice, it strips both ends."""
+
     def remainders(common: Column) -> Column:
         sides = ("left", "right")
         return F.struct(*(F.reverse(F.substr(texts[s], common + 1)).alias(s) for s in sides))
 
-    shorter = F.least(F.length(texts.left), F.length(texts.right))
-    return let(let(shorter, prefix_length), remainders)
+    return let(common_prefix_length(texts.left, texts.right), remainders)
 
 
 def _code_points(text: Column) -> Column:

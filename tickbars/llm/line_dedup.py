@@ -1,9 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus exactly or within a few edits.
 
-Near repeats are found by a segment-partition join (Li et al., "Pass-Join", 2011). A line is split
-into ``max_edits + 1`` segments, of which any close line must hold one unchanged and nearly in
-place. Segments and probes travel as hashes; only lines that share one are fetched and compared.
-Everything is a DataFrame function.
+Near repeats are found by the segment-partition join of ``segments``. Its probes travel as hashes;
+only lines that share one are fetched and compared. Everything is a DataFrame function.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,14 +10,15 @@ from pyspark.sql import functions as F
 from tickbars.llm.columns import WORD, fingerprint, let, quoted
 from tickbars.llm.corpus import document_texts, one_row_per_id
 from tickbars.llm.edit_distance import edit_distance
+from tickbars.llm.segments import shared_probes, split_crowds, with_probes
 from tickbars.session import shuffle_partitions
 from tickbars.workspace import materialize
 
-# The probes of a busier segment are dealt out to several tasks.
+# The probes of a larger bucket are dealt out to several tasks.
 _PROBES_PER_TASK = 512
 
-# Segment widths are multiples of a step, so that lines of nearly equal length share an index.
-_WIDTH_STEP, _WIDE_FROM, _WIDE_STEP = 4, 64, 16
+# Shorter segments would put unrelated lines into one bucket.
+_MIN_SEGMENT = 4
 
 
 def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_chars: int = 36) -> DataFrame:
@@ -32,11 +31,16 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_chars: int =
     Blank lines always stay and are not counted. A null text is empty, texts of any length are read
     whole, other columns are ignored, and ids follow ``corpus.one_row_per_id``.
     """
-    if min_chars < _WIDTH_STEP * (max_edits + 1):
-        raise ValueError(f"min_chars must allow {_WIDTH_STEP} code points for each segment")
+    if min_chars < _MIN_SEGMENT * (max_edits + 1):
+        raise ValueError(f"min_chars must allow {_MIN_SEGMENT} code points for each segment")
     texts = document_texts(documents)
     firsts = materialize(_first_occurrences(texts, max_edits, min_chars))
-    near = _near_repeats(_with_lines(_shared_probes(firsts), texts), max_edits)
+    usual, crowded = shared_probes(firsts)
+    probes = _with_lines(usual, texts)
+    if crowded is not None:
+        crowds = _with_lines(crowded, texts.join(crowded, "doc_id", "left_semi"))
+        probes = probes.unionByName(split_crowds(crowds, max_edits))
+    near = _near_repeats(probes, max_edits)
     judged = texts.join(_line_numbers(firsts, "firsts"), "doc_id", "left").join(
         _line_numbers(near, "near"), "doc_id", "left"
     )
@@ -61,65 +65,24 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 2, min_chars: int
 
 def _first_occurrences(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``doc_id`` and ``line_no`` of each distinct line's first occurrence, and its ``probes``."""
-    line, length = F.col("line"), F.col("length")
-    width, narrower, wider = (
-        _segment_width(length + edits, max_edits) for edits in (0, -max_edits, max_edits)
-    )
-    other_width = F.when(wider != width, wider).when(narrower != width, narrower)
-    own, other = (_probes(line, length, F.col(w), max_edits) for w in ("width", "other_width"))
-    probes = F.when(F.col("other_width").isNull(), own).otherwise(F.concat(own, other))
-    occurrence = F.struct("doc_id", "line_no", F.when(length >= min_chars, probes).alias("probes"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    probes = F.when(F.col("length") >= min_chars, F.col("probes"))
+    occurrence = F.struct("doc_id", "line_no", probes.alias("probes"))
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(line.rlike(WORD))
-        .withColumn("length", F.length(line))
-        .withColumns({"width": width, "other_width": other_width})
-        .select(fingerprint(line).alias("content"), occurrence.alias("occurrence"))
+        with_probes(lines.where(F.col("line").rlike(WORD)), max_edits)
+        .select(fingerprint("line").alias("content"), occurrence.alias("occurrence"))
         .groupBy("content.high", "content.low")
         .agg(F.min("occurrence").alias("first"))
         .select("first.*")
     )
 
 
-def _segment_width(length: Column, max_edits: int) -> Column:
-    even = (length / (max_edits + 1)).cast("int")
-    return even - even % F.when(even < _WIDE_FROM, _WIDTH_STEP).otherwise(_WIDE_STEP)
-
-
-def _probes(line: Column, length: Column, width: Column, max_edits: int) -> Column:
-    """Hashes of all substrings that could be a close line's segment, the line's own ones first.
-
-    Some segment ``i`` is intact with at most ``i`` edits before it and ``max_edits - i`` after it.
-    Measured from the nearer end of the line, it has moved by no more than that.
-    """
-    segments, moved = [], []
-    for before in range(max_edits + 1):
-        after = max_edits - before
-        start = before * width if before <= after else length - (after + 1) * width
-        reach = min(before, after)
-        for shift in range(-reach, reach + 1):
-            probe = F.xxhash64(F.lit(before), width, line.substr(start + (shift + 1), width))
-            (moved if shift else segments).append(probe)
-    return F.array(*segments, *moved)
-
-
-def _shared_probes(firsts: DataFrame) -> DataFrame:
-    """The probes that occur more than once, with the number of ``slices`` to deal each over."""
-    probes = firsts.select("doc_id", "line_no", F.posexplode("probes").alias("probe_no", "probe"))
-    most = shuffle_partitions(firsts.sparkSession)
-    slices = F.least(F.ceil(F.col("count") / _PROBES_PER_TASK), F.lit(most)).cast("int")
-    shared = probes.groupBy("probe").count().where(F.col("count") > 1)
-    # Adaptive execution splits a hot key in a join with a table, but not with an aggregation.
-    stored = materialize(shared.select("probe", slices.alias("slices")))
-    return probes.join(stored.hint("shuffle_hash"), "probe")
-
-
 def _with_lines(probes: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to each probe its ``line``, the line's ``length`` and its ``parity``."""
     per_line = (
         probes.repartition("doc_id")
         .groupBy("doc_id", "line_no")
-        .agg(F.collect_list(F.struct("probe", "probe_no", "slices")).alias("probes"))
+        .agg(F.collect_list(F.struct("probe", "probe_no", "size")).alias("probes"))
     )
     wanted = per_line.groupBy("doc_id").agg(
         F.collect_list(F.struct("line_no", "probes")).alias("wanted")
@@ -151,9 +114,11 @@ def _near_repeats(probes: DataFrame, max_edits: int) -> DataFrame:
 
     The semi-join stops at a probe's first match, and never makes rows of the pairs that it tries.
     """
-    later = probes.withColumn("slice", F.pmod(F.hash("doc_id", "line_no"), "slices")).alias("later")
+    most = shuffle_partitions(probes.sparkSession)
+    slices = F.least(F.ceil(F.col("size") / _PROBES_PER_TASK), F.lit(most)).cast("int")
+    later = probes.withColumn("slice", F.pmod(F.hash("doc_id", "line_no"), slices)).alias("later")
     index = (
-        probes.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        probes.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         .where(F.col("probe_no") <= max_edits)
         .alias("index")
     )
