@@ -6,6 +6,7 @@ import pytest
 from tests.llm.support import counted_rows, vocabulary_file
 from tests.llm.test_token_files import library_ids
 from tests.support import assert_rows, frame
+from tickbars.llm import queries
 from tickbars.llm.token_ledger import TokenLedger, count_tokens, tokenizer_version
 from tickbars.schemas import LONG, TEXT, schema
 from tickbars.sources.files import Location
@@ -35,6 +36,11 @@ def test_totals_of_two_tokenizers_match_the_library(spark, corpus, tmp_path):
     assert_rows(ledger.totals(), recounted(expected))
 
 
+def test_the_ready_made_totals_cover_every_document(spark, awkward):
+    totals = queries.token_totals(spark, awkward.folder).groupBy().sum("n_docs", "n_tokens")
+    assert_rows(totals, [(len(awkward.texts), sum(map(len, library_ids(awkward.texts.values()))))])
+
+
 def test_any_history_of_changes_ends_at_a_recount(spark, tmp_path):
     generator, standing = random.Random(0), {}
     for batch in range(4):

@@ -14,6 +14,7 @@ from tickbars.llm.quality import judge_quality
 from tickbars.llm.sentence_pieces import SentencePieces
 from tickbars.llm.substring_dedup import remove_repeated_passages
 from tickbars.llm.token_files import read_token_files, write_token_files
+from tickbars.llm.token_ledger import TokenLedger, count_tokens
 from tickbars.workspace import new_folder
 
 
@@ -79,3 +80,10 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer version, booked in a new ledger."""
+    ledger = TokenLedger(spark, new_folder(spark, "token-ledger"))
+    ledger.commit("documents", count_tokens(read_corpus_table(spark, data_dir, "documents")))
+    return ledger.totals()
