@@ -3,7 +3,7 @@
 Each symbol is a unit vector over all minutes, with 0 where it has no return. The factors are the
 leading eigenvectors of the matrix of their dot products, which is never formed. The returns are
 stored once in tiles by time, and a restarted block Krylov iteration multiplies them by a few
-vectors in one pass per round.
+vectors in one pass per step.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,7 +30,7 @@ _RESIDUAL = 1e-5
 _BLOCK_VECTORS = 32
 _BLOCKS_BEFORE_RESTART = 6
 
-# One block of vectors is broadcast in each round. This allows half a million symbols.
+# One block of vectors is broadcast for each pass. This allows half a million symbols.
 _MAX_BLOCK_BYTES = 128 << 20
 
 # A tile spans so many minutes that it has at most this many returns.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickbars.defaults import CAPTURE_BOX, CHANNELS
 from tickbars.functions.json_text import ANY_OBJECT, member, with_json_object
+from tickbars.functions.numbers import order_key
 from tickbars.functions.times import parse_iso_time, shifted
 from tickbars.operators.feed import OUTCOMES, judge_messages, parse_messages, with_fields
 from tickbars.plans.scans import max_before, scan
@@ -95,20 +96,13 @@ def distinct_trades(messages: DataFrame) -> DataFrame:
     heard = parse_messages(messages, ["trade_id"]).withColumn(
         "trade_id", F.col("trade_id").try_cast("bigint")
     )
-    first = F.min(F.struct("received_at", "message_id", "price", "volume", "timestamp"))
+    fields = ("message_id", "price", "volume", "timestamp")
+    arrival = order_key(F.unix_micros("received_at"), "message_id")
     return (
         heard.dropna(subset=["symbol", "trade_id", "price", "volume"])
-        .groupBy("trade_id", "symbol")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select(
-            "symbol",
-            "trade_id",
-            "first.message_id",
-            "first.price",
-            "first.volume",
-            parse_iso_time(F.col("first.timestamp")).alias("timestamp"),
-            "copies",
-        )
+        .withColumns({"timestamp": parse_iso_time(F.col("timestamp")), "arrival": arrival})
+        .groupBy("symbol", "trade_id")
+        .agg(*(F.min_by(n, "arrival").alias(n) for n in fields), F.count("*").alias("copies"))
     )
 
 

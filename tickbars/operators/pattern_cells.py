@@ -17,8 +17,8 @@ BUNDLE = """
 
 _BUNDLE_PATTERNS = 2500
 _CELL_PATTERNS = 12
-_CLUSTERING_ROUNDS = 3
-_TIGHTENING_ROUNDS = 6
+_CLUSTERING_STEPS = 3
+_TIGHTENING_STEPS = 6
 
 # An arc cosine near 1 is only good to about this many radians.
 _ROUNDING = 1e-7
@@ -59,7 +59,7 @@ def _cells(shapes: np.ndarray) -> tuple[np.ndarray, ...]:
         return sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
     centres = shapes[::_CELL_PATTERNS]
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         cells = (shapes @ centres.T).argmax(axis=1)
         order = np.argsort(cells)
         used, starts, cells = np.unique(cells[order], return_index=True, return_inverse=True)
@@ -67,7 +67,7 @@ def _cells(shapes: np.ndarray) -> tuple[np.ndarray, ...]:
 
     # Ever more weight on the furthest patterns draws a centre to that of the smallest ball.
     members, weights = shapes[order], np.ones(len(shapes))
-    for _ in range(_TIGHTENING_ROUNDS):
+    for _ in range(_TIGHTENING_STEPS):
         weights *= 1 + _ROUNDING - (members * centres[cells]).sum(axis=1)
         weights /= np.add.reduceat(weights, starts)[cells]
         centres = moved(centres, members * weights[:, None])

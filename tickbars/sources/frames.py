@@ -18,7 +18,8 @@ _BLOCK = ["file", "block"]
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """All frames as ``message_id``, ``received_at`` and ``value``."""
-    return numbered_frames(_located(spark.read.text(path)))[0]
+    # Unlike a batch of a stream, a scan may be cut into other blocks each time that it is planned.
+    return _numbered(materialize(_counted(_located(spark.read.text(path)))), 0)[0]
 
 
 def stream_frames(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -31,7 +32,15 @@ def numbered_frames(frames: DataFrame, first: int = 0) -> tuple[DataFrame, int]:
 
     Only one count per block is shuffled. ``received_at`` is when the frame's file was written.
     """
-    lines = frames.withColumn("line", F.monotonically_increasing_id())
+    return _numbered(_counted(frames), first)
+
+
+def _counted(frames: DataFrame) -> DataFrame:
+    """Add a ``line`` number that counts up by one within each block."""
+    return frames.withColumn("line", F.monotonically_increasing_id())
+
+
+def _numbered(lines: DataFrame, first: int) -> tuple[DataFrame, int]:
     counts = lines.groupBy(*_BLOCK).agg(F.min("line").alias("line"), F.count("*").alias("lines"))
     end = first + F.sum("lines").over(Window.orderBy(*_BLOCK))
     shift = end - F.col("lines") - F.col("line")
