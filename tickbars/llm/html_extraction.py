@@ -191,7 +191,7 @@ def _nested_classes(parsed: DataFrame, tokens: DataFrame) -> DataFrame:
 def nest(sequence: list[int], class_of: dict[int, int]) -> set[tuple[int, int, int, bool]]:
     """How the classes lie in one page: (class, hash of its order, parent token, whether intact).
 
-    A class is intact if its tokens repeat in one order, and each round of them ends before the
+    A class is intact if its tokens repeat in one order, and each run of them ends before the
     class around it goes on. The parent is the last token of that class, or 0 at the root.
     """
     sequence = [token for token in sequence if token in class_of]
