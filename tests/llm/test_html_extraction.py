@@ -135,6 +135,7 @@ def test_classes_that_cross_or_change_their_order_are_not_intact(sequence, intac
         ("<div>one<br> <br>two<br>lines</div>", ["one", "two lines"]),
         ("<h2>t</h2><div><div class=s><p>a</div><div class=s><p>bb</div></div>", ["t", "a", "bb"]),
         ("<div><h1>t</h1><p>the story</div><div><p>a longer remark</div>", ["t", "the story"]),
+        ('<p class="siteHeader">no<p id=ad300>no<p class="c3ad7">yes', ["yes"]),
         ("<nav>only a menu</nav>", []),
     ],
 )
@@ -142,7 +143,8 @@ def test_markup_becomes_plain_blocks(source, blocks):
     assert text_of(source) == blocks
 
 
-def test_hostile_markup_takes_linear_time():
+def test_hostile_markup_is_read_in_linear_time():
+    assert text_of(f"&#{'9' * 5000}; &#{'0' * 5000}65;") == ["\ufffd A"]
     assert text_of("<div>" * 20_000 + "deep" + "</span></p>" * 20_000) == ["deep"]
     assert text_of("text" + "<a x='" * 50_000) == ["text"]
     assert text_of("text" + "<script " * 50_000) == ["text"]

@@ -15,11 +15,11 @@ from tickbars.llm.markup import HEADINGS, PROSE, Block, Element, Page
 # Elements, and words of a class, id or ARIA role, by which authors mark what surrounds an article.
 _FURNITURE_ELEMENTS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_LABEL = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!no-)(?<!with-)"
-    r"(?:ads?|advert[a-z]*|alert|aside|banner|breadcrumbs?|comments?|complementary|consent"
-    r"|contentinfo|cookies?|dialog|foot(?:er)?|header|hidden(?!-)|masthead|menu|modal"
-    r"|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo|related|repl(?:y|ies)|share"
-    r"|side(?:bar)?|social|sponsor(?:ed)?|subscribe|widget)(?![a-z])"
+    r"(?<![a-z0-9])(?<!has-)(?<!no-)(?<!with-)"
+    r"(?:(?:advert|breadcrumb|cookie|footer|newsletter|sidebar)[a-z]*"
+    r"|ads?|alert|aside|banner|comments?|complementary|consent|contentinfo|dialog|foot|header"
+    r"|hidden(?!-)|masthead|menu|modal|nav(?:bar|igation)?|notices?|pagination|popup|promo|related"
+    r"|repl(?:y|ies)|share|side|social|sponsor(?:ed)?|subscribe|widget)\d*(?![a-z0-9])"
 )
 
 # Running text of this share of an element's largest region makes the element itself the article.

@@ -23,6 +23,10 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+
+# Eight digits are already no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 # Elements that continue a block of text, and elements that have no content.
 INLINE = frozenset(
@@ -91,7 +95,7 @@ class Page:
         pieces = _MARKUP.split(source.removeprefix("\ufeff"))
         for place in range(0, len(pieces), 5):
             if text := pieces[place]:
-                self._parts.append(html.unescape(text))
+                self._parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
                 self._link_chars += self._in_link * len(self._parts[-1])
                 self._after_break &= text.isspace()
             if place + 1 < len(pieces) and pieces[place + 3]:
@@ -125,7 +129,8 @@ class Page:
             open_name in HEADINGS and name in PROSE
         ):
             self._close()
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        pairs = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attributes).lower()) if attributes else ()
+        values = {key: value.strip("\"'") for key, value in pairs}
         label, kind = "", name
         if values:
             label = " ".join(values.get(key, "") for key in ("class", "id", "role"))
