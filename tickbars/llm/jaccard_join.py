@@ -1,20 +1,22 @@
 """Join documents whose sets of word n-grams are similar, and group them into classes.
 
 Exact copies are first collapsed to one text with a weight. The chosen-path join connects the texts
-that may be similar into *neighbourhoods*. Each is then checked exactly, in tiles of bounded size.
-A tile returns counts and spanning links, so no step makes a row for every pair.
+that may be similar into *neighbourhoods*. Each is then checked exactly, in tiles of bounded size,
+after ``crowds`` has settled what it can of the large ones. A tile returns counts and spanning
+links, so no step makes a row for every pair.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.chosen_path import JoinSettings, candidate_links, with_signatures
 from tickbars.llm.columns import WORD, fingerprint
 from tickbars.llm.corpus import document_texts, one_row_per_id
+from tickbars.llm.crowds import settled_members
 from tickbars.llm.shingles import jaccard_block, shingle_hashes, spanning_links
 from tickbars.plans.components import component_roots
 from tickbars.session import shuffle_partitions
@@ -49,8 +51,9 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     sets = signed.join(originals, "doc_id", "left_semi")
 
     neighbourhoods = _neighbourhoods(materialize(candidate_links(sets, settings)))
-    tiles = _tiles(neighbourhoods.join(originals.drop("content"), "doc_id"), texts)
-    checked = materialize(_check_tiles(tiles, settings))
+    placed = neighbourhoods.join(originals.drop("content"), "doc_id")
+    members = materialize(texts.join(placed.hint("shuffle_hash"), "doc_id"))
+    checked = materialize(_exact_links(members, settings))
     classes = component_roots(checked, "doc_id", "other").withColumnRenamed("node", "doc_id")
     degrees = checked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -69,7 +72,9 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
     )
 
 
-def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, settings: JoinSettings = JoinSettings()
+) -> DataFrame:
     """The first document of each class of ``jaccard_join``, unchanged and with all its columns."""
     documents = one_row_per_id(documents)
     surplus = jaccard_join(documents, settings).where(F.col("class_id") != F.col("doc_id"))
@@ -83,18 +88,50 @@ def _neighbourhoods(links: DataFrame) -> DataFrame:
     return members.unionByName(roots).toDF("doc_id", "neighbourhood")
 
 
-def _tiles(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """A row for each block with itself and each two blocks of a neighbourhood, with their texts."""
-    fill = F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_bytes") / _BLOCK_BYTES)
-    n_blocks = F.least(F.ceil(fill), F.count("*")).cast("int").alias("n_blocks")
-    sizes = materialize(members.groupBy("neighbourhood").agg(n_blocks))
+def _exact_links(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows of ``doc_id``, a connected ``other``, and ``n_links``, which sum to a text's links."""
+    sizes = members.groupBy("neighbourhood").agg(_blocks_for(F.lit(True)).alias("n_blocks"))
+    crowded = materialize(sizes.where(F.col("n_blocks") > 1))
+    roles = settled_members(members.join(crowded, "neighbourhood", "left_semi"), settings)
+    known = members.join(materialize(roles), "doc_id", "left").fillna({"role": "open"})
+
+    core = known.where(F.col("role") == "core")
+    totals = core.groupBy("neighbourhood").agg(
+        F.min("doc_id").alias("other"), F.sum("copies").alias("total")
+    )
+    within_cores = core.join(materialize(totals), "neighbourhood").select(
+        "doc_id", "other", (F.col("total") - F.col("copies")).alias("n_links")
+    )
+    return within_cores.union(_check_tiles(_tiles(known.where(F.col("role") != "loner")), settings))
+
+
+def _blocks_for(chosen: Column) -> Column:
+    """How many blocks the chosen texts of a group fill."""
+    n_texts, n_bytes = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+    fill = F.greatest(n_texts / _BLOCK_TEXTS, n_bytes / _BLOCK_BYTES)
+    return F.least(F.ceil(fill), n_texts).cast("int")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """A row for each two blocks to compare, with their texts.
+
+    Open texts lie in blocks from 0 up, which face themselves and all others. Those of the core lie
+    in blocks below 0, which face only the open ones.
+    """
+    is_core, n_open, n_core = F.col("role") == "core", F.col("n_open"), F.col("n_core")
+    sizes = members.groupBy("neighbourhood").agg(
+        _blocks_for(~is_core).alias("n_open"), _blocks_for(is_core).alias("n_core")
+    )
+    lot = F.hash("doc_id")
+    block = F.when(is_core, -1 - F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_open))
+    facing = F.sequence(F.when(is_core, 0).otherwise(-n_core), n_open - 1)
     tile = ["neighbourhood", "low", "high"]
     return (
-        texts.join(members.join(sizes, "neighbourhood").hint("shuffle_hash"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        members.join(materialize(sizes.where(n_open > 0)), "neighbourhood")
+        .withColumn("block", block)
+        .withColumn("facing", F.explode(facing))
         .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .repartition(shuffle_partitions(texts.sparkSession), *tile)
+        .repartition(shuffle_partitions(members.sparkSession), *tile)
         .groupBy(*tile)
         .agg(F.collect_list(F.struct("block", "doc_id", "copies", "text")).alias("members"))
     )
