@@ -38,6 +38,8 @@ from tickbars.session import shuffle_partitions
 # A task holds one bucket of its shuffle partition in memory at a time.
 _BUCKETS_PER_PARTITION = 4
 
+_PLACE = ["doc_ids", "places"]
+
 
 @dataclass(frozen=True)
 class DifferenceCover:
@@ -147,15 +149,27 @@ def _find_repeats(
 
     def compare(packs: pa.Table) -> pa.Table:
         settled_last = packs.take(np.argsort(packs["keys"].is_null().to_numpy()))
-        doc_ids, places, keys = (_unpacked(settled_last, name) for name in packs.column_names[1:])
+        doc_ids, places, keys = (_unpacked(settled_last, name) for name in (*_PLACE, "keys"))
         repeated, later = _repeats(keys, doc_ids, places)
         found = np.ones(len(doc_ids), bool)
         found[: len(keys)] = repeated if with_first else later
-        return pa.table(_packs(doc_ids, partitions, found, doc_ids=doc_ids, places=places))
-
-    schema = "bucket int, doc_ids array<long>, places array<int>"
-    scattered = texts.mapInArrow(scatter, f"{schema}, keys array<{key_type}>")
-    return scattered.groupBy("bucket").applyInArrow(compare, schema)
+        whole = np.array([0, found.sum()])
+        return pa.table([as_lists(values[found], whole) for values in (doc_ids, places)], _PLACE)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack the finds of all a task's buckets together, which makes fewer and fuller packs."""
+        for finds in shards(batches, "places", limit=1 << 21):
+            records = {name: list_values(finds[name])[0] for name in _PLACE}
+            every = np.ones(len(records["places"]), bool)
+            yield _packs(records["doc_ids"], partitions, every, **records)
+
+    lists = "doc_ids array<long>, places array<int>"
+    return (
+        texts.mapInArrow(scatter, f"bucket int, {lists}, keys array<{key_type}>")
+        .groupBy("bucket")
+        .applyInArrow(compare, lists)
+        .mapInArrow(gather, f"bucket int, {lists}")
+    )
 
 
 def _packs(
