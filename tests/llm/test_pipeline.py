@@ -13,7 +13,8 @@ from tickbars.workspace import materialize
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     generator = random.Random(0)
-    clean = [prose(generator, 120) for _ in range(40)]
+    # Numbers keep lines of a single word from repeating by chance.
+    clean = [f"{prose(generator, 120)}\n".replace("\n", f" {n}\n") for n in range(40)]
     one_line, item = " ".join(words(generator, 300)), " ".join(words(generator, 12))
     notice, own = "this notice stands under very many of the pages", prose(generator, 80)
     kept = [*clean, one_line, f"{prose(generator, 80)}\n{notice}"]
