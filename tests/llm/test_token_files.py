@@ -16,7 +16,7 @@ from tickbars.llm import queries, varint, word_memo
 from tickbars.llm.text_encoder import TextEncoder
 from tickbars.llm.token_files import read_token_files, unpack_block, write_token_files
 
-FRAGMENTS = [*"ab1.' \n\t\x00é漢🙂\x85\xa0\u1680\u2003\u205f\u3000", "  ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"abí×1.,' \n\t\x00é漢🙂\x85\xa0\u1680\u2003\u205f\u3000", "  ", "'s", "<|endoftext|>"]
 
 
 def library_ids(texts, name: str = "byte_bpe_50k.json") -> list[list[int]]:
@@ -38,7 +38,7 @@ def test_control_bytes_lie_apart_from_the_data():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(word_memo, "_CAPACITY_BYTES", 5000)
+    monkeypatch.setattr(word_memo, "_SLOTS", 64)
     encoder = TextEncoder(Path(vocabulary_file(name)).read_bytes())
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
 

@@ -15,7 +15,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The last but one byte of every UTF-8 character that is, or once was, white space.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 32
 
 
 class TextEncoder:

@@ -11,10 +11,9 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tickbars.llm.arrays import as_binaries, text_bytes
+from tickbars.llm.arrays import as_binaries, bounds_of, ranges
 from tickbars.llm.words import hash_words
 
 Built = TypeVar("Built")
@@ -22,10 +21,9 @@ Built = TypeVar("Built")
 # Token ids as 32-bit integers, and the bounds of each text's ids.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-_ID_BYTES = 4
-
-# A memo that has grown beyond this starts afresh.
-_CAPACITY_BYTES = 96 << 20
+# A memo starts afresh when its ids outgrow so many bytes, or its hash table could fill up.
+_CAPACITY_BYTES = 64 << 20
+_SLOTS, _MAX_LOAD = 1 << 22, 0.75
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,44 +48,53 @@ def once_per_worker(
 
 
 class WordMemo:
-    """Remembers what ``encode_words`` returned. Hashes only find an entry; its bytes must match."""
+    """Remembers what ``encode_words`` returned, by a 64-bit hash of each word.
+
+    It holds at most a few million words, so about one new word in 10**13 is taken for another.
+    """
 
     def __init__(self, encode_words: Callable[[pa.Array], Encoded]):
         self._encode_words = encode_words
-        self._forget()
+        self._forget(slots=0)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Encoded:
         """The ids of the texts in ``data``, whose words begin at their bounds and at ``cuts``."""
-        if self._words.nbytes + self._ids.nbytes > _CAPACITY_BYTES:
-            self._forget()
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[cuts] = is_bound[bounds] = True
         word_bounds = np.flatnonzero(is_bound)
-        words = pc.dictionary_encode(as_binaries(data, word_bounds))
-        entries = self._entries_of(words.dictionary)
-        packed, id_bounds = text_bytes(self._ids.take(entries).take(words.indices))
-        return packed.view(np.int32), id_bounds[np.searchsorted(word_bounds, bounds)] // _ID_BYTES
-
-    def _forget(self) -> None:
-        """Leave one entry, for the empty word, whose hash no search can pass."""
-        self._words = self._ids = pa.array([b""], pa.large_binary())
-        self._hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
-        self._entries = np.zeros(1, np.int32)
-
-    def _entries_of(self, words: pa.Array) -> np.ndarray:
-        """The entry of each of the distinct words, made now if there is none."""
-        hashes = hash_words(words)
-        by_hash = np.argsort(hashes)
-        slots = np.searchsorted(self._hashes, hashes[by_hash])
-        entries = np.empty(len(words), np.int32)
-        entries[by_hash] = self._entries[slots]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(False)[by_hash]
-        if is_new.any():
-            new = by_hash[is_new]
-            ids, bounds = self._encode_words(words.take(new))
-            entries[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._ids = pa.concat_arrays([self._ids, as_binaries(ids, bounds * _ID_BYTES)])
-            self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
-            self._entries = np.insert(self._entries, slots[is_new], entries[new])
-        return entries
+        starts, lengths = self._extents_of(as_binaries(data, word_bounds)).T
+        ids = self._ids.take(ranges(starts, lengths))
+        return ids, bounds_of(lengths)[np.searchsorted(word_bounds, bounds)]
+
+    def _forget(self, slots: int) -> None:
+        self._ids, self._n_words = np.empty(0, np.int32), 0
+        self._hashes, self._extents = np.zeros(slots, np.uint64), np.full((slots, 2), -1, np.int32)
+
+    def _extents_of(self, words: pa.Array) -> np.ndarray:
+        """The start and length of each word's ids, which are added now if the word is new."""
+        has_room = self._n_words + len(words) < _MAX_LOAD * len(self._hashes)
+        if not has_room or self._ids.nbytes > _CAPACITY_BYTES:
+            self._forget(max(_SLOTS, 2 << len(words).bit_length()))
+        slots = self._slots_of(np.maximum(hash_words(words), 1))
+        extents = self._extents.take(slots, axis=0)
+        unknown = np.flatnonzero(extents[:, 0] < 0)
+        if len(unknown):
+            new_slots, firsts = np.unique(slots[unknown], return_index=True)
+            ids, bounds = self._encode_words(words.take(unknown[firsts]))
+            self._extents[new_slots] = np.c_[len(self._ids) + bounds[:-1], np.diff(bounds)]
+            self._ids = np.concatenate([self._ids, ids])
+            self._n_words += len(new_slots)
+            extents[unknown] = self._extents[slots[unknown]]
+        return extents
+
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Linear probing for all hashes at once. A new one claims the first slot that holds 0."""
+        table, last = self._hashes, len(self._hashes) - 1
+        slots = hashes.view(np.int64) & last
+        probing = np.flatnonzero(table[slots] != hashes)
+        while len(probing):
+            claiming = probing[table[slots[probing]] == 0]
+            table[slots[claiming]] = hashes[claiming]
+            probing = probing[table[slots[probing]] != hashes[probing]]
+            slots[probing] = (slots[probing] + 1) & last
+        return slots
