@@ -63,6 +63,11 @@ class PieceModel:
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         return self._memo.encode(data, bounds, marks[np.diff(marks, prepend=-4) > 3])
 
+    def release(self) -> None:
+        """Give back a task's working memory, which an idle worker would keep from later jobs."""
+        self._memo.forget()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: pa.Array, bounds: np.ndarray) -> list[str]:
         data, byte_bounds = text_bytes(self._surfaces.take(ids))
         texts = as_strings(as_binaries(data, byte_bounds[bounds]))

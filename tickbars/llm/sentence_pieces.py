@@ -63,6 +63,7 @@ class SentencePieces:
             for shard in shards(batches, "ids", limit=1 << 21):
                 texts = model().decode(shard["ids"].flatten(), list_values(shard["ids"])[1])
                 yield shard.append_column("text", pa.array(texts, pa.string()))
+            model().release()
 
         return rows.mapInArrow(spell, StructType(list(rows.schema)).add("text", StringType()))
 
@@ -104,6 +105,7 @@ def _encode_whole(texts: DataFrame, model: Model) -> DataFrame:
             normalized = [model().normalize(text) for text in as_strings(shard["text"])]
             ids = as_lists(*model().encode_normalized(normalized))
             yield shard.set_column(1, "ids", ids)
+        model().release()
 
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, text_hash long")
 
@@ -182,6 +184,7 @@ def _trace(chunks: DataFrame, model: Model) -> DataFrame:
             ]
             lists = as_lists(np.concatenate(ids), bounds_of([len(each) for each in ids]))
             yield shard.select(["doc_id", "text_hash", "chunk"]).append_column("ids", lists)
+        model().release()
 
     return (
         chunks.mapInArrow(trace, "doc_id long, text_hash long, chunk long, ids array<int>")

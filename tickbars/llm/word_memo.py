@@ -55,7 +55,7 @@ class WordMemo:
 
     def __init__(self, encode_words: Callable[[pa.Array], Encoded]):
         self._encode_words = encode_words
-        self._forget(slots=0)
+        self.forget()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> Encoded:
         """The ids of the texts in ``data``, whose words begin at their bounds and at ``cuts``."""
@@ -66,7 +66,8 @@ class WordMemo:
         ids = self._ids.take(ranges(starts, lengths))
         return ids, bounds_of(lengths)[np.searchsorted(word_bounds, bounds)]
 
-    def _forget(self, slots: int) -> None:
+    def forget(self, slots: int = 0) -> None:
+        """Start afresh, by default without holding any memory."""
         self._ids, self._n_words = np.empty(0, np.int32), 0
         self._hashes, self._extents = np.zeros(slots, np.uint64), np.full((slots, 2), -1, np.int32)
 
@@ -74,7 +75,7 @@ class WordMemo:
         """The start and length of each word's ids, which are added now if the word is new."""
         has_room = self._n_words + len(words) < _MAX_LOAD * len(self._hashes)
         if not has_room or self._ids.nbytes > _CAPACITY_BYTES:
-            self._forget(max(_SLOTS, 2 << len(words).bit_length()))
+            self.forget(max(_SLOTS, 2 << len(words).bit_length()))
         slots = self._slots_of(np.maximum(hash_words(words), 1))
         extents = self._extents.take(slots, axis=0)
         unknown = np.flatnonzero(extents[:, 0] < 0)
