@@ -23,6 +23,16 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, corpus, libr
     assert_rows(queries.sentence_piece_ids(spark, corpus.folder), expected)
 
 
+@pytest.mark.parametrize("chunk_chars", [4, 1000])
+def test_a_text_that_the_ids_cannot_spell_fails_the_round_trip(spark, chunk_chars):
+    # Made up for the test: the model's own mark for a space, and bytes that are not UTF-8.
+    texts = [b"plain words", "a▁mark".encode(), b"broken \xff byte", "漢字 🙂 é".encode(), None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text binary")
+    verified = SentencePieces(spark).encode_and_verify(documents, chunk_chars)
+    expected = [True, False, False, True, True]
+    assert_rows(verified.select("doc_id", "round_trip"), list(enumerate(expected)))
+
+
 @pytest.mark.parametrize("chunk_chars", [3, 17, 64])
 def test_chunks_may_end_anywhere(spark, library, chunk_chars):
     generator = random.Random(chunk_chars)

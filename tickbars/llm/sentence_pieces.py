@@ -7,11 +7,12 @@ its states fixed, each chunk then traces its own path back, and the ids equal th
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -23,10 +24,15 @@ from tickbars.llm.word_memo import once_per_worker, tokenizer_file
 from tickbars.session import shuffle_partitions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+CHUNK_CHARS = 32_768
 
 _CHUNK = ["doc_id", "chunk"]
 
+# The seed of Spark's ``xxhash64``.
+_HASH_SEED = 42
+
 Model = Callable[[], PieceModel]
+Batches = Iterator[pa.RecordBatch]
 
 
 class SentencePieces:
@@ -36,19 +42,16 @@ class SentencePieces:
         path = model_path or tokenizer_file(DEFAULT_MODEL)
         self._model = once_per_worker(spark, path, PieceModel)
 
-    def encode(self, documents: DataFrame, chunk_chars: int = 32_768) -> DataFrame:
+    def encode(self, documents: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
         """Per document: ``doc_id``, its ``ids``, and ``text_hash``, the ``xxhash64`` of its text.
 
         No result depends on ``chunk_chars``. A document within that length has no inner boundary,
         and is encoded where it lies. A null or empty text has no ids. Other columns are ignored,
         and ids follow ``corpus.one_row_per_id``.
         """
-        texts = document_texts(documents).withColumn("text_hash", F.xxhash64("text"))
-        is_giant = F.length("text") > chunk_chars
-        chunks = _chunks(texts.where(is_giant), self._model, chunk_chars)
-        states = _boundary_states(chunks, self._model)
-        giants = _trace(chunks.join(states.hint("shuffle_hash"), _CHUNK), self._model)
-        return _encode_whole(texts.where(~is_giant), self._model).unionByName(giants)
+        texts, giants = self._encode_giants(documents, chunk_chars)
+        schema = "doc_id long, ids array<int>, text_hash long"
+        return texts.mapInArrow(partial(_encode_whole, self._model), schema).unionByName(giants)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` that each row's ``ids`` spell, in place of any column of that name.
@@ -59,23 +62,36 @@ class SentencePieces:
         """
         model, rows = self._model, encoded.drop("text")
 
-        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in shards(batches, "ids", limit=1 << 21):
-                texts = model().decode(shard["ids"].flatten(), list_values(shard["ids"])[1])
+        def spell(batches: Batches) -> Batches:
+            for shard, texts in _spelled(model, batches):
                 yield shard.append_column("text", pa.array(texts, pa.string()))
-            model().release()
 
         return rows.mapInArrow(spell, StructType(list(rows.schema)).add("text", StringType()))
 
-    def encode_and_verify(self, documents: DataFrame) -> DataFrame:
-        """``doc_id``, ``ids``, ``n_tokens``, and ``round_trip``: whether they spell the text."""
-        return self.decode(self.encode(documents)).select(
-            "doc_id",
-            "ids",
-            F.size("ids").cast("long").alias("n_tokens"),
-            (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
+    def encode_and_verify(self, documents: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+        """``doc_id``, ``ids``, ``n_tokens``, and ``round_trip``: whether they spell the text.
+
+        Input is treated as in ``encode``. One Python worker does both steps, where ``decode`` after
+        ``encode`` would keep two per task and pass every id through the JVM in between.
+        """
+        texts, giants = self._encode_giants(documents, chunk_chars)
+        encode, verify = partial(_encode_whole, self._model), partial(_verify, self._model)
+        schema = "doc_id long, ids array<int>, round_trip boolean"
+        return (
+            texts.mapInArrow(lambda batches: verify(encode(batches)), schema)
+            .unionByName(giants.mapInArrow(verify, schema))
+            .select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
         )
 
+    def _encode_giants(self, documents: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+        """The texts of one chunk as they are, and the ids of all longer ones."""
+        texts = document_texts(documents).withColumn("text_hash", F.xxhash64("text"))
+        is_giant = F.length("text") > chunk_chars
+        chunks = _chunks(texts.where(is_giant), self._model, chunk_chars)
+        states = _boundary_states(chunks, self._model)
+        giants = _trace(chunks.join(states.hint("shuffle_hash"), _CHUNK), self._model)
+        return texts.where(~is_giant), giants
+
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The transfer matrix of two stretches in a row."""
@@ -99,21 +115,31 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
     return states
 
 
-def _encode_whole(texts: DataFrame, model: Model) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            normalized = [model().normalize(text) for text in as_strings(shard["text"])]
-            ids = as_lists(*model().encode_normalized(normalized))
-            yield shard.set_column(1, "ids", ids)
-        model().release()
+def _encode_whole(model: Model, batches: Batches) -> Batches:
+    for shard in shards(batches):
+        normalized = [model().normalize(text) for text in as_strings(shard["text"])]
+        yield shard.set_column(1, "ids", as_lists(*model().encode_normalized(normalized)))
+    model().release()
+
+
+def _spelled(model: Model, batches: Batches) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Shards of rows, each with the texts that its ``ids`` spell."""
+    for shard in shards(batches, "ids", limit=1 << 19):
+        yield shard, model().decode(shard["ids"].flatten(), list_values(shard["ids"])[1])
+    model().release()
+
 
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>, text_hash long")
+def _verify(model: Model, batches: Batches) -> Batches:
+    for shard, texts in _spelled(model, batches):
+        hashes = np.uint64([xxhash.xxh64_intdigest(text.encode(), _HASH_SEED) for text in texts])
+        agrees = pa.array(hashes.view(np.int64) == shard["text_hash"].to_numpy())
+        yield shard.select(["doc_id", "ids"]).append_column("round_trip", agrees)
 
 
 def _chunks(texts: DataFrame, model: Model, size: int) -> DataFrame:
     """Each chunk's normalised ``text`` with its margins, and its ``begin`` and ``end`` there."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         margin = model().longest
         for shard in shards(batches):
             chunks = []
@@ -142,12 +168,12 @@ def _lattices(shard: pa.RecordBatch, model: Model) -> Iterator[ChunkLattice]:
 def _boundary_states(chunks: DataFrame, model: Model) -> DataFrame:
     """The ``entry`` and ``exit`` state of each chunk. Only a document's matrices meet in a task."""
 
-    def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def transfer(batches: Batches) -> Batches:
         for shard in shards(batches):
             matrices = [lattice.transfer_matrix().tolist() for lattice in _lattices(shard, model)]
             yield shard.select(_CHUNK).append_column("matrix", pa.array(matrices))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Batches) -> Batches:
         for shard in shards(batches, "matrices", limit=1 << 12):
             yield pa.RecordBatch.from_pylist(
                 [
@@ -170,7 +196,7 @@ def _boundary_states(chunks: DataFrame, model: Model) -> DataFrame:
 def _trace(chunks: DataFrame, model: Model) -> DataFrame:
     """Trace each chunk's path between its states, and put each document's ids together."""
 
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trace(batches: Batches) -> Batches:
         for shard in shards(batches):
             states = zip(shard["entry"].to_pylist(), shard["exit"].to_pylist())
             paths = [
