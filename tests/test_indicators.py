@@ -66,7 +66,7 @@ def test_macd_matches_the_recurrence(spark, market_dir):
     assert_macd(analytics.macd_signals(spark, market_dir), plain.table(market_dir, "candle_lake"))
 
 
-@pytest.mark.parametrize("spans", [(12, 26, 9), (5, 35, 5)])
+@pytest.mark.parametrize("spans", [(12, 26, 9), (5, 35, 5), (2, 400, 3)])
 def test_macd_carries_over_many_blocks(spark, long_history, spans):
     assert_macd(indicators.macd(frame(spark, long_history, CANDLE), *spans), long_history, spans)
 
@@ -81,6 +81,14 @@ def test_relative_strength_remembers_across_a_long_flat_stretch(spark, long_hist
     assert_rows(result, strength_one_by_one(long_history))
 
 
+@pytest.mark.parametrize("gap", [1000, 20_000])
+def test_smoothing_starts_right_when_the_first_candles_lie_days_apart(spark, gap):
+    candles = [candle((n - 5) * gap, 100.0 + n * n % 11, high=120.0 + n) for n in range(40)]
+    lake = frame(spark, candles, CANDLE)
+    assert_macd(indicators.macd(lake), candles)
+    assert_rows(indicators.relative_strength(lake), strength_one_by_one(candles))
+
+
 def test_a_close_near_the_largest_double_overflows_nothing(spark):
     closes = [1e300 if n == 399 else 100.0 + n % 7 for n in range(3000)]
     candles = [candle(*each) for each in enumerate(closes)]

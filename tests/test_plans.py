@@ -45,6 +45,14 @@ def test_cross_rates_take_one_scan_and_one_shuffle(spark, small_dir):
     assert plan.count("candle_lake.parquet") == plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name", ["macd_signals", "relative_strength"])
+def test_smoothing_reads_and_shuffles_the_candles_once(spark, small_dir, name):
+    plan = plan_of(catalog()[name](spark, small_dir))
+    assert plan.count("candle_lake.parquet") == plan.count("ReusedExchange") == 1
+    # The other two move one summary per slice to its symbol and back.
+    assert plan.count("- Exchange hashpartitioning") == 3
+
+
 def test_pairs_of_symbols_are_never_shuffled(spark, small_dir):
     plan = plan_of(catalog()["return_correlations"](spark, small_dir))
     assert plan.startswith("MapInArrow") and "symbol_a" not in plan.partition("\n")[2]

@@ -1,14 +1,16 @@
 """Technical indicators at every candle. A row depends only on its own and earlier candles."""
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import is_non_negative, is_positive
-from tickbars.functions.times import MINUTES_PER_DAY
+from tickbars.functions.times import MINUTES_PER_DAY, minute_start
 from tickbars.operators.series import candle_series, close_series, with_positions
 from tickbars.plans.decay import Decaying, decaying_sums
 from tickbars.plans.lookback import Lookback
-from tickbars.plans.scans import last_before
 from tickbars.plans.slices import daily_slices
 from tickbars.schemas import CANDLE_NUMBERS, CANDLE_PRICES
 
@@ -81,10 +83,10 @@ def moving_average_bands(candles: DataFrame, length: int = 20, width: float = 2.
     )
 
 
-def _exponential_average(value: Column, span: int) -> Decaying:
+def _exponential_average(name: str, span: int) -> Decaying:
     """An average that begins at the first value and moves 2 / (span + 1) towards each new one."""
     step = 2 / (span + 1)
-    return Decaying(F.when(F.col("position") == 0, value).otherwise(step * value), 1 - step)
+    return Decaying(1 - step, lambda first: first[0][name], lambda row, _: step * row[name])
 
 
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
@@ -95,9 +97,9 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
     """
     spans = {"ema_fast": fast, "ema_slow": slow, "ema_signal": signal}
     averages = decaying_sums(
-        with_positions(daily_slices(close_series(candles))),
-        "position",
-        **{name: _exponential_average(F.col("close"), span) for name, span in spans.items()},
+        close_series(candles),
+        ["close"],
+        **{name: _exponential_average("close", span) for name, span in spans.items()},
     ).withColumn("macd", F.col("ema_fast") - F.col("ema_slow"))
 
     def smoothed(name: str) -> Column:
@@ -105,41 +107,50 @@ def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) ->
         return F.col(name) + blend * (F.col("ema_signal") - F.col(name))
 
     if signal in (fast, slow):
-        line = _exponential_average(F.col("macd"), signal)
-        signals = decaying_sums(averages, "position", signal_line=line)
+        line = _exponential_average("macd", signal)
+        signals = decaying_sums(averages, ["macd"], signal_line=line)
     else:
         signals = averages.withColumn("signal_line", smoothed("ema_fast") - smoothed("ema_slow"))
-    return signals.select("symbol", "start_time", "ema_fast", "ema_slow", "macd", "signal_line")
+    start_time = minute_start(F.col("minute")).alias("start_time")
+    return signals.select("symbol", start_time, "ema_fast", "ema_slow", "macd", "signal_line")
 
 
 def relative_strength(candles: DataFrame, length: int = 14) -> DataFrame:
     """Wilder's relative strength index and average true range; null for the first ``length``.
 
-    Smoothing starts from the plain mean of the first ``length`` changes, which is what results
-    when they all enter the decaying sum at the same step.
+    Smoothing starts from the plain mean of the first ``length`` changes. Each sum is therefore
+    seeded with just what makes up for the decay of those changes until then.
     """
-    high, low, close, previous = map(F.col, ("high", "low", "close", "previous"))
-    series = candle_series(candles, is_positive(high, low, close), "high", "low", "close")
-    stepped = with_positions(daily_slices(series), previous=last_before(close)).withColumn(
-        "step", F.greatest("position", F.lit(length))
-    )
+    prices, decay = ("high", "low", "close"), (length - 1) / length
+
+    def smoothed(change: Callable[[Column, Column], Column]) -> Decaying:
+        def term(row: Column, previous: Column) -> Column:
+            return F.greatest(change(row, previous.close), F.lit(0.0)) / length
+
+        def seed(first: Column) -> Column:
+            def made_up(row: Column, before: Column) -> Column:
+                return term(row, first[before]) * (decay**-length - F.pow(decay, -1 - before))
 
-    def smoothed(*candidates: Column) -> Decaying:
-        term = F.when(previous.isNotNull(), F.greatest(*candidates) / length)
-        return Decaying(term, (length - 1) / length)
+            return F.aggregate(F.transform(F.slice(first, 2, length), made_up), F.lit(0.0), add)
+
+        return Decaying(decay, seed, term)
+
+    def true_range(row: Column, close: Column) -> Column:
+        return F.greatest(row.high - row.low, F.abs(row.high - close), F.abs(row.low - close))
 
     sums = decaying_sums(
-        stepped,
-        "step",
-        gain=smoothed(close - previous, F.lit(0.0)),
-        loss=smoothed(previous - close, F.lit(0.0)),
-        true_range=smoothed(high - low, F.abs(high - previous), F.abs(low - previous)),
+        candle_series(candles, is_positive(*prices), *prices),
+        prices,
+        seed_rows=length + 1,
+        gain=smoothed(lambda row, close: row.close - close),
+        loss=smoothed(lambda row, close: close - row.close),
+        true_range=smoothed(true_range),
     )
     gain_share = F.try_divide("gain", F.col("gain") + F.col("loss"))
     is_ready = F.col("position") >= length
     return sums.select(
         "symbol",
-        "start_time",
+        minute_start(F.col("minute")).alias("start_time"),
         F.when(is_ready, 100 * F.coalesce(gain_share, F.lit(0.5))).alias("rsi"),
         F.when(is_ready, F.col("true_range")).alias("atr"),
     )

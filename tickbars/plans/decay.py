@@ -1,73 +1,133 @@
-"""Exponentially decaying sums over whole histories, without walking through them in order.
+"""Exponentially decaying sums over whole histories, with one shuffle of the rows.
 
 The recurrence ``y[n] = decay * y[n - 1] + term[n]`` is the weighted sum of
-``term[j] * decay ** (n - j)``. Inside a block of steps, terms are restated as of the block's
-start, so a plain running sum does the work. Each block's total is handed on to the following
-blocks, for as long as its weight can be represented in a double.
+``term[j] * decay ** (n - j)``. Inside a slice of time, terms are restated as of the slice's first
+row, so a plain running sum does the work. The recurrence itself runs only over the summaries of a
+symbol's slices, about one a day, and tells each slice the sums at its first row.
 """
 
 import math
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.numbers import floor_divide
+from tickbars.functions.times import MINUTES_PER_DAY
+from tickbars.plans.slices import SLICE
 
-_BLOCK = "_block"
-_AHEAD = "_ahead"
+_OFFSET = "_offset"
+_AGE = "_age"
 _SCALE = "_scale"
+_OPENING = "_opening"
 
-# Restating a term enlarges it by at most this factor, which sets the length of a block.
-_MAX_GROWTH = 1e40
+# Restating a term enlarges it by at most this factor, which sets the length of a slice.
+_MAX_GROWTH = 1e140
+_MAX_MINUTES = 7 * MINUTES_PER_DAY
 
-# A block with a term so huge that this could overflow is summed in smaller units. Being a power of
+# A slice with a term so huge that this could overflow is summed in smaller units. Being a power of
 # two, the change of units rounds nothing.
-_HUGE, _SHRINK = 1e200, 2.0**-200
+_HUGE, _SHRINK = 1e150, 2.0**-512
 
 
 class Decaying(NamedTuple):
-    """What each row adds, and the share of the sum that survives each step."""
+    """A sum of which the share ``decay`` survives each step. Rows are passed as structs.
+
+    - ``seed`` gives its value at a symbol's first row, from an array of the symbol's first rows.
+    - ``term`` gives what each later row adds, from that row and the one before it.
+    """
 
-    term: Column
     decay: float
+    seed: Callable[[Column], Column]
+    term: Callable[[Column, Column], Column]
+
 
+def decaying_sums(
+    series: DataFrame, numbers: Sequence[str], seed_rows: int = 1, **sums: Decaying
+) -> DataFrame:
+    """Add the sums, and a ``position`` from 0, to series of one row per ``symbol`` and ``minute``.
 
-def decaying_sums(frame: DataFrame, step: str, **sums: Decaying) -> DataFrame:
-    """Add, per symbol, the decayed sums of all terms at or before each row's ``step``."""
+    Terms and seeds see the columns in ``numbers``, and seeds get at most ``seed_rows`` rows.
+    """
     if not all(0 < each.decay < 1 for each in sums.values()):
         raise ValueError("a decay must lie strictly between 0 and 1")
-    rates = [-math.log(each.decay) for each in sums.values()]
-    length = max(1, int(math.log(_MAX_GROWTH) / max(rates)))
-    blocks_reached = math.ceil(-math.log(math.ulp(0.0)) / (length * min(rates)))
-
-    def aged(steps: Column) -> dict[str, Column]:
-        return {name: F.col(name) * F.pow(each.decay, steps) for name, each in sums.items()}
-
-    offset = F.coalesce(F.pmod(step, F.lit(length)), F.lit(0))
-    terms = frame.withColumns({name: each.term for name, each in sums.items()}).withColumn(
-        _BLOCK, floor_divide(step, length)
-    )
-    handed_on = (
-        terms.groupBy("symbol", _BLOCK)
-        .agg(*(F.sum(at_end).alias(name) for name, at_end in aged(length - offset).items()))
-        .withColumn(_AHEAD, F.explode(F.sequence(F.lit(0), F.lit(blocks_reached - 1))))
-        .withColumns({_BLOCK: F.col(_BLOCK) + F.col(_AHEAD) + 1, **aged(F.col(_AHEAD) * length)})
-        .drop(_AHEAD)
+    fastest = max(-math.log(each.decay) for each in sums.values())
+    minutes = min(max(1, int(math.log(_MAX_GROWTH) / fastest)), _MAX_MINUTES)
+
+    in_slice = Window.partitionBy("symbol", SLICE).orderBy("minute")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offset, scale, opening = map(F.col, (_OFFSET, _SCALE, _OPENING))
+    row = F.struct(*numbers)
+    previous = F.struct(*(F.lag(name).over(in_slice).alias(name) for name in numbers))
+    added = {
+        name: F.when(offset > 0, each.term(row, previous)).otherwise(0.0)
+        for name, each in sums.items()
+    }
+    terms = (
+        series.withColumn(SLICE, floor_divide("minute", minutes))
+        # The join would add this filter to one branch only, which then could not share the shuffle.
+        .where(F.col("symbol").isNotNull() & F.col(SLICE).isNotNull())
+        .withColumn(_OFFSET, F.row_number().over(in_slice) - 1)
+        .withColumns(added)
     )
-    so_far = Window.partitionBy("symbol", _BLOCK).orderBy(F.asc_nulls_first(step))
-    whole_block = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    largest = F.max(F.greatest(F.lit(0.0), *map(F.abs, sums))).over(whole_block)
-    scale = F.col(_SCALE)
+    aged = terms.withColumn(_AGE, F.count("*").over(whole) - 1 - offset)
+    openings = _openings(_summaries(aged, numbers, seed_rows, sums), seed_rows, sums)
 
     def running(name: str, decay: float) -> Column:
         restated = F.col(name) * scale * F.pow(decay, -offset)
-        return F.sum(restated).over(so_far) * F.pow(decay, offset) / scale
+        return F.zeroifnull(F.sum(restated).over(so_far)) * F.pow(decay, offset) / scale
 
+    def carried(name: str, decay: float) -> Column:
+        return F.col(name) + opening[name] * F.pow(decay, offset)
+
+    largest = F.max(F.greatest(F.lit(0.0), *map(F.abs, sums))).over(whole)
     return (
-        terms.unionByName(handed_on, allowMissingColumns=True)
-        .withColumn(_SCALE, F.when(largest > _HUGE, _SHRINK).otherwise(1.0))
+        terms.withColumn(_SCALE, F.when(largest > _HUGE, _SHRINK).otherwise(1.0))
         .withColumns({name: running(name, each.decay) for name, each in sums.items()})
-        .where(F.col(step).isNotNull())
-        .drop(_BLOCK, _SCALE)
+        .join(openings.hint("merge"), ["symbol", SLICE])
+        .withColumns({name: carried(name, each.decay) for name, each in sums.items()})
+        .withColumn("position", opening.position + offset)
+        .drop(SLICE, _OFFSET, _SCALE, _OPENING)
+    )
+
+
+def _summaries(
+    terms: DataFrame, numbers: Sequence[str], seed_rows: int, sums: Mapping[str, Decaying]
+) -> DataFrame:
+    """Per slice: its number of ``rows``, its first and last ones, and its terms as of its end."""
+    early = F.when(F.col(_OFFSET) < seed_rows, F.struct("minute", *numbers))
+    return terms.groupBy("symbol", SLICE).agg(
+        F.count("*").alias("rows"),
+        F.sort_array(F.collect_list(early)).alias("head"),
+        F.struct(*(F.max_by(name, "minute").alias(name) for name in numbers)).alias("last"),
+        *(F.sum(F.col(name) * F.pow(each.decay, _AGE)).alias(name) for name, each in sums.items()),
+    )
+
+
+def _openings(summaries: DataFrame, seed_rows: int, sums: Mapping[str, Decaying]) -> DataFrame:
+    """Per slice: a struct of the ``position`` of its first row and the sums there."""
+    slices = F.col("slices")
+    first_rows = F.slice(F.flatten(slices.head), 1, seed_rows)
+    seeds = (each.seed(first_rows).alias(name) for name, each in sums.items())
+    first = F.struct(slices[0][SLICE].alias(SLICE), F.lit(0).cast("long").alias("position"), *seeds)
+
+    def advance(known: Column, later: Column) -> Column:
+        earlier, opened = slices[F.size(known) - 1], F.element_at(known, -1)
+
+        def value(name: str, each: Decaying) -> Column:
+            left = opened[name] * F.pow(each.decay, earlier.rows) + earlier[name] * each.decay
+            return (left + each.term(later.head[0], earlier.last)).alias(name)
+
+        place = later[SLICE].alias(SLICE), (opened.position + earlier.rows).alias("position")
+        return F.concat(known, F.array(F.struct(*place, *map(value, sums, sums.values()))))
+
+    openings = F.aggregate(F.slice(slices, 2, F.size(slices)), F.array(first), advance)
+    summary = F.struct(SLICE, "rows", "head", "last", *sums)
+    return (
+        summaries.groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(summary)).alias("slices"))
+        .select("symbol", F.explode(openings).alias(_OPENING))
+        .withColumn(SLICE, F.col(_OPENING)[SLICE])
     )
