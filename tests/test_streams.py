@@ -133,6 +133,15 @@ def test_a_batch_neither_reads_nor_rewrites_other_hours(spark, inbox, start):
     assert spark.read.parquet(f"{inbox.output}/trade_hour=2025-01-01T01").count() == 3
 
 
+def test_a_small_batch_of_distinct_trades_is_one_sorted_file_per_hour(spark, inbox):
+    inbox.send(*((at(n * 7 % 120), 1.0 + n) for n in range(240)))
+    finish(side_tables.start_distinct_trades(inbox.stream, inbox.output, inbox.checkpoint))
+    files = Path(inbox.output).glob("trade_hour=*/**/*.parquet")
+    times = [[row.timestamp for row in spark.read.parquet(str(file)).collect()] for file in files]
+    assert [len(each) for each in times] == [120, 120]
+    assert all(each == sorted(each) for each in times)
+
+
 def test_progress_tells_what_a_run_read_and_dropped(inbox):
     for trades in ([(at(9), 1.0)], [(at(0), 2.0), (at(10), 3.0)]):
         inbox.send(*trades)

@@ -23,10 +23,18 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(f"{table}/{_BATCH_PARTITION}={batch_id}")
 
 
-def append_batch_by(rows: DataFrame, partition: str, table: str, batch_id: int) -> None:
-    """Like ``append_batch``, within each value of a ``partition`` that readers look rows up by."""
-    writer = rows.withColumn(_BATCH_PARTITION, F.lit(batch_id)).write.mode("overwrite")
-    writer = writer.option("partitionOverwriteMode", "dynamic")
+def append_batch_by(rows: DataFrame, partition: str, order: str, table: str, batch_id: int) -> None:
+    """Like ``append_batch``, within each value of a ``partition`` that readers look rows up by.
+
+    A partition gets as many files as its size needs, not one from every task. They are sorted by
+    ``order``, so that Parquet statistics can skip most of each.
+    """
+    arranged = (
+        rows.withColumn(_BATCH_PARTITION, F.lit(batch_id))
+        .hint("rebalance", partition)
+        .sortWithinPartitions(partition, _BATCH_PARTITION, order)
+    )
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(partition, _BATCH_PARTITION).parquet(table)
 
 

@@ -95,7 +95,7 @@ def start_distinct_trades(
         stored = read_earlier(batch.sparkSession, table, DISTINCT_TRADE, batch_id, hours)
         new = _first_copies(timed, _in_seconds_of(timed, stored.where(in_range)))
         by_hour = new.select("*", hour_partition("timestamp"))
-        append_batch_by(by_hour, HOUR_PARTITION, table, batch_id)
+        append_batch_by(by_hour, HOUR_PARTITION, "timestamp", table, batch_id)
 
     require_partitioned(Location(trades.sparkSession, table), HOUR_PARTITION)
     return start_batches(trades, append_new, checkpoint, bounded, [table])
