@@ -12,6 +12,7 @@ from tickbars.plans.joins import lookup_join
 from tickbars.queries import catalog
 from tickbars.session import session_setting
 from tickbars.sources.tables import read_table
+from tickbars.workspace import materialize
 
 
 @pytest.fixture
@@ -97,3 +98,9 @@ class TestLookupJoin:
         assert "Broadcast" not in plan_of(joined)
         assert re.search(r"hashpartitioning\(received_at#\d+, _salt", plan_of(joined))
         assert joined.count() == trades.count()
+
+    def test_a_measured_lookup_is_not_stored_again(self, trades):
+        times = materialize(trades.select("received_at").distinct())
+        joined = lookup_join(trades, times, ["received_at"], spread="seq", measured=True)
+        assert "Broadcast" not in plan_of(joined)
+        assert set(joined.inputFiles()) == {*trades.inputFiles(), *times.inputFiles()}

@@ -1,6 +1,7 @@
 """Watermarks, restarts and replayed batches."""
 
 import json
+import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -142,6 +143,29 @@ def test_a_small_batch_of_distinct_trades_is_one_sorted_file_per_hour(spark, inb
     assert all(each == sorted(each) for each in times)
 
 
+def test_distinct_trades_read_the_first_batch_once_and_later_ones_twice(inbox):
+    rows_read = []
+    for _ in range(2):
+        inbox.send(*((at(n), 1.0) for n in range(100)))
+        query = side_tables.start_distinct_trades(inbox.stream, inbox.output, inbox.checkpoint)
+        finish(query)
+        rows_read.append(progress_of(query).rows_read)
+    assert rows_read == [100, 200]
+
+
+def test_copies_are_found_at_the_edges_of_seconds_and_among_odd_rows(spark, inbox):
+    tick, epoch = timedelta(microseconds=1), datetime(1970, 1, 1, tzinfo=UTC)
+    times = [epoch - tick, epoch, at(60) - tick, at(60), at(61, 0.5), at(300, 1) - tick]
+    values = [(1.0, 1.0, "AAA"), (math.nan, None, "AAA"), (None, 1.0, None)]
+    odd, untimed = [(time, *each) for time in times for each in values], [(None, 1.0)]
+    for delivery, trades in enumerate([untimed, odd + odd, untimed, [*odd, (times[-1], 2.0)]]):
+        inbox.send(*trades, delivery=delivery)
+        finish(side_tables.start_distinct_trades(inbox.stream, inbox.output, inbox.checkpoint))
+    stored = read_if_present(spark, inbox.output, side_tables.DISTINCT_TRADE)
+    expected = [(1 + n, 1) for n in range(len(odd))] + [(inbox.sent - 1, 3)]
+    assert_rows(stored.select("seq", "delivery"), expected)
+
+
 def test_progress_tells_what_a_run_read_and_dropped(inbox):
     for trades in ([(at(9), 1.0)], [(at(0), 2.0), (at(10), 3.0)]):
         inbox.send(*trades)

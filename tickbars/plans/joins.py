@@ -22,13 +22,19 @@ def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread: str,
+    how: str = "inner",
+    measured: bool = False,
 ) -> DataFrame:
     """Join ``rows``, a batch or a stream, with a ``lookup`` that has few rows per key.
 
     A lookup within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Catalyst takes an
     aggregate to be as large as its input, so one that looks too large is first stored and
-    measured: that costs far less than shuffling ``rows`` for nothing.
+    measured: that costs far less than shuffling ``rows`` for nothing. Pass ``measured`` for a
+    lookup that is a stored table already.
 
     A lookup that really is too large is joined on a salted key. ``spread`` names a column of
     ``rows`` that varies within a key, and its hash deals the rows of a hot key out to several
@@ -36,7 +42,7 @@ def lookup_join(
     type that returns no unmatched lookup rows.
     """
     limit = _broadcast_limit(lookup)
-    if 0 < limit < _size_in_bytes(lookup):
+    if not measured and 0 < limit < _size_in_bytes(lookup):
         lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)

@@ -17,6 +17,7 @@ from tickbars.plans.joins import lookup_join
 from tickbars.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema
 from tickbars.sources.files import Location, require_partitioned
 from tickbars.sources.lake import HOUR_PARTITION, hour_partition
+from tickbars.sources.tables import empty_frame
 from tickbars.streaming.batches import (
     append_batch,
     append_batch_by,
@@ -26,6 +27,7 @@ from tickbars.streaming.batches import (
     with_delivery,
 )
 from tickbars.streaming.runner import start_batches
+from tickbars.workspace import materialize
 
 LATE_TRADE = schema(
     record_offset=LONG,
@@ -91,9 +93,7 @@ def start_distinct_trades(
     def append_new(batch: DataFrame, batch_id: int) -> None:
         delivered = with_delivery(batch, batch_id).select(*DISTINCT_TRADE.names)
         timed = delivered.where(F.col("timestamp").isNotNull())
-        hours, in_range = _times_of(timed)
-        stored = read_earlier(batch.sparkSession, table, DISTINCT_TRADE, batch_id, hours)
-        new = _first_copies(timed, _in_seconds_of(timed, stored.where(in_range)))
+        new = _first_copies(timed, _stored_near(timed, table, batch_id))
         by_hour = new.select("*", hour_partition("timestamp"))
         append_batch_by(by_hour, HOUR_PARTITION, "timestamp", table, batch_id)
 
@@ -101,16 +101,35 @@ def start_distinct_trades(
     return start_batches(trades, append_new, checkpoint, bounded, [table])
 
 
-def _times_of(trades: DataFrame) -> tuple[list[str], Column]:
-    """The folders of the trades' hours, and a filter that holds for all their times."""
-    instant, time = F.unix_micros("timestamp"), F.col("timestamp")
-    by_hour = trades.groupBy(hour_partition("timestamp"))
-    hours = by_hour.agg(F.min(instant), F.max(instant)).collect()
+def _stored_near(arrived: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The stored trades of which arrived ones may be copies; none for the first batch.
+
+    One pass over the arrived times lists their seconds, and the whole search follows from those.
+    """
+    spark = arrived.sparkSession
+    if batch_id == 0:
+        return empty_frame(spark, DISTINCT_TRADE)
+    seconds = materialize(arrived.select(_second()).distinct())
+    hours, in_range = _times_of(seconds)
+    stored = read_earlier(spark, table, DISTINCT_TRADE, batch_id, hours)
+    return _in_seconds_of(seconds, stored.where(in_range))
+
+
+def _second() -> Column:
+    return period_number("timestamp", SECOND).alias("second")
+
+
+def _times_of(seconds: DataFrame) -> tuple[list[str], Column]:
+    """The folders of the seconds' hours, and a filter that holds for all times in the seconds."""
+    time = F.col("timestamp")
+    starts = seconds.withColumn("start", F.timestamp_seconds("second"))
+    by_hour = starts.groupBy(hour_partition("start"))
+    hours = by_hour.agg(F.min("second"), F.max("second") + 1).collect()
     if not hours:
         return [], F.lit(False)
 
-    def at(micros: int) -> Column:
-        return F.timestamp_micros(F.lit(micros))
+    def at(second: int) -> Column:
+        return F.lit(second).cast("timestamp")
 
     firsts, lasts = zip(*sorted(hour[1:] for hour in hours))
     gaps = sorted(zip(lasts, firsts[1:]), key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]
@@ -137,9 +156,8 @@ def _first_copies(arrived: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def _in_seconds_of(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored trades that share their second with an arrived one."""
-    second = period_number("timestamp", SECOND).alias("second")
-    seconds = arrived.select(second).distinct()
-    near = lookup_join(stored.select("*", second), seconds, ["second"], spread="seq", how="semi")
+def _in_seconds_of(seconds: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored trades that lie in one of a table's seconds."""
+    keyed = stored.select("*", _second())
+    near = lookup_join(keyed, seconds, ["second"], spread="seq", how="semi", measured=True)
     return near.drop("second")
