@@ -2,7 +2,7 @@ import math
 
 import numpy as np
 
-from tests.support import assert_rows, frame, walk
+from tests.support import assert_rows, candle, frame, walk
 from tickbars.operators import backtest
 from tickbars.schemas import CANDLE
 
@@ -33,3 +33,13 @@ def test_slices_chain_to_a_replay_of_the_whole_history(spark, monkeypatch):
     ]
     lake = frame(spark, sum(candles.values(), []), CANDLE)
     assert_rows(backtest.crossover_backtest(lake, (2, 5), (10, 50)), expected, tolerance=1e-9)
+
+
+def test_unusable_candles_are_left_out_and_repeated_ones_count_again(spark):
+    history = walk(np.random.default_rng(1).normal(0, 0.01, 120))
+    used = sorted(history + history[::7], key=lambda row: row["start_time"])
+    closes = [None, math.nan, math.inf, 0.0, -1.0]
+    unusable = [candle(200 + n, close) for n, close in enumerate(closes)] + walk([0.1] * 20, None)
+    expected = [("AAA", 2, 10, *candle_by_candle([row["close"] for row in used], 2, 10))]
+    lake = frame(spark, used + unusable, CANDLE)
+    assert_rows(backtest.crossover_backtest(lake, (2,), (10,)), expected, tolerance=1e-9)

@@ -54,6 +54,12 @@ def test_smoothing_reads_and_shuffles_the_candles_once(spark, small_dir, name):
     assert plan.count("- Exchange hashpartitioning") == 3
 
 
+def test_a_backtest_sorts_no_row_per_candle_and_pair_of_spans(spark, small_dir):
+    plan = plan_of(catalog()["crossover_backtest"](spark, small_dir))
+    sorts_of_candles = re.findall(r"Sort \[.*position#", plan)
+    assert len(sorts_of_candles) == 1 and "fast_span" not in sorts_of_candles[0]
+
+
 def test_pairs_of_symbols_are_never_shuffled(spark, small_dir):
     plan = plan_of(catalog()["return_correlations"](spark, small_dir))
     assert plan.startswith("MapInArrow") and "symbol_a" not in plan.partition("\n")[2]

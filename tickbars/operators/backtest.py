crossover_backtest: sort each candle once, not per strategy

Symptom: A task held 277 MB while it read under 3 MB, so larger lakes spill to disk.
Evidence: Every candle became nine rows, one per pair of spans, and all of them were sorted again for the running equity. That stage took 28 of 34 task seconds.
Fix: Keep the strategies as columns over the order that the candles already have. Only the summary of a slice becomes a row per strategy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 452 s, shuffle 0.29 -> 0.29 GB, spill 1.23 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 839 -> 135 MB; at 6 GB of input CPU 2635 -> 1933 s, shuffle 1.73 -> 1.73 GB, spill 10.55 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 186 -> 128 s, peak JVM execution memory of a task 3155 -> 537 MB; with hot keys, at 1 GB of input CPU 581 -> 485 s, shuffle 0.29 -> 0.29 GB, spill 1.23 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 839 -> 135 MB.

@@ -33,21 +33,8 @@ def crossover_backtest(
     A candle signals if its fast average of closes is above the slow one. The asset is held from the
     close after a signal, so no order uses the price that caused it. Each order costs ``fee``.
     """
-    steps = _steps(candles, list(product(fast_spans, slow_spans)), fee)
-    level, inside = F.col("level"), Window.partitionBy(*_STRATEGY, SLICE).orderBy("position")
-    slices = (
-        steps.withColumn("level", F.sum("gain").over(inside))
-        .withColumn("fall", F.max(level).over(inside) - level)
-        .groupBy(*_STRATEGY, SLICE)
-        .agg(
-            F.count_if("is_order").alias("orders"),
-            F.sum("gain").alias("gain"),
-            F.sum("move").alias("move"),
-            F.max(level).alias("highest"),
-            F.min(level).alias("lowest"),
-            F.max("fall").alias("fall"),
-        )
-    )
+    pairs = list(product(fast_spans, slow_spans))
+    slices = _slice_outcomes(_steps(candles, pairs, fee), pairs)
 
     across = Window.partitionBy(*_STRATEGY).orderBy(SLICE)
     earlier, start = across.rowsBetween(Window.unboundedPreceding, -1), F.col("start")
@@ -66,7 +53,10 @@ def crossover_backtest(
 
 
 def _steps(candles: DataFrame, pairs: list[tuple[int, int]], fee: float) -> DataFrame:
-    """Per candle and pair of spans: the ``move`` of the close and ``gain`` of equity, as logs."""
+    """Per candle: the ``move`` of the close, and ``is_order_n`` and ``gain_n`` of the n-th pair.
+
+    Moves and gains of equity are logs.
+    """
     spans = sorted({span for pair in pairs for span in pair})
     lookback = Lookback("position", reach=spans[-1] + 1, length=_SLICE_CANDLES)
     window = lookback.window
@@ -75,24 +65,54 @@ def _steps(candles: DataFrame, pairs: list[tuple[int, int]], fee: float) -> Data
         is_full = F.col("position") >= span - 1
         return F.when(is_full, F.avg("close").over(window.rowsBetween(1 - span, 0)))
 
-    def holdings(fast: int, slow: int) -> Column:
+    holdings, outcomes = {}, []
+    for n, (fast, slow) in enumerate(pairs):
+        holds, held = f"holds_{n}", f"held_{n}"
         signal = (F.col(f"mean_{fast}") > _MARGIN * F.col(f"mean_{slow}")).eqNullSafe(True)
-        return F.struct(
-            F.lit(fast).alias("fast_span"),
-            F.lit(slow).alias("slow_span"),
-            F.lag(signal, 1, False).over(window).alias("holds"),
-            F.lag(signal, 2, False).over(window).alias("held"),
-        )
+        holdings[holds] = F.lag(signal, 1, False).over(window)
+        holdings[held] = F.lag(signal, 2, False).over(window)
+        is_order = F.col(holds) != F.col(held)
+        earned = F.when(F.col(held), F.col("move")).otherwise(0.0)
+        paid = F.when(is_order, math.log1p(-fee)).otherwise(0.0)
+        outcomes += [is_order.alias(f"is_order_{n}"), (earned + paid).alias(f"gain_{n}")]
 
-    decided = (
+    return (
         lookback.spread(with_positions(daily_slices(close_series(candles))))
         .withColumns({f"mean_{span}": average(span) for span in spans})
         .withColumn("move", F.log("close") - F.log(F.lag("close").over(window)))
-        .withColumn("strategies", F.array(*(holdings(*pair) for pair in pairs)))
+        .withColumns(holdings)
         .where(lookback.is_own)
-        .select("symbol", SLICE, "position", "move", F.inline("strategies"))
+        .select("symbol", SLICE, "position", "move", *outcomes)
+    )
+
+
+def _slice_outcomes(steps: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """Per slice and pair of spans: the sums of its steps and the extremes of its equity's log.
+
+    The pairs stay columns until a slice is reduced, so they all use the order that the candles
+    already have. As rows, they would have to be sorted again, with every candle once per pair.
+    """
+    inside = Window.partitionBy("symbol", SLICE).orderBy("position")
+    levels, falls, outcomes = {}, {}, []
+    for n, (fast, slow) in enumerate(pairs):
+        gain, level, fall = f"gain_{n}", f"level_{n}", f"fall_{n}"
+        levels[level] = F.sum(gain).over(inside)
+        falls[fall] = F.max(level).over(inside) - F.col(level)
+        outcomes.append(
+            F.struct(
+                F.lit(fast).alias("fast_span"),
+                F.lit(slow).alias("slow_span"),
+                F.count_if(f"is_order_{n}").alias("orders"),
+                F.sum(gain).alias("gain"),
+                F.max(level).alias("highest"),
+                F.min(level).alias("lowest"),
+                F.max(fall).alias("fall"),
+            )
+        )
+    return (
+        steps.withColumns(levels)
+        .withColumns(falls)
+        .groupBy("symbol", SLICE)
+        .agg(F.sum("move").alias("move"), F.array(*outcomes).alias("outcomes"))
+        .select("symbol", SLICE, "move", F.inline("outcomes"))
     )
-    is_order = F.col("holds") != F.col("held")
-    earned = F.when(F.col("held"), F.col("move")).otherwise(0.0)
-    paid = F.when(is_order, math.log1p(-fee)).otherwise(0.0)
-    return decided.withColumns({"is_order": is_order, "gain": earned + paid})
