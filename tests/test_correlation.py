@@ -1,3 +1,4 @@
+import math
 from itertools import combinations
 
 import numpy as np
@@ -7,8 +8,10 @@ from tests import plain
 from tests.support import assert_rows, candle, frame, walk
 from tickbars.operators.correlation import comovement_groups, correlations
 from tickbars.schemas import CANDLE
+from tickbars.session import session_setting
 
-WEEK = 7 * 24 * 60
+DAY = 24 * 60
+WEEK = 7 * DAY
 
 
 def pairs_one_by_one(candles: list[dict]) -> list[tuple]:
@@ -40,6 +43,38 @@ def test_weeks_and_blocks_pool_to_the_plain_statistics(spark, symbols_per_block)
     assert_rows(result, pairs_one_by_one(candles), tolerance=1e-9)
 
 
+@pytest.mark.parametrize(("symbols_per_block", "partitions"), [(100, 1), (100, 8), (2, 12)])
+def test_shares_of_days_pool_alike_among_odd_candles(spark, symbols_per_block, partitions):
+    generator, candles = np.random.default_rng(2), []
+    # Each stretch runs through a midnight, the first of them before 1970.
+    for start in (day * DAY - 20 for day in (-25_000, *range(5))):
+        for rank, symbol in enumerate(["b", "A", "", None]):
+            candles += walk(generator.normal(0, 0.01, 40), symbol, start + rank)
+        candles += [candle(start + n, 2.0**n, "doubling") for n in range(40)]
+        unusable = [None, math.nan, math.inf, 0.0, -1.0]
+        candles += [candle(start + 41 + n, close, "b") for n, close in enumerate(unusable)]
+    candles += walk(generator.normal(0, 0.01, 40), "alone", 9 * DAY)
+    candles += candles[::7]
+
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        result = correlations(frame(spark, candles, CANDLE), symbols_per_block=symbols_per_block)
+        assert_rows(result, pairs_one_by_one(candles), tolerance=1e-9)
+
+
+def test_full_and_quiet_days_pool_alike_in_one_task(spark):
+    moves = np.random.default_rng(3).normal(0, 0.01, (3, 2 * DAY))
+    candles = walk(moves[0], "c") + walk(moves[1], "b", DAY // 2) + walk(moves[2], "a", DAY + 9)
+    for day in range(5, 9):
+        candles += walk(moves[0, :day], "a", day * DAY) + walk(moves[1, :day], "c", day * DAY)
+    with session_setting(spark, "spark.sql.shuffle.partitions", "1"):
+        result = correlations(frame(spark, candles, CANDLE))
+        assert_rows(result, pairs_one_by_one(candles), tolerance=1e-9)
+
+
+def test_a_single_symbol_makes_no_pair(spark):
+    assert_rows(correlations(frame(spark, walk([0.01, -0.02] * 50), CANDLE)), [])
+
+
 def test_groups_reach_through_symbols_that_link_only_to_their_neighbours(spark):
     shocks = np.random.default_rng(1).normal(0, 0.01, (14, 2000))
     candles = [c for n in range(8) for c in walk(shocks[n : n + 4].sum(axis=0), f"S{7 - n}")]

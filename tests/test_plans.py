@@ -65,6 +65,24 @@ def test_pairs_of_symbols_are_never_shuffled(spark, small_dir):
     assert plan.startswith("MapInArrow") and "symbol_a" not in plan.partition("\n")[2]
 
 
+def test_more_partitions_make_no_more_copies_of_the_returns(spark, small_dir):
+    def series_sent(partitions: int) -> int:
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            result = catalog()["return_correlations"](spark, small_dir)
+            result.collect()
+        node = result._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "Generate":
+            node = node.children().head()
+        return node.metrics().apply("numOutputRows").value()
+
+    assert series_sent(32) == series_sent(1) > 0
+
+
+def test_returns_are_gathered_into_days_where_they_were_computed(spark, small_dir):
+    plan = plan_of(catalog()["return_correlations"](spark, small_dir))
+    assert "Exchange" not in plan[plan.index("collect_list") : plan.index("Window")]
+
+
 def test_prices_that_pass_no_threshold_never_reach_python(spark, small_dir):
     plan = plan_of(catalog()["rule_first_triggers"](spark, small_dir))
     assert re.search(r"BroadcastHashJoin .* > above#", plan.partition("MapInArrow")[2])

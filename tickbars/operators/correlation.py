return_correlations: split the work by day, not by copies

Symptom: The query shuffled 73 MB for a 45 MB lake, and more per input byte the more partitions it had.
Evidence: To get enough tasks, symbols were cut into more blocks, and each block cost a copy of all returns: 4 copies (45 MB) at 12 partitions. Regrouping the returns by week for that took another 12 MB.
Fix: Deal whole days of returns out to the tasks, straight from where they were computed, and merge the tasks' sums per symbol. Blocks now only bound the size of the matrices. comovement_groups shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 329 -> 208 s, shuffle 2.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 895 -> 554 s, shuffle 16.77 -> 1.71 GB, spill 0.06 -> 0.06 GB, read 1.86 -> 1.86 GB, longest task 31 -> 14 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 302 -> 233 s, shuffle 2.78 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,12 @@
 """How the returns of different symbols move together.
 
 Joining returns on the minute would produce a row for every pair of symbols in every minute.
-Instead the matrix of symbols by minutes is cut into tiles, of one block of symbols by one week. A
-task takes two blocks, multiplies their tiles week by week, and merges the moments as matrices. A
+Instead the matrix of symbols by minutes is cut into tiles, of one block of symbols by one day. A
+task takes two blocks, multiplies their tiles day by day, and merges the moments as matrices. A
 pair of symbols becomes a row only once, and only if it is wanted.
+
+Each further block costs a copy of all returns, so blocks serve only to keep the matrices small.
+More tasks come from dealing the days out in shares, whose matrices are then merged row by row.
 """
 
 import math
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.numbers import floor_divide
+from tickbars.functions.numbers import whole_quotient
 from tickbars.functions.times import MINUTES_PER_DAY
 from tickbars.operators.series import close_series, minute_returns
 from tickbars.plans.components import component_roots
@@ -27,34 +30,42 @@ from tickbars.workspace import materialize
 PAIR = ("symbol_a", "symbol_b")
 SYMBOLS_PER_BLOCK = 256
 
-_TILE_MINUTES = 7 * MINUTES_PER_DAY
 _STATISTICS = "symbol_a string, symbol_b string, minutes bigint, correlation double, beta double"
+_MATRIX_ROW = "task int, symbol string, partners array<string>, sums array<double>"
+_SUMS_PER_PAIR = 6
 
 # A scatter below this share of its sum of squares has lost too many digits and is redone.
 _CANCELLATION = 1e-4
 
 
 class _Series(NamedTuple):
-    """One week of a symbol in ``block``, sent to the task of the blocks ``left`` and ``right``."""
+    """One day of a symbol, sent to a ``task`` that pairs its left symbols with its right ones."""
 
-    left: int
-    right: int
-    week: int
-    block: int
+    task: int
+    day: int
     symbol: str
-    points: pa.StructArray
+    is_left: bool
+    is_right: bool
+    minutes: np.ndarray
+    returns: np.ndarray
 
 
 class _Moments(NamedTuple):
-    """Per pair of rows ``a`` and ``b``: the shared minutes, both means and scatters, and the
-    centred cross product."""
+    """Per pair of rows ``a`` and ``b``, a column of ``sums``: the shared minutes, both means and
+    scatters, and the centred cross product."""
 
     a: np.ndarray
     b: np.ndarray
-    count: np.ndarray
-    means: np.ndarray
-    scatters: np.ndarray
-    cross: np.ndarray
+    sums: np.ndarray
+
+
+class _MatrixRow(NamedTuple):
+    """The sums of a symbol with each of its later ``partners``, over the days of one ``task``."""
+
+    task: int
+    symbol: str
+    partners: np.ndarray
+    sums: np.ndarray
 
 
 def correlations(
@@ -66,64 +77,134 @@ def correlations(
     """
     # A symbol with too few candles can be in no pair, so it is kept out of the tiles.
     counts = close_series(candles).groupBy("symbol").count()
-    eligible = materialize(counts.where(F.col("count") > min_minutes).select("symbol"))
-    returns = minute_returns(lookup_join(candles, eligible, ["symbol"], "start_time", "semi"))
-    return _pair_statistics(returns, eligible.count(), symbols_per_block, min_minutes)
+    eligible = materialize(counts.where(F.col("count") > min_minutes))
+    chosen = lookup_join(candles, eligible.select("symbol"), ["symbol"], "start_time", "semi")
+    returns = minute_returns(chosen, with_day=True)
+    return _pair_statistics(returns, eligible, symbols_per_block, min_minutes)
 
 
 def _pair_statistics(
     returns: DataFrame,
-    symbol_count: int,
+    symbols: DataFrame,
     symbols_per_block: int,
     min_minutes: int,
     min_correlation: float | None = None,
 ) -> DataFrame:
-    """The pairs with ``min_minutes`` and, if one is given, more than ``min_correlation``."""
+    """The pairs with ``min_minutes`` and, if one is given, more than ``min_correlation``.
+
+    ``symbols`` has a row for each, with about the ``count`` of its returns, to size the tasks by.
+    """
     partitions = shuffle_partitions(returns.sparkSession)
-    enough_for_all_tasks = min(math.isqrt(2 * partitions), symbol_count)
-    blocks = max(1, enough_for_all_tasks, math.ceil(symbol_count / symbols_per_block))
+    symbol_count, return_count = symbols.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    blocks = max(2, math.ceil(symbol_count / symbols_per_block))
+    block_pairs = math.comb(blocks, 2)
+    # Each share of the days hands on sums for all pairs. Those must not outnumber the returns.
+    affordable = return_count // max(1, _SUMS_PER_PAIR * math.comb(symbol_count, 2))
+    shares = max(1, min(partitions // block_pairs, affordable))
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        series = (
-            _Series(**labels, points=points.values)
-            for batch in batches
-            for labels, points in zip(batch.drop_columns("points").to_pylist(), batch["points"])
-        )
-        for _, history in groupby(series, lambda each: (each.left, each.right)):
-            yield _statistics(*_pool_weeks(history), min_minutes, min_correlation)
+        for _, history in groupby(_records(batches, _Series), lambda each: each.task):
+            yield _statistics(*_pool_days(history), min_minutes, min_correlation)
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbol, rows in groupby(_records(batches, _MatrixRow), lambda each: each.symbol):
+            yield _statistics(*_pool_shares(symbol, rows), min_minutes, min_correlation)
+
+    series = (
+        _dealt_series(returns, blocks, shares)
+        .repartitionById(min(block_pairs * shares, partitions), "task")
+        .sortWithinPartitions("task", "day")
+    )
+    if shares == 1:
+        return series.mapInArrow(pool, _STATISTICS)
+    return (
+        series.mapInArrow(_matrix_rows, _MATRIX_ROW)
+        .repartition("symbol")
+        .sortWithinPartitions("symbol", "task")
+        .mapInArrow(merge, _STATISTICS)
+    )
+
+
+def _dealt_series(returns: DataFrame, blocks: int, shares: int) -> DataFrame:
+    """Each symbol's days as ``_Series``, once for every block but its own."""
+    minute = F.pmod("minute", F.lit(MINUTES_PER_DAY)).cast("short").alias("minute")
     block, partner = F.col("block"), F.col("partner")
+    left, right = F.least(block, partner), F.greatest(block, partner)
+    block_pair = whole_quotient(right * (right - 1), 2) + left
+    share = F.pmod(F.xxhash64("day"), F.lit(shares))
+    # Where a block meets the next one it is on both sides, which gives the pairs within it.
+    meets_next = partner == (block + 1) % blocks
     return (
-        returns.groupBy("symbol", floor_divide("minute", _TILE_MINUTES).alias("week"))
-        .agg(F.collect_list(F.struct("minute", "log_return")).alias("points"))
+        returns.groupBy("symbol", "day")
+        .agg(F.collect_list(F.struct(minute, "log_return")).alias("points"))
         .withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumns({"left": F.least(block, partner), "right": F.greatest(block, partner)})
-        .select(*_Series._fields)
-        .repartition(partitions, "left", "right")
-        .sortWithinPartitions("left", "right", "week", "symbol")
-        .mapInArrow(pool, _STATISTICS)
+        .where(partner != block)
+        .select(
+            (block_pair * shares + share).cast("int").alias("task"),
+            "day",
+            "symbol",
+            ((block == left) | meets_next).alias("is_left"),
+            ((block == right) | meets_next).alias("is_right"),
+            F.col("points.minute").alias("minutes"),
+            F.col("points.log_return").alias("returns"),
+        )
     )
 
 
-def _weekly_moments(series: list[_Series]) -> _Moments:
-    """The moments between the symbols of the left and the right block in one week."""
-    points = pa.concat_arrays([each.points for each in series])
-    row = np.repeat(np.arange(len(series)), [len(each.points) for each in series])
-    minutes, column = np.unique(points.field("minute").to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, len(series), len(minutes)))
-    values[row, column] = points.field("log_return").to_numpy()
+def _records(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator:
+    """The rows of batches as named tuples of a ``kind``, with lists as NumPy arrays."""
+
+    def cells(column: pa.Array) -> Iterable:
+        if pa.types.is_list(column.type):
+            return (cell.values.to_numpy(zero_copy_only=False) for cell in column)
+        return column.to_pylist()
+
+    for batch in batches:
+        yield from map(kind, *(cells(batch[name]) for name in kind._fields))
+
+
+def _tiles(history: Iterable[_Series]) -> Iterator[list[_Series]]:
+    """The series day by day. Quiet days share a tile, up to the minutes of a full day."""
+    tile, width = [], 0
+    for _, members in groupby(history, lambda each: each.day):
+        series = list(members)
+        minutes = len(np.unique(np.concatenate([each.minutes for each in series])))
+        if width + minutes > MINUTES_PER_DAY:
+            yield tile
+            tile, width = [], 0
+        tile += series
+        width += minutes
+    yield tile
+
+
+def _matrices(series: list[_Series], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The returns by minute, each series in the row of its ``place``, and 1 where one exists."""
+    lengths = [len(each.minutes) for each in series]
+    times = np.repeat([each.day * MINUTES_PER_DAY for each in series], lengths)
+    times += np.concatenate([each.minutes for each in series])
+    minutes = np.unique(times)
+    row, column = np.repeat(place, lengths), np.searchsorted(minutes, times)
+    values, present = np.zeros((2, place.max() + 1, len(minutes)))
+    values[row, column] = np.concatenate([each.returns for each in series])
     present[row, column] = 1
+    return values, present
+
 
-    left = np.flatnonzero([each.block == each.left for each in series])
-    right = np.flatnonzero([each.block == each.right for each in series])
+def _tile_moments(series: list[_Series]) -> tuple[list[str], _Moments]:
+    """A tile's symbols in order, and the moments between its left and its right ones."""
+    names = np.array([each.symbol for each in series], object)
+    symbols, place = np.unique(names, return_inverse=True)
+    values, present = _matrices(series, place)
+    left = np.unique(place[[each.is_left for each in series]])
+    right = np.unique(place[[each.is_right for each in series]])
 
     def products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        result = np.zeros((len(series), len(series)))
+        result = np.zeros((len(symbols), len(symbols)))
         result[np.ix_(left, right)] = first[left] @ second[right].T
         if first is second:
             result[np.ix_(right, left)] = result[np.ix_(left, right)].T
-        elif len(left) < len(series):
+        elif not np.array_equal(left, right):
             result[np.ix_(right, left)] = first[right] @ second[left].T
         return result
 
@@ -144,41 +225,81 @@ def _weekly_moments(series: list[_Series]) -> _Moments:
         centred = offsets - offsets.mean(axis=1, keepdims=True)
         means[:, pair] = both[:, 0] + offsets.mean(axis=1)
         scatters[:, pair], cross[pair] = (centred**2).sum(axis=1), centred[0] @ centred[1]
-    return _Moments(a, b, count, means, scatters, cross)
+    return list(symbols), _Moments(a, b, np.vstack([count, means, scatters, cross]))
 
 
-def _pool_weeks(history: Iterable[_Series]) -> tuple[list[str], _Moments]:
-    """The symbols of two blocks, and their moments within weeks and between the weeks' means."""
+def _pool_days(history: Iterable[_Series]) -> tuple[list[str], _Moments]:
+    """The symbols of a task, and their moments over all its days."""
     rows: dict[str, int] = {}
-    pooled = np.zeros((6, 0, 0))
-    for _, members in groupby(history, lambda each: each.week):
-        series = list(members)
-        row = np.array([rows.setdefault(each.symbol, len(rows)) for each in series])
+    pooled = np.zeros((_SUMS_PER_PAIR, 0, 0))
+    for symbols, tile in map(_tile_moments, _tiles(history)):
+        row = np.array([rows.setdefault(symbol, len(rows)) for symbol in symbols])
         if added := len(rows) - pooled.shape[1]:
             pooled = np.pad(pooled, [(0, 0), (0, added), (0, added)])
-        week = _weekly_moments(series)
-        count, means, scatters, cross = np.split(pooled[:, row[week.a], row[week.b]], [1, 3, 5])
-        drift, share = week.means - means, week.count / (count + week.count)
-        pooled[:, row[week.a], row[week.b]] = np.vstack(
-            [
-                count + week.count,
-                means + share * drift,
-                scatters + week.scatters + count * share * drift**2,
-                cross + week.cross + count * share * drift[0] * drift[1],
-            ]
-        )
+        a, b = row[tile.a], row[tile.b]
+        pooled[:, a, b] = _merged(pooled[:, a, b], tile.sums)
     a, b = np.nonzero(pooled[0])
-    sums = pooled[:, a, b]
-    return list(rows), _Moments(a, b, sums[0], sums[1:3], sums[3:5], sums[5])
+    return list(rows), _Moments(a, b, pooled[:, a, b])
+
+
+def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool each task's days, and cut its moments into ``_MatrixRow``s for many tasks to merge."""
+    for task, history in groupby(_records(batches, _Series), lambda each: each.task):
+        symbols, moments = _pool_days(history)
+        names = pa.array(symbols, pa.string())
+        rows, starts = np.unique(moments.a, return_index=True)
+        offsets = np.append(starts, len(moments.a))
+        yield pa.record_batch(
+            {
+                "task": np.full(len(rows), task, np.int32),
+                "symbol": names.take(rows),
+                "partners": pa.ListArray.from_arrays(offsets, names.take(moments.b)),
+                "sums": pa.ListArray.from_arrays(offsets * _SUMS_PER_PAIR, moments.sums.T.ravel()),
+            }
+        )
+
+
+def _pool_shares(symbol: str, rows: Iterable[_MatrixRow]) -> tuple[list[str], _Moments]:
+    """A symbol and its later partners, and their moments over all shares of the days."""
+    columns = {symbol: 0}
+    pooled = np.zeros((_SUMS_PER_PAIR, 0))
+    for row in rows:
+        b = [columns.setdefault(partner, len(columns)) for partner in row.partners]
+        if added := len(columns) - pooled.shape[1]:
+            pooled = np.pad(pooled, [(0, 0), (0, added)])
+        pooled[:, b] = _merged(pooled[:, b], row.sums.reshape(-1, _SUMS_PER_PAIR).T)
+    b = np.flatnonzero(pooled[0])
+    return list(columns), _Moments(np.zeros_like(b), b, pooled[:, b])
+
+
+def _merged(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The sums over two sets of minutes: those within each, and those between their means."""
+    count, means, scatters, cross = _unstacked(first)
+    other_count, other_means, other_scatters, other_cross = _unstacked(second)
+    drift, weight = other_means - means, other_count / (count + other_count)
+    return np.vstack(
+        [
+            count + other_count,
+            means + weight * drift,
+            scatters + other_scatters + count * weight * drift**2,
+            cross + other_cross + count * weight * drift[0] * drift[1],
+        ]
+    )
+
+
+def _unstacked(sums: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The counts, means, scatters and cross products."""
+    return sums[0], sums[1:3], sums[3:5], sums[5]
 
 
 def _statistics(
     symbols: list[str], moments: _Moments, min_minutes: int, min_correlation: float | None
 ) -> pa.RecordBatch:
-    varies = (moments.scatters > 0).all(axis=0)
-    scatters = np.where(varies, moments.scatters, 1)
-    pearson = np.clip(moments.cross / np.sqrt(scatters).prod(axis=0), -1, 1)
-    wanted = moments.count >= min_minutes
+    count, _, scatters, cross = _unstacked(moments.sums)
+    varies = (scatters > 0).all(axis=0)
+    scatters = np.where(varies, scatters, 1)
+    pearson = np.clip(cross / np.sqrt(scatters).prod(axis=0), -1, 1)
+    wanted = count >= min_minutes
     if min_correlation is not None:
         wanted &= varies & (pearson > min_correlation)
     names = pa.array(symbols, pa.string())
@@ -186,9 +307,9 @@ def _statistics(
         {
             "symbol_a": names.take(moments.a[wanted]),
             "symbol_b": names.take(moments.b[wanted]),
-            "minutes": moments.count[wanted].astype(np.int64),
+            "minutes": count[wanted].astype(np.int64),
             "correlation": pa.array(pearson[wanted], mask=~varies[wanted]),
-            "beta": pa.array((moments.cross / scatters[1])[wanted], mask=~varies[wanted]),
+            "beta": pa.array((cross / scatters[1])[wanted], mask=~varies[wanted]),
         }
     )
 
@@ -197,13 +318,11 @@ def comovement_groups(
     candles: DataFrame, min_minutes: int = 100, min_correlation: float = 0.6
 ) -> DataFrame:
     """Groups of symbols joined by chains of strong correlations, named by their smallest symbol."""
-    returns = materialize(minute_returns(candles).drop("start_time"))
-    symbols = materialize(returns.groupBy("symbol").agg(F.count("*").alias("returns")))
-    eligible = symbols.where(F.col("returns") >= min_minutes)
+    returns = materialize(minute_returns(candles, with_day=True).drop("start_time"))
+    symbols = materialize(returns.groupBy("symbol").count())
+    eligible = symbols.where(F.col("count") >= min_minutes)
     candidates = lookup_join(returns, eligible, ["symbol"], spread="minute", how="semi")
-    strong = _pair_statistics(
-        candidates, eligible.count(), SYMBOLS_PER_BLOCK, min_minutes, min_correlation
-    )
+    strong = _pair_statistics(candidates, eligible, SYMBOLS_PER_BLOCK, min_minutes, min_correlation)
     links = materialize(strong.select(*PAIR))
     roots = component_roots(links, *PAIR).toDF("symbol", "root")
     followers = roots.groupBy(F.col("root").alias("group_symbol")).count()
@@ -213,7 +332,8 @@ def comovement_groups(
         .agg(F.count("*").alias("links"))
     )
     members = (
-        symbols.join(roots, "symbol", "left")
+        symbols.select("symbol")
+        .join(roots, "symbol", "left")
         .join(degrees, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("root", "symbol"))
     )

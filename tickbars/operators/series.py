@@ -56,9 +56,13 @@ def sliced_returns(candles: DataFrame) -> DataFrame:
     return _with_start_time(returns.drop("close"))
 
 
-def minute_returns(candles: DataFrame) -> DataFrame:
-    """The series of one-minute ``log_return``s. Moves across gaps are left out."""
-    return sliced_returns(candles).drop(SLICE)
+def minute_returns(candles: DataFrame, with_day: bool = False) -> DataFrame:
+    """The series of one-minute ``log_return``s. Moves across gaps are left out.
+
+    ``with_day`` adds the number of the UTC ``day``. Grouping by symbol and day takes no shuffle.
+    """
+    returns = sliced_returns(candles)
+    return returns.withColumnRenamed(SLICE, "day") if with_day else returns.drop(SLICE)
 
 
 def with_positions(sliced: DataFrame, **scans: Scan) -> DataFrame:
